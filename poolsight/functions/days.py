@@ -56,6 +56,15 @@ def _dated_requests(requests: DataFrame, period: Period | None, strict: bool) ->
     return requests.withColumn("date", F.explode(F.array(request_day(strict))))
 
 
+def rows_per_day(log: DataFrame) -> DataFrame:
+    """Counts of a log's `rows` by `date`. Undated rows may be spread over several null dates."""
+    rows = F.expr("count(*) AS rows")
+    if "date" in log.columns or "viewed_at" in log.columns:
+        return dated(log).groupBy("date").agg(rows)
+    # Counting first leaves one text per day to parse.
+    return dated(log.groupBy(F.expr(f"{_REQUEST_DAY_TEXT} AS requested_on")).agg(rows))
+
+
 def with_calendar_labels(rows: DataFrame) -> DataFrame:
     """Add the weekday (Sunday is 1) and month of `date`, as numbers and English names."""
     return rows.selectExpr(

@@ -10,10 +10,21 @@ per block for them. OR-ing the same bits twice changes nothing, which makes repl
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poolsight.settings import Period
+
 BLOCK_DAYS = 64
+EPOCH = date(1970, 1, 1)
+
+
+def blocks_of(period: Period) -> range:
+    """The blocks that hold the period's days."""
+    first, last = ((day - EPOCH).days // BLOCK_DAYS for day in (period.start, period.end))
+    return range(first, last + 1)
 
 
 def day_block(day: str = "date") -> Column:
@@ -32,8 +43,12 @@ def with_day_bit(rows: DataFrame) -> DataFrame:
 
 
 def day_masks(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per `keys` and block, with the mask `days` of the dates that occur in `rows`."""
-    return with_day_bit(rows).groupBy(*keys, "block").agg(F.expr("bit_or(bit) AS days"))
+    """One row per `keys` and block, with the mask `days` of its dates and the first and last one."""
+    return with_day_bit(rows).groupBy(*keys, "block").agg(
+        F.expr("bit_or(bit) AS days"),
+        F.expr("min(date) AS first_day"),
+        F.expr("max(date) AS last_day"),
+    )
 
 
 def days_from(day: str) -> Column:

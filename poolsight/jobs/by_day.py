@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated
 from poolsight.functions.frames import stacked
-from poolsight.session import side_by_side
+from poolsight.session import for_each
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.schemas import LOGS
 from poolsight.sources.store import Store
@@ -35,8 +35,8 @@ def store_logs_by_day(
     """
     store = store or Store(spark)
     tables = TableFolder(spark, data_dir)
-    stored = side_by_side(
-        spark, lambda name: store_by_day(tables[name], store.path(name + BY_DAY_SUFFIX)), LOGS
+    stored = for_each(
+        spark, LOGS, lambda name: store_by_day(tables[name], store.path(name + BY_DAY_SUFFIX))
     )
     return stacked(stored, "tbl").groupBy("tbl", "date").agg(
         F.expr("count(*) AS rows"), F.expr("count(DISTINCT customer_id) AS customers")

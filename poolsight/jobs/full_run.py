@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from poolsight.jobs import loading, reports
-from poolsight.session import side_by_side
+from poolsight.session import for_each
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.schemas import INPUT_TABLES
 from poolsight.sources.store import Journal, Store
@@ -90,7 +90,7 @@ def _run_stages(
         journal.record(name)
 
     done = journal.entries()
-    side_by_side(spark, run, [name for name in stages if name not in done])
+    for_each(spark, [name for name in stages if name not in done], run)
 
 
 def _pin_parameters(journal: Journal, data_dir: str, settings: Settings) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from poolsight.functions.frames import stacked
 from poolsight.operators import quality
 from poolsight.operators.activity import is_locked
-from poolsight.session import side_by_side
+from poolsight.session import for_each
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.schemas import INPUT_TABLES, SCHEMAS
 from poolsight.sources.store import Store
@@ -88,5 +88,5 @@ def load_and_validate(
     store = store or Store(spark)
     inputs = TableFolder(spark, data_dir)
     store.save("table_columns", create_tables(store))
-    side_by_side(spark, lambda name: fill_table(store, name, inputs[name]), INPUT_TABLES)
+    for_each(spark, INPUT_TABLES, lambda name: fill_table(store, name, inputs[name]))
     return validate(store, expected_rows or row_counts(inputs), settings)

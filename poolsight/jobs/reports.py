@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-from collections import ChainMap
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from poolsight.functions.days import dated, within
 from poolsight.operators import capacity, outliers, statistics, trends
 from poolsight.operators.activity import activity_masks
 from poolsight.operators.demand import daily_demand
+from poolsight.plans.quality import log_undated
+from poolsight.session import side_by_side
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.schemas import LOGS
 from poolsight.sources.store import Store
-from poolsight.sources.tables import TableFolder, Tables
-
-log = logging.getLogger(__name__)
+from poolsight.sources.tables import TableFolder, Tables, only
 
 SERIES_TABLE = "daily_key_demand"
 SERIES_VIEW = "daily_demand"
@@ -34,25 +30,11 @@ def materialize_daily(daily: DataFrame, store: Store) -> DataFrame:
 
 
 def store_daily_demand(tables: Tables, settings: Settings, store: Store) -> DataFrame:
-    """Compute and store the study window's series, logging how many rows had no readable day.
-
-    Undated rows cannot count as demand, so a jump in their number means the series is too low. They
-    are counted in the same pass over the logs.
-    """
-    observations = {name: Observation() for name in LOGS}
-    undated = F.expr("count_if(date IS NULL) AS undated")
-    wanted = F.isnull("date") | within(settings.study)
-    observed = {
-        name: dated(tables[name]).where(wanted).observe(observation, undated)
-        for name, observation in observations.items()
-    }
-    masks = activity_masks(ChainMap(observed, tables), settings.study, settings.rules)
-    stored = materialize_daily(daily_demand(masks), store)
-    for name, observation in observations.items():
-        rows = observation.get["undated"]
-        level = logging.WARNING if rows else logging.INFO
-        log.log(level, "%s: %d rows have no readable day and are left out", name, rows)
-    return stored
+    """Compute and store the study window's series, logging how many rows had no readable day."""
+    logs = only(tables, LOGS)
+    daily = daily_demand(activity_masks(tables, settings.study, settings.rules))
+    steps = {"store": lambda: materialize_daily(daily, store), "check": lambda: log_undated(logs)}
+    return side_by_side(store.spark, steps)["store"]
 
 
 def descriptive_tables(daily: DataFrame, settings: Settings) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from poolsight.operators.catalog import merge_titles
-from poolsight.session import side_by_side
+from poolsight.session import for_each
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources import uploads
 from poolsight.sources.files import staged
@@ -42,9 +42,7 @@ def csv_ingest(
     checked = stage_checked(uploads.checked_lines(TableFolder(spark, data_dir)["upload_lines"]))
     outputs = {f"uploaded_{table}": uploads.typed_rows(checked, table) for table in INPUT_TABLES}
     outputs[QUARANTINE_TABLE] = uploads.bad_lines(checked)
-    side_by_side(
-        spark, lambda name: store.append_missing(name, outputs[name], uploads.LINE_KEY), outputs
-    )
+    for_each(spark, outputs, lambda name: store.append_missing(name, outputs[name], uploads.LINE_KEY))
     return uploads.load_summary(checked)
 
 

@@ -58,6 +58,12 @@ def keep_subscribers(rows: DataFrame, subscriptions: DataFrame, rules: Rules = R
     return rows.join(package_holders(subscriptions, rules), "customer_id", "left_semi")
 
 
+def with_subscribed(rows: DataFrame, subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Add `subscribed`, true for subscribers and else null, to rows that are few per customer."""
+    subscribed = subscribers(subscriptions, rules).selectExpr("*", "true AS subscribed")
+    return rows.join(subscribed, "customer_id", "left")
+
+
 def keep_locked(views: DataFrame, titles: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The views of titles that any catalogue row marks as locked."""
     return views.join(titles.where(is_locked(rules)), "content_id", "left_semi")
@@ -99,9 +105,8 @@ def event_masks(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def entitled_masks(masks: DataFrame, subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Clear the request days of non-subscribers, and merge the logs' masks into `days`."""
-    subscribed = subscribers(subscriptions, rules).selectExpr("*", "true AS subscribed")
     return (
-        masks.join(subscribed, "customer_id", "left")
+        with_subscribed(masks, subscriptions, rules)
         .withColumn(REQUEST_LOG, F.expr(f"IF(subscribed, {REQUEST_LOG}, 0L)"))
         .selectExpr("* EXCEPT (subscribed)", f"{' | '.join(LOGS)} AS days")
         .where("days <> 0")
@@ -121,19 +126,9 @@ def activity_masks(
 
 
 def activity_rows(tables: Tables, period: Period, rules: Rules = RULES) -> DataFrame:
-    """Activity for measures that count repeats or look at arrival.
-
-    Each row stands for `log_rows` rows of one `source`, `customer_id` and `date`, the first of
-    which arrived on `loaded_on`. Requests are summed up before the join, so that a busy customer
-    brings one row per day to it.
-    """
-    views = locked_views(tables, period, rules).selectExpr(
-        "source", "customer_id", "date", "1L AS log_rows", "loaded_on"
-    )
-    requests = (
-        customer_requests(tables[REQUEST_LOG], period, rules)
-        .groupBy("customer_id", "date")
-        .agg(F.expr("count(*) AS log_rows"), F.expr("min(loaded_on) AS loaded_on"))
-    )
+    """The `source`, `customer_id` and `date` of every log row that is activity, repeats included."""
+    columns = ("source", "customer_id", "date")
+    requests = customer_requests(tables[REQUEST_LOG], period, rules)
     entitled = keep_subscribers(requests, tables["subscriptions"], rules)
-    return views.unionByName(stacked({REQUEST_LOG: entitled}, "source"))
+    views = locked_views(tables, period, rules).selectExpr(*columns)
+    return views.unionByName(stacked({REQUEST_LOG: entitled}, "source").selectExpr(*columns))

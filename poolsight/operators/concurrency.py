@@ -39,13 +39,13 @@ def peak_concurrent_keys(
         .join(_locked_lengths(titles, rules), "content_id")
         .selectExpr("customer_id", "length", f"(viewed_at - {origin}) div {_MICROSECOND} AS start")
     )
-    peaks = _daily_peaks(_level_changes(_daily_pieces(holds)))
+    peaks = _daily_peaks(_level_changes(_daily_pieces(holds).where(f"day BETWEEN 1 AND {period.days}")))
     return peaks.selectExpr(
         f"date_add(DATE'{reach.start}', CAST(day AS INT)) AS date",
         "peak_keys",
         f"{origin} + {_MICROSECOND} * instant AS peak_at",
         "holders",
-    ).where(within(period))
+    )
 
 
 def _locked_lengths(titles: DataFrame, rules: Rules) -> DataFrame:
@@ -76,44 +76,55 @@ def _daily_pieces(holds: DataFrame) -> DataFrame:
 
 
 def _level_changes(pieces: DataFrame) -> DataFrame:
-    """Per day and instant, the net `change` in keys held and the customers first seen then."""
+    """A `change` of 1 where a key is taken and -1 where it returns; `opens` marks a day's first."""
     earlier = (
         Window.partitionBy("customer_id", "day")
         .orderBy("start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Only the part of a piece that the customer's earlier pieces do not cover takes a key.
-    take = "greatest(start, held_until), 1, IF(held_until IS NULL, 1, 0)"
-    release = "stop, -1, 0"
+    take, release = "greatest(start, held_until), 1, held_until IS NULL", "stop, -1, false"
     return (
         pieces.withColumn("held_until", F.max("stop").over(earlier))
         .where("held_until IS NULL OR held_until < stop")
-        .selectExpr("day", f"stack(2, {take}, {release}) AS (instant, change, holders)")
-        .groupBy("day", "instant")
-        .agg(F.expr("sum(change) AS change"), F.expr("sum(holders) AS holders"))
+        .selectExpr("day", f"stack(2, {take}, {release}) AS (instant, change, opens)")
+        .selectExpr("*", f"instant div {MINUTE} AS minute")
     )
 
 
-def _daily_peaks(changes: DataFrame) -> DataFrame:
-    """The highest running total of each day, summed within minutes first so no task sorts a day."""
-    minutes = (
-        changes.selectExpr("*", f"instant div {MINUTE} AS minute")
-        .selectExpr("*", "sum(change) OVER (PARTITION BY day, minute ORDER BY instant) AS rise")
-        .groupBy("day", "minute")
-        .agg(
-            F.expr("sum(change) AS change"),
-            F.expr("sum(holders) AS holders"),
-            F.expr("max(rise) AS rise"),
-            F.expr("min_by(instant, struct(-rise, instant)) AS instant"),
-        )
+def _busiest_minutes(changes: DataFrame) -> DataFrame:
+    """The minutes that can hold their day's peak, with the keys held `before` each.
+
+    A minute is ruled out if it would stay below a level that the day is known to reach even with no
+    key returned in it.
+    """
+    minutes = changes.groupBy("day", "minute").agg(
+        F.expr("sum(change) AS net"),
+        F.expr("count_if(change > 0) AS taken"),
+        F.expr("count_if(opens) AS opened"),
     )
-    level_before = "sum(change) OVER (PARTITION BY day ORDER BY minute) - change"
+    levels = minutes.selectExpr("*", "sum(net) OVER (PARTITION BY day ORDER BY minute) AS after")
+    return levels.selectExpr(
+        "day",
+        "minute",
+        "after - net AS before",
+        "sum(opened) OVER (PARTITION BY day) AS holders",
+        "after - net + taken >= max(after) OVER (PARTITION BY day) AS possible",
+    ).where("possible")
+
+
+def _daily_peaks(changes: DataFrame) -> DataFrame:
+    """The exact highest level of each day. Instants are sorted within minutes, never a whole day."""
+    minutes = F.broadcast(_busiest_minutes(changes))  # at most one row per minute of the period
+    level = "before + sum(change) OVER (PARTITION BY day, minute ORDER BY instant) AS level"
     return (
-        minutes.selectExpr("*", f"{level_before} + rise AS level")
-        .groupBy("day")
+        changes.join(minutes, ["day", "minute"])
+        .groupBy("day", "minute", "before", "holders", "instant")
+        .agg(F.expr("sum(change) AS change"))
+        .selectExpr("day", "holders", "instant", level)
+        .groupBy("day", "holders")
         .agg(
             F.expr("max(level) AS peak_keys"),
             F.expr("min_by(instant, struct(-level, instant)) AS instant"),
-            F.expr("sum(holders) AS holders"),
         )
     )

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from poolsight.functions.days import dated, with_calendar_labels
 from poolsight.functions.masks import day_masks, has_day, unpack
 from poolsight.functions.numbers import percent, rounded
-from poolsight.operators.activity import customer_requests, is_locked, keep_locked, package_holders
+from poolsight.operators.activity import customer_requests, keep_locked, package_holders
 from poolsight.settings import RULES, Period, Rules
 from poolsight.sources.schemas import LOGS
 
 KEYS = "drm_keys_needed"
-CUBE_DIMENSIONS = ("source", "content_type", "country")
 
 
 def daily_demand(masks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -102,37 +101,6 @@ def package_demand(
     return daily_demand(per_package, by=["service_id"])
 
 
-def demand_cube(views: DataFrame, titles: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Locked viewing by source, content type and country, with every subtotal.
-
-    Distinct counts do not add up, so each subtotal merges the customers' day masks. The views are
-    packed into masks first, which leaves the eightfold expansion of the cube far fewer rows.
-    """
-    countries = titles.where(is_locked(rules)).select("content_id", _category("country"))
-    known_views = views.where("customer_id IS NOT NULL").join(countries.distinct(), "content_id")
-    finest = day_masks(known_views, *CUBE_DIMENSIONS, "customer_id")
-    cells = finest.withColumn("content_type", _category("content_type"))
-    for dimension in CUBE_DIMENSIONS:
-        cells = cells.withColumn(dimension, F.expr(f"explode(array({dimension}, 'ALL'))"))
-    merged = cells.groupBy(*CUBE_DIMENSIONS, "customer_id", "block").agg(
-        F.expr("bit_or(days) AS days")
-    )
-    totals = merged.groupBy(*CUBE_DIMENSIONS).agg(
-        F.expr("count(DISTINCT customer_id) AS customers"),
-        F.expr("sum(bit_count(days)) AS customer_days"),
-    )
-    peaks = (
-        daily_demand(merged, by=CUBE_DIMENSIONS)
-        .groupBy(*CUBE_DIMENSIONS)
-        .agg(F.expr(f"max({KEYS}) AS peak_keys"))
-    )
-    return totals.join(peaks, list(CUBE_DIMENSIONS))
-
-
-def _category(name: str) -> Column:
-    return F.expr(f"coalesce(nullif(lower(trim({name})), ''), 'unknown') AS {name}")
-
-
 def demand_arrays(daily: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
     """One row per series, whose array `demand` has a value for every day of the period.
 

@@ -30,19 +30,25 @@ def daily_device_demand(masks: DataFrame) -> DataFrame:
 
 def idle_key_reclaim(masks: DataFrame, period: Period, idle_limit: int = 30) -> DataFrame:
     """The devices that hold a key, marking those unused for `idle_limit` days at the period's end."""
-    device_days = (
-        unpack(masks.where("device_id IS NOT NULL"))
-        .groupBy("device_id", "date")
-        .agg(F.expr("min(customer_id) AS customer_id"))
+    idle_days = f"datediff(DATE'{period.end}', last_day) AS idle_days"
+    first_day, last_use = F.expr("min(first_day) AS first_day"), F.expr("min(use) AS use")
+    return (
+        masks.where("device_id IS NOT NULL")
+        .selectExpr("*", f"struct({idle_days}, customer_id, last_day) AS use")
+        .groupBy("device_id", "block")
+        .agg(first_day, last_use, F.expr("bit_or(days) AS days"))
+        .groupBy("device_id")
+        .agg(first_day, last_use, F.expr("sum(bit_count(days)) AS active_days"))
+        .selectExpr(
+            "device_id",
+            "first_day",
+            "use.last_day",
+            "active_days",
+            "use.customer_id AS last_customer_id",
+            "use.idle_days",
+            f"use.idle_days >= {idle_limit} AS reclaim",
+        )
     )
-    register = device_days.groupBy("device_id").agg(
-        F.expr("min(date) AS first_day"),
-        F.expr("max(date) AS last_day"),
-        F.expr("count(*) AS active_days"),
-        F.expr("max_by(customer_id, date) AS last_customer_id"),
-        F.expr(f"datediff(DATE'{period.end}', max(date)) AS idle_days"),
-    )
-    return register.selectExpr("*", f"idle_days >= {idle_limit} AS reclaim")
 
 
 def first_requests(

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated, within
-from poolsight.functions.masks import day_block, day_masks, days_from, unpack
+from poolsight.functions.masks import day_bit, day_block, day_masks, days_from, unpack
 from poolsight.operators.activity import (
     customer_requests,
     is_entitling,
     is_real_customer,
     keep_subscribers,
+    package_holders,
 )
 from poolsight.operators.demand import customers_in
 from poolsight.settings import RULES, Period, Rules
@@ -72,12 +73,18 @@ def ghost_accounts(
     requests: DataFrame, subscriptions: DataFrame, rules: Rules = RULES
 ) -> DataFrame:
     """The customers who request keys without ever being entitled to them, and how busy they are."""
-    accounts = customer_requests(requests, None, rules).groupBy("customer_id").agg(
-        F.expr("count(*) AS requests"),
-        F.expr("count(DISTINCT device_id) AS devices"),
-        F.expr("count(DISTINCT date) AS active_days"),
-        F.expr("min(date) AS first_day"),
-        F.expr("max(date) AS last_day"),
+    per_device_day = customer_requests(requests, None, rules).groupBy("customer_id", "device_id", "date")
+    accounts = (
+        per_device_day.count()
+        .join(package_holders(subscriptions, rules), "customer_id", "left_anti")
+        .groupBy("customer_id")
+        .agg(
+            F.expr("sum(count) AS requests"),
+            F.expr("count(DISTINCT device_id) AS devices"),
+            F.expr("count(DISTINCT date) AS active_days"),
+            F.expr("min(date) AS first_day"),
+            F.expr("max(date) AS last_day"),
+        )
     )
     return _rejected(accounts, subscriptions, rules).select(
         "customer_id", "reason", "requests", "devices", "active_days", "first_day", "last_day"
@@ -89,33 +96,27 @@ def entitled_asof(
 ) -> DataFrame:
     """The request days on which an entitling subscription had begun, with the latest such one.
 
-    Requests and subscriptions are merged into one timeline per customer, with at most one row per
+    Requests and subscriptions are merged into one timeline per customer, with at most two rows per
     day, so the as-of match is a running lookup rather than a pairing of requests with renewals.
     """
-    request_days = customer_requests(requests, period, rules).selectExpr(
-        "customer_id", "date", "true AS requested"
-    )
+    request_days = day_masks(customer_requests(requests, period, rules), "customer_id")
     starts = (
         subscriptions.where(is_entitling(rules))
-        .where(is_real_customer(rules))
         .where(f"subscribed_on <= DATE'{period.end}'")
-        .selectExpr("customer_id", "subscribed_on AS date", "subscribed_on", "service_id")
-    )
-    timeline = (
-        request_days.unionByName(starts, allowMissingColumns=True)
-        .groupBy("customer_id", "date")
-        .agg(
-            F.expr("bool_or(requested) AS requested"),
-            F.expr("min(subscribed_on) AS subscribed_on"),
-            F.expr("min(service_id) AS service_id"),
-        )
+        .groupBy("customer_id", "subscribed_on")
+        .agg(F.expr("min(service_id) AS service_id"))
+        .withColumns({"block": day_block("subscribed_on"), "days": day_bit("subscribed_on")})
     )
-    so_far = Window.partitionBy("customer_id").orderBy("date")
+    # Rows move to their customer's partition while the days are still packed.
+    timeline = request_days.unionByName(starts, allowMissingColumns=True).repartition("customer_id")
+    so_far = Window.partitionBy("customer_id").orderBy("date", "requested")
     latest = {
         name: F.last(name, ignorenulls=True).over(so_far) for name in ("subscribed_on", "service_id")
     }
     return (
-        timeline.withColumns(latest)
+        unpack(timeline)
+        .withColumn("requested", F.isnull("subscribed_on"))
+        .withColumns(latest)
         .where("requested AND subscribed_on IS NOT NULL")
         .selectExpr(
             "customer_id",

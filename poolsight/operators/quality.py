@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolsight.functions.days import dated, within
+from poolsight.functions.days import dated, rows_per_day, within
 from poolsight.functions.frames import stacked
 from poolsight.functions.numbers import percent, rounded
-from poolsight.operators.activity import is_locked, is_real_customer
+from poolsight.operators.activity import is_locked, is_real_customer, with_subscribed
 from poolsight.settings import RULES, Period, Rules
+from poolsight.sources.schemas import REQUEST_LOG
 from poolsight.sources.tables import Tables
 
 
@@ -64,16 +65,27 @@ def null_audit(tables: Tables) -> DataFrame:
     return stacked({name: audit(table) for name, table in tables.items()}, "tbl")
 
 
+def undated_rows(logs: Tables) -> DataFrame:
+    """Per log, the number of `rows` without a readable day, which no daily figure includes."""
+    undated = "coalesce(sum(rows), 0) AS rows"
+    counts = {
+        name: rows_per_day(log).where("date IS NULL").selectExpr(undated)
+        for name, log in logs.items()
+    }
+    return stacked(counts, "tbl")
+
+
 def date_coverage(logs: Tables, period: Period) -> DataFrame:
     """Per log: the period's days with and without rows, and the rows outside it or undated."""
 
     def cover(log: DataFrame) -> DataFrame:
-        per_day = dated(log).groupBy("date").count().withColumn("inside", within(period))
+        usable = "count(DISTINCT IF(inside, date, NULL))"
+        per_day = rows_per_day(log).withColumn("inside", within(period))
         return per_day.selectExpr(
-            "count_if(inside) AS usable_days",
-            f"{period.days} - count_if(inside) AS missing_days",
-            "coalesce(sum(count) FILTER (WHERE NOT inside), 0) AS outside_rows",
-            "coalesce(sum(count) FILTER (WHERE date IS NULL), 0) AS invalid_rows",
+            f"{usable} AS usable_days",
+            f"{period.days} - {usable} AS missing_days",
+            "coalesce(sum(rows) FILTER (WHERE NOT inside), 0) AS outside_rows",
+            "coalesce(sum(rows) FILTER (WHERE date IS NULL), 0) AS invalid_rows",
         )
 
     return stacked({name: cover(log) for name, log in logs.items()}, "tbl")
@@ -134,12 +146,18 @@ def view_catalog_audit(view_logs: Tables, titles: DataFrame, rules: Rules = RULE
     return counts.withColumn("pct", rounded(share, 1))
 
 
-def late_arrival_profile(activity: DataFrame) -> DataFrame:
-    """Customer-days by the number of days until they were first known, with the running share."""
+def late_arrival_profile(
+    events: DataFrame, subscriptions: DataFrame, rules: Rules = RULES
+) -> DataFrame:
+    """Customer-days by the number of days until `key_events` first showed them, with the running share."""
+    arrivals = events.where("customer_id IS NOT NULL").groupBy("customer_id", "date").agg(
+        F.expr(f"min(loaded_on) FILTER (WHERE source <> '{REQUEST_LOG}') AS viewed"),
+        F.expr(f"min(loaded_on) FILTER (WHERE source = '{REQUEST_LOG}') AS requested"),
+    )
     lags = (
-        activity.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "date")
-        .agg(F.expr("datediff(min(loaded_on), date) AS lag_days"))
+        with_subscribed(arrivals, subscriptions, rules)
+        .selectExpr("datediff(least(viewed, IF(subscribed, requested, NULL)), date) AS lag_days")
+        .where("lag_days IS NOT NULL")
         .groupBy("lag_days")
         .agg(F.expr("count(*) AS customer_days"))
     )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated, month_start
 from poolsight.functions.frames import stacked
-from poolsight.settings import SIZING, Period, Sizing
+from poolsight.operators.activity import with_subscribed
+from poolsight.settings import RULES, SIZING, Period, Rules, Sizing
+from poolsight.sources.schemas import REQUEST_LOG
 from poolsight.sources.tables import Tables
 
 # 2^14 HyperLogLog buckets: at most 16 kB per sketch, and a standard error of about 0.8%.
@@ -28,7 +30,7 @@ def _distinct_estimate(value: str) -> Column:
 def approx_daily_demand(activity: DataFrame) -> DataFrame:
     """Per day, the exact number of activity rows and an estimate of the keys needed."""
     return activity.groupBy("date").agg(
-        F.expr("sum(log_rows) AS activity_rows"),
+        F.expr("count(*) AS activity_rows"),
         _distinct_estimate("customer_id").alias("approx_keys"),
     )
 
@@ -72,13 +74,18 @@ def approx_log_profile(logs: Tables) -> DataFrame:
     return stacked({name: profile(log) for name, log in logs.items()}, "tbl")
 
 
-def approx_usage_quartiles(activity: DataFrame, sizing: Sizing = SIZING) -> DataFrame:
-    """Per month, quantiles of the log rows per customer and the fence for suspiciously busy ones."""
+def approx_usage_quartiles(
+    events: DataFrame, subscriptions: DataFrame, rules: Rules = RULES, sizing: Sizing = SIZING
+) -> DataFrame:
+    """Per month, quantiles of the activity rows per customer and the fence for the too busy."""
     shares = ", ".join(map(str, USAGE_QUANTILES.values()))
+    usage = events.where("customer_id IS NOT NULL").groupBy("customer_id", month_start()).agg(
+        F.expr("count(*) AS rows"), F.expr(f"count_if(source <> '{REQUEST_LOG}') AS views")
+    )
     months = (
-        activity.where("customer_id IS NOT NULL")
-        .groupBy(month_start(), "customer_id")
-        .agg(F.expr("sum(log_rows) AS uses"))
+        with_subscribed(usage, subscriptions, rules)
+        .selectExpr("month_start", "IF(subscribed, rows, views) AS uses")
+        .where("uses > 0")
         .groupBy("month_start")
         .agg(
             F.expr("count(*) AS customers"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolsight.operators import customers, demand
+from poolsight.operators import cube, customers, demand
 from poolsight.operators.activity import all_views, subscribers
 from poolsight.plans.series import history_masks, study_masks, study_series
 from poolsight.settings import DEFAULTS, Settings
@@ -52,7 +52,7 @@ def demand_by_source(
 def demand_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Slice the history's locked viewing by platform, content type and country, with subtotals."""
     tables = TableFolder(spark, data_dir)
-    return demand.demand_cube(all_views(tables, settings.history), tables["titles"], settings.rules)
+    return cube.demand_cube(all_views(tables), tables["titles"], settings.history, settings.rules)
 
 
 def monthly_customer_flow(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poolsight.operators import sketches
-from poolsight.operators.activity import activity_rows
+from poolsight.operators.activity import activity_rows, key_events
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.schemas import LOGS
 from poolsight.sources.tables import TableFolder, only
@@ -30,5 +30,6 @@ def approx_usage_quartiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show what monthly use is ordinary, and above what an account looks shared or automated."""
-    activity = activity_rows(TableFolder(spark, data_dir), settings.history, settings.rules)
-    return sketches.approx_usage_quartiles(activity, settings.sizing)
+    tables, rules = TableFolder(spark, data_dir), settings.rules
+    events = key_events(tables, settings.history, rules)
+    return sketches.approx_usage_quartiles(events, tables["subscriptions"], rules, settings.sizing)

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from poolsight.operators import quality
-from poolsight.operators.activity import activity_rows
+from poolsight.operators.activity import key_events
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.schemas import INPUT_TABLES, LOGS, VIEW_LOGS
-from poolsight.sources.tables import TableFolder, only
+from poolsight.sources.tables import TableFolder, Tables, only
+
+log = logging.getLogger(__name__)
+
+
+def log_undated(logs: Tables) -> None:
+    """Log each log's rows without a readable day. They are left out, so many mean an undercount."""
+    for name, rows in quality.undated_rows(logs).collect():
+        level = logging.WARNING if rows else logging.INFO
+        log.log(level, "%s: %d rows have no readable day and are left out", name, rows)
 
 
 def table_row_counts(
@@ -63,5 +74,6 @@ def late_arrival_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how long demand takes to arrive, to decide when a day's count can be called final."""
-    activity = activity_rows(TableFolder(spark, data_dir), settings.history, settings.rules)
-    return quality.late_arrival_profile(activity)
+    tables = TableFolder(spark, data_dir)
+    events = key_events(tables, settings.history, settings.rules)
+    return quality.late_arrival_profile(events, tables["subscriptions"], settings.rules)

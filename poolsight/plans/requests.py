@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from poolsight.functions.days import dated
 from poolsight.operators import clusters, devices, entitlement
 from poolsight.operators.activity import event_masks, key_events
+from poolsight.plans.quality import log_undated
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.tables import TableFolder
 
-log = logging.getLogger(__name__)
-
 
 def _requests_and_subscriptions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = TableFolder(spark, data_dir)
@@ -23,9 +19,7 @@ def _requests_and_subscriptions(spark: SparkSession, data_dir: str) -> tuple[Dat
 def clean_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the study window's distinct requests, and log how many rows had no readable day."""
     requests = TableFolder(spark, data_dir)["key_requests"]
-    undated = dated(requests).where("date IS NULL").count()
-    level = logging.WARNING if undated else logging.INFO
-    log.log(level, "key_requests: %d rows have no readable day and are left out", undated)
+    log_undated({"key_requests": requests})
     return entitlement.clean_requests(requests, settings.study, settings.rules)
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 RECOMMENDED_CONFIG = {
@@ -51,11 +51,19 @@ def session_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[N
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run one independent Spark action per item at the same time, so none leaves cores idle."""
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run independent Spark actions at the same time, so that none leaves cores idle."""
     with ThreadPoolExecutor() as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            name: pool.submit(inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
-        return {item: future.result() for item, future in running.items()}
+        return {name: future.result() for name, future in running.items()}
+
+
+def for_each(
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run the same action for several table names `side_by_side`."""
+    return side_by_side(spark, {name: partial(action, name) for name in names})

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from poolsight.functions.frames import empty_frame
-from poolsight.session import side_by_side
+from poolsight.session import for_each
 from poolsight.sources.files import SparkPath, shared_folder
 
 log = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ class Store:
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Save independent tables at the same time."""
-        return side_by_side(self.spark, lambda name: self.save(name, tables[name]), tables)
+        return for_each(self.spark, tables, lambda name: self.save(name, tables[name]))
 
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose non-null `keys` are not stored yet, so a repeat adds nothing."""

@@ -33,13 +33,9 @@ _FIELD = '"(?:[^"]++|"")*+"|[^",][^,]*+|'
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line past the header with its `fields`, and a `reason` if it cannot load."""
     records = lines.where("line_no <> 1").distinct()
-    reason = F.coalesce(
-        *(F.expr(f"IF(table_name = '{table}', {_verdict(table)}, NULL)") for table in INPUT_TABLES),
-        F.lit(BAD_SHAPE),
-    )
-    # Generators run once per line, where Catalyst would copy a projection into each later filter.
-    split = records.withColumn("fields", F.explode(F.array(_fields())))
-    return split.withColumn("reason", F.explode(F.array(F.nullif(reason, F.lit("")))))
+    verdicts = " ".join(f"WHEN '{table}' THEN {_verdict(table)}" for table in INPUT_TABLES)
+    reason = F.expr(f"CASE table_name {verdicts} ELSE '{BAD_SHAPE}' END")
+    return records.withColumn("fields", _fields()).withColumn("reason", reason)
 
 
 def _fields() -> Column:
@@ -59,13 +55,13 @@ def _uploaded_columns(table: str) -> list[StructField]:
 
 
 def _verdict(table: str) -> str:
-    """SQL for why `fields` do not fit the table, or empty text if they do."""
+    """SQL for why `fields` do not fit the table, or null if they do."""
     columns = _uploaded_columns(table)
     kinds = (column.dataType.simpleString() for column in columns)
     fits = (_fits(f"fields[{at}]", kind) for at, kind in enumerate(kinds) if kind in _FORMATS)
     return (
         f"CASE WHEN fields IS NULL OR size(fields) <> {len(columns)} THEN '{BAD_SHAPE}' "
-        f"WHEN {' AND '.join(fits)} THEN '' ELSE '{BAD_VALUE}' END"
+        f"WHEN {' AND '.join(fits)} THEN NULL ELSE '{BAD_VALUE}' END"
     )
 
 
