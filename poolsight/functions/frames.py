@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of all frames, with each frame's name in a leading column `label`.
@@ -18,6 +20,16 @@ def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tagged)
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare a table that was grouped by a join key for joining with rows that have hot keys.
+
+    Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits a
+    hot key over many tasks, but only if both sides come straight from a shuffle. So this hides how
+    the table is partitioned, without moving a row, and the join shuffles it afresh.
+    """
+    return table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

@@ -43,7 +43,7 @@ def with_day_bit(rows: DataFrame) -> DataFrame:
 
 
 def day_masks(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per `keys` and block, with the mask `days` of its dates and the first and last one."""
+    """One row per `keys` and block: the mask `days` of its dates, and the first and last one."""
     return with_day_bit(rows).groupBy(*keys, "block").agg(
         F.expr("bit_or(bit) AS days"),
         F.expr("min(date) AS first_day"),

@@ -106,7 +106,8 @@ def _least_squares(residuals: Callable[[np.ndarray], np.ndarray], size: int) ->
     point, damping, nudge = np.zeros(size), 0.1, 1e-6
     current = residuals(point)
     for _ in range(MAX_STEPS if size else 0):
-        slopes = np.array([residuals(point + step) - current for step in np.eye(size) * nudge]) / nudge
+        nudged = np.array([residuals(point + step) for step in np.eye(size) * nudge])
+        slopes = (nudged - current) / nudge
         cost = current @ current
         brake = damping * max(cost, MIN_VARIANCE) * np.eye(size)
         trial = point - np.linalg.solve(slopes @ slopes.T + brake, slopes @ current)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated
 from poolsight.functions.frames import stacked
-from poolsight.session import for_each
+from poolsight.session import for_each, session_config
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.schemas import LOGS
 from poolsight.sources.store import Store
 from poolsight.sources.tables import BY_DAY_SUFFIX, TableFolder
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def store_by_day(log: DataFrame, path: str) -> DataFrame:
     """Write a log to `status=dated/date=<day>` and `status=quarantine` in one pass; read it back.
@@ -35,9 +37,12 @@ def store_logs_by_day(
     """
     store = store or Store(spark)
     tables = TableFolder(spark, data_dir)
-    stored = for_each(
-        spark, LOGS, lambda name: store_by_day(tables[name], store.path(name + BY_DAY_SUFFIX))
-    )
+    # Spark would start one task for every day's folder just to list it.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with session_config(spark, {LISTING_TASKS_SETTING: listing_tasks}):
+        stored = for_each(
+            spark, LOGS, lambda name: store_by_day(tables[name], store.path(name + BY_DAY_SUFFIX))
+        )
     return stacked(stored, "tbl").groupBy("tbl", "date").agg(
         F.expr("count(*) AS rows"), F.expr("count(DISTINCT customer_id) AS customers")
     )

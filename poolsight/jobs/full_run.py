@@ -38,7 +38,7 @@ def full_analysis_run(
     loading.create_tables(store)
     run({f"load_{name}": partial(_load, store, inputs, name) for name in INPUT_TABLES})
     run({"validate": lambda: loading.validate(store, loading.row_counts(inputs), settings)})
-    run({"count": lambda: reports.store_daily_demand(loading.loaded_tables(store), settings, store)})
+    run({"count": partial(_count, store, settings)})
     daily = store.table(reports.SERIES_TABLE)
     run(
         {
@@ -79,6 +79,10 @@ def _load(store: Store, inputs: TableFolder, name: str) -> None:
     loading.fill_table(store, name, inputs[name])
 
 
+def _count(store: Store, settings: Settings) -> None:
+    reports.store_daily_demand(loading.loaded_tables(store), settings, store)
+
+
 def _run_stages(
     spark: SparkSession, journal: Journal, stages: Mapping[str, Callable[[], object]]
 ) -> None:
@@ -98,5 +102,5 @@ def _pin_parameters(journal: Journal, data_dir: str, settings: Settings) -> None
     prefix = "parameters_"
     pinned = prefix + hashlib.sha256(f"{data_dir} {settings}".encode()).hexdigest()[:16]
     if any(entry.startswith(prefix) and entry != pinned for entry in journal.entries()):
-        raise ValueError("this store holds a run with other inputs or settings; use a new namespace")
+        raise ValueError("this store holds a run with other inputs or settings; use a new one")
     journal.record(pinned)

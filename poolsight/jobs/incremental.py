@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolsight.functions.frames import stacked
-from poolsight.jobs.series import DemandSeries
+from poolsight.jobs.series import RUN_COLUMNS, DemandSeries
 from poolsight.jobs.uploads import quarantine, stage_checked
 from poolsight.operators.activity import activity_masks, keep_subscribers
 from poolsight.operators.demand import KEYS
@@ -39,24 +41,27 @@ class Deliveries:
         entries = (entry.split("-", 1) for entry in self._journal.entries())
         return {name: int(run) for run, name in entries}
 
-    def loaded_through(self) -> date | None:
-        """The last load day whose log rows are in the series, if any."""
+    def loaded_through(self) -> date:
+        """The last load day whose log rows are in the series; the earliest date at first."""
         days = (name.removeprefix(_LOG_DELIVERY) for name in self.done() if _LOG_DELIVERY in name)
-        return max(map(date.fromisoformat, days), default=None)
+        return max(map(date.fromisoformat, days), default=date.min)
 
-    def take_logs(self, tables: Tables, through: date | None = None) -> None:
-        """Fold in the log rows loaded since the last delivery, up to `through` or else all.
+    def take_logs(self, tables: Tables, breaks: Sequence[date] = ()) -> None:
+        """Fold in the log rows loaded since the last delivery, closing a run at each of `breaks`.
 
-        Later runs start after the last load day taken, so that day must be completely loaded.
+        The next call starts after the newest load day seen, so that day must be completely loaded.
         """
         logs = only(tables, LOGS)
         since = self.loaded_through()
-        through = through or stacked(logs, "source").selectExpr("max(loaded_on)").first()[0]
-        if through is None or (since and through <= since):
+        unseen = stacked(logs, "source").where(f"loaded_on > DATE'{since}'")
+        newest = unseen.selectExpr("max(loaded_on)").first()[0]
+        if newest is None:
             return
-        new = f"loaded_on <= DATE'{through}'" + (f" AND loaded_on > DATE'{since}'" if since else "")
-        new_rows = {name: log.where(new) for name, log in logs.items()}
-        self._fold(f"{_LOG_DELIVERY}{through}", ChainMap(new_rows, tables))
+        limits = [since, *sorted({day for day in breaks if since < day < newest}), newest]
+        for after, through in pairwise(limits):
+            delivered = f"loaded_on > DATE'{after}' AND loaded_on <= DATE'{through}'"
+            new_rows = {name: log.where(delivered) for name, log in logs.items()}
+            self._fold(f"{_LOG_DELIVERY}{through}", ChainMap(new_rows, tables))
 
     def take_uploads(self, tables: Tables, checked: DataFrame) -> int:
         """Fold in checked upload lines unless the same ones are in already; return their run."""
@@ -74,10 +79,10 @@ class Deliveries:
 
     def _fold(self, name: str, tables: Tables) -> None:
         uploaded = self._store.read(UPLOADED_SUBSCRIPTIONS, SCHEMAS["subscriptions"])
-        subscriptions = {"subscriptions": _union("subscriptions", tables["subscriptions"], uploaded)}
-        period, rules = self._settings.history, self._settings.rules
+        subscriptions = _union("subscriptions", tables["subscriptions"], uploaded)
+        tables = ChainMap({"subscriptions": subscriptions}, tables)
         run = len(self.done()) + 1
-        self.series.fold(activity_masks(ChainMap(subscriptions, tables), period, rules), run)
+        self.series.fold(activity_masks(tables, self._settings.history, self._settings.rules), run)
         self._journal.record(f"{run}-{name}")
 
 
@@ -94,10 +99,8 @@ def daily_demand_incremental(
     There is one run for each of `settings.deliveries` that is still open, and one for the rest.
     """
     deliveries = Deliveries(store or Store(spark), settings)
-    tables = TableFolder(spark, data_dir)
-    for through in (*settings.deliveries, None):
-        deliveries.take_logs(tables, through)
-    return deliveries.series.read()
+    deliveries.take_logs(TableFolder(spark, data_dir), settings.deliveries)
+    return deliveries.series.read().select("date", KEYS, *RUN_COLUMNS)
 
 
 def daily_demand_backfill(
@@ -116,7 +119,7 @@ def daily_demand_backfill(
     quarantine(checked, store)
     run = deliveries.take_uploads(tables, checked)
 
-    before = deliveries.series.read(as_of=run - 1).selectExpr("date", f"{KEYS} AS keys_before")
-    after = deliveries.series.read(as_of=run).selectExpr("date", f"{KEYS} AS keys_after")
+    before = deliveries.series.read(run - 1).selectExpr("date", f"{KEYS} AS keys_before")
+    after = deliveries.series.read(run).selectExpr("date", f"{KEYS} AS keys_after")
     change = F.expr("keys_after - coalesce(keys_before, 0)")
     return before.join(after, "date", "right").withColumn("added_keys", change)

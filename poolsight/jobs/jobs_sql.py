@@ -11,7 +11,8 @@ shapes(table_name, kinds) AS (
 ), split AS (
     SELECT *, regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",][^,]*|)', 1) AS raw,
         [nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '') FOR f IN raw] AS fields
-    FROM (SELECT DISTINCT * FROM upload_lines WHERE line_no <> 1) LEFT JOIN shapes USING (table_name)
+    FROM (SELECT DISTINCT * FROM upload_lines WHERE line_no <> 1)
+    LEFT JOIN shapes USING (table_name)
 ), lines AS (
     SELECT *, CASE
         WHEN len(raw) IS DISTINCT FROM len(kinds) OR array_to_string(raw, ',') <> line_text
@@ -94,7 +95,8 @@ GROUP BY date, first_run
 FULL_ANALYSIS_RUN = f"""
 WITH {FLAGS}
 SELECT count(*) AS total_days, {shown("avg(y)")} AS avg_daily_demand, max(y) AS peak_keys,
-    first(date ORDER BY y DESC, date) AS peak_date, {shown("max(y) / 3340", 2)} AS peak_utilization_pct,
+    first(date ORDER BY y DESC, date) AS peak_date,
+    {shown("100 * max(y) / 334000", 2)} AS peak_utilization_pct,
     count(*) FILTER (abnormal) AS outlier_days, {shown(SAFE_CEILING)} AS recommended_ceiling,
     334000 - recommended_ceiling AS estimated_excess_keys
 FROM flags

@@ -27,8 +27,8 @@ def create_tables(store: Store) -> DataFrame:
     """Create the five typed input tables where absent, and list their columns and types."""
     for name in INPUT_TABLES:
         store.declare(name, SCHEMAS[name])
-    described = {name: store.spark.sql(f"DESCRIBE {store.qualified(name)}") for name in INPUT_TABLES}
-    return stacked(described, "tbl").selectExpr("tbl", "col_name AS column", "data_type AS type")
+    listed = {name: store.spark.sql(f"DESCRIBE {store.qualified(name)}") for name in INPUT_TABLES}
+    return stacked(listed, "tbl").selectExpr("tbl", "col_name AS column", "data_type AS type")
 
 
 def fill_table(store: Store, name: str, rows: DataFrame) -> None:
@@ -81,9 +81,9 @@ def load_and_validate(
 ) -> DataFrame:
     """Load the five inputs, such as uploaded CSV files, into typed tables and check the load.
 
-    Also stores `table_columns`, `flag_share` and `log_profile`. `expected_rows` are the sender's row
-    counts by table; without them the input files are counted. Returns each table's rows, null cells
-    and bytes of text.
+    Also stores `table_columns`, `flag_share` and `log_profile`. `expected_rows` are the sender's
+    row counts by table; without them the input files are counted. Returns each table's rows, null
+    cells and bytes of text.
     """
     store = store or Store(spark)
     inputs = TableFolder(spark, data_dir)

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolsight.functions.days import with_calendar_labels
 from poolsight.operators.demand import KEYS, daily_demand
-from poolsight.sources.schemas import BIGINT, DATE, INT, schema_of
+from poolsight.sources.schemas import BIGINT, DATE, INT, STRING, schema_of
 from poolsight.sources.store import Store
 from poolsight.sources.upserts import Ledger, VersionedTable
 
+# The run that inserted a day, its demand after that run, and the last run that changed it.
+RUN_COLUMNS = {"first_run": INT, "first_keys": BIGINT, "last_changed_run": INT}
 SERIES_SCHEMA = schema_of(
-    date=DATE, drm_keys_needed=BIGINT, first_run=INT, first_keys=BIGINT, last_changed_run=INT
+    date=DATE,
+    drm_keys_needed=BIGINT,
+    day_of_week_num=INT,
+    day_of_week_name=STRING,
+    month_num=INT,
+    month_name=STRING,
+    **RUN_COLUMNS,
 )
 
 
@@ -24,27 +33,24 @@ class DemandSeries:
 
     def __init__(self, store: Store, name: str) -> None:
         self._table = VersionedTable(store, name, SERIES_SCHEMA)
-        self._ledger = Ledger(store, f"{name}_ledger")
+        self._ledger = Ledger(store, f"{name}_ledger", mask="days")
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The series now, or as it was after run `as_of`.
-
-        Besides its demand, each day has the run that inserted it, its demand after that run, and
-        the last run that changed it.
-        """
-        return self._table.read(as_of)
+    def read(self, run: int | None = None) -> DataFrame:
+        """The series now, or as it was after `run`."""
+        return self._table.read(run)
 
     def fold(self, masks: DataFrame, run: int) -> None:
         """Merge activity masks into the series as run number `run`. Repeating a run is harmless."""
-        recounted = self._recount(*self._ledger.add(masks.select("customer_id", "block", "days"), run))
-        merged = self.read(as_of=run - 1).join(recounted, "date", "full").selectExpr(
+        delivered, known = self._ledger.add(masks.select("customer_id", "block", "days"), run)
+        days = self.read(run - 1).join(self._recount(delivered, known), "date", "full")
+        merged = days.selectExpr(
             "date",
             f"coalesce(recount, {KEYS}) AS {KEYS}",
             f"coalesce(first_run, {run}) AS first_run",
             "coalesce(first_keys, recount) AS first_keys",
             f"IF(coalesce(recount, {KEYS}) = {KEYS}, last_changed_run, {run}) AS last_changed_run",
         )
-        self._table.write(merged, run)
+        self._table.write(with_calendar_labels(merged), run)
 
     @staticmethod
     def _recount(delivered: DataFrame, known: DataFrame) -> DataFrame:

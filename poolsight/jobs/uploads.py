@@ -42,7 +42,9 @@ def csv_ingest(
     checked = stage_checked(uploads.checked_lines(TableFolder(spark, data_dir)["upload_lines"]))
     outputs = {f"uploaded_{table}": uploads.typed_rows(checked, table) for table in INPUT_TABLES}
     outputs[QUARANTINE_TABLE] = uploads.bad_lines(checked)
-    for_each(spark, outputs, lambda name: store.append_missing(name, outputs[name], uploads.LINE_KEY))
+    for_each(
+        spark, outputs, lambda name: store.append_missing(name, outputs[name], uploads.LINE_KEY)
+    )
     return uploads.load_summary(checked)
 
 
@@ -61,7 +63,7 @@ def catalog_upload_upsert(
     quarantine(checked, store)
 
     catalog = VersionedTable(store, CATALOG_TABLE, CATALOG_SCHEMA)
-    latest = max(catalog.versions(), default=0)
-    current = catalog.read() if latest else tables["titles"]
+    latest = catalog.latest_version()
+    current = catalog.read(latest) if latest else tables["titles"]
     catalog.write(merge_titles(current, uploads.typed_rows(checked, "titles")), latest + 1)
     return catalog.read()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated
-from poolsight.functions.frames import stacked
+from poolsight.functions.frames import as_lookup, stacked
 from poolsight.functions.masks import with_day_bit
 from poolsight.settings import RULES, Period, Rules
 from poolsight.sources.schemas import LOGS, REQUEST_LOG, VIEW_LOGS
@@ -38,24 +38,24 @@ def is_locked(rules: Rules) -> Column:
     return F.expr(f"is_locked = {rules.locked_value}")
 
 
+def entitling_rows(subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The subscription rows of real customers for entitling packages."""
+    return subscriptions.where(is_entitling(rules) & is_real_customer(rules))
+
+
 def package_holders(subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One row per real customer and entitling package that they have ever held."""
-    entitling = subscriptions.where(is_entitling(rules)).where(is_real_customer(rules))
-    return entitling.selectExpr("customer_id", "service_id").distinct()
+    return entitling_rows(subscriptions, rules).selectExpr("customer_id", "service_id").distinct()
 
 
 def subscribers(subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One row per real customer who has ever held an entitling package."""
-    return package_holders(subscriptions, rules).selectExpr("customer_id").distinct()
+    return entitling_rows(subscriptions, rules).selectExpr("customer_id").distinct()
 
 
 def keep_subscribers(rows: DataFrame, subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The rows of customers who have ever held an entitling package.
-
-    The right side has a few rows per customer at most, yet is not grouped by customer alone:
-    adaptive execution splits a hot key of `rows` only if both sides come straight from a shuffle.
-    """
-    return rows.join(package_holders(subscriptions, rules), "customer_id", "left_semi")
+    """The rows, however many per customer, of those who have ever held an entitling package."""
+    return rows.join(as_lookup(subscribers(subscriptions, rules)), "customer_id", "left_semi")
 
 
 def with_subscribed(rows: DataFrame, subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -126,7 +126,7 @@ def activity_masks(
 
 
 def activity_rows(tables: Tables, period: Period, rules: Rules = RULES) -> DataFrame:
-    """The `source`, `customer_id` and `date` of every log row that is activity, repeats included."""
+    """The `source`, `customer_id` and `date` of each log row that is activity, repeats included."""
     columns = ("source", "customer_id", "date")
     requests = customer_requests(tables[REQUEST_LOG], period, rules)
     entitled = keep_subscribers(requests, tables["subscriptions"], rules)

@@ -57,7 +57,8 @@ def arima_forecast(
         .repartition(daily.sparkSession.sparkContext.defaultParallelism)
     )
     fits = candidates.select(*by, "order", _fit(horizon).alias("fit"))
-    best = fits.groupBy(*by).agg(F.expr("min(struct(fit.aicc, order, fit.mean, fit.error)) AS best"))
+    lowest_aicc = F.expr("min(struct(fit.aicc, order, fit.mean, fit.error))")
+    best = fits.groupBy(*by).agg(lowest_aicc.alias("best"))
     steps = best.selectExpr(*by, "best.*", f"explode(sequence(1, {horizon})) AS step")
     bounds = [
         _demand_quantile(0.5 + sign * level / 200).alias(f"{side}_{level}")

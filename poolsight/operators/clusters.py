@@ -70,8 +70,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def _progress(edges: DataFrame) -> tuple[int, int]:
     """The number of edges, and of nodes that link down to a smaller one and to anything else."""
     ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, downward)")
-    nodes = ends.groupBy("node").agg(F.expr("sum(downward) AS downward"), F.expr("count(*) AS links"))
-    size, unsettled = nodes.selectExpr("sum(downward)", "count_if(downward > 0 AND links > 1)").first()
+    nodes = ends.groupBy("node").agg(
+        F.expr("sum(downward) AS edges"), F.expr("sum(downward) > 0 AND count(*) > 1 AS unsettled")
+    )
+    size, unsettled = nodes.selectExpr("sum(edges)", "count_if(unsettled)").first()
     return size or 0, unsettled
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import within
+from poolsight.functions.frames import as_lookup
 from poolsight.operators.activity import is_locked
 from poolsight.settings import RULES, Period, Rules
 
@@ -39,7 +40,8 @@ def peak_concurrent_keys(
         .join(_locked_lengths(titles, rules), "content_id")
         .selectExpr("customer_id", "length", f"(viewed_at - {origin}) div {_MICROSECOND} AS start")
     )
-    peaks = _daily_peaks(_level_changes(_daily_pieces(holds).where(f"day BETWEEN 1 AND {period.days}")))
+    pieces = _daily_pieces(holds).where(f"day BETWEEN 1 AND {period.days}")
+    peaks = _daily_peaks(_level_changes(pieces))
     return peaks.selectExpr(
         f"date_add(DATE'{reach.start}', CAST(day AS INT)) AS date",
         "peak_keys",
@@ -54,7 +56,7 @@ def _locked_lengths(titles: DataFrame, rules: Rules) -> DataFrame:
     lengths = titles.groupBy("content_id").agg(
         F.expr(f"{minutes} * {MINUTE} AS length"), F.bool_or(is_locked(rules)).alias("locked")
     )
-    return lengths.where("locked")
+    return as_lookup(lengths.where("locked"))
 
 
 def _daily_pieces(holds: DataFrame) -> DataFrame:
@@ -66,8 +68,8 @@ def _daily_pieces(holds: DataFrame) -> DataFrame:
     merged = holds.groupBy("customer_id", F.expr(f"start div {MINUTE}")).agg(
         F.expr("min(start) AS start"), F.expr("max(start + length) AS stop")
     )
-    days = merged.selectExpr("*", f"explode(sequence(start div {DAY}, (stop - 1) div {DAY})) AS day")
-    return days.selectExpr(
+    days = f"explode(sequence(start div {DAY}, (stop - 1) div {DAY})) AS day"
+    return merged.selectExpr("*", days).selectExpr(
         "customer_id",
         "day",
         f"greatest(start, day * {DAY}) AS start",
@@ -114,7 +116,7 @@ def _busiest_minutes(changes: DataFrame) -> DataFrame:
 
 
 def _daily_peaks(changes: DataFrame) -> DataFrame:
-    """The exact highest level of each day. Instants are sorted within minutes, never a whole day."""
+    """The exact highest level of each day. Instants are sorted by minute, never by whole day."""
     minutes = F.broadcast(_busiest_minutes(changes))  # at most one row per minute of the period
     level = "before + sum(change) OVER (PARTITION BY day, minute ORDER BY instant) AS level"
     return (

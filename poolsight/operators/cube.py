@@ -1,8 +1,8 @@
 """Locked viewing by source, content type and country, with every subtotal.
 
-Distinct counts do not add up, so each subtotal has to merge its customers' days. To keep that cheap,
-a customer's days in one content type and country fit in a single row, with one mask column per log
-and block. Only those rows are repeated for the subtotals, and every figure comes from one pass.
+Distinct counts do not add up, so each subtotal has to merge its customers' days. To keep that
+cheap, a customer's days in one content type and country fit in a single row, with one mask column
+per log and block. Only those rows are repeated for the subtotals.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def demand_cube(
     A view counts under every country of its title's locked rows.
     """
     countries = titles.where(is_locked(rules)).select("content_id", _category("country")).distinct()
-    facts = views.where(within(period)).where("customer_id IS NOT NULL").join(countries, "content_id")
+    known_views = views.where(within(period)).where("customer_id IS NOT NULL")
+    facts = known_views.join(countries, "content_id")
     blocks = blocks_of(period)
     counts = _customers_per_day(_customer_cells(facts, blocks), blocks)
     cells = counts.groupBy("source", *CATEGORIES).agg(
@@ -69,13 +70,18 @@ def _customer_cells(facts: DataFrame, blocks: range) -> DataFrame:
 
 
 def _customers_per_day(cells: DataFrame, blocks: range) -> DataFrame:
-    """The customers, as `keys`, per source, content type, country and date; null is "on any date"."""
-    on_any_date = (
+    """The customers, as `keys`, per source, content type, country and date.
+
+    A null date stands for "on any date". It comes from an extra block whose one day is set for each
+    log that the customer used at all, so totals and days are counted in the same pass.
+    """
+    used_at_all = (
         f"IF({' | '.join(_mask_column(log, block) for block in blocks)} <> 0, 1L, 0L)"
         for log in VIEW_LOGS
     )
-    rows = [f"{block}, {', '.join(_mask_column(log, block) for log in VIEW_LOGS)}" for block in blocks]
-    rows.append(f"NULL, {', '.join(on_any_date)}")
+    rows = [f"NULL, {', '.join(used_at_all)}"]
+    for block in blocks:
+        rows.append(f"{block}, {', '.join(_mask_column(log, block) for log in VIEW_LOGS)}")
     masks = cells.selectExpr(
         *CATEGORIES, f"stack({len(rows)}, {', '.join(rows)}) AS (block, {', '.join(VIEW_LOGS)})"
     )

@@ -59,7 +59,7 @@ def customer_cases(masks: DataFrame) -> DataFrame:
 
 
 def fit_log_odds(cases: DataFrame) -> Column:
-    """Learn from the cases, and return the log odds of needing a key as an expression over cases."""
+    """Learn from the cases; return the log odds of needing a key, as an expression over cases."""
     # A sliver of each outcome keeps the fit finite when all cases turned out the same way.
     rate = "(count_if(needed_key) + 1e-4) / (count(*) + 2e-4)"
     cells = cases.groupBy(*COUNTS).agg(F.expr(f"{rate} AS label"), F.expr("count(*) AS cases"))

@@ -46,7 +46,8 @@ def key_retention_demand(
     """
     span = max(retention_days)
     counts = [
-        F.expr(f"count_if(recent >>> {span - days} <> 0) AS keys_{days}d") for days in retention_days
+        F.expr(f"count_if(recent >>> {span - days} <> 0) AS keys_{days}d")
+        for days in retention_days
     ]
     return on_every_day(recent_activity(masks, span).groupBy("date").agg(*counts), period)
 

@@ -24,7 +24,7 @@ KEYS = "drm_keys_needed"
 def daily_demand(masks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The series of keys needed per day, with calendar labels, from activity masks.
 
-    A day on which only unknown customers were active has demand 0; a day without activity is absent.
+    A day with only unknown customers has demand 0; a day without activity is absent.
     """
     daily = unpack(masks).groupBy(*by, "date").agg(F.expr(f"count(customer_id) AS {KEYS}"))
     # A lone series has one row per day, so later steps need no further shuffle.
@@ -71,7 +71,7 @@ def source_overlap(masks: DataFrame) -> DataFrame:
 
 
 def demand_by_source(masks: DataFrame) -> DataFrame:
-    """Each log's own daily demand beside the merged one, and what adding them up would overstate."""
+    """Each log's own daily demand beside the merged one, and what their sum would overstate."""
     counts = unpack(masks).groupBy("date").agg(
         customers_in("views_a").alias("views_a_keys"),
         customers_in("views_b").alias("views_b_keys"),

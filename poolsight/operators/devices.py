@@ -29,7 +29,7 @@ def daily_device_demand(masks: DataFrame) -> DataFrame:
 
 
 def idle_key_reclaim(masks: DataFrame, period: Period, idle_limit: int = 30) -> DataFrame:
-    """The devices that hold a key, marking those unused for `idle_limit` days at the period's end."""
+    """The devices that hold a key, marking those idle for `idle_limit` days at the period's end."""
     idle_days = f"datediff(DATE'{period.end}', last_day) AS idle_days"
     first_day, last_use = F.expr("min(first_day) AS first_day"), F.expr("min(use) AS use")
     return (

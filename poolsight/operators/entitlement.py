@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated, within
+from poolsight.functions.frames import as_lookup
 from poolsight.functions.masks import day_bit, day_block, day_masks, days_from, unpack
 from poolsight.operators.activity import (
     customer_requests,
     is_entitling,
     is_real_customer,
     keep_subscribers,
-    package_holders,
+    subscribers,
 )
 from poolsight.operators.demand import customers_in
 from poolsight.settings import RULES, Period, Rules
@@ -73,10 +74,11 @@ def ghost_accounts(
     requests: DataFrame, subscriptions: DataFrame, rules: Rules = RULES
 ) -> DataFrame:
     """The customers who request keys without ever being entitled to them, and how busy they are."""
-    per_device_day = customer_requests(requests, None, rules).groupBy("customer_id", "device_id", "date")
     accounts = (
-        per_device_day.count()
-        .join(package_holders(subscriptions, rules), "customer_id", "left_anti")
+        customer_requests(requests, None, rules)
+        .groupBy("customer_id", "device_id", "date")
+        .count()
+        .join(as_lookup(subscribers(subscriptions, rules)), "customer_id", "left_anti")
         .groupBy("customer_id")
         .agg(
             F.expr("sum(count) AS requests"),
@@ -111,7 +113,8 @@ def entitled_asof(
     timeline = request_days.unionByName(starts, allowMissingColumns=True).repartition("customer_id")
     so_far = Window.partitionBy("customer_id").orderBy("date", "requested")
     latest = {
-        name: F.last(name, ignorenulls=True).over(so_far) for name in ("subscribed_on", "service_id")
+        name: F.last(name, ignorenulls=True).over(so_far)
+        for name in ("subscribed_on", "service_id")
     }
     return (
         unpack(timeline)

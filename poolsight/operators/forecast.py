@@ -1,7 +1,7 @@
 """Next week's demand by a weekly seasonal autoregression, for any number of series at once.
 
-With z(t) = y(t) - y(t - 7), the model is z(t) = c + phi * z(t - 1), fitted by least squares. A day's
-forecast is the same weekday of the last week plus its predicted z. Idle days count as 0.
+With z(t) = y(t) - y(t - 7), the model is z(t) = c + phi * z(t - 1), fitted by least squares. A
+day's forecast is the same weekday of the last week plus its predicted z. Idle days count as 0.
 """
 
 from __future__ import annotations
@@ -88,5 +88,9 @@ def _next_week(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     last_z = f"CAST(recent[{WEEK}] - recent[0] AS DOUBLE)"
     future_z = f"aggregate(sequence(1, step), {last_z}, (z, day) -> c + phi * z)"
     return fits.selectExpr("*", f"explode(sequence(1, {WEEK})) AS step").selectExpr(
-        *keys, "step", "phi", "recent[step] AS week_before", f"recent[step] + {future_z} AS forecast"
+        *keys,
+        "step",
+        "phi",
+        "recent[step] AS week_before",
+        f"recent[step] + {future_z} AS forecast",
     )

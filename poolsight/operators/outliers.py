@@ -140,5 +140,6 @@ def outlier_day_drivers(flags: DataFrame, title_daily: DataFrame, top: int = 10)
         .selectExpr("*", "viewers * days - total AS scaled_excess")
         .withColumn("rank", F.row_number().over(greatest_first))
         .where(f"rank <= {top}")
-        .selectExpr("date", "rank", "content_id", "viewers", "scaled_excess / days AS excess_viewers")
+        .withColumn("excess_viewers", F.expr("scaled_excess / days"))
+        .select("date", "rank", "content_id", "viewers", "excess_viewers")
     )

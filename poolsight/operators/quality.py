@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated, rows_per_day, within
-from poolsight.functions.frames import stacked
+from poolsight.functions.frames import as_lookup, stacked
 from poolsight.functions.numbers import percent, rounded
 from poolsight.operators.activity import is_locked, is_real_customer, with_subscribed
 from poolsight.settings import RULES, Period, Rules
@@ -134,7 +134,7 @@ def view_catalog_audit(view_logs: Tables, titles: DataFrame, rules: Rules = RULE
     outcome = F.expr("IF(content_id IS NULL, 'null_id', coalesce(flag, 'unknown_title'))")
     counts = (
         stacked(view_logs, "tbl")
-        .join(flags, "content_id", "left")
+        .join(as_lookup(flags), "content_id", "left")
         .groupBy("tbl", outcome.alias("outcome"))
         .agg(
             F.expr("count(*) AS views"),
@@ -149,7 +149,7 @@ def view_catalog_audit(view_logs: Tables, titles: DataFrame, rules: Rules = RULE
 def late_arrival_profile(
     events: DataFrame, subscriptions: DataFrame, rules: Rules = RULES
 ) -> DataFrame:
-    """Customer-days by the number of days until `key_events` first showed them, with the running share."""
+    """Customer-days by the days until `key_events` first showed them, with the running share."""
     arrivals = events.where("customer_id IS NOT NULL").groupBy("customer_id", "date").agg(
         F.expr(f"min(loaded_on) FILTER (WHERE source <> '{REQUEST_LOG}') AS viewed"),
         F.expr(f"min(loaded_on) FILTER (WHERE source = '{REQUEST_LOG}') AS requested"),

@@ -65,7 +65,7 @@ def shown_mean_and_deviation() -> list[Column]:
 def demand_summary(
     daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Whole-period statistics as reported, with the peak use of the holding and the safe ceiling."""
+    """Whole-period statistics as reported, with peak use of the holding and the safe ceiling."""
     return describe(daily, by).select(
         *by,
         F.expr("days AS total_days"),

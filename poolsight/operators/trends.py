@@ -96,7 +96,8 @@ def gap_filled_average(
     with series times days. Days before the period do not count.
     """
     in_order = by_day_number(by)
-    last_row = f"least(date_add(date, {max(sizes) - 1}), date_sub(next_date, 1), DATE'{period.end}')"
+    fades_on = f"date_add(date, {max(sizes) - 1})"
+    last_row = f"least({fades_on}, date_sub(next_date, 1), DATE'{period.end}')"
     filled = (
         daily.where(f"{KEYS} > 0")
         .withColumn("next_date", F.lead("date").over(in_order))

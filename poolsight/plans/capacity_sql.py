@@ -20,7 +20,7 @@ WITH {SERIES}, ladder AS (
     FROM study
 )
 SELECT sigma_upper, buffered, rpad(digits[:2], len(digits)::INT, '0')::BIGINT AS recommended,
-    334000 - recommended AS excess_keys, {shown("excess_keys / 3340", 1)} AS excess_pct
+    334000 - recommended AS excess_keys, {shown("100 * excess_keys / 334000", 1)} AS excess_pct
 FROM ladder
 """
 
@@ -56,7 +56,8 @@ SERVICE_CAPACITY_SUMMARY = f"""
 WITH {ACTIVITY}, holders AS (
     SELECT DISTINCT service_id, customer_id FROM entitling WHERE customer_id <> 0
 ), days AS (
-    SELECT service_id, count(DISTINCT customer_id) AS y FROM requests JOIN holders USING (customer_id)
+    SELECT service_id, count(DISTINCT customer_id) AS y
+    FROM requests JOIN holders USING (customer_id)
     WHERE date {STUDY} GROUP BY service_id, date
 )
 SELECT service_id, subscribers, count(y) AS total_days, avg(y) AS avg_daily_demand,
@@ -68,8 +69,8 @@ LEFT JOIN days USING (service_id) GROUP BY service_id, subscribers
 
 PEAK_CONCURRENT_KEYS = f"""
 WITH {ACTIVITY}, lengths AS (
-    SELECT content_id,
-        coalesce(ceil(max(duration_min) FILTER (duration_min BETWEEN 1 AND 600)), 90)::INT AS minutes
+    SELECT content_id, max(duration_min) FILTER (duration_min BETWEEN 1 AND 600) AS longest,
+        coalesce(ceil(longest), 90)::INT AS minutes
     FROM titles GROUP BY content_id
 ), pieces AS (
     SELECT customer_id, date + later AS day, greatest(viewed_at, day::TIMESTAMP) AS begins,
@@ -85,8 +86,8 @@ WITH {ACTIVITY}, lengths AS (
     SELECT *, sum(sign(holds) - sign(holds - net)) OVER (PARTITION BY day ORDER BY instant) AS keys
     FROM open_holds
 )
-SELECT day AS date, max(keys)::BIGINT AS peak_keys, first(instant ORDER BY keys DESC, instant) AS peak_at,
-    count(DISTINCT customer_id) AS holders
+SELECT day AS date, max(keys)::BIGINT AS peak_keys,
+    first(instant ORDER BY keys DESC, instant) AS peak_at, count(DISTINCT customer_id) AS holders
 FROM levels GROUP BY day
 """
 

@@ -16,7 +16,8 @@ def locked_viewers_a(
 ) -> DataFrame:
     """List the study window's customer-days with a locked title on the first platform."""
     tables = TableFolder(spark, data_dir)
-    return demand.locked_viewers(tables["views_a"], tables["titles"], settings.study, settings.rules)
+    views, titles = tables["views_a"], tables["titles"]
+    return demand.locked_viewers(views, titles, settings.study, settings.rules)
 
 
 def locked_viewers_b(
@@ -24,7 +25,8 @@ def locked_viewers_b(
 ) -> DataFrame:
     """List the study window's customer-days with a locked title on the second platform."""
     tables = TableFolder(spark, data_dir)
-    return demand.locked_viewers(tables["views_b"], tables["titles"], settings.study, settings.rules)
+    views, titles = tables["views_b"], tables["titles"]
+    return demand.locked_viewers(views, titles, settings.study, settings.rules)
 
 
 def all_viewers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

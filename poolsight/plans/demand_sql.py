@@ -47,7 +47,8 @@ FROM activity WHERE date {HISTORY} GROUP BY date
 
 DEMAND_CUBE = f"""
 WITH {ACTIVITY}, facts AS (
-    SELECT DISTINCT source AS s, coalesce(nullif(lower(trim(content_type, ' ')), ''), 'unknown') AS t,
+    SELECT DISTINCT source AS s,
+        coalesce(nullif(lower(trim(content_type, ' ')), ''), 'unknown') AS t,
         coalesce(nullif(lower(trim(country, ' ')), ''), 'unknown') AS c, customer_id, date
     FROM views JOIN titles USING (content_id)
     WHERE is_locked = 1 AND customer_id IS NOT NULL AND date {HISTORY}
@@ -58,7 +59,10 @@ WITH {ACTIVITY}, facts AS (
 )
 SELECT source, content_type, country, count(DISTINCT customer_id) AS customers,
     count(*) AS customer_days, max(that_day) AS peak_keys
-FROM (SELECT *, count(*) OVER (PARTITION BY source, content_type, country, date) AS that_day FROM cells)
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY source, content_type, country, date) AS that_day
+    FROM cells
+)
 GROUP BY ALL
 """
 
@@ -86,7 +90,7 @@ WITH {ACTIVITY}, usage AS (
     FROM (SELECT DISTINCT customer_id FROM entitling WHERE customer_id <> 0)
     LEFT JOIN activity USING (customer_id) GROUP BY customer_id
 )
-SELECT active_days, count(*) AS subscribers, 100 * subscribers / (SELECT count(*) FROM usage) AS pct,
-    100 * max(share) AS cumulative_pct
+SELECT active_days, count(*) AS subscribers,
+    100 * subscribers / (SELECT count(*) FROM usage) AS pct, 100 * max(share) AS cumulative_pct
 FROM (SELECT *, cume_dist() OVER (ORDER BY active_days) AS share FROM usage) GROUP BY active_days
 """

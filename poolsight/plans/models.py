@@ -64,11 +64,12 @@ def arima_demand_forecast(
     subscribers.
     """
     tables = TableFolder(spark, data_dir)
-    overall = history_series(spark, data_dir, settings).selectExpr("'overall' AS series", "date", KEYS)
-    packages = package_demand(
-        tables["key_requests"], tables["subscriptions"], settings.history, settings.rules
-    ).selectExpr("concat('service_', service_id) AS series", "date", KEYS)
-    return arima.arima_forecast(overall.unionByName(packages), settings.history, by=["series"])
+    requests, subscriptions = tables["key_requests"], tables["subscriptions"]
+    packages = package_demand(requests, subscriptions, settings.history, settings.rules)
+    overall = history_series(spark, data_dir, settings)
+    name = F.expr("coalesce(concat('service_', service_id), 'overall')")
+    daily = packages.unionByName(overall, allowMissingColumns=True).withColumn("series", name)
+    return arima.arima_forecast(daily, settings.history, by=["series"])
 
 
 def customer_demand_model(

@@ -33,7 +33,8 @@ def next_week(dense: str) -> str:
 
 ACTIVE_CONTRACTS = f"""
 WITH {_CONTRACTS}
-SELECT *, (SELECT count(*) FROM entitling WHERE subscribed_on <= date) AS contracts_started FROM base
+SELECT *, (SELECT count(*) FROM entitling WHERE subscribed_on <= date) AS contracts_started
+FROM base
 """
 
 DEMAND_REGRESSION = f"""
@@ -48,7 +49,8 @@ FROM fit
 DEMAND_PROJECTION = f"""
 WITH {_CONTRACTS}, grown AS (
     SELECT growth_pct, contracts * (1 + growth_pct / 100) AS contracts
-    FROM base, (VALUES (0), (10), (25), (50), (100)) rates(growth_pct) WHERE date = DATE '2020-06-30'
+    FROM base, (VALUES (0), (10), (25), (50), (100)) rates(growth_pct)
+    WHERE date = DATE '2020-06-30'
 )
 SELECT grown.*, intercept + slope * contracts AS projected_keys FROM grown, fit
 """

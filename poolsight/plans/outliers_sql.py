@@ -3,7 +3,8 @@
 from poolsight.plans.series_sql import FLAGS, SERIES, STUDY, flagged, quartile, shown
 
 _FENCES = ", ".join(
-    f"{shown(name)} AS {name}" for name in ("sigma2_upper", "sigma2_lower", "iqr_upper", "iqr_lower")
+    f"{shown(name)} AS {name}"
+    for name in ("sigma2_upper", "sigma2_lower", "iqr_upper", "iqr_lower")
 )
 _DAY = "date, dayname(date) AS day_of_week_name, y AS drm_keys_needed, sigma2_flag, iqr_flag"
 
@@ -11,7 +12,8 @@ OUTLIER_FENCES = f"""
 WITH {SERIES}, quartiles(quantiles, q1, median_val, q3) AS (
     SELECT 'discrete', {quartile(0.25)}, {quartile(0.5)}, {quartile(0.75)} FROM study
     UNION ALL
-    SELECT 'linear', quantile_cont(y, 0.25), quantile_cont(y, 0.5), quantile_cont(y, 0.75) FROM study
+    SELECT 'linear', quantile_cont(y, 0.25), quantile_cont(y, 0.5), quantile_cont(y, 0.75)
+    FROM study
 )
 SELECT quantiles, mean AS mean_val, sd AS std_val, q1, median_val, q3,
     mean + 2 * sd AS sigma2_upper, mean - 2 * sd AS sigma2_lower,
@@ -52,7 +54,8 @@ WITH {FLAGS}, audiences AS (
     SELECT *, sum(y) OVER (PARTITION BY content_id) AS total, (SELECT count(*) FROM study) AS n
     FROM title_days WHERE date {STUDY}
 )
-SELECT date, (row_number() OVER (PARTITION BY date ORDER BY y * n - total DESC, content_id))::INT AS rank,
+SELECT date,
+    (row_number() OVER (PARTITION BY date ORDER BY y * n - total DESC, content_id))::INT AS rank,
     content_id, y AS viewers, (y * n - total) / n AS excess_viewers
 FROM audiences
 WHERE y > 0 AND date IN (SELECT date FROM flags WHERE 'HIGH' IN (sigma2_flag, iqr_flag))

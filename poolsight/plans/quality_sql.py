@@ -54,8 +54,9 @@ FROM key_requests
 """
 
 DUPLICATE_AUDIT = " UNION ALL ".join(
-    f"""SELECT '{table}' AS tbl, coalesce(sum(n), 0)::BIGINT AS total_rows, count(*) AS distinct_rows,
-        total_rows - distinct_rows AS surplus_rows, coalesce(max(n), 0) AS max_copies
+    f"""SELECT '{table}' AS tbl, coalesce(sum(n), 0)::BIGINT AS total_rows,
+        count(*) AS distinct_rows, total_rows - distinct_rows AS surplus_rows,
+        coalesce(max(n), 0) AS max_copies
     FROM (SELECT COLUMNS(lambda c: c <> 'loaded_on'), count(*) AS n FROM {table} GROUP BY ALL)"""
     for table in INPUT_TABLES
 )

@@ -71,7 +71,8 @@ FROM entitled_requests WHERE date {STUDY} GROUP BY date
 
 IDLE_KEY_RECLAIM = f"""
 WITH {ACTIVITY}
-SELECT device_id, min(date) AS first_day, max(date) AS last_day, count(DISTINCT date) AS active_days,
+SELECT device_id, min(date) AS first_day, max(date) AS last_day,
+    count(DISTINCT date) AS active_days,
     first(customer_id ORDER BY date DESC, customer_id) AS last_customer_id,
     (DATE '2020-06-30' - last_day)::INT AS idle_days, idle_days >= 30 AS reclaim
 FROM entitled_requests WHERE device_id IS NOT NULL AND date {HISTORY} GROUP BY device_id

@@ -14,8 +14,8 @@ views AS (
     SELECT 'views_b', *, viewed_at::DATE FROM views_b
 ),
 requests AS (
-    SELECT *, TRY_CAST(nullif(regexp_extract(requested_on, '^ *([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '')
-                       AS DATE) AS date
+    SELECT *,
+        TRY_CAST(regexp_extract(requested_on, '^ *([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS date
     FROM key_requests
 ),
 entitling AS (FROM subscriptions WHERE service_id IN (60, 89, 148, 149, 150, 154)),
@@ -42,7 +42,9 @@ SERIES = f"""{ACTIVITY},
 all_days AS (SELECT date, count(DISTINCT customer_id) AS y FROM activity GROUP BY date),
 study AS (FROM all_days WHERE date {STUDY}),
 history AS (FROM all_days WHERE date {HISTORY}),
-title_days AS (SELECT content_id, date, count(DISTINCT customer_id) AS y FROM locked_views GROUP BY ALL)
+title_days AS (
+    SELECT content_id, date, count(DISTINCT customer_id) AS y FROM locked_views GROUP BY ALL
+)
 """
 
 
@@ -52,7 +54,7 @@ def shown(value: str, digits: int = 0) -> str:
 
 
 def quartile(share: float, value: str = "y") -> str:
-    """SQL aggregate for the smallest observed value with at least `share` of the values up to it."""
+    """SQL aggregate for the smallest observed value with at least `share` of all up to it."""
     return f"list({value} ORDER BY {value})[ceil({share} * count(*))::INT]"
 
 

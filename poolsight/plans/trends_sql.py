@@ -10,7 +10,7 @@ WITH {SERIES}
 SELECT count(*) AS total_days, {shown("avg(y)")} AS mean_daily_keys,
     {shown("stddev_samp(y)")} AS std_dev, {_RANGE},
     {quartile(0.25)} AS q1, {quartile(0.5)} AS median, {quartile(0.75)} AS q3,
-    {shown("max(y) / 3340", 2)} AS peak_utilization_pct,
+    {shown("100 * max(y) / 334000", 2)} AS peak_utilization_pct,
     {shown(SAFE_CEILING)} AS recommended_safe_ceiling
 FROM study
 """
@@ -40,7 +40,8 @@ FROM study GROUP BY 1
 ROLLING_AVERAGE = f"""
 WITH {SERIES}, so_far AS (SELECT *, list_reverse(list(y) OVER (ORDER BY date)) AS ys FROM study)
 SELECT date, y AS drm_keys_needed, dayname(date) AS day_of_week_name,
-    {shown("list_avg(ys[:7])")} AS rolling_7day_avg, {shown("list_avg(ys[:14])")} AS rolling_14day_avg
+    {shown("list_avg(ys[:7])")} AS rolling_7day_avg,
+    {shown("list_avg(ys[:14])")} AS rolling_14day_avg
 FROM so_far ORDER BY date
 """
 
@@ -82,5 +83,6 @@ SELECT m.*,
     100 * m.avg_keys / nullif(lag(m.avg_keys) OVER (ORDER BY m.year, m.month_num), 0) - 100
         AS mom_change_pct,
     100 * m.avg_keys / nullif(earlier.avg_keys, 0) - 100 AS yoy_change_pct
-FROM months m LEFT JOIN months earlier ON earlier.year = m.year - 1 AND earlier.month_num = m.month_num
+FROM months m
+LEFT JOIN months earlier ON earlier.year = m.year - 1 AND earlier.month_num = m.month_num
 """

@@ -6,6 +6,7 @@ import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,7 +23,8 @@ class Store:
     """A namespace and its folder, created if absent.
 
     The folder alone holds all state, so a job can resume in a new session even if the catalog was
-    lost. One job writes to a store at a time.
+    lost. Jobs replace their own tables in it, so a folder with other contents is refused. Only one
+    run of a job may write to a store at a time.
 
     Args:
         namespace: the catalog schema; a new name is made up if none is given.
@@ -32,18 +34,32 @@ class Store:
     def __init__(
         self, spark: SparkSession, namespace: str | None = None, folder: str | None = None
     ) -> None:
-        namespace = namespace or f"poolsight_{uuid.uuid4().hex}"
-        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
-            raise ValueError(f"namespace {namespace!r} is not a plain SQL name")
-        folder = folder or f"{shared_folder(spark)}/{namespace}"
         self.spark = spark
-        self.namespace = namespace
+        self.namespace = namespace or f"poolsight_{uuid.uuid4().hex}"
+        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.namespace):
+            raise ValueError(f"namespace {namespace!r} is not a plain SQL name")
+        folder = folder or f"{shared_folder(spark)}/{self.namespace}"
         self.folder = SparkPath(spark, str(folder)).absolute()
-        spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {namespace} "
-            f"COMMENT 'Licence key demand analysis' LOCATION {self.folder!r}"
-        )
-        log.info("namespace %s is stored in %s", namespace, self.folder)
+        self._claim_folder()
+        self._create_namespace()
+        log.info("namespace %s is stored in %s", self.namespace, self.folder)
+
+    def _claim_folder(self) -> None:
+        marker = SparkPath(self.spark, self.path("_poolsight_store"))
+        if not marker.exists():
+            if SparkPath(self.spark, self.path("*")).matches():
+                raise ValueError(f"{self.folder} is neither empty nor a store")
+            marker.touch()
+
+    def _create_namespace(self) -> None:
+        catalog = self.spark.catalog
+        if not catalog.databaseExists(self.namespace):
+            self.spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {self.namespace} "
+                f"COMMENT 'Licence key demand analysis' LOCATION {self.folder!r}"
+            )
+        elif unquote(catalog.getDatabase(self.namespace).locationUri) != unquote(self.folder):
+            raise ValueError(f"namespace {self.namespace} belongs to another folder")
 
     def path(self, name: str) -> str:
         """The folder of the table or other item called `name`."""
@@ -87,6 +103,10 @@ class Store:
         missing = rows.join(self.read(name, rows.schema), list(keys), "left_anti")
         missing.select(*rows.columns).write.parquet(self.path(name), mode="append")
         self.declare(name, rows.schema)
+        self.refresh(name)
+
+    def refresh(self, name: str) -> None:
+        """Make this session see the files that were added to a table since it was last read."""
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def stream_writer(self, name: str, rows: DataFrame) -> DataStreamWriter:

@@ -27,17 +27,17 @@ class VersionedTable:
         self._name = name
         self._schema = schema
 
-    def versions(self) -> list[int]:
-        """The numbers of the completely written versions, in ascending order."""
+    def latest_version(self) -> int:
+        """The number of the last completely written version, or 0 if there is none."""
         markers = SparkPath(self._store.spark, f"{self._path('*')}/_SUCCESS").matches()
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return max((int(re.search(r"(\d+)/_SUCCESS$", path)[1]) for path in markers), default=0)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The latest version, or the latest up to `as_of`; no rows if there is none."""
-        known = [version for version in self.versions() if as_of is None or version <= as_of]
-        if not known:
+    def read(self, version: int | None = None) -> DataFrame:
+        """The given version or else the latest. Version 0 is the table without rows."""
+        version = self.latest_version() if version is None else version
+        if not version:
             return empty_frame(self._store.spark, self._schema)
-        return self._store.spark.read.schema(self._schema).parquet(self._path(known[-1]))
+        return self._store.spark.read.schema(self._schema).parquet(self._path(version))
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store the rows as `version` and point the catalog table at them."""
@@ -51,7 +51,7 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
         """Write `version` as the one before it, with `changes` replacing rows of the same keys."""
-        untouched = self.read(as_of=version - 1).join(changes, list(keys), "left_anti")
+        untouched = self.read(version - 1).join(changes, list(keys), "left_anti")
         self.write(untouched.unionByName(changes).hint("rebalance"), version)
 
     def _path(self, version: int | str) -> str:
@@ -59,25 +59,45 @@ class VersionedTable:
 
 
 class Ledger:
-    """An append-only table of bit masks, in folders by `block` of days and by delivery.
+    """An append-only table with the bit mask column `mask`, in folders by `block` of days and run.
 
     It remembers what has been counted, so that a row can be merged however late it arrives. Readers
-    OR the masks together, so a delivery that is appended twice still counts once.
+    OR the masks together, so a run that is appended twice still counts once.
+
+    To keep small files from piling up, every `runs_per_generation` runs the ledger is merged into
+    a new generation. Earlier generations are never read again.
     """
 
-    def __init__(self, store: Store, name: str) -> None:
+    def __init__(self, store: Store, name: str, mask: str, runs_per_generation: int = 32) -> None:
         self._spark = store.spark
         self._folder = store.path(name)
-
-    def add(self, masks: DataFrame, delivery: int) -> tuple[DataFrame, DataFrame]:
-        """Append a delivery. Return its stored rows, and all rows of the blocks that it touches."""
-        writer = masks.withColumn("delivery", F.lit(delivery)).write
-        writer.parquet(self._folder, mode="append", partitionBy=["block", "delivery"])
-        delivered = SparkPath(self._spark, f"{self._folder}/block=*/delivery={delivery}").matches()
-        blocks = [path.rpartition("/")[0] for path in delivered]
-        return self._read(delivered, masks.schema), self._read(blocks, masks.schema)
-
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
+        self._mask = mask
+        self._runs_per_generation = runs_per_generation
+
+    def add(self, masks: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
+        """Append the rows of run 1, 2, 3 and so on; return them, and all rows of their blocks."""
+        generation, position = divmod(run, self._runs_per_generation)
+        folder = self._generation(generation)
+        if position == 0:
+            reader = self._spark.read.schema(masks.schema)
+            earlier = reader.parquet(self._generation(generation - 1))
+            keys = (name for name in masks.columns if name != self._mask)
+            merged = earlier.groupBy(*keys).agg(F.bit_or(self._mask).alias(self._mask))
+            self._write(merged, folder, run - 1, "overwrite")
+        self._write(masks, folder, run, "append")
+        added = SparkPath(self._spark, f"{folder}/block=*/run={run}").matches()
+        blocks = [path.rpartition("/")[0] for path in added]
+        return self._read(folder, added, masks.schema), self._read(folder, blocks, masks.schema)
+
+    def _generation(self, number: int) -> str:
+        return f"{self._folder}/g{number}"
+
+    @staticmethod
+    def _write(masks: DataFrame, folder: str, run: int, mode: str) -> None:
+        writer = masks.withColumn("run", F.lit(run)).write
+        writer.parquet(folder, mode=mode, partitionBy=["block", "run"])
+
+    def _read(self, folder: str, parts: list[str], schema: StructType) -> DataFrame:
+        if not parts:
             return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*folders)
+        return self._spark.read.schema(schema).option("basePath", folder).parquet(*parts)

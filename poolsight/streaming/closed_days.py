@@ -51,8 +51,8 @@ def untimely_rows(tables: Tables, late_days: int) -> DataFrame:
 def closed_days(tables: Tables, rules: Rules, late_days: int) -> DataFrame:
     """The stream of days with their demand from timely activity, each emitted when it closes.
 
-    A day closes once timely activity exists `late_days + 2` days after it. Untimely rows are dropped
-    before the watermark, so a device with a wrong clock cannot close days early.
+    A day closes once timely activity exists `late_days + 2` days after it. Untimely rows are
+    dropped before the watermark, so a device with a wrong clock cannot close days early.
     """
 
     def timely(rows: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def stream_closed_days(
 ) -> DataFrame:
     """Append each day's final count to `closed_days`, and untimely rows to `closed_days_set_aside`.
 
-    The logs must arrive together in `loaded_on` order. Each batch therefore takes all waiting files:
-    a limit per log would let one log run ahead and close days that the others have yet to deliver.
+    The logs must arrive together in `loaded_on` order. Each batch therefore takes all waiting
+    files: a limit per log would let one log run ahead and close days that the others still owe.
     """
     store = store or Store(spark)
     tables = with_streams(TableFolder(spark, data_dir), LOGS, max_files=None)
@@ -108,4 +108,6 @@ def stream_closed_days(
     writers = {name: store.stream_writer(name, rows) for name, rows in outputs.items()}
     with session_config(spark, STATE_CONFIG):
         run_streams(writers, store, settings.feed)
+    for name in outputs:
+        store.refresh(name)
     return store.read(CLOSED_TABLE, outputs[CLOSED_TABLE].schema)

@@ -1,7 +1,7 @@
 """The live daily count, and its use of the holding under each drawdown plan.
 
 Every row counts however late it is, so no watermark could ever release state. The customer-days
-seen so far are therefore kept in a Parquet ledger, of which a batch reads only the weeks it touches.
+seen so far are kept in a Parquet ledger instead, of which a batch reads only the weeks it touches.
 """
 
 from __future__ import annotations
@@ -11,11 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from poolsight.functions.days import with_calendar_labels
-from poolsight.jobs.series import DemandSeries
+from poolsight.jobs.series import RUN_COLUMNS, DemandSeries
 from poolsight.operators import capacity
 from poolsight.operators.activity import entitled_masks, event_masks, key_events
-from poolsight.operators.demand import KEYS
 from poolsight.settings import DEFAULTS, Period, Settings
 from poolsight.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, LOGS, STRING, schema_of
 from poolsight.sources.store import Store
@@ -58,13 +56,13 @@ def stream_daily_demand(
     series = DemandSeries(store, DAILY_TABLE)
     writer = _for_each_delivery(TableFolder(spark, data_dir), settings.study, settings, series.fold)
     run_streams({DAILY_TABLE: writer}, store, settings.feed)
-    return with_calendar_labels(series.read().select("date", KEYS)).orderBy("date")
+    return series.read().drop(*RUN_COLUMNS).orderBy("date")
 
 
 def stream_utilization(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
 ) -> DataFrame:
-    """Keep `live_utilization` current: each day's demand against each plan's holding, with alerts."""
+    """Keep `live_utilization` current: daily demand against each plan's holding, with alerts."""
     store = store or Store(spark)
     folder = TableFolder(spark, data_dir)
     series = DemandSeries(store, f"{UTILIZATION_TABLE}_demand")
@@ -73,7 +71,7 @@ def stream_utilization(
 
     def refresh(masks: DataFrame, run: int) -> None:
         series.fold(masks, run)
-        changed_days = series.read(as_of=run).where(f"last_changed_run = {run}")
+        changed_days = series.read(run).where(f"last_changed_run = {run}")
         changes = capacity.utilization(changed_days, holdings, settings.sizing)
         dashboard.upsert(changes, ["plan_name", "date"], run)
 

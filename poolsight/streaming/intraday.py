@@ -15,7 +15,9 @@ from poolsight.sources.upserts import Ledger, VersionedTable
 from poolsight.streaming.runner import run_streams, with_streams
 
 INTRADAY_TABLE = "live_intraday_demand"
-INTRADAY_SCHEMA = schema_of(date=DATE, hour=INT, viewers=BIGINT, new_keys=BIGINT, keys_so_far=BIGINT)
+INTRADAY_SCHEMA = schema_of(
+    date=DATE, hour=INT, viewers=BIGINT, new_keys=BIGINT, keys_so_far=BIGINT
+)
 
 
 def hour_masks(views: DataFrame) -> DataFrame:
@@ -54,13 +56,14 @@ def stream_intraday_demand(
     Each batch adds its hour masks to a ledger, and the dates that it touches are recounted from it.
     """
     store = store or Store(spark)
-    ledger = Ledger(store, f"{INTRADAY_TABLE}_ledger")
+    ledger = Ledger(store, f"{INTRADAY_TABLE}_ledger", mask="hours")
     table = VersionedTable(store, INTRADAY_TABLE, INTRADAY_SCHEMA)
 
     def refresh(views: DataFrame, batch_id: int) -> None:
-        delivered, known = ledger.add(hour_masks(views).withColumn("block", day_block()), batch_id)
+        run = batch_id + 1
+        delivered, known = ledger.add(hour_masks(views).withColumn("block", day_block()), run)
         touched = F.broadcast(delivered.select("date").distinct())  # at most one row per day
-        table.upsert(hourly_demand(known.join(touched, "date", "left_semi")), ["date"], batch_id)
+        table.upsert(hourly_demand(known.join(touched, "date", "left_semi")), ["date"], run)
 
     tables = with_streams(TableFolder(spark, data_dir), VIEW_LOGS, settings.feed.max_files)
     views = locked_views(tables, settings.history, settings.rules)

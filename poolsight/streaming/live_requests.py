@@ -35,7 +35,7 @@ def stream_keys_issued(
         store.append_missing(REGISTER_TABLE, asking, ["device_id"])
 
     requests = folder.stream(REQUEST_LOG, settings.feed.max_files)
-    writer = requests.select("customer_id", "device_id", "loaded_on").writeStream.foreachBatch(issue)
+    writer = requests.drop("requested_on").writeStream.foreachBatch(issue)
     run_streams({REGISTER_TABLE: writer}, store, settings.feed)
     return devices.keys_issued(store.read(REGISTER_TABLE, REGISTER_SCHEMA), settings.sizing)
 
@@ -70,6 +70,7 @@ def stream_request_validation(
             f"WHERE status = '{status}'"
         )
     run_streams({VALIDATED_TABLE: writer}, store, settings.feed)
+    store.refresh(VALIDATED_TABLE)
     return store.read(VALIDATED_TABLE, rows.schema).groupBy("loaded_on", "outcome").agg(
         F.expr("count(*) AS requests"), F.expr("count(DISTINCT customer_id) AS customers")
     )

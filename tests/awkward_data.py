@@ -1,4 +1,4 @@
-"""Small tables full of special cases. All rows, the corrupted ones too, are made up for the tests."""
+"""Small tables full of special cases. All rows, corrupted ones too, are made up for the tests."""
 
 import random
 from datetime import date, datetime, time, timedelta
@@ -8,7 +8,7 @@ from tests.support import day, request, subscription, title, upload, view
 CUSTOMERS = [None, 0, -5, -(2**63), 2**63 - 1, *range(1, 14)]
 DEVICES = [None, "", " ", "00:00:00:00:00:00", "AA", "aa", "AA ", "x" * 3000]
 TIMES = [time.min, time.max, time(0, 30), time(1, 30), time(22, 30), time(22, 30, 30), time(23, 59)]
-UNREADABLE_DAYS = [None, "", "n/a", "05/04/2020", "2020-02-30", "2020-4-5", "2020-04", "\t2020-04-05"]
+BAD_DAYS = [None, "", "n/a", "05/04/2020", "2020-02-30", "2020-4-5", "2020-04", "\t2020-04-05"]
 DAY_FORMATS = ["{}", "{} 21:03:44", "{}T23:59:59-11:00", "  {} ", "{}7"]
 
 TITLES = [
@@ -125,7 +125,8 @@ def awkward_tables():
     def requests(count):
         for on in draw.choices(DAYS, k=count):
             customer = draw.choice(CUSTOMERS)
-            device = draw.choice(DEVICES if customer in CUSTOMERS[:8] else [*DEVICES[:2], f"d{customer}"])
+            shares_devices = customer in CUSTOMERS[:8]
+            device = draw.choice(DEVICES if shares_devices else [None, "", f"d{customer}"])
             yield customer, draw.choice(DAY_FORMATS).format(on), device, loaded(on)
 
     return {
@@ -140,7 +141,7 @@ def awkward_tables():
         "views_b": [*views(200)] * 2,
         "key_requests": [
             *requests(700),
-            *(request(1, "AA", text, "2020-04-05") for text in UNREADABLE_DAYS),
+            *(request(1, "AA", text, "2020-04-05") for text in BAD_DAYS),
             request(50, None, None, "2020-04-05"),
             request(51, "d51", "1960-01-01", "2020-04-05"),
         ],
