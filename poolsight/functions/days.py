@@ -24,8 +24,8 @@ def request_day(strict: bool = False) -> Column:
 
     Other text gives null, or fails the job if `strict` is set.
     """
-    text = _REQUEST_DAY_TEXT
-    day = F.expr(f"CASE WHEN {text} RLIKE '^{ISO_DATE}' THEN try_cast({text} AS DATE) END")
+    shaped = f"requested_on RLIKE '^ *{ISO_DATE}'"
+    day = F.expr(f"CASE WHEN {shaped} THEN try_cast({_REQUEST_DAY_TEXT} AS DATE) END")
     if not strict:
         return day
     failure = F.raise_error(F.expr("concat('unreadable request date: ', requested_on)"))
@@ -49,8 +49,9 @@ def dated(log: DataFrame, period: Period | None = None, strict: bool = False) ->
 def _dated_requests(requests: DataFrame, period: Period | None, strict: bool) -> DataFrame:
     if period and not strict:
         # ISO dates sort as text, so rows of other days can be dropped without parsing them.
+        text, start, end = "ltrim(requested_on)", period.start, period.end
         requests = requests.where(
-            f"{_REQUEST_DAY_TEXT} >= '{period.start}' AND {_REQUEST_DAY_TEXT} <= '{period.end}'"
+            f"{text} >= '{start}' AND ({text} < '{end}' OR startswith({text}, '{end}'))"
         )
     # Catalyst would copy a projected parse into every later filter; a generator runs it once.
     return requests.withColumn("date", F.explode(F.array(request_day(strict))))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
@@ -11,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolsight.functions.frames import stacked
+from poolsight.functions.masks import day_masks
 from poolsight.jobs.series import RUN_COLUMNS, DemandSeries
 from poolsight.jobs.uploads import quarantine, stage_checked
-from poolsight.operators.activity import activity_masks, keep_subscribers
+from poolsight.operators.activity import activity_masks, customer_requests, keep_subscribers
 from poolsight.operators.demand import KEYS
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources import uploads
@@ -34,7 +34,8 @@ class Deliveries:
         self.series = DemandSeries(store, SERIES_TABLE)
         self._journal = Journal(store, SERIES_TABLE)
         self._store = store
-        self._settings = settings
+        self._period = settings.history
+        self._rules = settings.rules
 
     def done(self) -> dict[str, int]:
         """The run number of each finished delivery, by the delivery's name."""
@@ -61,7 +62,7 @@ class Deliveries:
         for after, through in pairwise(limits):
             delivered = f"loaded_on > DATE'{after}' AND loaded_on <= DATE'{through}'"
             new_rows = {name: log.where(delivered) for name, log in logs.items()}
-            self._fold(f"{_LOG_DELIVERY}{through}", ChainMap(new_rows, tables))
+            self._fold(f"{_LOG_DELIVERY}{through}", self._activity(new_rows, tables))
 
     def take_uploads(self, tables: Tables, checked: DataFrame) -> int:
         """Fold in checked upload lines unless the same ones are in already; return their run."""
@@ -72,25 +73,25 @@ class Deliveries:
             self._store.append_missing(UPLOADED_SUBSCRIPTIONS, bought, uploads.LINE_KEY)
             logs = {log: uploads.typed_rows(checked, log) for log in LOGS}
             # An uploaded subscription also entitles the requests its customer has made already.
-            revived = keep_subscribers(tables[REQUEST_LOG], bought, self._settings.rules)
-            logs[REQUEST_LOG] = _union(REQUEST_LOG, logs[REQUEST_LOG], revived)
-            self._fold(name, ChainMap(logs, tables))
+            requests = customer_requests(tables[REQUEST_LOG], self._period, self._rules)
+            revived = keep_subscribers(day_masks(requests, "customer_id"), bought, self._rules)
+            recovered = self._activity(logs, tables)
+            self._fold(name, recovered.unionByName(revived, allowMissingColumns=True))
         return self.done()[name]
 
-    def _fold(self, name: str, tables: Tables) -> None:
+    def _activity(self, logs: Tables, tables: Tables) -> DataFrame:
+        """The activity masks of `logs`, judged by all titles and subscriptions known by now."""
         uploaded = self._store.read(UPLOADED_SUBSCRIPTIONS, SCHEMAS["subscriptions"])
-        subscriptions = _union("subscriptions", tables["subscriptions"], uploaded)
-        tables = ChainMap({"subscriptions": subscriptions}, tables)
+        subscriptions = tables["subscriptions"].unionByName(uploaded)
+        known = {**logs, "titles": tables["titles"], "subscriptions": subscriptions}
+        return activity_masks(known, self._period, self._rules)
+
+    def _fold(self, name: str, masks: DataFrame) -> None:
         run = len(self.done()) + 1
-        self.series.fold(activity_masks(tables, self._settings.history, self._settings.rules), run)
+        self.series.fold(masks, run)
         self._journal.record(f"{run}-{name}")
 
 
-def _union(table: str, first: DataFrame, second: DataFrame) -> DataFrame:
-    columns = SCHEMAS[table].names
-    return first.selectExpr(*columns).unionByName(second.selectExpr(*columns))
-
-
 def daily_demand_incremental(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
 ) -> DataFrame:

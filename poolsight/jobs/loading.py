@@ -46,8 +46,8 @@ def row_counts(tables: Tables) -> dict[str, int]:
     return dict(quality.table_row_counts(only(tables, INPUT_TABLES)).collect())
 
 
-def validate(store: Store, expected_rows: Mapping[str, int], settings: Settings) -> DataFrame:
-    """Store the checks of the loaded tables, and return their `table_contents`.
+def validate(store: Store, expected_rows: Mapping[str, int], settings: Settings) -> None:
+    """Check the loaded tables, and store `table_row_counts`, `flag_share` and `log_profile`.
 
     Wrong row counts raise `RowCountMismatch`. A catalogue without locked titles or a request log
     that does not span the study window is possible but suspicious, and gets a warning.
@@ -55,12 +55,12 @@ def validate(store: Store, expected_rows: Mapping[str, int], settings: Settings)
     tables = loaded_tables(store)
     checks = store.save_all(
         {
-            "table_contents": quality.table_contents(tables),
+            "table_row_counts": quality.table_row_counts(tables),
             "flag_share": quality.flag_share(tables["titles"]),
             "log_profile": quality.log_profile(tables["key_requests"]),
         }
     )
-    loaded_rows = dict(checks["table_contents"].select("tbl", "rows").collect())
+    loaded_rows = dict(checks["table_row_counts"].collect())
     for name, expected in expected_rows.items():
         if loaded_rows[name] != expected:
             raise RowCountMismatch(f"{name} holds {loaded_rows[name]} rows, expected {expected}")
@@ -69,7 +69,6 @@ def validate(store: Store, expected_rows: Mapping[str, int], settings: Settings)
     profile, study = checks["log_profile"].first(), settings.study
     if profile.earliest is None or profile.earliest > study.start or profile.latest < study.end:
         log.warning("requests run from %s to %s, short of the study window", *profile[:2])
-    return checks["table_contents"]
 
 
 def load_and_validate(
@@ -81,12 +80,13 @@ def load_and_validate(
 ) -> DataFrame:
     """Load the five inputs, such as uploaded CSV files, into typed tables and check the load.
 
-    Also stores `table_columns`, `flag_share` and `log_profile`. `expected_rows` are the sender's
-    row counts by table; without them the input files are counted. Returns each table's rows, null
-    cells and bytes of text.
+    Also stores the listing `table_columns` and the tables of `validate`. `expected_rows` are the
+    sender's row counts by table; without them the input files are counted. Returns each stored
+    table's rows, null cells and bytes of text.
     """
     store = store or Store(spark)
     inputs = TableFolder(spark, data_dir)
     store.save("table_columns", create_tables(store))
     for_each(spark, INPUT_TABLES, lambda name: fill_table(store, name, inputs[name]))
-    return validate(store, expected_rows or row_counts(inputs), settings)
+    validate(store, expected_rows or row_counts(inputs), settings)
+    return quality.table_contents(loaded_tables(store))

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about paths or storage."""
+"""Transformations from DataFrames to DataFrames. They open no tables and store no results."""

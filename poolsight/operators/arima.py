@@ -47,8 +47,7 @@ def arima_forecast(
 
     `forecast` is the median; `lower_<level>` and `upper_<level>` bound each prediction interval.
     """
-    if period.days < MIN_DAYS:
-        raise ValueError(f"at least {MIN_DAYS} days are needed, but the period has {period.days}")
+    period.require_days(MIN_DAYS)
     order_arrays = ", ".join(f"array{tuple(order)}" for order in orders)
     candidates = (
         demand_arrays(daily, period, by)

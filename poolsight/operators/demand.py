@@ -85,11 +85,16 @@ def demand_by_source(masks: DataFrame) -> DataFrame:
     )
 
 
-def title_demand(locked_views: DataFrame) -> DataFrame:
-    """One series per `content_id`: the title's distinct known viewers on each day it was viewed."""
-    return locked_views.groupBy("content_id", "date").agg(
+def title_demand(views: DataFrame, titles: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """One series per locked `content_id`: its distinct known viewers on each day it was viewed.
+
+    Catalyst moves the catalogue match ahead of the count if it can broadcast the catalogue. If not,
+    counting first keeps a hit title from meeting the join with all its views.
+    """
+    audiences = views.groupBy("content_id", "date").agg(
         F.expr(f"count(DISTINCT customer_id) AS {KEYS}")
     )
+    return keep_locked(audiences, titles, rules)
 
 
 def package_demand(

@@ -1,7 +1,7 @@
-"""Next week's demand by a weekly seasonal autoregression, for any number of series at once.
+"""The coming days' demand by a seasonal autoregression, for any number of series at once.
 
-With z(t) = y(t) - y(t - 7), the model is z(t) = c + phi * z(t - 1), fitted by least squares. A
-day's forecast is the same weekday of the last week plus its predicted z. Idle days count as 0.
+With z(t) = y(t) - y(t - season), the model is z(t) = c + phi * z(t - 1), fitted by least squares.
+A day's forecast is the demand one season earlier plus its predicted z. Idle days count as 0.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from poolsight.functions.numbers import zero_if_noise
 from poolsight.operators.demand import demand_arrays
 from poolsight.settings import Period
 
-# Two weekly changes in a row, which one fitted pair needs, take this many days.
-MIN_DAYS = WEEK + 2
 
-
-def demand_forecast(daily: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
-    """The seven days after the period for each series, with the fitted `phi`."""
-    _require_days(period, MIN_DAYS)
-    return _next_week(demand_arrays(daily, period, by), by).select(
+def demand_forecast(
+    daily: DataFrame, period: Period, season: int = WEEK, by: Sequence[str] = ()
+) -> DataFrame:
+    """The `season` days after the period for each series, with the fitted `phi`."""
+    period.require_days(_days_to_fit(season))
+    return _next_season(demand_arrays(daily, period, by), season, by).select(
         *by,
         F.expr(f"date_add(DATE'{period.end}', step) AS date"),
         "step",
@@ -33,64 +32,60 @@ def demand_forecast(daily: DataFrame, period: Period, by: Sequence[str] = ()) ->
 
 
 def forecast_backtest(
-    daily: DataFrame, period: Period, weeks: int = 26, by: Sequence[str] = ()
+    daily: DataFrame, period: Period, trials: int = 26, season: int = WEEK, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The mean absolute error of the model, and of repeating the week before, on past weeks.
+    """The mean absolute error of the model, and of repeating the season before, on past seasons.
 
-    Each of the period's last `weeks` is forecast from the days up to its `origin`, the day before
-    it. Weeks with too few days before them are left out.
+    Each of the period's last `trials` seasons is forecast from the days up to its `origin`, the day
+    before it. Seasons with too few days before them are left out.
     """
-    _require_days(period, MIN_DAYS + WEEK)
-    weeks = min(weeks, (period.days - MIN_DAYS) // WEEK)
-    known_days = f"sequence({period.days - weeks * WEEK}, {period.days - WEEK}, {WEEK})"
-    trials = (
+    period.require_days(_days_to_fit(season) + season)
+    trials = min(trials, (period.days - _days_to_fit(season)) // season)
+    known_days = f"sequence({period.days - trials * season}, {period.days - season}, {season})"
+    pasts = (
         demand_arrays(daily, period, by)
         .selectExpr("*", f"explode({known_days}) AS known")
         .selectExpr(
             *by,
             f"date_add(DATE'{period.start}', known - 1) AS origin",
-            f"slice(demand, known + 1, {WEEK}) AS actual",
+            f"slice(demand, known + 1, {season}) AS actual",
             "slice(demand, 1, known) AS demand",
         )
     )
     return (
-        _next_week(trials, [*by, "origin", "actual"])
+        _next_season(pasts, season, [*by, "origin", "actual"])
         .groupBy(*by, "origin")
         .agg(
             F.expr("avg(abs(forecast - actual[step - 1])) AS model_mae"),
-            F.expr("avg(abs(week_before - actual[step - 1])) AS naive_mae"),
+            F.expr("avg(abs(naive - actual[step - 1])) AS naive_mae"),
         )
     )
 
 
-def _require_days(period: Period, days: int) -> None:
-    if period.days < days:
-        raise ValueError(f"at least {days} days are needed, but the period has {period.days}")
+def _days_to_fit(season: int) -> int:
+    """The days it takes to have one pair of consecutive z."""
+    return season + 2
 
 
-def _next_week(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fit each row's `demand` array and continue it: one row per `step` of the next week."""
-    # `recent` holds the last eight days: the last week, and the day that its last z starts from.
+def _next_season(series: DataFrame, season: int, keys: Sequence[str]) -> DataFrame:
+    """Fit each row's `demand` array and continue it: one row per `step` of the next season."""
+    # `recent` holds the last season, preceded by the day that the last z starts from.
     changes = (
-        series.selectExpr("*", f"slice(demand, -{WEEK + 1}, {WEEK + 1}) AS recent")
-        .selectExpr("*", f"explode(sequence({WEEK + 1}, size(demand) - 1)) AS t")
+        series.selectExpr("*", f"slice(demand, -{season + 1}, {season + 1}) AS recent")
+        .selectExpr("*", f"explode(sequence({season + 1}, size(demand) - 1)) AS t")
         .selectExpr(
             *keys,
             "recent",
-            f"demand[t] - demand[t - {WEEK}] AS z",
-            f"demand[t - 1] - demand[t - {WEEK + 1}] AS z_before",
+            f"demand[t] - demand[t - {season}] AS z",
+            f"demand[t - 1] - demand[t - {season + 1}] AS z_before",
         )
     )
     fits = changes.groupBy(*keys, "recent").agg(
         F.expr("coalesce(regr_slope(z, z_before), 0D) AS phi"),
         F.expr("coalesce(regr_intercept(z, z_before), avg(z)) AS c"),
     )
-    last_z = f"CAST(recent[{WEEK}] - recent[0] AS DOUBLE)"
+    last_z = f"CAST(recent[{season}] - recent[0] AS DOUBLE)"
     future_z = f"aggregate(sequence(1, step), {last_z}, (z, day) -> c + phi * z)"
-    return fits.selectExpr("*", f"explode(sequence(1, {WEEK})) AS step").selectExpr(
-        *keys,
-        "step",
-        "phi",
-        "recent[step] AS week_before",
-        f"recent[step] + {future_z} AS forecast",
+    return fits.selectExpr("*", f"explode(sequence(1, {season})) AS step").selectExpr(
+        *keys, "step", "phi", "recent[step] AS naive", f"recent[step] + {future_z} AS forecast"
     )

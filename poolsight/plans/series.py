@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolsight.operators.activity import activity_masks, locked_views
+from poolsight.operators.activity import activity_masks, all_views
 from poolsight.operators.demand import daily_demand, title_demand
 from poolsight.settings import Period, Settings
 from poolsight.sources.tables import TableFolder
@@ -34,4 +34,5 @@ def title_series(
     spark: SparkSession, data_dir: str, settings: Settings, period: Period
 ) -> DataFrame:
     """Every locked title's daily demand in the period."""
-    return title_demand(locked_views(TableFolder(spark, data_dir), period, settings.rules))
+    tables = TableFolder(spark, data_dir)
+    return title_demand(all_views(tables, period), tables["titles"], settings.rules)

@@ -27,6 +27,11 @@ class Period:
         """The part of the period in its last calendar month, which models hold out for testing."""
         return Period(max(self.start, self.end.replace(day=1)), self.end)
 
+    def require_days(self, days: int) -> None:
+        """Raise ValueError if the period is shorter than `days`."""
+        if self.days < days:
+            raise ValueError(f"at least {days} days are needed, but the period has {self.days}")
+
     def extended_back(self, days: int) -> Period:
         """The same period, starting `days` earlier."""
         return Period(self.start - timedelta(days), self.end)

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Havana",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
