@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -18,6 +17,7 @@ from poolsight.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
+JOB = "full_analysis_run"
 REPORTS = (reports.descriptive_tables, reports.outlier_tables, reports.budget_tables)
 
 
@@ -30,10 +30,9 @@ def full_analysis_run(
     stage is recorded there, so a run that was stopped goes on from the first unfinished one.
     """
     store = store or Store(spark)
-    journal = Journal(store, "full_analysis_run")
-    _pin_parameters(journal, data_dir, settings)
+    store.pin(JOB, str(data_dir), settings)
     inputs = TableFolder(spark, data_dir)
-    run = partial(_run_stages, spark, journal)
+    run = partial(_run_stages, spark, Journal(store, JOB))
 
     loading.create_tables(store)
     run({f"load_{name}": partial(_load, store, inputs, name) for name in INPUT_TABLES})
@@ -95,12 +94,3 @@ def _run_stages(
 
     done = journal.entries()
     for_each(spark, [name for name in stages if name not in done], run)
-
-
-def _pin_parameters(journal: Journal, data_dir: str, settings: Settings) -> None:
-    """Refuse to resume with other parameters, which would mix the stages of two analyses."""
-    prefix = "parameters_"
-    pinned = prefix + hashlib.sha256(f"{data_dir} {settings}".encode()).hexdigest()[:16]
-    if any(entry.startswith(prefix) and entry != pinned for entry in journal.entries()):
-        raise ValueError("this store holds a run with other inputs or settings; use a new one")
-    journal.record(pinned)

@@ -31,6 +31,7 @@ class Deliveries:
     """The maintained series with its record of deliveries, each of which is one numbered run."""
 
     def __init__(self, store: Store, settings: Settings) -> None:
+        store.pin(SERIES_TABLE, settings.history, settings.rules)
         self.series = DemandSeries(store, SERIES_TABLE)
         self._journal = Journal(store, SERIES_TABLE)
         self._store = store
@@ -81,7 +82,7 @@ class Deliveries:
 
     def _activity(self, logs: Tables, tables: Tables) -> DataFrame:
         """The activity masks of `logs`, judged by all titles and subscriptions known by now."""
-        uploaded = self._store.read(UPLOADED_SUBSCRIPTIONS, SCHEMAS["subscriptions"])
+        uploaded = self._store.appended(UPLOADED_SUBSCRIPTIONS, SCHEMAS["subscriptions"])
         subscriptions = tables["subscriptions"].unionByName(uploaded)
         known = {**logs, "titles": tables["titles"], "subscriptions": subscriptions}
         return activity_masks(known, self._period, self._rules)
@@ -98,6 +99,7 @@ def daily_demand_incremental(
     """Bring the stored series up to date from the log rows it has not seen, and return it.
 
     There is one run for each of `settings.deliveries` that is still open, and one for the rest.
+    Rows are judged by the titles and subscriptions known when their run takes them.
     """
     deliveries = Deliveries(store or Store(spark), settings)
     deliveries.take_logs(TableFolder(spark, data_dir), settings.deliveries)

@@ -23,10 +23,14 @@ class RowCountMismatch(ValueError):
     """A loaded table does not hold the number of rows that was expected."""
 
 
-def create_tables(store: Store) -> DataFrame:
-    """Create the five typed input tables where absent, and list their columns and types."""
+def create_tables(store: Store) -> None:
+    """Create the five typed input tables where they are absent."""
     for name in INPUT_TABLES:
         store.declare(name, SCHEMAS[name])
+
+
+def table_columns(store: Store) -> DataFrame:
+    """The columns and types of the five input tables, as the catalog has them."""
     listed = {name: store.spark.sql(f"DESCRIBE {store.qualified(name)}") for name in INPUT_TABLES}
     return stacked(listed, "tbl").selectExpr("tbl", "col_name AS column", "data_type AS type")
 
@@ -86,7 +90,8 @@ def load_and_validate(
     """
     store = store or Store(spark)
     inputs = TableFolder(spark, data_dir)
-    store.save("table_columns", create_tables(store))
+    create_tables(store)
+    store.save("table_columns", table_columns(store).hint("rebalance"))
     for_each(spark, INPUT_TABLES, lambda name: fill_table(store, name, inputs[name]))
     validate(store, expected_rows or row_counts(inputs), settings)
     return quality.table_contents(loaded_tables(store))

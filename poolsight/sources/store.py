@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import uuid
@@ -69,12 +70,24 @@ class Store:
         """The name under which SQL finds the table."""
         return f"{self.namespace}.{name}"
 
-    def declare(self, name: str, schema: StructType, location: str | None = None) -> None:
-        """Create the typed table if it is absent."""
+    def pin(self, job: str, *parameters: object) -> None:
+        """Refuse to let a job resume with other parameters, which would mix two analyses."""
+        journal = Journal(self, f"{job}_parameters")
+        digest = hashlib.sha256(repr(parameters).encode()).hexdigest()
+        pinned = journal.entries()
+        if not pinned:
+            journal.record(digest)
+        elif pinned != [digest]:
+            raise ValueError(f"{job} was begun with other inputs or settings; use a new store")
+
+    def declare(
+        self, name: str, schema: StructType, location: str | None = None, nested: bool = False
+    ) -> None:
+        """Create the typed table if it is absent. A `nested` one has its files in subfolders."""
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) "
-            f"USING parquet LOCATION {location or self.path(name)!r}"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING parquet "
+            f"OPTIONS (recursiveFileLookup '{nested}') LOCATION {location or self.path(name)!r}"
         )
 
     def table(self, name: str) -> DataFrame:
@@ -83,11 +96,11 @@ class Store:
             return self.spark.catalog.createTable(self.qualified(name), self.path(name), "parquet")
         return self.spark.table(self.qualified(name))
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The rows now in the table's folder; none if nothing was written yet."""
+    def appended(self, name: str, schema: StructType) -> DataFrame:
+        """The rows that `append_missing` has added to the table so far, if any."""
         if not SparkPath(self.spark, self.path(name)).exists():
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name), recursiveFileLookup=True)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as a table, replacing any earlier one, and return the stored copy."""
@@ -100,13 +113,10 @@ class Store:
 
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose non-null `keys` are not stored yet, so a repeat adds nothing."""
-        missing = rows.join(self.read(name, rows.schema), list(keys), "left_anti")
-        missing.select(*rows.columns).write.parquet(self.path(name), mode="append")
-        self.declare(name, rows.schema)
-        self.refresh(name)
-
-    def refresh(self, name: str) -> None:
-        """Make this session see the files that were added to a table since it was last read."""
+        missing = rows.join(self.appended(name, rows.schema), list(keys), "left_anti")
+        # In a shared folder, Hadoop would also commit the files that a killed write left behind.
+        missing.select(*rows.columns).write.parquet(self.path(f"{name}/{uuid.uuid4().hex}"))
+        self.declare(name, rows.schema, nested=True)
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def stream_writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
@@ -114,6 +124,11 @@ class Store:
         self.declare(name, rows.schema)
         return rows.writeStream.format("parquet").option("path", self.path(name))
 
+    def streamed(self, name: str) -> DataFrame:
+        """The rows that a `stream_writer` has committed to the table so far."""
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.table(name)
+
 
 class Journal:
     """A durable record of finished steps, one marker file each."""

@@ -26,6 +26,8 @@ class VersionedTable:
         self._store = store
         self._name = name
         self._schema = schema
+        if latest := self.latest_version():
+            self._publish(latest)
 
     def latest_version(self) -> int:
         """The number of the last completely written version, or 0 if there is none."""
@@ -41,19 +43,21 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store the rows as `version` and point the catalog table at them."""
-        path = self._path(version)
         writer = rows.selectExpr(*self._schema.names).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode="overwrite")
-        self._store.declare(self._name, self._schema, path)
-        table = self._store.qualified(self._name)
-        self._store.spark.sql(f"ALTER TABLE {table} SET LOCATION {path!r}")
+        writer.parquet(self._path(version), mode="overwrite")
+        self._publish(version)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
         """Write `version` as the one before it, with `changes` replacing rows of the same keys."""
         untouched = self.read(version - 1).join(changes, list(keys), "left_anti")
         self.write(untouched.unionByName(changes).hint("rebalance"), version)
 
+    def _publish(self, version: int) -> None:
+        table, path = self._store.qualified(self._name), self._path(version)
+        self._store.declare(self._name, self._schema, path)
+        self._store.spark.sql(f"ALTER TABLE {table} SET LOCATION {path!r}")
+
     def _path(self, version: int | str) -> str:
         return self._store.path(f"{self._name}/v{version}")
 

@@ -12,7 +12,6 @@ from poolsight.functions.days import dated
 from poolsight.functions.frames import stacked
 from poolsight.operators.activity import customer_requests, keep_subscribers, locked_views
 from poolsight.operators.demand import KEYS
-from poolsight.session import session_config
 from poolsight.settings import DEFAULTS, Rules, Settings
 from poolsight.sources.schemas import LOGS, REQUEST_LOG
 from poolsight.sources.store import Store
@@ -23,16 +22,6 @@ CLOSED_TABLE = "closed_days"
 SET_ASIDE_TABLE = "closed_days_set_aside"
 SECONDS_PER_DAY = 24 * 60 * 60
 
-# RocksDB keeps state on disk, so catching up on a long backlog does not depend on executor memory.
-STATE_CONFIG = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-}
-
 
 def _set_aside_reason(late_days: int) -> Column:
     return F.expr(
@@ -106,8 +95,6 @@ def stream_closed_days(
         SET_ASIDE_TABLE: untimely_rows(tables, settings.feed.late_days),
     }
     writers = {name: store.stream_writer(name, rows) for name, rows in outputs.items()}
-    with session_config(spark, STATE_CONFIG):
-        run_streams(writers, store, settings.feed)
-    for name in outputs:
-        store.refresh(name)
-    return store.read(CLOSED_TABLE, outputs[CLOSED_TABLE].schema)
+    run_streams(writers, store, settings)
+    stored = {name: store.streamed(name) for name in outputs}
+    return stored[CLOSED_TABLE]

@@ -55,7 +55,7 @@ def stream_daily_demand(
     store = store or Store(spark)
     series = DemandSeries(store, DAILY_TABLE)
     writer = _for_each_delivery(TableFolder(spark, data_dir), settings.study, settings, series.fold)
-    run_streams({DAILY_TABLE: writer}, store, settings.feed)
+    run_streams({DAILY_TABLE: writer}, store, settings)
     return series.read().drop(*RUN_COLUMNS).orderBy("date")
 
 
@@ -76,5 +76,5 @@ def stream_utilization(
         dashboard.upsert(changes, ["plan_name", "date"], run)
 
     writer = _for_each_delivery(folder, settings.history, settings, refresh)
-    run_streams({UTILIZATION_TABLE: writer}, store, settings.feed)
+    run_streams({UTILIZATION_TABLE: writer}, store, settings)
     return dashboard.read()

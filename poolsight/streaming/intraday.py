@@ -68,5 +68,5 @@ def stream_intraday_demand(
     tables = with_streams(TableFolder(spark, data_dir), VIEW_LOGS, settings.feed.max_files)
     views = locked_views(tables, settings.history, settings.rules)
     writer = views.select("customer_id", "date", "viewed_at").writeStream.foreachBatch(refresh)
-    run_streams({INTRADAY_TABLE: writer}, store, settings.feed)
+    run_streams({INTRADAY_TABLE: writer}, store, settings)
     return table.read()

@@ -36,8 +36,8 @@ def stream_keys_issued(
 
     requests = folder.stream(REQUEST_LOG, settings.feed.max_files)
     writer = requests.drop("requested_on").writeStream.foreachBatch(issue)
-    run_streams({REGISTER_TABLE: writer}, store, settings.feed)
-    return devices.keys_issued(store.read(REGISTER_TABLE, REGISTER_SCHEMA), settings.sizing)
+    run_streams({REGISTER_TABLE: writer}, store, settings)
+    return devices.keys_issued(store.appended(REGISTER_TABLE, REGISTER_SCHEMA), settings.sizing)
 
 
 def validated_requests(requests: DataFrame, standing: DataFrame, rules: Rules) -> DataFrame:
@@ -69,8 +69,7 @@ def stream_request_validation(
             f"SELECT * EXCEPT (status) FROM {store.qualified(VALIDATED_TABLE)} "
             f"WHERE status = '{status}'"
         )
-    run_streams({VALIDATED_TABLE: writer}, store, settings.feed)
-    store.refresh(VALIDATED_TABLE)
-    return store.read(VALIDATED_TABLE, rows.schema).groupBy("loaded_on", "outcome").agg(
+    run_streams({VALIDATED_TABLE: writer}, store, settings)
+    return store.streamed(VALIDATED_TABLE).groupBy("loaded_on", "outcome").agg(
         F.expr("count(*) AS requests"), F.expr("count(DISTINCT customer_id) AS customers")
     )

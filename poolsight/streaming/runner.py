@@ -5,13 +5,26 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from poolsight.settings import Feed
+from poolsight.session import session_config
+from poolsight.settings import Settings
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder, Tables
 
 POLL_SECONDS = 5
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# RocksDB keeps state on disk, so catching up on a long backlog does not depend on executor memory.
+STATE_CONFIG = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
 
 
 def with_streams(folder: TableFolder, logs: Sequence[str], max_files: int | None) -> Tables:
@@ -19,20 +32,38 @@ def with_streams(folder: TableFolder, logs: Sequence[str], max_files: int | None
     return ChainMap({name: folder.stream(name, max_files) for name in logs}, folder)
 
 
-def run_streams(writers: Mapping[str, DataStreamWriter], store: Store, feed: Feed) -> None:
+def run_streams(writers: Mapping[str, DataStreamWriter], store: Store, settings: Settings) -> None:
     """Run the queries until they have caught up, or for good if the feed has an interval.
 
     Each keeps its checkpoint in the store under its name. If one fails, the others are stopped.
     """
-    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     running: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():
-            checkpoint = store.path(f"checkpoints/{name}")
-            writer = writer.queryName(store.qualified(name)).trigger(**trigger)
-            running.append(writer.start(checkpointLocation=checkpoint))
+            running.append(_start(name, writer, store, settings))
         while running:
             running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:
         for query in running:
             query.stop()
+
+
+def _start(name: str, writer: DataStreamWriter, store: Store, settings: Settings) -> StreamingQuery:
+    feed = settings.feed
+    store.pin(name, settings.study, settings.history, settings.rules, feed.late_days)
+    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+    writer = writer.queryName(store.qualified(name)).trigger(**trigger)
+    with session_config(store.spark, _stream_config(store.spark)):
+        return writer.start(checkpointLocation=store.path(f"checkpoints/{name}"))
+
+
+def _stream_config(spark: SparkSession) -> dict[str, str]:
+    """The settings that a query copies when it starts.
+
+    A stateful query opens a store per shuffle partition, and Spark's default number of those
+    swamps a single machine.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return {**STATE_CONFIG, SHUFFLE_PARTITIONS: str(context.defaultParallelism)}
+    return STATE_CONFIG

@@ -1,5 +1,7 @@
 """Stores, and the tables that numbered runs keep up to date."""
 
+import shutil
+
 import pytest
 
 from poolsight import Store
@@ -31,6 +33,16 @@ def test_a_store_in_an_oddly_named_folder_can_be_opened_again(spark, tmp_path):
     assert rows_of(again.table("numbers")) == [(0,), (1,), (2,)]
 
 
+def test_files_left_by_a_killed_append_are_never_committed(spark, tmp_path, store):
+    store.append_missing("numbers", spark.range(0, 2, numPartitions=1), ["id"])
+    written = next(tmp_path.rglob("*.parquet"))
+    left_behind = written.parent / "_temporary" / "0" / "task_202001010000_0001_m_000000"
+    left_behind.mkdir(parents=True)
+    shutil.copy(written, left_behind / "part-killed.parquet")
+    store.append_missing("numbers", spark.range(3), ["id"])
+    assert rows_of(store.table("numbers")) == [(0,), (1,), (2,)]
+
+
 def test_an_upsert_that_fails_leaves_the_table_as_it_was(spark, store):
     table = VersionedTable(store, "squares", schema_of(id=BIGINT, square=BIGINT))
     table.upsert(spark.range(3).selectExpr("id", "id AS square"), ["id"], 1)
