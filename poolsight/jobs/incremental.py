@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from poolsight.functions.frames import stacked
 from poolsight.functions.masks import day_masks
 from poolsight.jobs.series import RUN_COLUMNS, DemandSeries
-from poolsight.jobs.uploads import quarantine, stage_checked
+from poolsight.jobs.uploads import load_uploaded, quarantine, uploaded_rows
 from poolsight.operators.activity import activity_masks, customer_requests, keep_subscribers
 from poolsight.operators.demand import KEYS
+from poolsight.session import side_by_side
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources import uploads
-from poolsight.sources.schemas import LOGS, REQUEST_LOG, SCHEMAS
+from poolsight.sources.schemas import LOGS, REQUEST_LOG
 from poolsight.sources.store import Journal, Store
 from poolsight.sources.tables import TableFolder, Tables, only
 
 SERIES_TABLE = "maintained_daily_demand"
-UPLOADED_SUBSCRIPTIONS = "uploaded_subscriptions"
 
 _LOG_DELIVERY = "logs_through_"
 
@@ -65,14 +65,14 @@ class Deliveries:
             new_rows = {name: log.where(delivered) for name, log in logs.items()}
             self._fold(f"{_LOG_DELIVERY}{through}", self._activity(new_rows, tables))
 
-    def take_uploads(self, tables: Tables, checked: DataFrame) -> int:
-        """Fold in checked upload lines unless the same ones are in already; return their run."""
-        fingerprint = checked.selectExpr("hex(bit_xor(xxhash64(file_name, line_no)))").first()[0]
+    def take_uploads(self, tables: Tables, routed: DataFrame) -> int:
+        """Fold in routed upload lines unless the same ones are in already; return their run."""
+        fingerprint = routed.selectExpr("hex(bit_xor(xxhash64(file_name, line_no)))").first()[0]
         name = f"uploads_{fingerprint}"
         if name not in self.done():
-            bought = uploads.typed_rows(checked, "subscriptions")
-            self._store.append_missing(UPLOADED_SUBSCRIPTIONS, bought, uploads.LINE_KEY)
-            logs = {log: uploads.typed_rows(checked, log) for log in LOGS}
+            load_uploaded(routed, self._store, "subscriptions")
+            bought = uploads.typed_rows(routed, "subscriptions")
+            logs = {log: uploads.typed_rows(routed, log) for log in LOGS}
             # An uploaded subscription also entitles the requests its customer has made already.
             requests = customer_requests(tables[REQUEST_LOG], self._period, self._rules)
             revived = keep_subscribers(day_masks(requests, "customer_id"), bought, self._rules)
@@ -82,7 +82,7 @@ class Deliveries:
 
     def _activity(self, logs: Tables, tables: Tables) -> DataFrame:
         """The activity masks of `logs`, judged by all titles and subscriptions known by now."""
-        uploaded = self._store.appended(UPLOADED_SUBSCRIPTIONS, SCHEMAS["subscriptions"])
+        uploaded = uploaded_rows(self._store, "subscriptions")
         subscriptions = tables["subscriptions"].unionByName(uploaded)
         known = {**logs, "titles": tables["titles"], "subscriptions": subscriptions}
         return activity_masks(known, self._period, self._rules)
@@ -116,11 +116,15 @@ def daily_demand_backfill(
     store = store or Store(spark)
     tables = TableFolder(spark, data_dir)
     deliveries = Deliveries(store, settings)
-    deliveries.take_logs(tables)
     lines = tables["upload_lines"].where("table_name <> 'titles'")
-    checked = stage_checked(uploads.checked_lines(lines))
-    quarantine(checked, store)
-    run = deliveries.take_uploads(tables, checked)
+
+    def parse() -> DataFrame:
+        routed = uploads.route(uploads.checked_lines(lines))
+        quarantine(routed, store)
+        return routed
+
+    ready = side_by_side(spark, {"uploads": parse, "logs": lambda: deliveries.take_logs(tables)})
+    run = deliveries.take_uploads(tables, ready["uploads"])
 
     before = deliveries.series.read(run - 1).selectExpr("date", f"{KEYS} AS keys_before")
     after = deliveries.series.read(run).selectExpr("date", f"{KEYS} AS keys_after")

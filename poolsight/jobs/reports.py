@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolsight.operators import capacity, outliers, statistics, trends
 from poolsight.operators.activity import activity_masks
-from poolsight.operators.demand import daily_demand
+from poolsight.operators.demand import daily_demand, lone_series
 from poolsight.plans.quality import log_undated
 from poolsight.session import side_by_side
 from poolsight.settings import DEFAULTS, Settings
@@ -26,7 +26,7 @@ def materialize_daily(daily: DataFrame, store: Store) -> DataFrame:
     """Store the series in place of any earlier one, expose it as a session view and return it."""
     stored = store.save(SERIES_TABLE, daily.orderBy("date"))
     stored.createOrReplaceTempView(SERIES_VIEW)
-    return stored
+    return lone_series(stored)
 
 
 def store_daily_demand(tables: Tables, settings: Settings, store: Store) -> DataFrame:
@@ -87,20 +87,20 @@ def daily_key_demand(
 def descriptive_stats_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
 ) -> DataFrame:
-    """Store the series and the `descriptive_tables`; return the overall statistics."""
+    """Report what normal demand is; store its weekday, monthly and weekend tables too."""
     return _deliver(descriptive_tables, spark, data_dir, settings, store)["demand_summary"]
 
 
 def outlier_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
 ) -> DataFrame:
-    """Store the series and the `outlier_tables`; return the abnormal days."""
+    """Report the abnormal days and whether both methods agree on them; store a summary too."""
     delivered = _deliver(outlier_tables, spark, data_dir, settings, store)
-    return delivered["outlier_report"].orderBy("date")
+    return lone_series(delivered["outlier_report"]).orderBy("date")
 
 
 def trend_and_budget_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
 ) -> DataFrame:
-    """Store the series and the `budget_tables`; return the budget summary."""
+    """Report how much of the holding is excess; store the trend tables that back this up too."""
     return _deliver(budget_tables, spark, data_dir, settings, store)["capacity_summary"]

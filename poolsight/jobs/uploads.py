@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from poolsight.operators.catalog import merge_titles
-from poolsight.session import for_each
+from poolsight.session import side_by_side
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources import uploads
-from poolsight.sources.files import staged
 from poolsight.sources.schemas import INPUT_TABLES, SCHEMAS, STRING
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder
@@ -21,14 +22,19 @@ CATALOG_TABLE = "catalog"
 CATALOG_SCHEMA = StructType([*SCHEMAS["titles"], StructField("action", STRING)])
 
 
-def stage_checked(checked: DataFrame) -> DataFrame:
-    """Parse the lines once, into folders by `reason`, so that good and bad ones are read apart."""
-    return staged(checked, partition_by=["reason"])
+def quarantine(routed: DataFrame, store: Store) -> None:
+    """Add the lines that cannot load to the quarantine, unless they are there already."""
+    store.append_missing(QUARANTINE_TABLE, uploads.bad_lines(routed), uploads.LINE_KEY)
 
 
-def quarantine(checked: DataFrame, store: Store) -> None:
-    """Add the lines that cannot load to the quarantine, unless they are there already."""
-    store.append_missing(QUARANTINE_TABLE, uploads.bad_lines(checked), uploads.LINE_KEY)
+def load_uploaded(routed: DataFrame, store: Store, table: str) -> None:
+    """Add the lines that load into `table` to `uploaded_<table>`, unless they are there already."""
+    store.append_missing(f"uploaded_{table}", uploads.typed_rows(routed, table), uploads.LINE_KEY)
+
+
+def uploaded_rows(store: Store, table: str) -> DataFrame:
+    """The rows uploaded for `table` so far, in that table's columns."""
+    return store.appended(f"uploaded_{table}", SCHEMAS[table])
 
 
 def csv_ingest(
@@ -39,13 +45,10 @@ def csv_ingest(
     Rows keep their file name and line number, so a line that is sent or processed again loads once.
     """
     store = store or Store(spark)
-    checked = stage_checked(uploads.checked_lines(TableFolder(spark, data_dir)["upload_lines"]))
-    outputs = {f"uploaded_{table}": uploads.typed_rows(checked, table) for table in INPUT_TABLES}
-    outputs[QUARANTINE_TABLE] = uploads.bad_lines(checked)
-    for_each(
-        spark, outputs, lambda name: store.append_missing(name, outputs[name], uploads.LINE_KEY)
-    )
-    return uploads.load_summary(checked)
+    routed = uploads.route(uploads.checked_lines(TableFolder(spark, data_dir)["upload_lines"]))
+    loads = {table: partial(load_uploaded, routed, store, table) for table in INPUT_TABLES}
+    side_by_side(spark, {**loads, "quarantine": partial(quarantine, routed, store)})
+    return uploads.load_summary(routed)
 
 
 def catalog_upload_upsert(
@@ -59,11 +62,11 @@ def catalog_upload_upsert(
     tables = TableFolder(spark, data_dir)
     lines = uploads.checked_lines(tables["upload_lines"].where("table_name = 'titles'"))
     reason = F.expr("coalesce(reason, IF(fields[0] IS NULL, 'no_id', NULL))")
-    checked = stage_checked(lines.withColumn("reason", reason))
-    quarantine(checked, store)
+    routed = uploads.route(lines.withColumn("reason", reason))
+    quarantine(routed, store)
 
     catalog = VersionedTable(store, CATALOG_TABLE, CATALOG_SCHEMA)
     latest = catalog.latest_version()
     current = catalog.read(latest) if latest else tables["titles"]
-    catalog.write(merge_titles(current, uploads.typed_rows(checked, "titles")), latest + 1)
+    catalog.write(merge_titles(current, uploads.typed_rows(routed, "titles")), latest + 1)
     return catalog.read()

@@ -27,8 +27,12 @@ def daily_demand(masks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A day with only unknown customers has demand 0; a day without activity is absent.
     """
     daily = unpack(masks).groupBy(*by, "date").agg(F.expr(f"count(customer_id) AS {KEYS}"))
-    # A lone series has one row per day, so later steps need no further shuffle.
-    return with_calendar_labels(daily if by else daily.coalesce(1))
+    return with_calendar_labels(daily if by else lone_series(daily))
+
+
+def lone_series(daily: DataFrame) -> DataFrame:
+    """Gather a table with one row per day, so that grouping and sorting it need no shuffles."""
+    return daily.coalesce(1)
 
 
 def customers_in(mask: str) -> Column:

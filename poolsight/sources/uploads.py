@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from poolsight.functions.days import ISO_DATE
+from poolsight.sources.files import staged
 from poolsight.sources.schemas import INPUT_TABLES, SCHEMAS
 
 LINE_KEY = ("file_name", "line_no")
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
+_QUARANTINE = "quarantine"
 
 # The text that a field must be, by the type of its column. Text columns take anything.
 _FORMATS = {
@@ -71,7 +73,13 @@ def _fits(field: str, kind: str) -> str:
     return f"({field} IS NULL OR {field} RLIKE r'^{_FORMATS[kind]}\\z' AND {in_range})"
 
 
-def typed_rows(checked: DataFrame, table: str) -> DataFrame:
+def route(checked: DataFrame) -> DataFrame:
+    """Parse checked lines once, into a folder per destination, so each table scans only its own."""
+    destination = F.expr(f"IF(reason IS NULL, table_name, '{_QUARANTINE}')")
+    return staged(checked.withColumn("destination", destination), partition_by=["destination"])
+
+
+def typed_rows(routed: DataFrame, table: str) -> DataFrame:
     """The lines that load into `table` as its typed rows, followed by where each came from.
 
     A log row's `loaded_on` is the day of its upload.
@@ -82,13 +90,12 @@ def typed_rows(checked: DataFrame, table: str) -> DataFrame:
     ]
     if "loaded_on" in SCHEMAS[table].names:
         values.append("uploaded_on AS loaded_on")
-    loadable = checked.where(f"table_name = '{table}' AND reason IS NULL")
-    return loadable.selectExpr(*values, "uploaded_on", *LINE_KEY)
+    return routed.where(f"destination = '{table}'").selectExpr(*values, "uploaded_on", *LINE_KEY)
 
 
-def bad_lines(checked: DataFrame) -> DataFrame:
+def bad_lines(routed: DataFrame) -> DataFrame:
     """The lines that cannot load, as uploaded, with the `reason`."""
-    rejected = checked.where("reason IS NOT NULL")
+    rejected = routed.where(f"destination = '{_QUARANTINE}'")
     return rejected.selectExpr(*LINE_KEY, "table_name", "uploaded_on", "line_text", "reason")
 
 

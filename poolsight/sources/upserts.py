@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from poolsight.functions.frames import empty_frame
+from poolsight.functions.frames import empty_frame, stacked
 from poolsight.sources.files import SparkPath
 from poolsight.sources.store import Store
 
@@ -50,8 +50,10 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
         """Write `version` as the one before it, with `changes` replacing rows of the same keys."""
-        untouched = self.read(version - 1).join(changes, list(keys), "left_anti")
-        self.write(untouched.unionByName(changes).hint("rebalance"), version)
+        rows = stacked({"stored": self.read(version - 1), "changed": changes}, "origin")
+        is_change = F.expr("origin = 'changed'")
+        rows = rows.withColumn("replaced", F.bool_or(is_change).over(Window.partitionBy(*keys)))
+        self.write(rows.where(is_change | ~F.col("replaced")), version)
 
     def _publish(self, version: int) -> None:
         table, path = self._store.qualified(self._name), self._path(version)
