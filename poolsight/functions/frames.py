@@ -20,14 +20,14 @@ def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tagged)
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Prepare a table that was grouped by a join key for joining with rows that have hot keys.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Hide how the rows are partitioned, without moving any, so that a join can split hot keys.
 
-    Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits a
-    hot key over many tasks, but only if both sides come straight from a shuffle. So this hides how
-    the table is partitioned, without moving a row, and the join shuffles it afresh.
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle
+    and no later step relies on its partitioning. So use this on a side that was grouped by the join
+    key, and on a result that will be. A side that is small enough is still broadcast.
     """
-    return table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated
-from poolsight.functions.frames import as_lookup, stacked
+from poolsight.functions.frames import splittable, stacked
 from poolsight.functions.masks import with_day_bit
 from poolsight.settings import RULES, Period, Rules
 from poolsight.sources.schemas import LOGS, REQUEST_LOG, VIEW_LOGS
@@ -55,7 +55,7 @@ def subscribers(subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def keep_subscribers(rows: DataFrame, subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The rows, however many per customer, of those who have ever held an entitling package."""
-    return rows.join(as_lookup(subscribers(subscriptions, rules)), "customer_id", "left_semi")
+    return rows.join(splittable(subscribers(subscriptions, rules)), "customer_id", "left_semi")
 
 
 def with_subscribed(rows: DataFrame, subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolsight.functions.frames import as_lookup
+from poolsight.functions.frames import splittable
 from poolsight.sources.schemas import SCHEMAS
 
 
@@ -27,6 +27,6 @@ def merge_titles(titles: DataFrame, uploaded: DataFrame) -> DataFrame:
         .join(known, "content_id", "left")
         .selectExpr(*columns, "IF(known, 'updated', 'inserted') AS action")
     )
-    replaced = as_lookup(uploaded.select("content_id").distinct())
+    replaced = splittable(uploaded.select("content_id").distinct())
     kept = titles.join(replaced, "content_id", "left_anti")
     return kept.selectExpr(*columns, "'kept' AS action").unionByName(changed)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import within
-from poolsight.functions.frames import as_lookup
+from poolsight.functions.frames import splittable
 from poolsight.operators.activity import is_locked
 from poolsight.settings import RULES, Period, Rules
 
@@ -56,7 +56,7 @@ def _locked_lengths(titles: DataFrame, rules: Rules) -> DataFrame:
     lengths = titles.groupBy("content_id").agg(
         F.expr(f"{minutes} * {MINUTE} AS length"), F.bool_or(is_locked(rules)).alias("locked")
     )
-    return as_lookup(lengths.where("locked"))
+    return splittable(lengths.where("locked"))
 
 
 def _daily_pieces(holds: DataFrame) -> DataFrame:

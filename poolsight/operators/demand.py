@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated, with_calendar_labels
+from poolsight.functions.frames import splittable
 from poolsight.functions.masks import day_masks, has_day, unpack
 from poolsight.functions.numbers import percent, rounded
 from poolsight.operators.activity import customer_requests, keep_locked, package_holders
@@ -90,15 +91,9 @@ def demand_by_source(masks: DataFrame) -> DataFrame:
 
 
 def title_demand(views: DataFrame, titles: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """One series per locked `content_id`: its distinct known viewers on each day it was viewed.
-
-    Catalyst moves the catalogue match ahead of the count if it can broadcast the catalogue. If not,
-    counting first keeps a hit title from meeting the join with all its views.
-    """
-    audiences = views.groupBy("content_id", "date").agg(
-        F.expr(f"count(DISTINCT customer_id) AS {KEYS}")
-    )
-    return keep_locked(audiences, titles, rules)
+    """One series per locked `content_id`: its distinct known viewers on each day it was viewed."""
+    locked = splittable(keep_locked(views, titles, rules))
+    return locked.groupBy("content_id", "date").agg(F.count_distinct("customer_id").alias(KEYS))
 
 
 def package_demand(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated, within
-from poolsight.functions.frames import as_lookup
+from poolsight.functions.frames import splittable
 from poolsight.functions.masks import day_bit, day_block, day_masks, days_from, unpack
 from poolsight.operators.activity import (
     customer_requests,
@@ -78,7 +78,7 @@ def ghost_accounts(
         customer_requests(requests, None, rules)
         .groupBy("customer_id", "device_id", "date")
         .count()
-        .join(as_lookup(subscribers(subscriptions, rules)), "customer_id", "left_anti")
+        .join(splittable(subscribers(subscriptions, rules)), "customer_id", "left_anti")
         .groupBy("customer_id")
         .agg(
             F.expr("sum(count) AS requests"),
@@ -111,7 +111,8 @@ def entitled_asof(
     )
     # Rows move to their customer's partition while the days are still packed.
     timeline = request_days.unionByName(starts, allowMissingColumns=True).repartition("customer_id")
-    so_far = Window.partitionBy("customer_id").orderBy("date", "requested")
+    in_order = Window.partitionBy("customer_id").orderBy("date", "requested")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     latest = {
         name: F.last(name, ignorenulls=True).over(so_far)
         for name in ("subscribed_on", "service_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated, rows_per_day, within
-from poolsight.functions.frames import as_lookup, stacked
+from poolsight.functions.frames import splittable, stacked
 from poolsight.functions.numbers import percent, rounded
 from poolsight.operators.activity import is_locked, is_real_customer, with_subscribed
 from poolsight.settings import RULES, Period, Rules
@@ -134,7 +134,7 @@ def view_catalog_audit(view_logs: Tables, titles: DataFrame, rules: Rules = RULE
     outcome = F.expr("IF(content_id IS NULL, 'null_id', coalesce(flag, 'unknown_title'))")
     counts = (
         stacked(view_logs, "tbl")
-        .join(as_lookup(flags), "content_id", "left")
+        .join(splittable(flags), "content_id", "left")
         .groupBy("tbl", outcome.alias("outcome"))
         .agg(
             F.expr("count(*) AS views"),

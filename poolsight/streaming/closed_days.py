@@ -45,22 +45,24 @@ def closed_days(tables: Tables, rules: Rules, late_days: int) -> DataFrame:
     """
 
     def timely(rows: DataFrame) -> DataFrame:
-        pairs = rows.where(F.isnull(_set_aside_reason(late_days))).select("customer_id", "date")
-        return _drop_nearby_repeats(pairs)
+        return rows.where(F.isnull(_set_aside_reason(late_days))).select("customer_id", "date")
 
-    requests = timely(customer_requests(tables[REQUEST_LOG], None, rules))
+    requests = _drop_nearby_repeats(timely(customer_requests(tables[REQUEST_LOG], None, rules)))
     activity = timely(locked_views(tables, None, rules)).unionByName(
         keep_subscribers(requests, tables["subscriptions"], rules)
     )
     # Days are placed on the UTC timeline, whatever the session's time zone.
     midnight = f"timestamp_seconds(unix_date(date) * {SECONDS_PER_DAY}L) AS midnight"
     day = f"date_from_unix_date(CAST(unix_seconds(window.start) div {SECONDS_PER_DAY} AS INT))"
+    # The state is a bitmap of each open day's customers, in one row per 64 neighbouring ids. Unlike
+    # dropDuplicates, this aggregation also combines rows before they are shuffled.
     return (
         activity.selectExpr("customer_id", midnight)
         .withWatermark("midnight", f"{late_days + 1} days")
-        .dropDuplicates(["customer_id", "midnight"])
-        .groupBy(F.window("midnight", "1 day"))
-        .agg(F.expr(f"count(customer_id) AS {KEYS}"))
+        .groupBy(F.window("midnight", "1 day"), F.expr("customer_id >> 6"))
+        .agg(F.expr("bit_or(1L << CAST(customer_id & 63 AS INT)) AS customers"))
+        .groupBy("window")
+        .agg(F.expr(f"coalesce(sum(bit_count(customers)), 0) AS {KEYS}"))
         .selectExpr(f"{day} AS date", KEYS)
     )
 
@@ -68,8 +70,8 @@ def closed_days(tables: Tables, rules: Rules, late_days: int) -> DataFrame:
 def _drop_nearby_repeats(rows: DataFrame) -> DataFrame:
     """Remove repeats within each Arrow batch, without a shuffle.
 
-    A stateful stream neither combines rows before deduplicating nor splits skewed joins, so this is
-    what keeps one very busy customer from landing on one task.
+    A stateful stream cannot split skewed joins, so this is what keeps a very busy customer's
+    requests from all landing on one task.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from poolsight.functions.frames import stacked
 from poolsight.operators.activity import keep_locked, keep_subscribers
 from poolsight.operators.concurrency import peak_concurrent_keys
 from poolsight.operators.cube import demand_cube
+from poolsight.operators.demand import title_demand
 from poolsight.operators.entitlement import ghost_accounts
 from poolsight.operators.quality import view_catalog_audit
 from poolsight.plans import capacity, demand
@@ -81,6 +82,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of):
         keep_subscribers(log, subscriptions),
         ghost_accounts(log, subscriptions),
         keep_locked(views, titles),
+        title_demand(views, titles),
         view_catalog_audit({"views_a": views}, titles),
         peak_concurrent_keys(views, titles, DEFAULTS.study),
         demand_cube(stacked({"views_a": views}, "source"), titles, DEFAULTS.study),
