@@ -1,13 +1,16 @@
 """Locked viewing by source, content type and country, with every subtotal.
 
 Distinct counts do not add up, so each subtotal has to merge its customers' days. To keep that
-cheap, a customer's days in one content type and country fit in a single row, with one mask column
-per log and block. Only those rows are repeated for the subtotals.
+cheap, a customer's days in one content type and country fit in a single row, with an array of masks
+per log. Only those rows are repeated for the subtotals.
+
+The arrays start with an extra, null block whose one day is set if the customer used the log at all.
+Counting that day, which has a null date, gives the total customers in the same pass.
 """
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from poolsight.sources.schemas import VIEW_LOGS
 SUBTOTAL = "ALL"
 CATEGORIES = ("content_type", "country")
 
+Blocks = Sequence[int | None]
+
 
 def demand_cube(
     views: DataFrame, titles: DataFrame, period: Period, rules: Rules = RULES
@@ -31,63 +36,60 @@ def demand_cube(
     """
     countries = titles.where(is_locked(rules)).select("content_id", _category("country")).distinct()
     known_views = views.where(within(period)).where("customer_id IS NOT NULL")
-    facts = known_views.join(countries, "content_id")
-    blocks = blocks_of(period)
-    counts = _customers_per_day(_customer_cells(facts, blocks), blocks)
-    cells = counts.groupBy("source", *CATEGORIES).agg(
-        F.expr("sum(keys) FILTER (WHERE date IS NULL) AS customers"),
-        F.expr("sum(keys) FILTER (WHERE date IS NOT NULL) AS customer_days"),
-        F.expr("max(keys) FILTER (WHERE date IS NOT NULL) AS peak_keys"),
+    blocks = [None, *blocks_of(period)]
+    customers = _customer_masks(known_views.join(countries, "content_id"), blocks)
+    return (
+        _customers_per_day(_with_subtotals(customers, blocks), blocks)
+        .groupBy("source", *CATEGORIES)
+        .agg(
+            F.expr("sum(keys) FILTER (WHERE date IS NULL) AS customers"),
+            F.expr("sum(keys) FILTER (WHERE date IS NOT NULL) AS customer_days"),
+            F.expr("max(keys) FILTER (WHERE date IS NOT NULL) AS peak_keys"),
+        )
+        .where("customers > 0")
     )
-    return cells.where("customers > 0")
 
 
 def _category(name: str) -> Column:
     return F.expr(f"coalesce(nullif(lower(trim({name})), ''), 'unknown') AS {name}")
 
 
-def _mask_column(log: str, block: int) -> str:
-    return f"`{log}_{block}`"
+def _customer_masks(views: DataFrame, blocks: Blocks) -> DataFrame:
+    """Per customer, content type and country, each log's array with one mask per block."""
 
+    def mask(log: str, block: int | None) -> Column:
+        day = "1L" if block is None else f"IF(block = {block}, bit, 0L)"
+        return F.expr(f"bit_or(IF(source = '{log}', {day}, 0L))")
 
-def _customer_cells(facts: DataFrame, blocks: range) -> DataFrame:
-    """One row of masks per customer, content type and country, subtotals included."""
-    packed = {
-        _mask_column(log, block): f"IF(block = {block} AND source = '{log}', bit, 0L)"
-        for log, block in product(VIEW_LOGS, blocks)
-    }
-    cells = (
-        with_day_bit(facts)
-        .groupBy("customer_id", *CATEGORIES)
-        .agg(*(F.expr(f"bit_or({bit}) AS {name}") for name, bit in packed.items()))
-        .withColumn("content_type", _category("content_type"))
-        .repartition("customer_id")
-    )
-    for name in CATEGORIES:
-        cells = cells.withColumn(name, F.expr(f"explode(array({name}, '{SUBTOTAL}'))"))
-    merged = (F.expr(f"bit_or({name}) AS {name}") for name in packed)
-    return cells.groupBy("customer_id", *CATEGORIES).agg(*merged)
-
+    arrays = (F.array(*(mask(log, block) for block in blocks)).alias(log) for log in VIEW_LOGS)
+    customers = with_day_bit(views).groupBy("customer_id", *CATEGORIES).agg(*arrays)
+    return customers.withColumn("content_type", _category("content_type"))
 
-def _customers_per_day(cells: DataFrame, blocks: range) -> DataFrame:
-    """The customers, as `keys`, per source, content type, country and date.
 
-    A null date stands for "on any date". It comes from an extra block whose one day is set for each
-    log that the customer used at all, so totals and days are counted in the same pass.
-    """
-    used_at_all = (
-        f"IF({' | '.join(_mask_column(log, block) for block in blocks)} <> 0, 1L, 0L)"
+def _with_subtotals(customers: DataFrame, blocks: Blocks) -> DataFrame:
+    """Add each customer's rows for all content types, all countries and both."""
+    # Shuffling first spares the network the fourfold copies.
+    copies = customers.repartition("customer_id")
+    for name in CATEGORIES:
+        copies = copies.withColumn(name, F.explode(F.array(name, F.lit(SUBTOTAL))))
+    merged = (
+        F.array(*(F.expr(f"bit_or({log}[{at}])") for at in range(len(blocks)))).alias(log)
         for log in VIEW_LOGS
     )
-    rows = [f"NULL, {', '.join(used_at_all)}"]
-    for block in blocks:
-        rows.append(f"{block}, {', '.join(_mask_column(log, block) for log in VIEW_LOGS)}")
-    masks = cells.selectExpr(
-        *CATEGORIES, f"stack({len(rows)}, {', '.join(rows)}) AS (block, {', '.join(VIEW_LOGS)})"
+    return copies.groupBy("customer_id", *CATEGORIES).agg(*merged)
+
+
+def _customers_per_day(customers: DataFrame, blocks: Blocks) -> DataFrame:
+    """The number of customers, as `keys`, per source, content type, country and date."""
+    any_log = " | ".join(VIEW_LOGS)
+    sources = {**{log: log for log in VIEW_LOGS}, SUBTOTAL: any_log}
+    masks = (
+        customers.select("*", F.posexplode(F.lit(list(blocks))).alias("position", "block"))
+        .selectExpr(*CATEGORIES, "block", *(f"{log}[position] AS {log}" for log in VIEW_LOGS))
+        .where(f"{any_log} <> 0")
     )
-    sources = {**{log: log for log in VIEW_LOGS}, SUBTOTAL: " | ".join(VIEW_LOGS)}
     return (
-        unpack(masks.where(f"{sources[SUBTOTAL]} <> 0"), sources[SUBTOTAL])
+        unpack(masks, any_log)
         .groupBy(*CATEGORIES, "date")
         .agg(*(F.count_if(has_day(mask)).alias(source) for source, mask in sources.items()))
         .unpivot([*CATEGORIES, "date"], list(sources), "source", "keys")

@@ -34,6 +34,7 @@ def hourly_demand(masks: DataFrame) -> DataFrame:
 
     A customer and date may have several masks, one for each batch that brought their views.
     """
+    earlier_hours = "hours & (shiftleft(1, hour) - 1)"
     return (
         masks.groupBy("customer_id", "date")
         .agg(F.expr("bit_or(hours) AS hours"))
@@ -42,7 +43,7 @@ def hourly_demand(masks: DataFrame) -> DataFrame:
         .groupBy("date", "hour")
         .agg(
             F.expr("count(*) AS viewers"),
-            F.expr("count_if(hours % shiftleft(1, hour) = 0) AS new_keys"),
+            F.expr(f"count_if({earlier_hours} = 0) AS new_keys"),
         )
         .selectExpr("*", "sum(new_keys) OVER (PARTITION BY date ORDER BY hour) AS keys_so_far")
     )
