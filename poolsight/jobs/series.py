@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from poolsight.sources.schemas import BIGINT, DATE, INT, STRING, schema_of
 from poolsight.sources.store import Store
 from poolsight.sources.upserts import Ledger, VersionedTable
 
+log = logging.getLogger(__name__)
+
 # The run that inserted a day, its demand after that run, and the last run that changed it.
 RUN_COLUMNS = {"first_run": INT, "first_keys": BIGINT, "last_changed_run": INT}
 SERIES_SCHEMA = schema_of(
@@ -32,6 +36,7 @@ class DemandSeries:
     """
 
     def __init__(self, store: Store, name: str) -> None:
+        self._name = name
         self._table = VersionedTable(store, name, SERIES_SCHEMA)
         self._ledger = Ledger(store, f"{name}_ledger", mask="days")
 
@@ -51,6 +56,7 @@ class DemandSeries:
             f"IF(coalesce(recount, {KEYS}) = {KEYS}, last_changed_run, {run}) AS last_changed_run",
         )
         self._table.write(with_calendar_labels(merged), run)
+        log.info("%s: run %d is stored", self._name, run)
 
     @staticmethod
     def _recount(delivered: DataFrame, known: DataFrame) -> DataFrame:

@@ -56,7 +56,10 @@ def _state(kept: Column, size_before: Column, passes: Column) -> Column:
 
 
 def _inside_fences(values: Column, sizing: Sizing) -> Column:
-    """The array's values that lie within its own sigma fences; a lone value stays."""
+    """The array's values that lie within its own sigma fences; a lone value stays.
+
+    The steps are nested so that each sum is bound to a lambda variable and computed only once.
+    """
     count = F.size(values)
 
     def around(mean: Column) -> Column:

@@ -15,7 +15,6 @@ Result = TypeVar("Result")
 
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",

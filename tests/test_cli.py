@@ -1,5 +1,7 @@
 """The command line, and the checks on what it is given."""
 
+from pathlib import Path
+
 import pytest
 
 from poolsight import Period, Rules, TableFolder, cli
@@ -31,6 +33,12 @@ def test_help_describes_every_command(capsys):
     assert all(name in shown for name in cli.commands())
 
 
+@pytest.mark.parametrize("document", ["README.md", "docs/results.md"])
+def test_every_command_is_documented(document):
+    text = (Path(__file__).parent.parent / document).read_text(encoding="utf-8")
+    assert [name for name in cli.commands() if f"`{name}`" not in text] == []
+
+
 def test_unusable_parameters_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="before its start"):
         Period(day("2020-02-01"), day("2020-01-01"))
