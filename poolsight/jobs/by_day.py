@@ -19,7 +19,8 @@ LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelis
 def store_by_day(log: DataFrame, path: str) -> DataFrame:
     """Write a log to `status=dated/date=<day>` and `status=quarantine` in one pass; read it back.
 
-    The days in `log` replace the stored ones, and other stored days stay.
+    The days in `log` replace the stored ones, as its undated rows do the quarantine. Other stored
+    days stay.
     """
     rows = dated(log).withColumn("status", F.expr("IF(date IS NULL, 'quarantine', 'dated')"))
     # Rebalancing gives a quiet day one file and splits a busy one over as many tasks as it needs.

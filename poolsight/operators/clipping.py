@@ -12,9 +12,7 @@ from poolsight.operators.demand import KEYS
 from poolsight.settings import SIZING, Sizing
 
 
-def clipped_ceiling(
-    daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()
-) -> DataFrame:
+def clipped_ceiling(daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()) -> DataFrame:
     """The safe ceiling of each series after repeated sigma clipping.
 
     A series has one value per day, so it fits in an array and all its passes run within that row.

@@ -66,13 +66,9 @@ def null_audit(tables: Tables) -> DataFrame:
 
 
 def undated_rows(logs: Tables) -> DataFrame:
-    """Per log, the number of `rows` without a readable day, which no daily figure includes."""
-    undated = "coalesce(sum(rows), 0) AS rows"
-    counts = {
-        name: rows_per_day(log).where("date IS NULL").selectExpr(undated)
-        for name, log in logs.items()
-    }
-    return stacked(counts, "tbl")
+    """The number of `rows` without a readable day, for each log that has any."""
+    per_day = stacked({name: rows_per_day(log) for name, log in logs.items()}, "tbl")
+    return per_day.where("date IS NULL").groupBy("tbl").agg(F.expr("sum(rows) AS rows"))
 
 
 def date_coverage(logs: Tables, period: Period) -> DataFrame:

@@ -62,9 +62,7 @@ def shown_mean_and_deviation() -> list[Column]:
     return [rounded("mean_val").alias("avg_keys"), rounded("std_val").alias("std_dev")]
 
 
-def demand_summary(
-    daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()
-) -> DataFrame:
+def demand_summary(daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()) -> DataFrame:
     """Whole-period statistics as reported, with peak use of the holding and the safe ceiling."""
     return describe(daily, by).select(
         *by,
@@ -79,9 +77,7 @@ def demand_summary(
     )
 
 
-def series_summary(
-    daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()
-) -> DataFrame:
+def series_summary(daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()) -> DataFrame:
     """Whole-period statistics and safe ceiling, unrounded because a series may be tiny."""
     return describe(daily, by).select(
         *by,

@@ -42,9 +42,7 @@ def monthly_trend(daily: DataFrame, with_year: bool = False, by: Sequence[str] =
     return trend.orderBy(*by, *year, "month_num")
 
 
-def seasonal_cycle(
-    daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()
-) -> DataFrame:
+def seasonal_cycle(daily: DataFrame, sizing: Sizing = SIZING, by: Sequence[str] = ()) -> DataFrame:
     """A safe ceiling for every calendar month, with changes against last month and last year."""
     in_order = Window.partitionBy(*by).orderBy(F.expr(f"year * {MONTHS_PER_YEAR} + month_num"))
     a_year_ago = in_order.rangeBetween(-MONTHS_PER_YEAR, -MONTHS_PER_YEAR)

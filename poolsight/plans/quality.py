@@ -17,7 +17,8 @@ log = logging.getLogger(__name__)
 
 def log_undated(logs: Tables) -> None:
     """Log each log's rows without a readable day. They are left out, so many mean an undercount."""
-    for name, rows in quality.undated_rows(logs).collect():
+    undated = dict.fromkeys(logs, 0) | dict(quality.undated_rows(logs).collect())
+    for name, rows in undated.items():
         level = logging.WARNING if rows else logging.INFO
         log.log(level, "%s: %d rows have no readable day and are left out", name, rows)
 
