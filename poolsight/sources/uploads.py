@@ -35,9 +35,7 @@ _FIELD = '"(?:[^"]++|"")*+"|[^",][^,]*+|'
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line past the header with its `fields`, and a `reason` if it cannot load."""
     records = lines.where("line_no <> 1").distinct()
-    verdicts = " ".join(f"WHEN '{table}' THEN {_verdict(table)}" for table in INPUT_TABLES)
-    reason = F.expr(f"CASE table_name {verdicts} ELSE '{BAD_SHAPE}' END")
-    return records.withColumn("fields", _fields()).withColumn("reason", reason)
+    return records.withColumn("fields", _fields()).withColumn("reason", _reason())
 
 
 def _fields() -> Column:
@@ -56,21 +54,34 @@ def _uploaded_columns(table: str) -> list[StructField]:
     return [column for column in SCHEMAS[table] if column.name != "loaded_on"]
 
 
-def _verdict(table: str) -> str:
-    """SQL for why `fields` do not fit the table, or null if they do."""
-    columns = _uploaded_columns(table)
-    kinds = (column.dataType.simpleString() for column in columns)
-    fits = (_fits(f"fields[{at}]", kind) for at, kind in enumerate(kinds) if kind in _FORMATS)
-    return (
-        f"CASE WHEN fields IS NULL OR size(fields) <> {len(columns)} THEN '{BAD_SHAPE}' "
-        f"WHEN {' AND '.join(fits)} THEN NULL ELSE '{BAD_VALUE}' END"
+def _reason() -> Column:
+    """Why `fields` do not fit the line's table, or null if they do.
+
+    The column types are looked up as data. A test per table and column would generate a method too
+    long for the JVM to compile, which runs several times slower.
+    """
+    per_table = " ".join(f"WHEN '{table}' THEN {_kinds(table)}" for table in INPUT_TABLES)
+    kinds = f"CASE table_name {per_table} ELSE array() END"
+    per_kind = " ".join(f"WHEN '{kind}' THEN {_fits(kind)}" for kind in _FORMATS)
+    fits = f"f IS NULL OR CASE kind {per_kind} ELSE true END"
+    fitting = f"zip_with(fields, {kinds}, (f, kind) -> {fits})"
+    return F.expr(
+        f"""CASE WHEN fields IS NULL OR size(fields) <> size({kinds}) THEN '{BAD_SHAPE}'
+                 WHEN array_contains({fitting}, false) THEN '{BAD_VALUE}' END"""
     )
 
 
-def _fits(field: str, kind: str) -> str:
-    value = f"try_cast({field} AS {kind})"
+def _kinds(table: str) -> str:
+    """SQL for the array of the type names of the table's fields."""
+    names = (f"'{column.dataType.simpleString()}'" for column in _uploaded_columns(table))
+    return f"array({', '.join(names)})"
+
+
+def _fits(kind: str) -> str:
+    """SQL for whether the field `f` has the form of a `kind` and lies within its range."""
+    value = f"try_cast(f AS {kind})"
     in_range = f"abs({value}) < double('Infinity')" if kind == "double" else f"{value} IS NOT NULL"
-    return f"({field} IS NULL OR {field} RLIKE r'^{_FORMATS[kind]}\\z' AND {in_range})"
+    return f"f RLIKE r'^{_FORMATS[kind]}\\z' AND {in_range}"
 
 
 def route(checked: DataFrame) -> DataFrame:
