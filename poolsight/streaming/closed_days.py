@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated
 from poolsight.functions.frames import stacked
-from poolsight.operators.activity import customer_requests, keep_subscribers, locked_views
+from poolsight.operators.activity import (
+    all_views,
+    customer_requests,
+    is_locked,
+    keep_locked,
+    keep_subscribers,
+)
 from poolsight.operators.demand import KEYS
 from poolsight.settings import DEFAULTS, Rules, Settings
 from poolsight.sources.schemas import LOGS, REQUEST_LOG
@@ -21,6 +27,7 @@ from poolsight.streaming.runner import run_streams, with_streams
 CLOSED_TABLE = "closed_days"
 SET_ASIDE_TABLE = "closed_days_set_aside"
 SECONDS_PER_DAY = 24 * 60 * 60
+MAX_BROADCAST_TITLES = 5_000_000
 
 
 def _set_aside_reason(late_days: int) -> Column:
@@ -48,9 +55,8 @@ def closed_days(tables: Tables, rules: Rules, late_days: int) -> DataFrame:
         return rows.where(F.isnull(_set_aside_reason(late_days))).select("customer_id", "date")
 
     requests = _drop_nearby_repeats(timely(customer_requests(tables[REQUEST_LOG], None, rules)))
-    activity = timely(locked_views(tables, None, rules)).unionByName(
-        keep_subscribers(requests, tables["subscriptions"], rules)
-    )
+    views = timely(keep_locked(all_views(tables), _locked_titles(tables["titles"], rules), rules))
+    activity = views.unionByName(keep_subscribers(requests, tables["subscriptions"], rules))
     # Days are placed on the UTC timeline, whatever the session's time zone.
     midnight = f"timestamp_seconds(unix_date(date) * {SECONDS_PER_DAY}L) AS midnight"
     day = f"date_from_unix_date(CAST(unix_seconds(window.start) div {SECONDS_PER_DAY} AS INT))"
@@ -67,6 +73,16 @@ def closed_days(tables: Tables, rules: Rules, late_days: int) -> DataFrame:
     )
 
 
+def _locked_titles(titles: DataFrame, rules: Rules) -> DataFrame:
+    """The locked catalogue rows, marked for broadcast if a count shows that their ids fit.
+
+    A stateful stream is never replanned, so if Spark overestimated the catalogue, all views of a
+    hit title would go to one task.
+    """
+    locked = titles.where(is_locked(rules)).select("content_id", "is_locked")
+    return F.broadcast(locked) if locked.count() <= MAX_BROADCAST_TITLES else locked
+
+
 def _drop_nearby_repeats(rows: DataFrame) -> DataFrame:
     """Remove repeats within each Arrow batch, without a shuffle.
 
