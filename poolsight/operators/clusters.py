@@ -55,10 +55,15 @@ def account_device_clusters(
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Turn (high, low) edges into one edge from each node to the smallest node of its component."""
+    """Turn (high, low) edges into one edge from each node to the smallest node of its component.
+
+    The edges are always spread over all cores, and over more tasks if one would get more than
+    `edges_per_task`.
+    """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     size = edges.count()
     while True:
-        tasks = max(1, math.ceil(size / edges_per_task))
+        tasks = max(cores, math.ceil(size / edges_per_task))
         neighbourhoods = edges.repartitionByRange(tasks, "low", "high")
         edges = checkpointed(neighbourhoods.mapInArrow(components.link_to_smallest, edges.schema))
         size, unsettled = _progress(edges)

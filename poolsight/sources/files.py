@@ -36,6 +36,10 @@ class SparkPath:
         """Create an empty file here, with any missing folders above it."""
         self._fs.create(self._path).close()
 
+    def remove(self) -> None:
+        """Delete the folder with all in it. Only for one that the caller made in the same run."""
+        self._fs.delete(self._path, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives them: `spark.checkpoint.dir`.
