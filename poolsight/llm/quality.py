@@ -26,7 +26,7 @@ SHARPNESS = 16
 THRESHOLD = 0.7
 
 _BATCH_BYTES = 2 << 20
-_PRODUCTS_PER_BLOCK = 1 << 21
+_PRODUCTS_PER_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,7 +65,7 @@ class QualityModel:
         cosines = vectors @ self.vectors.T
         voters = min(self.neighbours, len(self.labels))
         nearest = np.argpartition(cosines, -voters, axis=1)[:, -voters:]
-        similarity = np.take_along_axis(cosines, nearest, axis=1).astype(np.float64)
+        similarity = np.take_along_axis(cosines, nearest, axis=1)
         weights = np.maximum(similarity, 0) ** self.sharpness
         votes, total = (weights * self.labels[nearest]).sum(axis=1), weights.sum(axis=1)
         return np.divide(votes, total, out=np.full(len(total), self.labels.mean()), where=total > 0)
@@ -82,7 +82,7 @@ def fit_quality_model(
     """Fit the classifier on the documents that `labels` (`doc_id`, `quality` 0 or 1) marks.
 
     At most `max_examples` of them are used, chosen by a hash of their id. That bounds what is
-    collected (4 kB each) and broadcast (4 bytes per dimension each). Null ids and null labels are
+    collected (4 kB each) and broadcast (8 bytes per dimension each). Null ids and null labels are
     ignored. A repeated id is one example, and so are equal texts, with the mean of their labels.
     """
     chosen = (
@@ -108,7 +108,7 @@ def fit_quality_model(
     counts = examples["terms"].take(first).combine_chunks().flatten().to_numpy()
     counts = counts.reshape(-1, terms.COLUMNS)
 
-    idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)), dtype=np.float32)
+    idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
     weighted = _tf_idf(counts, idf)
     _, singular_vectors = np.linalg.eigh(weighted.T @ weighted)
     basis = np.ascontiguousarray(singular_vectors[:, ::-1][:, : min(dimensions, len(counts))])
@@ -146,7 +146,7 @@ def _frequency_lists(texts: pa.Array) -> pa.ListArray:
 
 def _tf_idf(frequencies: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Damped and weighted frequencies, in which each family of terms has the same length."""
-    weighted = np.sqrt(frequencies) * idf
+    weighted = np.sqrt(frequencies, dtype=np.float64) * idf
     for family in terms.FAMILIES:
         weighted[:, family] = _unit(weighted[:, family])
     return weighted
