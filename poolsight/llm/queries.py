@@ -51,7 +51,7 @@ WILDCARDS = (
     ("poker", True, "block"),
     ("porn", True, "block"),
     ("xxx", True, "block"),
-    ("buy-*-pills", False, "block"),
+    ("*-pills", False, "block"),
     ("/cart/", False, "block"),
     ("/checkout/", False, "block"),
     ("/wp-login.php", False, "block"),
