@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ def within(period: Period, day: str = "date") -> Column:
     return F.expr(f"{day} >= DATE'{period.start}' AND {day} <= DATE'{period.end}'")
 
 
+def among(days: Iterable[date], day: str = "date") -> Column:
+    """Whether the date expression `day` is one of the days, of which there must be some."""
+    return F.expr(f"{day} IN ({', '.join(f"DATE'{listed}'" for listed in days)})")
+
+
 def request_day(strict: bool = False) -> Column:
     """The valid yyyy-MM-dd that starts `requested_on`; any time or zone after it is ignored.
 
@@ -57,6 +65,13 @@ def _dated_requests(requests: DataFrame, period: Period | None, strict: bool) ->
     return requests.withColumn("date", F.explode(F.array(request_day(strict))))
 
 
+def undated(log: DataFrame) -> DataFrame:
+    """A log's rows without a readable day. For views, Parquet skips the row groups without any."""
+    if "date" in log.columns:
+        return log.where("date IS NULL")
+    return log.where(F.isnull("viewed_at" if "viewed_at" in log.columns else request_day()))
+
+
 def rows_per_day(log: DataFrame) -> DataFrame:
     """Counts of a log's `rows` by `date`. Undated rows may be spread over several null dates."""
     rows = F.expr("count(*) AS rows")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_STEPS = 30
+MAX_STEPS = 200
 MIN_VARIANCE = 1e-12
 
 
@@ -28,14 +28,17 @@ class Order(NamedTuple):
 
 
 class Fit(NamedTuple):
-    """A model's corrected AIC, and its forecasts with their standard errors."""
+    """A model's corrected AIC, its forecasts with standard errors, and whether it converged."""
 
     aicc: float
     mean: list[float]
     error: list[float]
+    converged: bool
 
 
-def fit(values: np.ndarray, order: Order, season: int, horizon: int) -> Fit:
+def fit(
+    values: np.ndarray, order: Order, season: int, horizon: int, max_steps: int = MAX_STEPS
+) -> Fit:
     """Fit the model and forecast `horizon` steps. Undifferenced series vary around their mean.
 
     Every order is scored on its one-step errors after the same two seasons of warm-up, which makes
@@ -52,7 +55,7 @@ def fit(values: np.ndarray, order: Order, season: int, horizon: int) -> Fit:
         return _divide(np.convolve(changes, ar), ma, len(changes))
 
     size = order.ar + order.ma + order.seasonal_ar + order.seasonal_ma
-    free = _least_squares(lambda trial: shocks(trial)[-scored:], size)
+    free, converged = _least_squares(lambda trial: shocks(trial)[-scored:], size, max_steps)
     ar, ma = _polynomials(free, order, season)
     variance = max(np.mean(shocks(free)[-scored:] ** 2), MIN_VARIANCE)
     estimated = size + 1 + (not steps)
@@ -62,8 +65,8 @@ def fit(values: np.ndarray, order: Order, season: int, horizon: int) -> Fit:
     opening = np.convolve(values - level, differencing)[: len(differencing) - 1]
     path = _divide(np.concatenate([opening, future_changes]), differencing, len(values) + horizon)
     response = _divide(ma, np.convolve(ar, differencing), horizon)
-    error = np.sqrt(variance * np.cumsum(response**2))
-    return Fit(float(aicc), (path[-horizon:] + level).tolist(), error.tolist())
+    mean, error = path[-horizon:] + level, np.sqrt(variance * np.cumsum(response**2))
+    return Fit(float(aicc), mean.tolist(), error.tolist(), converged)
 
 
 def _lags(weights: np.ndarray, step: int) -> np.ndarray:
@@ -101,11 +104,13 @@ def _divide(numerator: np.ndarray, denominator: np.ndarray, terms: int) -> np.nd
     return np.array(quotient[len(denominator) :])
 
 
-def _least_squares(residuals: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The `size` parameters with the least sum of squared residuals, by Levenberg-Marquardt."""
+def _least_squares(
+    residuals: Callable[[np.ndarray], np.ndarray], size: int, max_steps: int
+) -> tuple[np.ndarray, bool]:
+    """The `size` best parameters by Levenberg-Marquardt, and whether the search came to rest."""
     point, damping, nudge = np.zeros(size), 0.1, 1e-6
     current = residuals(point)
-    for _ in range(MAX_STEPS if size else 0):
+    for _ in range(max_steps if size else 0):
         nudged = np.array([residuals(point + step) for step in np.eye(size) * nudge])
         slopes = (nudged - current) / nudge
         cost = current @ current
@@ -118,5 +123,5 @@ def _least_squares(residuals: Callable[[np.ndarray], np.ndarray], size: int) ->
         else:
             damping *= 10
         if abs(gain) <= 1e-4 * cost:
-            break
-    return point
+            return point, True
+    return point, not size

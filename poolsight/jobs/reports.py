@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from poolsight.operators import capacity, outliers, statistics, trends
 from poolsight.operators.activity import activity_masks
 from poolsight.operators.demand import daily_demand, lone_series
+from poolsight.operators.quality import undated_rows
 from poolsight.plans.quality import log_undated
 from poolsight.session import side_by_side
 from poolsight.settings import DEFAULTS, Settings
@@ -18,6 +19,7 @@ from poolsight.sources.tables import TableFolder, Tables, only
 
 SERIES_TABLE = "daily_key_demand"
 SERIES_VIEW = "daily_demand"
+UNDATED_TABLE = "undated_row_counts"
 
 Report = Callable[[DataFrame, Settings], dict[str, DataFrame]]
 
@@ -30,10 +32,13 @@ def materialize_daily(daily: DataFrame, store: Store) -> DataFrame:
 
 
 def store_daily_demand(tables: Tables, settings: Settings, store: Store) -> DataFrame:
-    """Compute and store the study window's series, logging how many rows had no readable day."""
-    logs = only(tables, LOGS)
+    """Compute and store the study window's series, and beside it how many rows had no day."""
     daily = daily_demand(activity_masks(tables, settings.study, settings.rules))
-    steps = {"store": lambda: materialize_daily(daily, store), "check": lambda: log_undated(logs)}
+    undated = undated_rows(only(tables, LOGS)).coalesce(1)
+    steps = {
+        "store": lambda: materialize_daily(daily, store),
+        "check": lambda: log_undated(store.save(UNDATED_TABLE, undated)),
+    }
     return side_by_side(store.spark, steps)["store"]
 
 

@@ -1,7 +1,9 @@
 """Seasonal ARIMA forecasts with prediction intervals, each series choosing its own orders.
 
 Spark spreads the fits of all series and candidate orders over the cluster and keeps the best per
-series. Models are fitted to ln(1 + demand), since weekly and event effects scale with the level.
+series. Models are fitted to ln(1 + demand / unit), since weekly and event effects scale with the
+level. The unit is a fixed share of the series' mean, so a series twice as high gets a forecast
+exactly twice as high.
 """
 
 from __future__ import annotations
@@ -10,14 +12,15 @@ from collections.abc import Sequence
 from itertools import product
 from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions import sarima
-from poolsight.functions.days import WEEK
-from poolsight.operators.demand import demand_arrays
+from poolsight.functions.days import WEEK, within
+from poolsight.operators.demand import KEYS, demand_arrays
 from poolsight.settings import Period
 
 # The module travels with its tasks, so executors need no copy of this package.
@@ -28,11 +31,8 @@ CANDIDATE_ORDERS = tuple(
     sarima.Order(ar, diff, ma, *seasonal)
     for ar, diff, ma in product(range(3), range(2), range(3))
     for seasonal in product(range(2), repeat=3)
-    if ar + ma <= 2
 )
-
-# A day without demand, in a week that otherwise needs this many keys a day, is a gap in the logs.
-OUTAGE_LEVEL = 5
+UNIT_SHARE = 0.05
 
 
 def arima_forecast(
@@ -42,21 +42,32 @@ def arima_forecast(
     levels: Sequence[int] = (80, 95),
     orders: Sequence[sarima.Order] = CANDIDATE_ORDERS,
     by: Sequence[str] = (),
+    outages: DataFrame | None = None,
+    max_steps: int = sarima.MAX_STEPS,
 ) -> DataFrame:
     """The `horizon` days after the period for each series, by the order with the lowest AICc.
 
     `forecast` is the median; `lower_<level>` and `upper_<level>` bound each prediction interval.
+    `converged` is false if the chosen fit was still improving after `max_steps`.
+
+    A day that a series lacks has no demand, unless `outages` lists it by `by` and `date`. Then its
+    demand is unknown, and is filled in from the same weekday of the weeks around it.
     """
     period.require_days(MIN_DAYS)
+    if outages is not None:
+        daily = _blanked(daily, outages.where(within(period)).distinct(), by)
     order_arrays = ", ".join(f"array{tuple(order)}" for order in orders)
+    mean = "try_divide(aggregate(observed, 0D, (total, keys) -> total + keys), size(observed))"
     candidates = (
         demand_arrays(daily, period, by)
-        .select(*by, _log_demand().alias("values"))
+        .selectExpr("*", "array_compact(demand) AS observed")
+        .selectExpr("*", f"coalesce({UNIT_SHARE}D * nullif({mean}, 0), 1) AS unit")
+        .selectExpr(*by, "unit", "transform(demand, keys -> log1p(keys / unit)) AS values")
         .selectExpr("*", f"explode(array({order_arrays})) AS order")
         .repartition(daily.sparkSession.sparkContext.defaultParallelism)
     )
-    fits = candidates.select(*by, "order", _fit(horizon).alias("fit"))
-    lowest_aicc = F.expr("min(struct(fit.aicc, order, fit.mean, fit.error))")
+    fits = candidates.select(*by, "unit", "order", _fit(horizon, max_steps).alias("fit"))
+    lowest_aicc = F.expr("min(struct(fit.aicc, order, fit.mean, fit.error, fit.converged, unit))")
     best = fits.groupBy(*by).agg(lowest_aicc.alias("best"))
     steps = best.selectExpr(*by, "best.*", f"explode(sequence(1, {horizon})) AS step")
     bounds = [
@@ -73,25 +84,29 @@ def arima_forecast(
         *bounds,
         F.format_string(f"ARIMA(%d,%d,%d)(%d,%d,%d)[{WEEK}]", *terms).alias("model"),
         "aicc",
+        "converged",
     )
 
 
-def _log_demand() -> Column:
-    """The `demand` array on the modelling scale, with null on days when the logs were down."""
-    week_around = f"slice(demand, greatest(day - {WEEK // 2}, 0) + 1, {WEEK})"
-    outage = f"keys = 0 AND aggregate({week_around}, 0L, (a, b) -> a + b) >= {OUTAGE_LEVEL * WEEK}"
-    return F.expr(f"transform(demand, (keys, day) -> IF({outage}, NULL, log1p(keys)))")
+def _blanked(daily: DataFrame, outages: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The series with a null demand on their days of outage."""
+    days = daily.join(outages.select(*by, "date", F.lit(True).alias("down")), [*by, "date"], "full")
+    return days.selectExpr(*by, "date", f"IF(down, NULL, {KEYS}) AS {KEYS}")
 
 
-def _fit(horizon: int) -> Column:
-    """The `sarima.Fit` of each row's `order` to its `values`, with outages interpolated."""
+def _fit(horizon: int, max_steps: int) -> Column:
+    """The `sarima.Fit` of each row's `order` to its `values`, with unknown days filled in."""
 
-    @F.pandas_udf("aicc double, mean array<double>, error array<double>")
+    @F.pandas_udf("aicc double, mean array<double>, error array<double>, converged boolean")
     def fit_rows(series: pd.Series, orders: pd.Series) -> pd.DataFrame:
         fits = []
         for values, order in zip(series, orders, strict=True):
-            complete = pd.Series(values, dtype=float).interpolate(limit_direction="both")
-            fits.append(sarima.fit(complete.to_numpy(), sarima.Order(*order), WEEK, horizon))
+            complete = np.array(values, float)
+            for weekday in (complete[day::WEEK] for day in range(WEEK)):
+                known = np.flatnonzero(~np.isnan(weekday))
+                weeks = np.arange(len(weekday))
+                weekday[:] = np.interp(weeks, known, weekday[known]) if len(known) else 0
+            fits.append(sarima.fit(complete, sarima.Order(*order), WEEK, horizon, max_steps))
         return pd.DataFrame(fits, columns=sarima.Fit._fields)
 
     return fit_rows("values", "order")
@@ -99,4 +114,4 @@ def _fit(horizon: int) -> Column:
 
 def _demand_quantile(share: float) -> Column:
     deviations = NormalDist().inv_cdf(share)
-    return F.expr(f"greatest(expm1(mean[step - 1] + {deviations}D * error[step - 1]), 0D)")
+    return F.expr(f"unit * greatest(expm1(mean[step - 1] + {deviations}D * error[step - 1]), 0D)")

@@ -37,10 +37,9 @@ def forecast_backtest(
     """The mean absolute error of the model, and of repeating the season before, on past seasons.
 
     Each of the period's last `trials` seasons is forecast from the days up to its `origin`, the day
-    before it. Seasons with too few days before them are left out.
+    before it. Raises ValueError if the period is too short for that many.
     """
-    period.require_days(_days_to_fit(season) + season)
-    trials = min(trials, (period.days - _days_to_fit(season)) // season)
+    period.require_days(_days_to_fit(season) + trials * season)
     known_days = f"sequence({period.days - trials * season}, {period.days - season}, {season})"
     pasts = (
         demand_arrays(daily, period, by)

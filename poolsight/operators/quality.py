@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolsight.functions.days import dated, rows_per_day, within
+from poolsight.functions.days import calendar, dated, rows_per_day, undated, within
 from poolsight.functions.frames import splittable, stacked
 from poolsight.functions.numbers import percent, rounded
 from poolsight.operators.activity import is_locked, is_real_customer, with_subscribed
@@ -66,9 +66,22 @@ def null_audit(tables: Tables) -> DataFrame:
 
 
 def undated_rows(logs: Tables) -> DataFrame:
-    """The number of `rows` without a readable day, for each log that has any."""
-    per_day = stacked({name: rows_per_day(log) for name, log in logs.items()}, "tbl")
-    return per_day.where("date IS NULL").groupBy("tbl").agg(F.expr("sum(rows) AS rows"))
+    """The number of `rows` without a readable day in each log."""
+
+    def count(log: DataFrame) -> DataFrame:
+        # Request texts are cheaper to count first and parse afterwards.
+        candidates = log if "requested_on" in log.columns else undated(log)
+        per_day = rows_per_day(candidates).where("date IS NULL")
+        return per_day.selectExpr("coalesce(sum(rows), 0) AS rows")
+
+    return stacked({name: count(log) for name, log in logs.items()}, "tbl")
+
+
+def outage_days(logs: Tables, period: Period) -> DataFrame:
+    """Each `date` of the period on which none of the logs has any row that names a customer."""
+    named = {name: rows_per_day(log.where("customer_id IS NOT NULL")) for name, log in logs.items()}
+    working = stacked(named, "tbl")
+    return calendar(working.sparkSession, period).join(working, "date", "left_anti")
 
 
 def date_coverage(logs: Tables, period: Period) -> DataFrame:

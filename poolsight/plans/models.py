@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import within
+from poolsight.functions.masks import blocks_of
 from poolsight.operators import arima, customer_model, forecast, growth
 from poolsight.operators.demand import package_demand
+from poolsight.operators.quality import outage_days
 from poolsight.plans.series import history_masks, history_series, study_series
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.files import checkpointed
-from poolsight.sources.tables import TableFolder
+from poolsight.sources.schemas import LOGS, REQUEST_LOG
+from poolsight.sources.tables import TableFolder, only
 
 
 def _daily_contracts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -62,15 +65,24 @@ def arima_demand_forecast(
     """Forecast the four weeks after the history with 80% and 95% prediction intervals.
 
     `series` is "overall" for the merged demand, or "service_<id>" for the requests of one package's
-    subscribers.
+    subscribers. Days on which the logs behind a series name no customer at all count as unknown.
     """
     tables = TableFolder(spark, data_dir)
     requests, subscriptions = tables["key_requests"], tables["subscriptions"]
     packages = package_demand(requests, subscriptions, settings.history, settings.rules)
     overall = history_series(spark, data_dir, settings)
     name = F.expr("coalesce(concat('service_', service_id), 'overall')")
-    daily = packages.unionByName(overall, allowMissingColumns=True).withColumn("series", name)
-    return arima.arima_forecast(daily, settings.history, by=["series"])
+    daily = checkpointed(
+        packages.unionByName(overall, allowMissingColumns=True).withColumn("series", name)
+    )
+
+    def outages(series: str, logs: tuple[str, ...]) -> DataFrame:
+        names = daily.where(series).select(F.collect_set("series")).scalar()
+        days = outage_days(only(tables, logs), settings.history).withColumn("names", names)
+        return days.select("date", F.explode("names").alias("series"))
+
+    down = outages("series = 'overall'", LOGS).union(outages("series <> 'overall'", (REQUEST_LOG,)))
+    return arima.arima_forecast(daily, settings.history, by=["series"], outages=down)
 
 
 def customer_demand_model(
@@ -80,9 +92,12 @@ def customer_demand_model(
 
     A day's probabilities add up to a bottom-up forecast of the keys that recent customers need.
     """
-    cases = customer_model.customer_cases(checkpointed(history_masks(spark, data_dir, settings)))
+    masks = checkpointed(history_masks(spark, data_dir, settings))
+    cases = customer_model.customer_cases(masks)
     held_out = settings.history.last_month
     first_full_case = f"date_add(DATE'{settings.history.start}', {customer_model.LOOKBACK_DAYS})"
     training = cases.where(f"date >= {first_full_case} AND date < DATE'{held_out.start}'")
     log_odds = customer_model.fit_log_odds(training)
-    return customer_model.predict(cases.where(within(held_out)), log_odds)
+    first_block = blocks_of(held_out.extended_back(customer_model.LOOKBACK_DAYS)).start
+    recent = customer_model.customer_cases(masks.where(F.col("block") >= first_block))
+    return customer_model.predict(recent.where(within(held_out)), log_odds)

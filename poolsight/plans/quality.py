@@ -10,15 +10,14 @@ from poolsight.operators import quality
 from poolsight.operators.activity import key_events
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.schemas import INPUT_TABLES, LOGS, VIEW_LOGS
-from poolsight.sources.tables import TableFolder, Tables, only
+from poolsight.sources.tables import TableFolder, only
 
 log = logging.getLogger(__name__)
 
 
-def log_undated(logs: Tables) -> None:
-    """Log each log's rows without a readable day. They are left out, so many mean an undercount."""
-    undated = dict.fromkeys(logs, 0) | dict(quality.undated_rows(logs).collect())
-    for name, rows in undated.items():
+def log_undated(counts: DataFrame) -> None:
+    """Log the `undated_rows` of each log. They are left out, so many mean an undercount."""
+    for name, rows in counts.collect():
         level = logging.WARNING if rows else logging.INFO
         log.log(level, "%s: %d rows have no readable day and are left out", name, rows)
 

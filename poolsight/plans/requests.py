@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolsight.operators import clusters, devices, entitlement
 from poolsight.operators.activity import event_masks, key_events
+from poolsight.operators.quality import undated_rows
 from poolsight.plans.quality import log_undated
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources.tables import TableFolder
@@ -19,7 +20,7 @@ def _requests_and_subscriptions(spark: SparkSession, data_dir: str) -> tuple[Dat
 def clean_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the study window's distinct requests, and log how many rows had no readable day."""
     requests = TableFolder(spark, data_dir)["key_requests"]
-    log_undated({"key_requests": requests})
+    log_undated(undated_rows({"key_requests": requests}))
     return entitlement.clean_requests(requests, settings.study, settings.rules)
 
 

@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from poolsight import Period, TableFolder
 from poolsight.functions import sarima
+from poolsight.functions.frames import stacked
 from poolsight.jobs import planning
-from poolsight.operators import arima, customer_model
+from poolsight.operators import arima, customer_model, forecast
 from poolsight.operators.activity import activity_masks
 from poolsight.plans import models
 from poolsight.plans.series_sql import ACTIVITY, SERIES
@@ -33,6 +35,14 @@ SELECT customer_id, date + ago::INT AS day, bool_or(ago = 0) AS needed,
 FROM pairs, range(29) t(ago) GROUP BY customer_id, day
 HAVING last_month > 0 AND day BETWEEN DATE '2019-06-29' AND DATE '2020-06-30'
 """
+
+DEMAND_BY_SERIES = f"""
+WITH {SERIES}
+SELECT 'overall' AS series, date, y FROM history
+UNION ALL
+SELECT 'service_' || service_id, date, count(DISTINCT customer_id)
+FROM entitled_requests JOIN entitling USING (customer_id) GROUP BY ALL
+"""
 JUNE = day("2020-06-01")
 
 
@@ -129,20 +139,50 @@ def test_arima_follows_a_weekly_cycle_through_a_log_outage(spark):
     known, actual = values[:140].tolist(), values[140:]
     known[-3] = 0
     period = Period(day("2020-04-03"), day("2020-04-03") + timedelta(139))
-    days = arima.arima_forecast(series(spark, known), period).orderBy("step").toPandas()
+    daily = series(spark, known)
+    outages = daily.where("drm_keys_needed = 0").select("date")
+    days = arima.arima_forecast(daily, period, outages=outages).orderBy("step").toPandas()
     assert np.mean(np.abs(days.forecast / actual - 1)) < 0.05
     assert np.mean((days.lower_95 <= actual) & (actual <= days.upper_95)) > 0.8
     assert (days.upper_95 < 1.3 * days.lower_95).all()
 
 
-def test_arima_forecasts_hold_on_four_held_out_weeks(spark, sample_dir):
-    earlier = replace(DEFAULTS, history=Period(DEFAULTS.history.start, day("2020-06-02")))
-    days = models.arima_demand_forecast(spark, sample_dir, earlier).toPandas()
-    assert days.groupby("series").date.nunique().tolist() == [28] * 7
-    ladder = days[["lower_95", "lower_80", "forecast", "upper_80", "upper_95"]].to_numpy()
-    assert (ladder >= 0).all() and (np.diff(ladder) >= 0).all()
+def test_the_shape_of_an_arima_forecast_does_not_depend_on_the_level(spark):
+    levels = {str(level): series(spark, ([level] * 6 + [0]) * 20) for level in (5, 1000, 10**6)}
+    period = Period(day("2020-04-03"), day("2020-04-03") + timedelta(139))
+    days = arima.arima_forecast(stacked(levels, "level"), period, by=["level"])
+    for level, step, expected in rows_of(days, "level", "step", "forecast"):
+        assert expected / int(level) == pytest.approx(float(step % 7 != 0), abs=1e-6)
+
 
-    overall = days[days.series == "overall"]
-    actual = overall.date.map(dict(run_sql(sample_dir, f"WITH {SERIES} FROM history").fetchall()))
-    assert np.abs(overall.forecast - actual).sum() < 0.2 * actual.sum()
-    assert actual.between(overall.lower_95, overall.upper_95).mean() > 0.8
+def test_an_arima_fit_that_was_cut_short_says_so(spark):
+    daily = series(spark, (500 + np.random.default_rng(4).normal(0, 9, 70).cumsum()).astype(int))
+    period = Period(day("2020-04-03"), day("2020-04-03") + timedelta(69))
+    orders = [sarima.Order(1, 0, 1, 0, 0, 0)]
+    for max_steps, converged in ((1, False), (sarima.MAX_STEPS, True)):
+        days = arima.arima_forecast(daily, period, orders=orders, max_steps=max_steps)
+        assert days.first().converged is converged
+
+
+def test_a_backtest_refuses_more_trials_than_fit(spark):
+    with pytest.raises(ValueError, match="at least 191 days"):
+        forecast.forecast_backtest(series(spark, [1] * 60), DEFAULTS.study, trials=26)
+
+
+def test_arima_forecasts_and_their_bands_hold_on_held_out_weeks(spark, sample_dir):
+    actual = run_sql(sample_dir, DEMAND_BY_SERIES).to_arrow_table().to_pandas()
+    spans = []
+    for end in ("2019-11-05", "2020-02-04", "2020-06-02"):
+        earlier = replace(DEFAULTS, history=Period(DEFAULTS.history.start, day(end)))
+        spans.append(models.arima_demand_forecast(spark, sample_dir, earlier).toPandas())
+    days = pd.concat(spans).merge(actual, "left", ["series", "date"]).fillna({"y": 0})
+    assert days.groupby("series").date.nunique().tolist() == [3 * 28] * 7
+    ladder = days[["lower_95", "lower_80", "forecast", "upper_80", "upper_95"]].to_numpy()
+    assert (ladder >= 0).all() and (np.diff(ladder) >= 0).all() and days.converged.all()
+
+    # A package has only a few requests a day here, so most of its error is counting noise.
+    for part, most_error in ((days.series == "overall", 0.2), (days.series != "overall", 0.4)):
+        tested = days[part]
+        assert np.abs(tested.forecast - tested.y).sum() < most_error * tested.y.sum()
+        assert 0.7 < tested.y.between(tested.lower_80, tested.upper_80).mean() < 0.92
+        assert tested.y.between(tested.lower_95, tested.upper_95).mean() > 0.85
