@@ -10,7 +10,7 @@ otherwise shuffles rows that are either pre-aggregated per customer or open to s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,10 +97,13 @@ def key_events(tables: Tables, period: Period | None, rules: Rules = RULES) -> D
     )
 
 
-def event_masks(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per customer and block, with a mask of their days in each log, named after it."""
+def event_masks(events: DataFrame, by: Sequence[str] = (), also: Iterable[Column] = ()) -> DataFrame:
+    """One row per customer and block, with a mask of their days in each log, named after it.
+
+    `also` are further aggregates to compute in the same pass.
+    """
     masks = [F.expr(f"bit_or(IF(source = '{log}', bit, 0L)) AS {log}") for log in LOGS]
-    return with_day_bit(events).groupBy(*by, "customer_id", "block").agg(*masks)
+    return with_day_bit(events).groupBy(*by, "customer_id", "block").agg(*masks, *also)
 
 
 def entitled_masks(masks: DataFrame, subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -126,9 +129,10 @@ def activity_masks(
 
 
 def activity_rows(tables: Tables, period: Period, rules: Rules = RULES) -> DataFrame:
-    """The `source`, `customer_id` and `date` of each log row that is activity, repeats included."""
+    """The `source`, `customer_id`, `date` and any `content_id` of each log row that is activity."""
     columns = ("source", "customer_id", "date")
     requests = customer_requests(tables[REQUEST_LOG], period, rules)
     entitled = keep_subscribers(requests, tables["subscriptions"], rules)
-    views = locked_views(tables, period, rules).selectExpr(*columns)
-    return views.unionByName(stacked({REQUEST_LOG: entitled}, "source").selectExpr(*columns))
+    views = locked_views(tables, period, rules).selectExpr(*columns, "content_id")
+    labelled = stacked({REQUEST_LOG: entitled}, "source").selectExpr(*columns)
+    return views.unionByName(labelled, allowMissingColumns=True)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolsight.operators import capacity, concurrency, customers
-from poolsight.operators.activity import activity_masks, all_views, package_holders
+from poolsight.operators import allocation, capacity, concurrency, customers
+from poolsight.operators.activity import activity_masks, activity_rows, all_views, package_holders
 from poolsight.operators.demand import package_demand
 from poolsight.plans.series import history_series, study_series
 from poolsight.settings import DEFAULTS, Settings
@@ -75,3 +75,11 @@ def key_retention_demand(
     reach = settings.history.extended_back(max(customers.RETENTION_DAYS) - 1)
     masks = activity_masks(TableFolder(spark, data_dir), reach, settings.rules)
     return customers.key_retention_demand(masks, settings.history)
+
+
+def key_budget_allocation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Share each month's key budget among the titles and requests that caused the demand."""
+    activity = activity_rows(TableFolder(spark, data_dir), settings.history, settings.rules)
+    return allocation.key_budget_allocation(activity)

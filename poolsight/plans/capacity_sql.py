@@ -100,3 +100,19 @@ SELECT date, count(DISTINCT customer_id) FILTER (age < 1) AS keys_1d,
     count(DISTINCT customer_id) FILTER (age < 7) AS keys_7d, count(DISTINCT customer_id) AS keys_30d
 FROM calendar LEFT JOIN held USING (date) GROUP BY date
 """
+
+KEY_BUDGET_ALLOCATION = f"""
+WITH {ACTIVITY}, needs AS (
+    SELECT date_trunc('month', date)::DATE AS month_start, list(content_id) AS causes,
+        count(*) OVER (PARTITION BY month_start) AS all_days
+    FROM (
+        SELECT customer_id, date, content_id FROM locked_views
+        UNION
+        SELECT customer_id, date, NULL FROM entitled_requests
+    ) WHERE customer_id IS NOT NULL AND date {HISTORY} GROUP BY customer_id, date
+)
+SELECT month_start, content_id, count(*) AS customer_days, count(*) FILTER (n = 1) AS sole_days,
+    fsum(1 / n) AS allocated_key_days, 100 * allocated_key_days / all_days AS budget_pct
+FROM (SELECT *, unnest(causes) AS content_id, len(causes) AS n FROM needs)
+GROUP BY month_start, content_id, all_days
+"""

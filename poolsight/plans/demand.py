@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolsight.operators import cube, customers, demand
+from poolsight.operators import cohorts, cube, customers, demand
 from poolsight.operators.activity import all_views, subscribers
 from poolsight.plans.series import history_masks, study_masks, study_series
 from poolsight.settings import DEFAULTS, Settings
@@ -71,3 +71,12 @@ def subscriber_usage_frequency(
     """Show how seldom most subscribers need a key, which is why a small pool is enough."""
     everyone = subscribers(TableFolder(spark, data_dir)["subscriptions"], settings.rules)
     return customers.subscriber_usage_frequency(study_masks(spark, data_dir, settings), everyone)
+
+
+def subscriber_cohort_demand(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Follow each month's new subscribers, to tell lasting growth from a passing surge."""
+    subscriptions = TableFolder(spark, data_dir)["subscriptions"]
+    masks = history_masks(spark, data_dir, settings)
+    return cohorts.subscriber_cohort_demand(masks, subscriptions, settings.history, settings.rules)
