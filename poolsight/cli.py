@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolsight.jobs import by_day, full_run, incremental, loading, planning, reports, uploads
+from poolsight.jobs import by_day, full_run, gate, incremental, loading, planning, reports, uploads
 from poolsight.plans import (
     capacity,
     demand,
@@ -26,11 +26,11 @@ from poolsight.plans import (
 from poolsight.session import build_session
 from poolsight.settings import DEFAULTS, Feed, Period, Settings
 from poolsight.sources.store import Store
-from poolsight.streaming import closed_days, dashboard, intraday, live_requests
+from poolsight.streaming import closed_days, dashboard, device_keys, intraday, live_requests
 
-_JOBS = (loading, reports, full_run, uploads, incremental, by_day, planning)
+_JOBS = (loading, reports, full_run, uploads, gate, incremental, by_day, planning)
 _QUERIES = (quality, demand, requests, trends, outliers, titles, capacity, models, estimates)
-_STREAMS = (dashboard, closed_days, intraday, live_requests)
+_STREAMS = (dashboard, closed_days, intraday, device_keys, live_requests)
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -64,6 +64,8 @@ def _options() -> argparse.ArgumentParser:
     add("--cutoff", type=day, default=DEFAULTS.cutoff, help="first day of the later period")
     add("--deliveries", type=day, nargs="*", default=DEFAULTS.deliveries, help="days ending a run")
     add("--services", type=int, nargs="+", default=DEFAULTS.rules.service_ids, help="entitling ids")
+    add("--idle-days", type=int, default=DEFAULTS.rules.idle_days, help="idleness ending a lease")
+    add("--buckets", type=int, default=DEFAULTS.buckets, help="parts of a job's stored state")
     add("--held", type=int, default=sizing.held, help="keys currently held")
     add("--quota", type=int, default=sizing.quota, help="keys that may be held")
     add("--buffer", type=float, default=sizing.buffer, help="share added to the upper sigma fence")
@@ -97,7 +99,8 @@ def settings_from(args: argparse.Namespace) -> Settings:
         history=Period(args.history_start, args.history_end),
         cutoff=args.cutoff,
         deliveries=tuple(args.deliveries),
-        rules=replace(DEFAULTS.rules, service_ids=tuple(args.services)),
+        buckets=args.buckets,
+        rules=replace(DEFAULTS.rules, service_ids=tuple(args.services), idle_days=args.idle_days),
         sizing=replace(DEFAULTS.sizing, held=args.held, quota=args.quota, buffer=args.buffer),
         feed=Feed(args.interval, args.max_files, args.late_days),
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+_COPIES_AT_A_TIME = 1 << 16
 
 
 def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -30,7 +32,26 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Undo a count: each row as often as its column `copies` says, without that column."""
+    step = _COPIES_AT_A_TIME
+    return (
+        rows.selectExpr("*", f"explode(sequence(1L, {copies}, {step})) AS first_copy")
+        .selectExpr("*", f"explode(sequence(first_copy, least(first_copy + {step - 1}, {copies})))")
+        .select(*rows.drop(copies).columns)
+    )
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for a `with` block. What a lost one held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -10,11 +10,13 @@ per block for them. OR-ing the same bits twice changes nothing, which makes repl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poolsight.functions.frames import stacked
 from poolsight.settings import Period
 
 BLOCK_DAYS = 64
@@ -71,3 +73,24 @@ def unpack(rows: DataFrame, mask: str = "days") -> DataFrame:
 def has_day(mask: str) -> Column:
     """Whether the day of an unpacked row is set in the mask expression `mask`."""
     return F.expr(f"getbit({mask}, slot) = 1")
+
+
+def merged_masks(rows: DataFrame, keys: Sequence[str], masks: Sequence[str]) -> DataFrame:
+    """One row per `keys`, with all the bits that its rows have in each of `masks`."""
+    return rows.groupBy(*keys).agg(*(F.bit_or(mask).alias(mask) for mask in masks))
+
+
+def new_bits(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], masks: Sequence[str]
+) -> DataFrame:
+    """One row per `keys` with bits that `known` lacks: those in `masks`, the rest in `known_<mask>`."""
+    seen = {mask: f"bit_or(IF(side = 'known', {mask}, 0))" for mask in masks}
+    return (
+        stacked({"new": rows, "known": known}, "side")
+        .groupBy(*keys)
+        .agg(
+            *(F.expr(f"bit_or({mask}) & ~{seen[mask]} AS {mask}") for mask in masks),
+            *(F.expr(f"{seen[mask]} AS known_{mask}") for mask in masks),
+        )
+        .where(f"({' | '.join(masks)}) <> 0")
+    )

@@ -2,108 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolsight.functions.frames import stacked
+from poolsight.functions.days import among
+from poolsight.functions.frames import cached
 from poolsight.functions.masks import day_masks
 from poolsight.jobs.series import RUN_COLUMNS, DemandSeries
-from poolsight.jobs.uploads import load_uploaded, quarantine, uploaded_rows
+from poolsight.jobs.uploads import UPLOADED, load_uploaded, quarantine, uploaded_rows
 from poolsight.operators.activity import activity_masks, customer_requests, keep_subscribers
+from poolsight.operators.deliveries import changed_deliveries, delivery_sizes
 from poolsight.operators.demand import KEYS
 from poolsight.session import side_by_side
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources import uploads
-from poolsight.sources.schemas import LOGS, REQUEST_LOG
-from poolsight.sources.store import Journal, Store
+from poolsight.sources.files import Scratch
+from poolsight.sources.schemas import BIGINT, DATE, LOGS, REQUEST_LOG, STRING, schema_of
+from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder, Tables, only
+from poolsight.sources.upserts import VersionedTable
 
 SERIES_TABLE = "maintained_daily_demand"
+DELIVERIES_TABLE = "maintained_deliveries"
+DELIVERIES_SCHEMA = schema_of(tbl=STRING, loaded_on=DATE, rows=BIGINT)
 
-_LOG_DELIVERY = "logs_through_"
+# The demand that the logs show by themselves, as if nothing had been uploaded.
+LOGGED_KEYS = "keys_without_uploads"
+UPLOADABLE = (*LOGS, "subscriptions")
 
 
-class Deliveries:
-    """The maintained series with its record of deliveries, each of which is one numbered run."""
+class MaintainedSeries:
+    """The stored series, with the size of every delivery that is in it.
 
-    def __init__(self, store: Store, settings: Settings) -> None:
-        store.pin(SERIES_TABLE, settings.history, settings.rules)
-        self.series = DemandSeries(store, SERIES_TABLE)
-        self._journal = Journal(store, SERIES_TABLE)
-        self._store = store
+    A delivery is one table's rows of one load day; uploaded rows are tables of their own. Whatever
+    is new or has grown is folded in, whole. Rows that were counted before change nothing, so one
+    log may lag behind the others and a day may come in several files.
+    """
+
+    def __init__(self, store: Store, tables: Tables, settings: Settings) -> None:
+        store.pin(SERIES_TABLE, settings.history, settings.rules, settings.buckets)
+        self._series = DemandSeries(store, SERIES_TABLE, settings.buckets, {LOGGED_KEYS: "logged"})
+        self._done = VersionedTable(store, DELIVERIES_TABLE, DELIVERIES_SCHEMA)
+        uploaded = {UPLOADED + name: uploaded_rows(store, name) for name in UPLOADABLE}
+        self._sources = {**only(tables, LOGS), **uploaded}
+        self._tables = tables
         self._period = settings.history
         self._rules = settings.rules
 
-    def done(self) -> dict[str, int]:
-        """The run number of each finished delivery, by the delivery's name."""
-        entries = (entry.split("-", 1) for entry in self._journal.entries())
-        return {name: int(run) for run, name in entries}
-
-    def loaded_through(self) -> date:
-        """The last load day whose log rows are in the series; the earliest date at first."""
-        days = (name.removeprefix(_LOG_DELIVERY) for name in self.done() if _LOG_DELIVERY in name)
-        return max(map(date.fromisoformat, days), default=date.min)
-
-    def take_logs(self, tables: Tables, breaks: Sequence[date] = ()) -> None:
-        """Fold in the log rows loaded since the last delivery, closing a run at each of `breaks`.
-
-        The next call starts after the newest load day seen, so that day must be completely loaded.
-        """
-        logs = only(tables, LOGS)
-        since = self.loaded_through()
-        unseen = stacked(logs, "source").where(f"loaded_on > DATE'{since}'")
-        newest = unseen.selectExpr("max(loaded_on)").first()[0]
-        if newest is None:
-            return
-        limits = [since, *sorted({day for day in breaks if since < day < newest}), newest]
-        for after, through in pairwise(limits):
-            delivered = f"loaded_on > DATE'{after}' AND loaded_on <= DATE'{through}'"
-            new_rows = {name: log.where(delivered) for name, log in logs.items()}
-            self._fold(f"{_LOG_DELIVERY}{through}", self._activity(new_rows, tables))
-
-    def take_uploads(self, tables: Tables, routed: DataFrame) -> int:
-        """Fold in routed upload lines unless the same ones are in already; return their run."""
-        fingerprint = routed.selectExpr("hex(bit_xor(xxhash64(file_name, line_no)))").first()[0]
-        name = f"uploads_{fingerprint}"
-        if name not in self.done():
-            load_uploaded(routed, self._store, "subscriptions")
-            bought = uploads.typed_rows(routed, "subscriptions")
-            logs = {log: uploads.typed_rows(routed, log) for log in LOGS}
-            # An uploaded subscription also entitles the requests its customer has made already.
-            requests = customer_requests(tables[REQUEST_LOG], self._period, self._rules)
-            revived = keep_subscribers(day_masks(requests, "customer_id"), bought, self._rules)
-            recovered = self._activity(logs, tables)
-            self._fold(name, recovered.unionByName(revived, allowMissingColumns=True))
-        return self.done()[name]
-
-    def _activity(self, logs: Tables, tables: Tables) -> DataFrame:
-        """The activity masks of `logs`, judged by all titles and subscriptions known by now."""
-        uploaded = uploaded_rows(self._store, "subscriptions")
-        subscriptions = tables["subscriptions"].unionByName(uploaded)
-        known = {**logs, "titles": tables["titles"], "subscriptions": subscriptions}
-        return activity_masks(known, self._period, self._rules)
-
-    def _fold(self, name: str, masks: DataFrame) -> None:
-        run = len(self.done()) + 1
-        self.series.fold(masks, run)
-        self._journal.record(f"{run}-{name}")
+    def catch_up(self, breaks: Sequence[date] = ()) -> DataFrame:
+        """Fold in all open deliveries, closing a run after each of `breaks`; return the series."""
+        with cached(delivery_sizes(self._sources).coalesce(1)) as sizes:
+            waiting = changed_deliveries(sizes, self._done.read())
+            for after, through in pairwise([date.min, *sorted(breaks), date.max]):
+                new = {
+                    name: self._sources[name].where(among(due, "loaded_on"))
+                    for name, days in waiting.items()
+                    if (due := [day for day in days if after < day <= through])
+                }
+                if new:
+                    run = self._done.latest_version() + 1
+                    self._series.fold(reduce(DataFrame.union, self._activity(new)), run)
+                    taken = sizes.where(F.col("loaded_on") <= through)
+                    self._done.upsert(taken, ["tbl", "loaded_on"], run)
+        return self._series.table.read()
+
+    def _activity(self, new: Tables) -> Iterator[DataFrame]:
+        """The activity that new rows bring: all of it in `days`, in `logged` that of the logs."""
+        columns = ("customer_id", "block", "days")
+        for prefix, logged in (("", "days"), (UPLOADED, "0L")):
+            if any(prefix + log in new for log in LOGS):
+                logs = {log: new.get(prefix + log, self._tables[log].limit(0)) for log in LOGS}
+                masks = activity_masks(ChainMap(logs, self._tables), self._period, self._rules)
+                yield masks.selectExpr(*columns, f"{logged} AS logged")
+
+        # An uploaded subscription entitles its customer's requests, whichever arrived first.
+        bought = UPLOADED + "subscriptions"
+        concerned = self._sources if bought in new else new
+        for log in concerned.keys() & {REQUEST_LOG, UPLOADED + REQUEST_LOG}:
+            requests = customer_requests(concerned[log], self._period, self._rules)
+            masks = day_masks(requests, "customer_id").selectExpr(*columns, "0L AS logged")
+            yield keep_subscribers(masks, self._sources[bought], self._rules)
 
 
 def daily_demand_incremental(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
 ) -> DataFrame:
-    """Bring the stored series up to date from the log rows it has not seen, and return it.
+    """Bring the stored series up to date from the deliveries it has not seen, and return it.
 
-    There is one run for each of `settings.deliveries` that is still open, and one for the rest.
-    Rows are judged by the titles and subscriptions known when their run takes them.
+    There is one run for each of `settings.deliveries` with open rows, and one for the rest. The job
+    can be scheduled at any time, also while a day is still being loaded. Rows are judged by the
+    titles and subscriptions known when their run takes them.
     """
-    deliveries = Deliveries(store or Store(spark), settings)
-    deliveries.take_logs(TableFolder(spark, data_dir), settings.deliveries)
-    return deliveries.series.read().select("date", KEYS, *RUN_COLUMNS)
+    series = MaintainedSeries(store or Store(spark), TableFolder(spark, data_dir), settings)
+    return series.catch_up(settings.deliveries).select("date", KEYS, *RUN_COLUMNS)
 
 
 def daily_demand_backfill(
@@ -111,22 +108,20 @@ def daily_demand_backfill(
 ) -> DataFrame:
     """Restate the stored series with uploaded log rows and subscriptions; return each day's change.
 
-    The series is first brought up to date from the logs. Title uploads are not this job's concern.
+    The lines are kept in `uploaded_<table>`, and new log rows are taken too. The result compares
+    today's demand with and without all uploads so far, however those were split over calls. Title
+    uploads are not this job's concern.
     """
     store = store or Store(spark)
     tables = TableFolder(spark, data_dir)
-    deliveries = Deliveries(store, settings)
-    lines = tables["upload_lines"].where("table_name <> 'titles'")
-
-    def parse() -> DataFrame:
-        routed = uploads.route(uploads.checked_lines(lines))
-        quarantine(routed, store)
-        return routed
-
-    ready = side_by_side(spark, {"uploads": parse, "logs": lambda: deliveries.take_logs(tables)})
-    run = deliveries.take_uploads(tables, ready["uploads"])
-
-    before = deliveries.series.read(run - 1).selectExpr("date", f"{KEYS} AS keys_before")
-    after = deliveries.series.read(run).selectExpr("date", f"{KEYS} AS keys_after")
-    change = F.expr("keys_after - coalesce(keys_before, 0)")
-    return before.join(after, "date", "right").withColumn("added_keys", change)
+    with Scratch(spark) as scratch:
+        lines = tables["upload_lines"].where("table_name <> 'titles'")
+        routed = uploads.route(uploads.checked_lines(lines), scratch)
+        loads = {table: partial(load_uploaded, routed, store, table) for table in UPLOADABLE}
+        side_by_side(spark, {**loads, "quarantine": partial(quarantine, routed, store)})
+    return (
+        MaintainedSeries(store, tables, settings)
+        .catch_up()
+        .selectExpr("date", f"{LOGGED_KEYS} AS keys_before", f"{KEYS} AS keys_after")
+        .selectExpr("*", "keys_after - coalesce(keys_before, 0) AS added_keys")
+    )

@@ -106,3 +106,32 @@ STORE_LOGS_BY_DAY = f"""
 WITH {ACTIVITY}
 SELECT tbl, date, count(*) AS rows, count(DISTINCT customer_id) AS customers FROM logs GROUP BY ALL
 """
+
+DELIVERY_FINDINGS = f"""
+WITH {ACTIVITY}, delivered AS (
+    SELECT source AS tbl, loaded_on, date, min(loaded_on) OVER (
+        PARTITION BY source, customer_id, content_id, content_type, viewed_at) AS first_loaded
+    FROM views
+    UNION ALL
+    SELECT 'key_requests', loaded_on, date,
+        min(loaded_on) OVER (PARTITION BY customer_id, requested_on, device_id)
+    FROM requests
+), counts AS (
+    SELECT tbl, loaded_on, count(first_loaded) AS rows,
+        count(first_loaded) - count(date) AS undated_rows,
+        count(*) FILTER (date > loaded_on) AS future_rows,
+        count(*) FILTER (date <= loaded_on - 2) AS late_rows,
+        count(*) FILTER (first_loaded < loaded_on) AS resent_rows
+    FROM (
+        SELECT DISTINCT unnest(['views_a', 'views_b', 'key_requests']) AS tbl, loaded_on
+        FROM delivered
+    ) LEFT JOIN delivered USING (tbl, loaded_on) GROUP BY ALL
+), judged AS (
+    SELECT *, CASE WHEN c.rows = 0 THEN 'missing' WHEN 14 * c.rows < (
+        SELECT sum(w.rows) FROM counts w
+        WHERE w.tbl = c.tbl AND c.loaded_on - w.loaded_on BETWEEN 1 AND 7
+    ) THEN 'short' ELSE 'ok' END AS status
+    FROM counts c
+)
+SELECT *, count(*) FILTER (status = 'ok') OVER (PARTITION BY loaded_on) = 3 AS ready FROM judged
+"""

@@ -3,68 +3,94 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import with_calendar_labels
-from poolsight.operators.demand import KEYS, daily_demand
+from poolsight.functions.frames import cached
+from poolsight.functions.masks import merged_masks, new_bits, unpack
+from poolsight.operators.demand import KEYS, lone_series
+from poolsight.sources.ledger import Ledger, bucket_of
 from poolsight.sources.schemas import BIGINT, DATE, INT, STRING, schema_of
 from poolsight.sources.store import Store
-from poolsight.sources.upserts import Ledger, VersionedTable
+from poolsight.sources.upserts import VersionedTable
 
 log = logging.getLogger(__name__)
 
 # The run that inserted a day, its demand after that run, and the last run that changed it.
 RUN_COLUMNS = {"first_run": INT, "first_keys": BIGINT, "last_changed_run": INT}
-SERIES_SCHEMA = schema_of(
-    date=DATE,
-    drm_keys_needed=BIGINT,
-    day_of_week_num=INT,
-    day_of_week_name=STRING,
-    month_num=INT,
-    month_name=STRING,
-    **RUN_COLUMNS,
-)
+
+_LABELS = dict(day_of_week_num=INT, day_of_week_name=STRING, month_num=INT, month_name=STRING)
+_MASK_KEYS = ("customer_id", "block")
 
 
 class DemandSeries:
     """The table `name` with one row per day, and the ledger of customer-days behind it.
 
     Distinct counts cannot be added up across deliveries, so the ledger remembers who was counted on
-    which day. Only the days that a delivery touches are recounted, and never from the raw logs.
+    which day. It is bucketed by block of days and by customer. A delivery looks up its own
+    customers there, and only the customer-days that are new are stored and added to the counts.
+
+    Args:
+        buckets: the buckets of each block.
+        also_count: further columns of the table, each with the mask whose customers it counts. Such
+            a mask must be a part of `days`.
     """
 
-    def __init__(self, store: Store, name: str) -> None:
+    def __init__(
+        self, store: Store, name: str, buckets: int, also_count: Mapping[str, str] | None = None
+    ) -> None:
         self._name = name
-        self._table = VersionedTable(store, name, SERIES_SCHEMA)
-        self._ledger = Ledger(store, f"{name}_ledger", mask="days")
-
-    def read(self, run: int | None = None) -> DataFrame:
-        """The series now, or as it was after `run`."""
-        return self._table.read(run)
+        self._counts = {KEYS: "days", **(also_count or {})}
+        self._masks = list(self._counts.values())
+        counts, masks = dict.fromkeys(self._counts, BIGINT), dict.fromkeys(self._masks, BIGINT)
+        self.table = VersionedTable(
+            store, name, schema_of(date=DATE, **counts, **_LABELS, **RUN_COLUMNS)
+        )
+        bucket = F.col("block") * buckets + bucket_of("customer_id", buckets)
+        self._ledger = Ledger(
+            store, name, schema_of(customer_id=BIGINT, block=INT, **masks), _MASK_KEYS, bucket
+        )
 
     def fold(self, masks: DataFrame, run: int) -> None:
         """Merge activity masks into the series as run number `run`. Repeating a run is harmless."""
-        delivered, known = self._ledger.add(masks.select("customer_id", "block", "days"), run)
-        days = self.read(run - 1).join(self._recount(delivered, known), "date", "full")
-        merged = days.selectExpr(
-            "date",
-            f"coalesce(recount, {KEYS}) AS {KEYS}",
-            f"coalesce(first_run, {run}) AS first_run",
-            "coalesce(first_keys, recount) AS first_keys",
-            f"IF(coalesce(recount, {KEYS}) = {KEYS}, last_changed_run, {run}) AS last_changed_run",
-        )
-        self._table.write(with_calendar_labels(merged), run)
+        with cached(masks.select(*_MASK_KEYS, *self._masks)) as delivered:
+            buckets = self._ledger.buckets_of(delivered)
+            known = self._ledger.lookup(delivered, run, buckets)
+            added = self._ledger.add(
+                new_bits(delivered, known, _MASK_KEYS, self._masks),
+                run,
+                buckets,
+                lambda rows: merged_masks(rows, _MASK_KEYS, self._masks),
+            )
+        self.table.write(self._with_added(self.table.read(run - 1), added, run), run)
         log.info("%s: run %d is stored", self._name, run)
 
-    @staticmethod
-    def _recount(delivered: DataFrame, known: DataFrame) -> DataFrame:
-        touched = delivered.groupBy("block").agg(F.expr("bit_or(days) AS touched"))
-        customers = (
-            known.join(F.broadcast(touched), "block")  # one row per 64 days
-            .where("days & touched <> 0")
-            .groupBy("customer_id", "block")
-            .agg(F.expr("bit_or(days & touched) AS days"))
+    def _with_added(self, series: DataFrame, added: DataFrame, run: int) -> DataFrame:
+        """The series with the added customer-days. A count is null until its mask shows the day."""
+        gains = [
+            F.expr(f"sum(IF(getbit({mask}, slot) = 1, nvl2(customer_id, 1, 0), NULL)) AS {count}")
+            for count, mask in self._counts.items()
+        ]
+        changes = (
+            unpack(added, " | ".join(self._masks))
+            .groupBy("date")
+            .agg(*gains)
+            .selectExpr(
+                "*",
+                f"{run} AS first_run",
+                f"{KEYS} AS first_keys",
+                f"IF({KEYS} > 0, {run}, NULL) AS last_changed_run",
+            )
+        )
+        days = lone_series(series.select(*changes.columns).union(changes)).groupBy("date")
+        return with_calendar_labels(
+            days.agg(
+                *(F.sum(count).alias(count) for count in self._counts),
+                F.expr("min(first_run) AS first_run"),
+                F.expr("min_by(first_keys, first_run) AS first_keys"),
+                F.expr("greatest(max(last_changed_run), min(first_run)) AS last_changed_run"),
+            )
         )
-        return daily_demand(customers).selectExpr("date", f"{KEYS} AS recount")

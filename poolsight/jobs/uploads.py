@@ -6,20 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from poolsight.operators.catalog import merge_titles
+from poolsight.operators.catalog import CATALOG_SCHEMA, ORIGIN, initial_catalog, merge_titles
 from poolsight.session import side_by_side
 from poolsight.settings import DEFAULTS, Settings
 from poolsight.sources import uploads
-from poolsight.sources.schemas import INPUT_TABLES, SCHEMAS, STRING
+from poolsight.sources.files import Scratch, checkpointed
+from poolsight.sources.schemas import DATE, INPUT_TABLES, SCHEMAS, schema_of
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder
 from poolsight.sources.upserts import VersionedTable
 
 QUARANTINE_TABLE = "upload_quarantine"
 CATALOG_TABLE = "catalog"
-CATALOG_SCHEMA = StructType([*SCHEMAS["titles"], StructField("action", STRING)])
+UPLOADED = "uploaded_"
 
 
 def quarantine(routed: DataFrame, store: Store) -> None:
@@ -29,12 +30,14 @@ def quarantine(routed: DataFrame, store: Store) -> None:
 
 def load_uploaded(routed: DataFrame, store: Store, table: str) -> None:
     """Add the lines that load into `table` to `uploaded_<table>`, unless they are there already."""
-    store.append_missing(f"uploaded_{table}", uploads.typed_rows(routed, table), uploads.LINE_KEY)
+    store.append_missing(UPLOADED + table, uploads.typed_rows(routed, table), uploads.LINE_KEY)
 
 
 def uploaded_rows(store: Store, table: str) -> DataFrame:
-    """The rows uploaded for `table` so far, in that table's columns."""
-    return store.appended(f"uploaded_{table}", SCHEMAS[table])
+    """The rows uploaded for `table` so far, with the day of their upload as `loaded_on`."""
+    schema = StructType([*SCHEMAS[table], *schema_of(uploaded_on=DATE)])
+    rows = store.appended(UPLOADED + table, schema)
+    return rows.drop("loaded_on").withColumnRenamed("uploaded_on", "loaded_on")
 
 
 def csv_ingest(
@@ -45,10 +48,15 @@ def csv_ingest(
     Rows keep their file name and line number, so a line that is sent or processed again loads once.
     """
     store = store or Store(spark)
-    routed = uploads.route(uploads.checked_lines(TableFolder(spark, data_dir)["upload_lines"]))
-    loads = {table: partial(load_uploaded, routed, store, table) for table in INPUT_TABLES}
-    side_by_side(spark, {**loads, "quarantine": partial(quarantine, routed, store)})
-    return uploads.load_summary(routed)
+    lines = uploads.checked_lines(TableFolder(spark, data_dir)["upload_lines"])
+    with Scratch(spark) as scratch:
+        routed = uploads.route(lines, scratch)
+        steps = {
+            **{table: partial(load_uploaded, routed, store, table) for table in INPUT_TABLES},
+            "quarantine": partial(quarantine, routed, store),
+            "summary": partial(checkpointed, uploads.load_summary(routed)),
+        }
+        return side_by_side(spark, steps)["summary"]
 
 
 def catalog_upload_upsert(
@@ -56,17 +64,18 @@ def catalog_upload_upsert(
 ) -> DataFrame:
     """Apply uploaded titles to the stored catalogue, which starts as a copy of `titles`.
 
-    Broken lines and lines without an id are quarantined. Returns the merged catalogue.
+    Broken lines and lines without an id are quarantined. An old file that is sent again never undoes
+    a newer one. Returns the merged catalogue.
     """
     store = store or Store(spark)
     tables = TableFolder(spark, data_dir)
     lines = uploads.checked_lines(tables["upload_lines"].where("table_name = 'titles'"))
     reason = F.expr("coalesce(reason, IF(fields[0] IS NULL, 'no_id', NULL))")
-    routed = uploads.route(lines.withColumn("reason", reason))
-    quarantine(routed, store)
-
     catalog = VersionedTable(store, CATALOG_TABLE, CATALOG_SCHEMA)
     latest = catalog.latest_version()
-    current = catalog.read(latest) if latest else tables["titles"]
-    catalog.write(merge_titles(current, uploads.typed_rows(routed, "titles")), latest + 1)
-    return catalog.read()
+    current = catalog.read(latest) if latest else initial_catalog(tables["titles"])
+    with Scratch(spark) as scratch:
+        routed = uploads.route(lines.withColumn("reason", reason), scratch)
+        quarantine(routed, store)
+        catalog.write(merge_titles(current, uploads.typed_rows(routed, "titles")), latest + 1)
+    return catalog.read().drop(*ORIGIN.names)

@@ -4,29 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from poolsight.functions.frames import splittable
-from poolsight.sources.schemas import SCHEMAS
+from poolsight.sources.schemas import BIGINT, DATE, SCHEMAS, STRING, schema_of
 
+# The uploaded line that a catalogue row came from. Of two lines for a title, the greater wins.
+ORIGIN = schema_of(uploaded_on=DATE, file_name=STRING, line_no=BIGINT)
+CATALOG_SCHEMA = StructType([*SCHEMAS["titles"], *schema_of(action=STRING), *ORIGIN])
 
-def merge_titles(titles: DataFrame, uploaded: DataFrame) -> DataFrame:
+
+def initial_catalog(titles: DataFrame) -> DataFrame:
+    """The titles as a catalogue that no upload has touched."""
+    no_origin = (F.lit(None).cast(column.dataType).alias(column.name) for column in ORIGIN)
+    return titles.select(*SCHEMAS["titles"].names, F.lit("kept").alias("action"), *no_origin)
+
+
+def merge_titles(catalog: DataFrame, uploaded: DataFrame) -> DataFrame:
     """The catalogue after the uploads, with each row's `action`: kept, updated or inserted.
 
-    A title's latest uploaded line replaces all its rows, whole. Other rows stay as they are.
+    A title's latest line replaces all its rows, whole. Rows remember their line, so the result is
+    the same in whatever order and however often uploads are applied.
     """
-    columns = SCHEMAS["titles"].names
-    latest_first = Window.partitionBy("content_id").orderBy(
-        F.desc("uploaded_on"), F.desc("file_name"), F.desc("line_no")
-    )
-    known = titles.selectExpr("content_id", "true AS known").distinct()
+    lines = uploaded.where("content_id IS NOT NULL")
+    earlier_winners = catalog.where("action <> 'kept'").drop("action")
+    latest_first = Window.partitionBy("content_id").orderBy(*map(F.desc, ORIGIN.names))
+    original = catalog.where("action <> 'inserted'").selectExpr("content_id", "true AS known")
     # Spark applies the rank filter before the shuffle too, so a much-corrected title is no hot key.
     changed = (
-        uploaded.where("content_id IS NOT NULL")
+        lines.unionByName(earlier_winners)
         .withColumn("rank", F.row_number().over(latest_first))
         .where("rank = 1")
-        .join(known, "content_id", "left")
-        .selectExpr(*columns, "IF(known, 'updated', 'inserted') AS action")
+        .join(original.distinct(), "content_id", "left")
+        .withColumn("action", F.expr("IF(known, 'updated', 'inserted')"))
     )
-    replaced = splittable(uploaded.select("content_id").distinct())
-    kept = titles.join(replaced, "content_id", "left_anti")
-    return kept.selectExpr(*columns, "'kept' AS action").unionByName(changed)
+    replaced = splittable(lines.select("content_id").distinct())
+    kept = catalog.where("action = 'kept'").join(replaced, "content_id", "left_anti")
+    return kept.unionByName(changed.select(*CATALOG_SCHEMA.names))

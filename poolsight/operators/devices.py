@@ -51,22 +51,28 @@ def idle_key_reclaim(masks: DataFrame, period: Period, idle_limit: int = 30) ->
     )
 
 
-def first_requests(
-    requests: DataFrame, subscriptions: DataFrame, rules: Rules = RULES
-) -> DataFrame:
-    """Each device with the day on which a subscriber's request from it first arrived."""
-    earliest = F.expr("min(loaded_on) AS loaded_on")
-    pairs = (
-        requests.where(is_real_customer(rules))
-        .where("device_id IS NOT NULL")
-        .groupBy("customer_id", "device_id")
-        .agg(earliest)
+def load_day_masks(requests: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The days on which each real customer's requests from each known device arrived, as masks."""
+    known = requests.where(is_real_customer(rules)).where("device_id IS NOT NULL")
+    return day_masks(known.withColumn("date", F.col("loaded_on")), "customer_id", "device_id")
+
+
+def unregistered_devices(masks: DataFrame, register: DataFrame) -> DataFrame:
+    """The devices that have no key yet, each with the first day that it asked, as `loaded_on`.
+
+    Fails if a device asked before the day of its key, which shows files arriving out of order.
+    """
+    complaint = "concat('a request loaded on ', first_day, ' came after one of ', loaded_on)"
+    return (
+        masks.groupBy("device_id")
+        .agg(F.expr("min(first_day) AS first_day"))
+        .join(register, "device_id", "left")
+        .where(f"IF(first_day < loaded_on, raise_error({complaint}), loaded_on IS NULL)")
+        .selectExpr("device_id", "first_day AS loaded_on")
     )
-    return keep_subscribers(pairs, subscriptions, rules).groupBy("device_id").agg(earliest)
 
 
-def keys_issued(register: DataFrame, sizing: Sizing = SIZING) -> DataFrame:
-    """Per load day, the keys newly issued, their running total and what is left of the holding."""
-    per_day = register.groupBy("loaded_on").agg(F.expr("count(*) AS new_keys"))
+def keys_issued(per_day: DataFrame, sizing: Sizing = SIZING) -> DataFrame:
+    """Add to each load day's `new_keys` their running total, and what is left of the holding."""
     running = per_day.selectExpr("*", "sum(new_keys) OVER (ORDER BY loaded_on) AS keys_issued")
     return running.selectExpr("*", f"{sizing.held} - keys_issued AS keys_left")

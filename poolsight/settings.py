@@ -46,18 +46,20 @@ class Rules:
         locked_value: the `is_locked` value of a title that needs a key.
         sentinel: the customer id that stands for "no real customer" in key requests.
         term_days: how long one purchase or renewal lasts.
+        idle_days: the days without use after which a lent key is taken back.
     """
 
     service_ids: tuple[int, ...] = (60, 89, 148, 149, 150, 154)
     locked_value: int = 1
     sentinel: int = 0
     term_days: int = 30
+    idle_days: int = 30
 
     def __post_init__(self) -> None:
         if not self.service_ids:
             raise ValueError("at least one entitling service is needed")
-        if self.term_days < 1:
-            raise ValueError("a subscription term lasts at least one day")
+        if min(self.term_days, self.idle_days) < 1:
+            raise ValueError("a subscription term and a lease last at least one day")
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,8 @@ class Settings:
         cutoff: the first day after the event that `period_comparison` looks at.
         cutoff_labels: names of the periods before and from the cutoff.
         deliveries: load days after which the incremental job closes a run.
+        buckets: the parts, by customer or device, in which jobs keep their state. A batch opens
+            only those that its rows fall in. Aim at about a million customers in each.
     """
 
     study: Period = Period(date(2020, 4, 3), date(2020, 6, 1))
@@ -114,6 +118,7 @@ class Settings:
     cutoff: date = date(2020, 4, 23)
     cutoff_labels: tuple[str, str] = ("Pre-Reopening (Lockdown)", "Post-Reopening")
     deliveries: tuple[date, ...] = (date(2020, 3, 31), date(2020, 4, 30))
+    buckets: int = 8
     rules: Rules = Rules()
     sizing: Sizing = Sizing()
     feed: Feed = Feed()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +66,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `checkpointed`, but as Parquet, for results that are read several times in parts."""
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/staged_{uuid.uuid4().hex}"
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, shared_folder(rows.sparkSession), partition_by)
+
+
+class Scratch:
+    """A new folder in the shared folder, for tables that are removed when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/scratch_{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        SparkPath(self._spark, self._folder).remove()
+
+    def table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+        """Write the rows as Parquet, where they survive lost executors, and open them again."""
+        return _written(rows, self._folder, partition_by, **options)
+
+
+def _written(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], **options: str
+) -> DataFrame:
+    path = f"{folder}/staged_{uuid.uuid4().hex}"
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

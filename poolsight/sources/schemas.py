@@ -65,3 +65,6 @@ SCHEMAS = {
     "event_calendar": schema_of(label=STRING, first_day=DATE, last_day=DATE),
     "holding_plans": schema_of(plan_name=STRING, step=INT, effective_on=DATE, keys_held=BIGINT),
 }
+
+# The columns that a row of any of the three logs can have.
+LOG_ROW = schema_of(**{column.name: column.dataType for log in LOGS for column in SCHEMAS[log]})

@@ -97,7 +97,7 @@ class Store:
         return self.spark.table(self.qualified(name))
 
     def appended(self, name: str, schema: StructType) -> DataFrame:
-        """The rows that `append_missing` has added to the table so far, if any."""
+        """The rows that `append_missing` and `save_part` have added to the table, if any."""
         if not SparkPath(self.spark, self.path(name)).exists():
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name), recursiveFileLookup=True)
@@ -112,13 +112,28 @@ class Store:
         return for_each(self.spark, tables, lambda name: self.save(name, tables[name]))
 
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose non-null `keys` are not stored yet, so a repeat adds nothing."""
-        missing = rows.join(self.appended(name, rows.schema), list(keys), "left_anti")
-        # In a shared folder, Hadoop would also commit the files that a killed write left behind.
-        missing.select(*rows.columns).write.parquet(self.path(f"{name}/{uuid.uuid4().hex}"))
+        """Append the rows whose non-null `keys` are not stored yet, so a repeat changes no file."""
+        stored = self.appended(name, rows.schema)
+        missing = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+        if not (SparkPath(self.spark, self.path(name)).exists() and missing.isEmpty()):
+            # In a shared folder, Hadoop would also commit the files that a killed write left behind.
+            self.save_part(name, missing, uuid.uuid4().hex)
+        self.declare(name, rows.schema, nested=True)
+
+    def save_part(self, name: str, rows: DataFrame, part: str) -> None:
+        """Store the rows as one named part of a table, replacing only an earlier such part."""
+        rows.write.parquet(self.path(f"{name}/{part}"), mode="overwrite")
         self.declare(name, rows.schema, nested=True)
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def save_view(self, name: str, table: str, columns: Sequence[str], condition: str) -> None:
+        """Let SQL find some columns of the rows of `table` that meet a condition under `name`."""
+        self.spark.catalog.refreshTable(self.qualified(table))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
+            f"SELECT {', '.join(columns)} FROM {self.qualified(table)} WHERE {condition}"
+        )
+
     def stream_writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream's rows to the table exactly once."""
         self.declare(name, rows.schema)

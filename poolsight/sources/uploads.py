@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from poolsight.functions.days import ISO_DATE
-from poolsight.sources.files import staged
+from poolsight.sources.files import Scratch
 from poolsight.sources.schemas import INPUT_TABLES, SCHEMAS
 
 LINE_KEY = ("file_name", "line_no")
@@ -84,10 +84,10 @@ def _fits(kind: str) -> str:
     return f"f RLIKE r'^{_FORMATS[kind]}\\z' AND {in_range}"
 
 
-def route(checked: DataFrame) -> DataFrame:
+def route(checked: DataFrame, scratch: Scratch) -> DataFrame:
     """Parse checked lines once, into a folder per destination, so each table scans only its own."""
     destination = F.expr(f"IF(reason IS NULL, table_name, '{_QUARANTINE}')")
-    return staged(checked.withColumn("destination", destination), partition_by=["destination"])
+    return scratch.table(checked.withColumn("destination", destination), ["destination"])
 
 
 def typed_rows(routed: DataFrame, table: str) -> DataFrame:

@@ -13,19 +13,23 @@ from poolsight.functions.frames import empty_frame, stacked
 from poolsight.sources.files import SparkPath
 from poolsight.sources.store import Store
 
+KEPT_VERSIONS = 3
+
 
 class VersionedTable:
     """A table of modest size, such as a daily series, that each run writes to a new folder.
 
     Plain Parquet cannot be updated in place without a moment at which a failure loses rows. Here
     run `n` builds version `n` from the version before it, and the catalog entry moves only when
-    that version is whole. Earlier versions stay as history.
+    that version is whole. A job that stays on removes the versions that it wrote itself once
+    KEPT_VERSIONS newer ones exist; those of earlier jobs stay.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType) -> None:
         self._store = store
         self._name = name
         self._schema = schema
+        self._written: set[int] = set()
         if latest := self.latest_version():
             self._publish(latest)
 
@@ -47,6 +51,10 @@ class VersionedTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(version), mode="overwrite")
         self._publish(version)
+        self._written.add(version)
+        if (outdated := version - KEPT_VERSIONS) in self._written:
+            SparkPath(self._store.spark, self._path(outdated)).remove()
+            self._written.remove(outdated)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
         """Write `version` as the one before it, with `changes` replacing rows of the same keys."""
@@ -62,48 +70,3 @@ class VersionedTable:
 
     def _path(self, version: int | str) -> str:
         return self._store.path(f"{self._name}/v{version}")
-
-
-class Ledger:
-    """An append-only table with the bit mask column `mask`, in folders by `block` of days and run.
-
-    It remembers what has been counted, so that a row can be merged however late it arrives. Readers
-    OR the masks together, so a run that is appended twice still counts once.
-
-    To keep small files from piling up, every `runs_per_generation` runs the ledger is merged into
-    a new generation. Earlier generations are never read again.
-    """
-
-    def __init__(self, store: Store, name: str, mask: str, runs_per_generation: int = 32) -> None:
-        self._spark = store.spark
-        self._folder = store.path(name)
-        self._mask = mask
-        self._runs_per_generation = runs_per_generation
-
-    def add(self, masks: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
-        """Append the rows of run 1, 2, 3 and so on; return them, and all rows of their blocks."""
-        generation, position = divmod(run, self._runs_per_generation)
-        folder = self._generation(generation)
-        if position == 0:
-            reader = self._spark.read.schema(masks.schema)
-            earlier = reader.parquet(self._generation(generation - 1))
-            keys = (name for name in masks.columns if name != self._mask)
-            merged = earlier.groupBy(*keys).agg(F.bit_or(self._mask).alias(self._mask))
-            self._write(merged, folder, run - 1, "overwrite")
-        self._write(masks, folder, run, "append")
-        added = SparkPath(self._spark, f"{folder}/block=*/run={run}").matches()
-        blocks = [path.rpartition("/")[0] for path in added]
-        return self._read(folder, added, masks.schema), self._read(folder, blocks, masks.schema)
-
-    def _generation(self, number: int) -> str:
-        return f"{self._folder}/g{number}"
-
-    @staticmethod
-    def _write(masks: DataFrame, folder: str, run: int, mode: str) -> None:
-        writer = masks.withColumn("run", F.lit(run)).write
-        writer.parquet(folder, mode=mode, partitionBy=["block", "run"])
-
-    def _read(self, folder: str, parts: list[str], schema: StructType) -> DataFrame:
-        if not parts:
-            return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", folder).parquet(*parts)

@@ -1,101 +1,114 @@
-"""Final daily counts, published once and never revised, with a watermark that bounds the state."""
+"""Final daily counts, each published once and never revised.
+
+A day closes once timely activity exists `late_days + 2` days after it. Only timely rows move that
+mark, so a device with a wrong clock closes nothing. Spark's own watermark cannot serve here: it
+drops late rows unseen, where these must be set aside, and it turns off the splitting of hot keys.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from poolsight.functions.days import dated
-from poolsight.functions.frames import stacked
-from poolsight.operators.activity import (
-    all_views,
-    customer_requests,
-    is_locked,
-    keep_locked,
-    keep_subscribers,
-)
+from poolsight.functions.frames import cached, repeated, splittable, stacked
+from poolsight.jobs.series import DemandSeries
+from poolsight.operators.activity import entitled_masks, event_masks, is_locked
 from poolsight.operators.demand import KEYS
-from poolsight.settings import DEFAULTS, Rules, Settings
-from poolsight.sources.schemas import LOGS, REQUEST_LOG
+from poolsight.settings import DEFAULTS, Settings
+from poolsight.sources.schemas import DATE, LOG_ROW, LOGS, REQUEST_LOG, STRING, schema_of
 from poolsight.sources.store import Store
-from poolsight.sources.tables import TableFolder, Tables
-from poolsight.streaming.runner import run_streams, with_streams
+from poolsight.sources.tables import TableFolder
+from poolsight.sources.upserts import VersionedTable
+from poolsight.streaming.runner import in_runs, run_stream, subscription_lookup
 
 CLOSED_TABLE = "closed_days"
 SET_ASIDE_TABLE = "closed_days_set_aside"
-SECONDS_PER_DAY = 24 * 60 * 60
-MAX_BROADCAST_TITLES = 5_000_000
-
-
-def _set_aside_reason(late_days: int) -> Column:
-    return F.expr(
-        f"""CASE WHEN date IS NULL THEN 'undated'
-                 WHEN loaded_on < date THEN 'future_dated'
-                 WHEN datediff(loaded_on, date) > {late_days} THEN 'late' END"""
-    )
-
-
-def untimely_rows(tables: Tables, late_days: int) -> DataFrame:
-    """The rows of all three logs that are late, future-dated or undated, with that `reason`."""
-    rows = stacked({name: dated(tables[name]) for name in LOGS}, "source")
-    return rows.withColumn("reason", _set_aside_reason(late_days)).where("reason IS NOT NULL")
-
-
-def closed_days(tables: Tables, rules: Rules, late_days: int) -> DataFrame:
-    """The stream of days with their demand from timely activity, each emitted when it closes.
+SET_ASIDE_SCHEMA = StructType([*LOG_ROW, *schema_of(source=STRING, date=DATE, reason=STRING)])
+PROGRESS_TABLE = "closed_days_progress"
 
-    A day closes once timely activity exists `late_days + 2` days after it. Untimely rows are
-    dropped before the watermark, so a device with a wrong clock cannot close days early.
-    """
 
-    def timely(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnull(_set_aside_reason(late_days))).select("customer_id", "date")
-
-    requests = _drop_nearby_repeats(timely(customer_requests(tables[REQUEST_LOG], None, rules)))
-    views = timely(keep_locked(all_views(tables), _locked_titles(tables["titles"], rules), rules))
-    activity = views.unionByName(keep_subscribers(requests, tables["subscriptions"], rules))
-    # Days are placed on the UTC timeline, whatever the session's time zone.
-    midnight = f"timestamp_seconds(unix_date(date) * {SECONDS_PER_DAY}L) AS midnight"
-    day = f"date_from_unix_date(CAST(unix_seconds(window.start) div {SECONDS_PER_DAY} AS INT))"
-    # The state is a bitmap of each open day's customers, in one row per 64 neighbouring ids. Unlike
-    # dropDuplicates, this aggregation also combines rows before they are shuffled.
+def set_aside_reason(late_days: int, closed_through: date | None) -> Column:
+    """Why a dated log row cannot count towards a final figure, or null if it can."""
     return (
-        activity.selectExpr("customer_id", midnight)
-        .withWatermark("midnight", f"{late_days + 1} days")
-        .groupBy(F.window("midnight", "1 day"), F.expr("customer_id >> 6"))
-        .agg(F.expr("bit_or(1L << CAST(customer_id & 63 AS INT)) AS customers"))
-        .groupBy("window")
-        .agg(F.expr(f"coalesce(sum(bit_count(customers)), 0) AS {KEYS}"))
-        .selectExpr(f"{day} AS date", KEYS)
+        F.when(F.isnull("date"), "undated")
+        .when(F.expr("loaded_on < date"), "future_dated")
+        .when(F.datediff("loaded_on", "date") > late_days, "late")
+        .when(F.col("date") <= F.lit(closed_through), "day_closed")
     )
 
 
-def _locked_titles(titles: DataFrame, rules: Rules) -> DataFrame:
-    """The locked catalogue rows, marked for broadcast if a count shows that their ids fit.
-
-    A stateful stream is never replanned, so if Spark overestimated the catalogue, all views of a
-    hit title would go to one task.
-    """
-    locked = titles.where(is_locked(rules)).select("content_id", "is_locked")
-    return F.broadcast(locked) if locked.count() <= MAX_BROADCAST_TITLES else locked
-
-
-def _drop_nearby_repeats(rows: DataFrame) -> DataFrame:
-    """Remove repeats within each Arrow batch, without a shuffle.
+def sorted_out(rows: DataFrame, locked_titles: DataFrame, reason: Column) -> DataFrame:
+    """Reduce a batch of all logs in one pass to what the job needs of it.
 
-    A stateful stream cannot split skewed joins, so this is what keeps a very busy customer's
-    requests from all landing on one task.
+    Rows with a `reason` stay whole, in the struct `set_aside`. The others shrink to event masks.
+    Each result row also has the last load day that it saw of each log, as `<log>_loaded_on`.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    locked = splittable(locked_titles.selectExpr("content_id", "true AS locked").distinct())
+    counts = f"reason IS NULL AND (source = '{REQUEST_LOG}' OR locked)"
+    events = (
+        rows.withColumn("reason", reason)
+        .join(locked, "content_id", "left")
+        .selectExpr(
+            "source",
+            "loaded_on",
+            f"IF({counts}, customer_id, NULL) AS customer_id",
+            f"IF({counts}, date, NULL) AS date",
+            f"nvl2(reason, struct({', '.join(SET_ASIDE_SCHEMA.names)}), NULL) AS set_aside",
+        )
+    )
+    progress = [f"max(IF(source = '{log}', loaded_on, NULL)) AS {log}_loaded_on" for log in LOGS]
+    return event_masks(events, ["set_aside"], map(F.expr, ["count(*) AS copies", *progress]))
+
+
+class _Closing:
+    """The running counts of timely activity, how far each log has come, and the published days."""
+
+    def __init__(
+        self,
+        store: Store,
+        titles: DataFrame,
+        subscriptions_of: Callable[[DataFrame], DataFrame],
+        settings: Settings,
+    ) -> None:
+        self._store = store
+        self._locked = titles.where(is_locked(settings.rules))
+        self._subscriptions_of = subscriptions_of
+        self._rules, self._feed = settings.rules, settings.feed
+        self._series = DemandSeries(store, f"{CLOSED_TABLE}_running", settings.buckets)
+        load_days = schema_of(**{f"{log}_loaded_on": DATE for log in LOGS})
+        self.progress = VersionedTable(store, PROGRESS_TABLE, load_days)
+
+    def take(self, rows: DataFrame, run: int) -> None:
+        """Count a batch's timely activity, set its other rows aside, and publish what has closed."""
+        published = self._store.appended(CLOSED_TABLE, schema_of(date=DATE))
+        reason = set_aside_reason(self._feed.late_days, published.agg(F.max("date")).first()[0])
+        with cached(sorted_out(rows, self._locked, reason)) as batch:
+            set_aside = batch.where("set_aside IS NOT NULL").select("set_aside.*", "copies")
+            if not set_aside.isEmpty():
+                whole = repeated(set_aside, "copies").hint("rebalance")
+                self._store.save_part(SET_ASIDE_TABLE, whole, f"run{run}")
+            masks = batch.where(f"({' | '.join(LOGS)}) <> 0")
+            entitled = entitled_masks(masks, self._subscriptions_of(masks), self._rules)
+            self._series.fold(entitled, run)
+            before = self.progress.read(run - 1)
+            seen = before.union(batch.select(*before.columns))
+            self.progress.write(seen.agg(*(F.max(log).alias(log) for log in seen.columns)), run)
+        self.publish(caught_up=self._feed.max_files is None)
+
+    def publish(self, caught_up: bool) -> None:
+        """Append the days that have closed. While files may wait, the slowest log holds them open."""
+        series, late_days = self._series.table.read(), self._feed.late_days
+        newest = series.select(F.max("date")).scalar()
+        closed = series.where(F.datediff(newest, "date") >= late_days + 2)
+        if not caught_up:
+            slowest = min(day or date.min for day in self.progress.read().first())
+            closed = closed.where(f"datediff(DATE'{slowest}', date) > {late_days}")
+        self._store.append_missing(CLOSED_TABLE, closed.select("date", KEYS), ["date"])
 
 
 def stream_closed_days(
@@ -103,16 +116,17 @@ def stream_closed_days(
 ) -> DataFrame:
     """Append each day's final count to `closed_days`, and untimely rows to `closed_days_set_aside`.
 
-    The logs must arrive together in `loaded_on` order. Each batch therefore takes all waiting
-    files: a limit per log would let one log run ahead and close days that the others still owe.
+    Each log must arrive in `loaded_on` order. With `max_files` one log can run ahead of the others,
+    so a day also waits until all have passed it, or until the job stops because it has caught up.
+    A timely row that still comes after its day was published is set aside as `day_closed`.
     """
     store = store or Store(spark)
-    tables = with_streams(TableFolder(spark, data_dir), LOGS, max_files=None)
-    outputs = {
-        CLOSED_TABLE: closed_days(tables, settings.rules, settings.feed.late_days),
-        SET_ASIDE_TABLE: untimely_rows(tables, settings.feed.late_days),
-    }
-    writers = {name: store.stream_writer(name, rows) for name, rows in outputs.items()}
-    run_streams(writers, store, settings)
-    stored = {name: store.streamed(name) for name in outputs}
-    return stored[CLOSED_TABLE]
+    folder = TableFolder(spark, data_dir)
+    logs = {name: dated(folder.stream(name, settings.feed.max_files)) for name in LOGS}
+    store.declare(SET_ASIDE_TABLE, SET_ASIDE_SCHEMA, nested=True)
+    with subscription_lookup(folder["subscriptions"], settings) as subscriptions_of:
+        closing = _Closing(store, folder["titles"], subscriptions_of, settings)
+        writer = in_runs(stacked(logs, "source"), closing.take, closing.progress)
+        run_stream(CLOSED_TABLE, writer, store, settings)
+    closing.publish(caught_up=True)
+    return store.table(CLOSED_TABLE)

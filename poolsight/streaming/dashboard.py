@@ -1,16 +1,18 @@
 """The live daily count, and its use of the holding under each drawdown plan.
 
 Every row counts however late it is, so no watermark could ever release state. The customer-days
-seen so far are kept in a Parquet ledger instead, of which a batch reads only the weeks it touches.
+seen so far are kept in a bucketed ledger instead, in which a batch looks up only its own customers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from poolsight.functions.frames import cached
 from poolsight.jobs.series import RUN_COLUMNS, DemandSeries
 from poolsight.operators import capacity
 from poolsight.operators.activity import entitled_masks, event_masks, key_events
@@ -19,7 +21,7 @@ from poolsight.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, LOGS, STRIN
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder
 from poolsight.sources.upserts import VersionedTable
-from poolsight.streaming.runner import run_streams, with_streams
+from poolsight.streaming.runner import Take, in_runs, run_stream, subscription_lookup, with_streams
 
 DAILY_TABLE = "live_daily_demand"
 UTILIZATION_TABLE = "live_utilization"
@@ -34,18 +36,20 @@ UTILIZATION_SCHEMA = schema_of(
 )
 
 
-def _for_each_delivery(
-    folder: TableFolder, period: Period, settings: Settings, take: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A query over the three logs that hands `take` each batch's activity masks and run number."""
+@contextmanager
+def _activity_stream(
+    folder: TableFolder, period: Period, settings: Settings, take: Take, table: VersionedTable
+) -> Iterator[DataStreamWriter]:
+    """A query over the three logs that hands `take` each batch's activity, to update `table`."""
     tables = with_streams(folder, LOGS, settings.feed.max_files)
+    events = key_events(tables, period, settings.rules).select("source", "customer_id", "date")
+    with subscription_lookup(folder["subscriptions"], settings) as subscriptions_of:
 
-    def deliver(events: DataFrame, batch_id: int) -> None:
-        masks = entitled_masks(event_masks(events), tables["subscriptions"], settings.rules)
-        take(masks, batch_id + 1)
+        def deliver(batch: DataFrame, run: int) -> None:
+            with cached(event_masks(batch)) as masks:
+                take(entitled_masks(masks, subscriptions_of(masks), settings.rules), run)
 
-    events = key_events(tables, period, settings.rules).select("source", "customer_id", "date")
-    return events.writeStream.foreachBatch(deliver)
+        yield in_runs(events, deliver, table)
 
 
 def stream_daily_demand(
@@ -53,10 +57,11 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep the study window's daily count current in `live_daily_demand` as log files arrive."""
     store = store or Store(spark)
-    series = DemandSeries(store, DAILY_TABLE)
-    writer = _for_each_delivery(TableFolder(spark, data_dir), settings.study, settings, series.fold)
-    run_streams({DAILY_TABLE: writer}, store, settings)
-    return series.read().drop(*RUN_COLUMNS).orderBy("date")
+    folder = TableFolder(spark, data_dir)
+    series = DemandSeries(store, DAILY_TABLE, settings.buckets)
+    with _activity_stream(folder, settings.study, settings, series.fold, series.table) as writer:
+        run_stream(DAILY_TABLE, writer, store, settings)
+    return series.table.read().drop(*RUN_COLUMNS).orderBy("date")
 
 
 def stream_utilization(
@@ -65,16 +70,16 @@ def stream_utilization(
     """Keep `live_utilization` current: daily demand against each plan's holding, with alerts."""
     store = store or Store(spark)
     folder = TableFolder(spark, data_dir)
-    series = DemandSeries(store, f"{UTILIZATION_TABLE}_demand")
+    series = DemandSeries(store, f"{UTILIZATION_TABLE}_demand", settings.buckets)
     dashboard = VersionedTable(store, UTILIZATION_TABLE, UTILIZATION_SCHEMA)
     holdings = capacity.daily_holdings(folder["holding_plans"], settings.history)
 
     def refresh(masks: DataFrame, run: int) -> None:
         series.fold(masks, run)
-        changed_days = series.read(run).where(f"last_changed_run = {run}")
+        changed_days = series.table.read(run).where(f"last_changed_run = {run}")
         changes = capacity.utilization(changed_days, holdings, settings.sizing)
         dashboard.upsert(changes, ["plan_name", "date"], run)
 
-    writer = _for_each_delivery(folder, settings.history, settings, refresh)
-    run_streams({UTILIZATION_TABLE: writer}, store, settings)
+    with _activity_stream(folder, settings.history, settings, refresh, dashboard) as writer:
+        run_stream(UTILIZATION_TABLE, writer, store, settings, settings.sizing.alert_pct)
     return dashboard.read()

@@ -2,49 +2,60 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolsight.functions.masks import day_block
+from poolsight.functions.frames import cached
+from poolsight.functions.masks import day_block, merged_masks, new_bits
 from poolsight.operators.activity import locked_views
 from poolsight.settings import DEFAULTS, Settings
+from poolsight.sources.ledger import Ledger, bucket_of
 from poolsight.sources.schemas import BIGINT, DATE, INT, VIEW_LOGS, schema_of
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder
-from poolsight.sources.upserts import Ledger, VersionedTable
-from poolsight.streaming.runner import run_streams, with_streams
+from poolsight.sources.upserts import VersionedTable
+from poolsight.streaming.runner import in_runs, run_stream, with_streams
 
 INTRADAY_TABLE = "live_intraday_demand"
 INTRADAY_SCHEMA = schema_of(
     date=DATE, hour=INT, viewers=BIGINT, new_keys=BIGINT, keys_so_far=BIGINT
 )
 
+_MASKS_SCHEMA = schema_of(customer_id=BIGINT, date=DATE, hours=INT)
+_MASK_KEYS = ("customer_id", "date")
+
 
 def hour_masks(views: DataFrame) -> DataFrame:
     """One row per known customer and date, whose mask `hours` has a bit per hour with a view."""
     return (
         views.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "date")
+        .groupBy(*_MASK_KEYS)
         .agg(F.expr("bit_or(shiftleft(1, hour(viewed_at))) AS hours"))
     )
 
 
-def hourly_demand(masks: DataFrame) -> DataFrame:
-    """Per date and hour: its viewers, those seen first in it, and the date's keys up to then.
+def with_new_hours(hourly: DataFrame, masks: DataFrame) -> DataFrame:
+    """The hourly table after customers have added new `hours` to their `known_hours`.
 
-    A customer and date may have several masks, one for each batch that brought their views.
+    A customer's key belongs to the lowest bit of their mask, so an earlier view moves it.
     """
-    earlier_hours = "hours & (shiftleft(1, hour) - 1)"
+
+    def has_key(mask: str) -> str:
+        return f"getbit(({mask}) & -({mask}), hour)"
+
+    changes = masks.selectExpr("*", "explode(sequence(0, 23)) AS hour").selectExpr(
+        "date",
+        "hour",
+        "bigint(getbit(hours, hour)) AS viewers",
+        f"bigint({has_key('hours | known_hours')} - {has_key('known_hours')}) AS new_keys",
+    )
     return (
-        masks.groupBy("customer_id", "date")
-        .agg(F.expr("bit_or(hours) AS hours"))
-        .selectExpr("date", "hours", "explode(sequence(0, 23)) AS hour")
-        .where("getbit(hours, hour) = 1")
+        changes.where("viewers <> 0 OR new_keys <> 0")
+        .union(hourly.select(*changes.columns))
         .groupBy("date", "hour")
-        .agg(
-            F.expr("count(*) AS viewers"),
-            F.expr(f"count_if({earlier_hours} = 0) AS new_keys"),
-        )
+        .agg(F.expr("sum(viewers) AS viewers"), F.expr("sum(new_keys) AS new_keys"))
         .selectExpr("*", "sum(new_keys) OVER (PARTITION BY date ORDER BY hour) AS keys_so_far")
     )
 
@@ -54,20 +65,24 @@ def stream_intraday_demand(
 ) -> DataFrame:
     """Keep `live_intraday_demand` current. A late view may move a key to an earlier hour.
 
-    Each batch adds its hour masks to a ledger, and the dates that it touches are recounted from it.
+    A batch looks up its own customers' hours in a ledger, and applies only the differences.
     """
     store = store or Store(spark)
-    ledger = Ledger(store, f"{INTRADAY_TABLE}_ledger", mask="hours")
+    bucket = day_block() * settings.buckets + bucket_of("customer_id", settings.buckets)
+    ledger = Ledger(store, INTRADAY_TABLE, _MASKS_SCHEMA, _MASK_KEYS, bucket)
     table = VersionedTable(store, INTRADAY_TABLE, INTRADAY_SCHEMA)
+    merge = partial(merged_masks, keys=_MASK_KEYS, masks=["hours"])
 
-    def refresh(views: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
-        delivered, known = ledger.add(hour_masks(views).withColumn("block", day_block()), run)
-        touched = F.broadcast(delivered.select("date").distinct())  # at most one row per day
-        table.upsert(hourly_demand(known.join(touched, "date", "left_semi")), ["date"], run)
+    def refresh(views: DataFrame, run: int) -> None:
+        with cached(hour_masks(views)) as delivered:
+            buckets = ledger.buckets_of(delivered)
+            known = ledger.lookup(delivered, run, buckets)
+            with cached(new_bits(delivered, known, _MASK_KEYS, ["hours"])) as added:
+                ledger.add(added, run, buckets, merge)
+                table.write(with_new_hours(table.read(run - 1), added), run)
 
     tables = with_streams(TableFolder(spark, data_dir), VIEW_LOGS, settings.feed.max_files)
     views = locked_views(tables, settings.history, settings.rules)
-    writer = views.select("customer_id", "date", "viewed_at").writeStream.foreachBatch(refresh)
-    run_streams({INTRADAY_TABLE: writer}, store, settings)
+    writer = in_runs(views.select("customer_id", "date", "viewed_at"), refresh, table)
+    run_stream(INTRADAY_TABLE, writer, store, settings)
     return table.read()

@@ -1,4 +1,4 @@
-"""Handling key requests as they arrive: validating each, and issuing one key per device."""
+"""Validating key requests as they arrive."""
 
 from __future__ import annotations
 
@@ -6,46 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated
-from poolsight.operators import devices, entitlement
+from poolsight.operators import entitlement
 from poolsight.settings import DEFAULTS, Rules, Settings
-from poolsight.sources.files import staged
-from poolsight.sources.schemas import DATE, REQUEST_LOG, STRING, schema_of
+from poolsight.sources.files import Scratch
+from poolsight.sources.schemas import REQUEST_LOG, SCHEMAS
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder
-from poolsight.streaming.runner import run_streams
+from poolsight.streaming.runner import run_stream
 
-REGISTER_TABLE = "key_register"
-REGISTER_SCHEMA = schema_of(device_id=STRING, loaded_on=DATE)
 VALIDATED_TABLE = "validated_requests"
 
 
-def stream_keys_issued(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
-) -> DataFrame:
-    """Enter each subscriber's device once in `key_register`; return the keys issued per load day.
-
-    The register is the job's only state: a batch appends the devices that are not in it yet, so a
-    replayed batch adds nothing. Requests must arrive in `loaded_on` order.
-    """
-    store = store or Store(spark)
-    folder = TableFolder(spark, data_dir)
-
-    def issue(requests: DataFrame, _batch_id: int) -> None:
-        asking = devices.first_requests(requests, folder["subscriptions"], settings.rules)
-        store.append_missing(REGISTER_TABLE, asking, ["device_id"])
-
-    requests = folder.stream(REQUEST_LOG, settings.feed.max_files)
-    writer = requests.drop("requested_on").writeStream.foreachBatch(issue)
-    run_streams({REGISTER_TABLE: writer}, store, settings)
-    return devices.keys_issued(store.appended(REGISTER_TABLE, REGISTER_SCHEMA), settings.sizing)
-
-
 def validated_requests(requests: DataFrame, standing: DataFrame, rules: Rules) -> DataFrame:
-    """Every request with its typed `date`, its `outcome`, and `status`: accepted or quarantined."""
+    """Every request with its `outcome` and `status`, and if it is accepted its typed `date`."""
     outcome = F.when(F.isnull("date"), "bad_date").otherwise(entitlement.outcome(rules))
-    status = F.expr(f"IF(outcome = '{entitlement.ACCEPTED}', outcome, 'quarantined')")
+    accepted = f"outcome = '{entitlement.ACCEPTED}'"
     judged = dated(requests).join(standing, "customer_id", "left").withColumn("outcome", outcome)
-    return judged.withColumn("status", status).drop("entitled")
+    return judged.selectExpr(
+        *SCHEMAS[REQUEST_LOG].names,
+        "outcome",
+        f"IF({accepted}, 'accepted', 'quarantined') AS status",
+        f"IF({accepted}, date, NULL) AS date",
+    )
 
 
 def stream_request_validation(
@@ -53,23 +35,22 @@ def stream_request_validation(
 ) -> DataFrame:
     """Append requests to `accepted_requests` or `quarantined_requests`; return counts by outcome.
 
-    Both are views over the two folders of `validated_requests`, so one exactly-once write decides
-    where each row goes.
+    Both are views over `validated_requests`, so one exactly-once write decides where each row goes.
+    Accepted rows lie in a folder per day, and a reader of some days opens only those.
     """
     store = store or Store(spark)
     folder = TableFolder(spark, data_dir)
-    # Staged, the standing is computed once for all batches, and a skewed join with it can be split.
-    standing = staged(entitlement.standing(folder["subscriptions"], settings.rules))
-    requests = folder.stream(REQUEST_LOG, settings.feed.max_files)
-    rows = validated_requests(requests, standing, settings.rules)
-    writer = store.stream_writer(VALIDATED_TABLE, rows).partitionBy("status")
-    for status in ("accepted", "quarantined"):
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {store.qualified(f'{status}_requests')} AS "
-            f"SELECT * EXCEPT (status) FROM {store.qualified(VALIDATED_TABLE)} "
-            f"WHERE status = '{status}'"
-        )
-    run_streams({VALIDATED_TABLE: writer}, store, settings)
+    with Scratch(spark) as scratch:
+        # Staged, the standing is computed once for all batches, and a skewed join can be split.
+        standing = scratch.table(entitlement.standing(folder["subscriptions"], settings.rules))
+        requests = folder.stream(REQUEST_LOG, settings.feed.max_files)
+        # Rebalancing gives a quiet day one file, and splits a busy one over several tasks.
+        rows = validated_requests(requests, standing, settings.rules).hint("rebalance", "date")
+        writer = store.stream_writer(VALIDATED_TABLE, rows).partitionBy("status", "date")
+        for status, extra in (("accepted", "date"), ("quarantined", "outcome")):
+            columns = [*SCHEMAS[REQUEST_LOG].names, extra]
+            store.save_view(f"{status}_requests", VALIDATED_TABLE, columns, f"status = '{status}'")
+        run_stream(VALIDATED_TABLE, writer, store, settings)
     return store.streamed(VALIDATED_TABLE).groupBy("loaded_on", "outcome").agg(
         F.expr("count(*) AS requests"), F.expr("count(DISTINCT customer_id) AS customers")
     )

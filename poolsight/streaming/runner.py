@@ -1,30 +1,26 @@
-"""Starting streaming queries from their checkpoints and waiting for them."""
+"""Starting a streaming query from its checkpoint, and what its batches share."""
 
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from poolsight.session import session_config
+from poolsight.operators.activity import package_holders
 from poolsight.settings import Settings
+from poolsight.sources.files import Scratch
+from poolsight.sources.ledger import bucket_of, buckets_in
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder, Tables
+from poolsight.sources.upserts import VersionedTable
 
-POLL_SECONDS = 5
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# RocksDB keeps state on disk, so catching up on a long backlog does not depend on executor memory.
-STATE_CONFIG = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-}
+# What a job does with one batch, given its rows and its number as a run, from 1.
+Take = Callable[[DataFrame, int], None]
 
 
 def with_streams(folder: TableFolder, logs: Sequence[str], max_files: int | None) -> Tables:
@@ -32,38 +28,49 @@ def with_streams(folder: TableFolder, logs: Sequence[str], max_files: int | None
     return ChainMap({name: folder.stream(name, max_files) for name in logs}, folder)
 
 
-def run_streams(writers: Mapping[str, DataStreamWriter], store: Store, settings: Settings) -> None:
-    """Run the queries until they have caught up, or for good if the feed has an interval.
+@contextmanager
+def subscription_lookup(
+    subscriptions: DataFrame, settings: Settings
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from some rows to the entitling subscriptions in their customers' buckets.
 
-    Each keeps its checkpoint in the store under its name. If one fails, the others are stopped.
+    The subscriptions are read, deduplicated and bucketed once, when the first batch needs them.
     """
-    running: list[StreamingQuery] = []
-    try:
-        for name, writer in writers.items():
-            running.append(_start(name, writer, store, settings))
-        while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
-    finally:
-        for query in running:
-            query.stop()
+    bucket = bucket_of("customer_id", settings.buckets)
+    holders = package_holders(subscriptions, settings.rules).withColumn("bucket", bucket)
+    with Scratch(subscriptions.sparkSession) as scratch:
+        staged = cache(lambda: scratch.table(holders.hint("rebalance", "bucket"), ["bucket"]))
+        yield lambda rows: staged().where(F.col("bucket").isin(buckets_in(rows, bucket)))
 
 
-def _start(name: str, writer: DataStreamWriter, store: Store, settings: Settings) -> StreamingQuery:
-    feed = settings.feed
-    store.pin(name, settings.study, settings.history, settings.rules, feed.late_days)
-    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    writer = writer.queryName(store.qualified(name)).trigger(**trigger)
-    with session_config(store.spark, _stream_config(store.spark)):
-        return writer.start(checkpointLocation=store.path(f"checkpoints/{name}"))
+def in_runs(rows: DataFrame, take: Take, last_written: VersionedTable) -> DataStreamWriter:
+    """A writer that hands each batch to `take`, which must end by writing `last_written`.
+
+    Spark repeats a batch that it has not seen finish. If its version is there, it is skipped.
+    """
 
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        if last_written.latest_version() <= batch_id:
+            take(batch, batch_id + 1)
 
-def _stream_config(spark: SparkSession) -> dict[str, str]:
-    """The settings that a query copies when it starts.
+    return rows.writeStream.foreachBatch(deliver)
 
-    A stateful query opens a store per shuffle partition, and Spark's default number of those
-    swamps a single machine.
+
+def run_stream(
+    name: str, writer: DataStreamWriter, store: Store, settings: Settings, *also_pin: object
+) -> None:
+    """Run the query until it has caught up, or for good if the feed has an interval.
+
+    It keeps its checkpoint in the store under its name, and refuses to resume with settings, or
+    values of `also_pin`, that would change what it has stored.
     """
-    context = spark.sparkContext
-    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
-        return {**STATE_CONFIG, SHUFFLE_PARTITIONS: str(context.defaultParallelism)}
-    return STATE_CONFIG
+    feed = settings.feed
+    periods = settings.study, settings.history
+    store.pin(name, *periods, settings.rules, settings.buckets, feed.late_days, *also_pin)
+    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+    writer = writer.queryName(store.qualified(name)).trigger(**trigger)
+    query = writer.start(checkpointLocation=store.path(f"checkpoints/{name}"))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

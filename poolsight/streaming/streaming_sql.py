@@ -46,3 +46,17 @@ SELECT loaded_on, if(date IS NULL, 'bad_date', reason) AS outcome, count(*) AS r
     count(DISTINCT customer_id) AS customers
 FROM judged GROUP BY ALL
 """
+
+KEY_LEASES = f"""
+WITH {ACTIVITY}, uses AS (
+    SELECT *, loaded_on - lag(loaded_on) OVER (PARTITION BY device_id ORDER BY loaded_on) AS pause
+    FROM (SELECT DISTINCT device_id, loaded_on FROM entitled_requests WHERE device_id IS NOT NULL)
+), numbered AS (
+    SELECT *, count(*) FILTER (pause >= 30) OVER (PARTITION BY device_id ORDER BY loaded_on) AS lease,
+        max(loaded_on) OVER () AS latest
+    FROM uses
+)
+SELECT device_id, min(loaded_on) AS issued_on, max(loaded_on) AS last_used_on,
+    count(*) AS active_days, if(last_used_on + 30 <= latest, last_used_on + 30, NULL) AS released_on
+FROM numbered GROUP BY device_id, lease, latest
+"""

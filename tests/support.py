@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from poolsight.sources.schemas import SCHEMAS
 
 day = date.fromisoformat
 
+_FIRST_DELIVERY = datetime(2020, 7, 1).timestamp()
+
 
 def view(customer, content, at, loaded=None, kind="movie"):
     """A viewing log row, by default loaded on its own day."""
@@ -53,7 +56,10 @@ def deliver(folder, **tables):
         table_folder = Path(folder) / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         number = len(list(table_folder.iterdir()))
-        pq.write_table(_arrow_table(name, rows), table_folder / f"part-{number:04}.parquet")
+        path = table_folder / f"part-{number:04}.parquet"
+        pq.write_table(_arrow_table(name, rows), path)
+        # Streams take files by their time, which must not tie.
+        os.utime(path, (_FIRST_DELIVERY + number,) * 2)
 
 
 def write_tables(folder, **tables):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from poolsight.jobs import by_day, full_run, incremental, jobs_sql, reports, uploads
+from poolsight.jobs import by_day, full_run, gate, incremental, jobs_sql, reports, uploads
 from poolsight.plans import (
     capacity,
     capacity_sql,
@@ -21,7 +21,14 @@ from poolsight.plans import (
     trends,
     trends_sql,
 )
-from poolsight.streaming import closed_days, dashboard, intraday, live_requests, streaming_sql
+from poolsight.streaming import (
+    closed_days,
+    dashboard,
+    device_keys,
+    intraday,
+    live_requests,
+    streaming_sql,
+)
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -34,6 +41,7 @@ STATEMENTS = {
     uploads.catalog_upload_upsert: jobs_sql.CATALOG_UPLOAD_UPSERT,
     incremental.daily_demand_incremental: jobs_sql.DAILY_DEMAND_INCREMENTAL,
     incremental.daily_demand_backfill: jobs_sql.DAILY_DEMAND_BACKFILL,
+    gate.delivery_quality_gate: jobs_sql.DELIVERY_FINDINGS,
     by_day.store_logs_by_day: jobs_sql.STORE_LOGS_BY_DAY,
     quality.table_row_counts: quality_sql.TABLE_ROW_COUNTS,
     quality.flag_share: quality_sql.FLAG_SHARE,
@@ -53,6 +61,7 @@ STATEMENTS = {
     demand.demand_cube: demand_sql.DEMAND_CUBE,
     demand.monthly_customer_flow: demand_sql.MONTHLY_CUSTOMER_FLOW,
     demand.subscriber_usage_frequency: demand_sql.SUBSCRIBER_USAGE_FREQUENCY,
+    demand.subscriber_cohort_demand: demand_sql.SUBSCRIBER_COHORT_DEMAND,
     requests.clean_requests: requests_sql.CLEAN_REQUESTS,
     requests.entitled_requesters: requests_sql.ENTITLED_REQUESTERS,
     requests.rejected_requests: requests_sql.REJECTED_REQUESTS,
@@ -92,6 +101,7 @@ STATEMENTS = {
     capacity.service_capacity_summary: capacity_sql.SERVICE_CAPACITY_SUMMARY,
     capacity.peak_concurrent_keys: capacity_sql.PEAK_CONCURRENT_KEYS,
     capacity.key_retention_demand: capacity_sql.KEY_RETENTION_DEMAND,
+    capacity.key_budget_allocation: capacity_sql.KEY_BUDGET_ALLOCATION,
     models.active_contracts: models_sql.ACTIVE_CONTRACTS,
     models.demand_regression: models_sql.DEMAND_REGRESSION,
     models.demand_projection: models_sql.DEMAND_PROJECTION,
@@ -101,7 +111,8 @@ STATEMENTS = {
     dashboard.stream_utilization: streaming_sql.UTILIZATION,
     closed_days.stream_closed_days: streaming_sql.CLOSED_DAYS,
     intraday.stream_intraday_demand: streaming_sql.INTRADAY_DEMAND,
-    live_requests.stream_keys_issued: streaming_sql.KEYS_ISSUED,
+    device_keys.stream_keys_issued: streaming_sql.KEYS_ISSUED,
+    device_keys.stream_key_leases: streaming_sql.KEY_LEASES,
     live_requests.stream_request_validation: streaming_sql.REQUEST_VALIDATION,
 }
 

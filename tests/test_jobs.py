@@ -1,19 +1,20 @@
 """What the batch jobs store, and how they behave when repeated or stopped halfway."""
 
 import logging
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from poolsight import Sizing, Store, TableFolder
-from poolsight.jobs import by_day, full_run, incremental, jobs_sql, loading, reports, uploads
+from poolsight.jobs import by_day, full_run, gate, incremental, jobs_sql, loading, reports, uploads
 from poolsight.jobs.series import RUN_COLUMNS
 from poolsight.operators.demand import KEYS
 from poolsight.plans import demand, demand_sql, outliers_sql, quality_sql, trends_sql
 from poolsight.settings import DEFAULTS
 from poolsight.sources.csv_files import write_csv
-from poolsight.sources.schemas import INPUT_TABLES, SCHEMAS
+from poolsight.sources.schemas import INPUT_TABLES, LOGS, SCHEMAS
 from poolsight.sources.store import Journal
 from poolsight.sources.upserts import VersionedTable
 from tests.awkward_data import awkward_tables
@@ -75,6 +76,8 @@ def test_the_series_is_replaced_exposed_and_its_undated_rows_logged(
         assert_matches_sql(spark.table(name), awkward_dir, demand_sql.DAILY_DEMAND)
     assert "views_a: 1 rows have no readable day" in caplog.text
     assert "key_requests: 9 rows have no readable day" in caplog.text
+    undated = dict(rows_of(store.table(reports.UNDATED_TABLE)))
+    assert undated == {"views_a": 1, "views_b": 0, "key_requests": 9}
 
 
 @pytest.mark.parametrize(
@@ -142,27 +145,42 @@ def test_ingest_loads_each_line_once_and_keeps_earlier_uploads(spark, tmp_path,
 
 
 def test_applying_title_uploads_again_changes_no_title(spark, awkward_dir, store):
-    once = rows_of(uploads.catalog_upload_upsert(spark, awkward_dir, store=store).drop("action"))
+    once = uploads.catalog_upload_upsert(spark, awkward_dir, store=store)
     uploads.catalog_upload_upsert(spark, awkward_dir, store=store)
-    assert_same_rows(rows_of(store.table(uploads.CATALOG_TABLE).drop("action")), once)
+    assert_same_rows(rows_of(store.table(uploads.CATALOG_TABLE), *once.columns), rows_of(once))
     assert rows_of(store.table(uploads.QUARANTINE_TABLE), "reason") == [("bad_shape",), ("no_id",)]
 
 
+@pytest.mark.parametrize("order", [("old", "new", "old"), ("new", "old")], ids="-".join)
+def test_the_latest_title_upload_wins_in_any_order(spark, tmp_path, store, order):
+    files = {
+        "old": upload("z.csv", "titles", ["1,old,,,,,,,,0", "2,old,,,,,,,,0", "3,old,,,,,,,,0"]),
+        "new": upload("a.csv", "titles", ["1,new,,,,,,,,1", "2,new,,,,,,,,1"], on="2020-07-09"),
+    }
+    titles = [title(1, 0), title(1, 2), title(4, 1), title(4, 1)]
+    for run, name in enumerate(order):
+        data_dir = write_tables(tmp_path / str(run), titles=titles, upload_lines=files[name])
+        catalog = uploads.catalog_upload_upsert(spark, data_dir, store=store)
+    assert rows_of(catalog, "content_id", "title", "is_locked", "action") == [
+        (1, "new", 1, "updated"),
+        (2, "new", 1, "inserted"),
+        (3, "old", 0, "inserted"),
+        *[(4, None, 1, "kept")] * 2,
+    ]
+
+
 def files_in(store):
     return {path: path.stat().st_mtime_ns for path in Path(store.folder[len("file:") :]).rglob("*")}
 
 
-@pytest.mark.parametrize(
-    ("owner", "method", "second_run"),
-    [
-        (VersionedTable, "write", lambda _, rows, version: version == 2),
-        (Journal, "record", lambda _, step: step.startswith("2-")),
-    ],
-)
+@pytest.mark.parametrize("column", [KEYS, "rows"], ids=["before the series", "before the record"])
 def test_incremental_runs_survive_a_stop_and_a_repeat(
-    spark, awkward_dir, store, monkeypatch, owner, method, second_run
+    spark, awkward_dir, store, monkeypatch, column
 ):
-    fail_once(monkeypatch, owner, method, second_run)
+    def in_second_run(_, rows, version):
+        return version == 2 and column in rows.columns
+
+    fail_once(monkeypatch, VersionedTable, "write", in_second_run)
     with pytest.raises(RuntimeError, match="simulated stop"):
         incremental.daily_demand_incremental(spark, awkward_dir, store=store)
     incremental.daily_demand_incremental(spark, awkward_dir, store=store)
@@ -192,6 +210,65 @@ def test_a_backfill_is_applied_once_and_its_subscriptions_last(spark, tmp_path,
     assert rows_of(series, "date", KEYS) == [(april_3, 2), (april_4, 1)]
 
 
+@pytest.mark.parametrize("order", ["rs", "sr"], ids=["request first", "subscription first"])
+def test_a_backfill_does_not_depend_on_how_uploads_are_split(spark, tmp_path, store, order):
+    files = {
+        "r": upload("r.csv", "key_requests", ["2,2020-04-03,m", "2,2020-04-04,m"]),
+        "s": upload("s.csv", "subscriptions", ["2,60,1,2020-01-01"]),
+    }
+    views = [view(1, 1, "2020-04-03 10:00")]
+    data_dir = write_tables(tmp_path / "data", titles=[title(1, 1)], views_a=views)
+    for name in order:
+        deliver(data_dir, upload_lines=files[name])
+        changes = incremental.daily_demand_backfill(spark, data_dir, store=store)
+    assert rows_of(changes) == [(day("2020-04-03"), 1, 2, 1), (day("2020-04-04"), None, 1, 1)]
+
+
+def test_a_repeated_backfill_returns_the_current_days_and_else_changes_nothing(
+    spark, tmp_path, store
+):
+    lines = upload("v.csv", "views_b", ["2,1,,2020-04-03 10:00:00", "3,1,,2020-04-03 10:00:00"])
+    data_dir = write_tables(tmp_path / "data", titles=[title(1, 1)], upload_lines=lines)
+    incremental.daily_demand_backfill(spark, data_dir, store=store)
+    applied = files_in(store)
+    incremental.daily_demand_backfill(spark, data_dir, store=store)
+    assert files_in(store) == applied
+
+    deliver(data_dir, views_a=[view(n, 1, f"2020-04-0{on}") for n, on in ((1, 3), (2, 3), (1, 5))])
+    changes = incremental.daily_demand_backfill(spark, data_dir, store=store)
+    assert rows_of(changes) == [(day("2020-04-03"), 2, 3, 1), (day("2020-04-05"), 1, 1, 0)]
+
+
+def test_a_lagging_log_and_a_second_file_for_a_day_are_taken(spark, tmp_path, store):
+    first = [view(1, 1, "2020-05-03"), view(1, 1, "2020-05-04")]
+    data_dir = write_tables(tmp_path / "data", titles=[title(1, 1)], views_a=first)
+    incremental.daily_demand_incremental(spark, data_dir, store=store)
+    for customer, log in ((2, "views_b"), (3, "views_a")):
+        deliver(data_dir, **{log: [view(customer, 1, "2020-05-03"), view(1, 1, "2020-05-03")]})
+        series = incremental.daily_demand_incremental(spark, data_dir, store=store)
+    assert rows_of(series) == [(day("2020-05-03"), 3, 1, 1, 3), (day("2020-05-04"), 1, 1, 1, 1)]
+
+
+def test_findings_are_restated_when_deliveries_lag_or_grow(spark, tmp_path, store):
+    tables, split = awkward_tables(), day("2020-04-04")
+    held_back = {log: [row for row in tables[log][::2] if row[-1] > split] for log in LOGS}
+    held_back["views_b"] = tables["views_b"]
+    first = {log: [*(Counter(tables[log]) - Counter(held_back[log])).elements()] for log in LOGS}
+    data_dir = write_tables(tmp_path / "data", **first)
+    gate.delivery_quality_gate(spark, data_dir, store=store)
+    deliver(data_dir, **held_back)
+    gate.delivery_quality_gate(spark, data_dir, store=store)
+    checked = files_in(store)
+    gate.delivery_quality_gate(spark, data_dir, store=store)
+    assert files_in(store) == checked
+
+    assert_matches_sql(store.table(gate.FINDINGS_TABLE), data_dir, jobs_sql.DELIVERY_FINDINGS)
+    assert rows_of(store.table(gate.UNDATED_TABLE).groupBy("tbl", "loaded_on").count()) == [
+        ("key_requests", day("2020-04-05"), 9),
+        ("views_a", day("2020-04-05"), 1),
+    ]
+
+
 def test_a_delivery_day_ahead_of_the_data_skips_no_later_rows(spark, tmp_path, store):
     data_dir = write_tables(tmp_path / "data", titles=[title(1, 1)])
     for customer, loaded in enumerate(["2020-01-05", "2020-01-06"]):

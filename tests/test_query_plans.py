@@ -12,11 +12,14 @@ from poolsight.operators.activity import keep_locked, keep_subscribers
 from poolsight.operators.concurrency import peak_concurrent_keys
 from poolsight.operators.cube import demand_cube
 from poolsight.operators.demand import title_demand
-from poolsight.operators.entitlement import ghost_accounts
+from poolsight.operators.entitlement import ghost_accounts, standing
 from poolsight.operators.quality import view_catalog_audit
 from poolsight.plans import capacity, demand
 from poolsight.session import session_config
 from poolsight.settings import DEFAULTS
+from poolsight.sources.files import checkpointed
+from poolsight.streaming.closed_days import sorted_out
+from poolsight.streaming.live_requests import validated_requests
 from tests.support import frame, subscription, title
 
 QUERIES = {
@@ -76,11 +79,15 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of):
         "DATE'2020-04-03' AS date",
     )
     views = log.withColumn("customer_id", F.xxhash64("device_id"))
+    requests = log.selectExpr("*", "string(date) AS requested_on", "date AS loaded_on")
+    all_logs = stacked({"views_a": requests}, "source")
     subscriptions = frame(spark, "subscriptions", [subscription(1, 60)] * 100)
     titles = frame(spark, "titles", [title(1, 1)] * 2)
     joins = [
         keep_subscribers(log, subscriptions),
         ghost_accounts(log, subscriptions),
+        validated_requests(requests, checkpointed(standing(subscriptions)), DEFAULTS.rules),
+        sorted_out(all_logs, titles, F.lit(None).cast("string")).drop("set_aside"),
         keep_locked(views, titles),
         title_demand(views, titles),
         view_catalog_audit({"views_a": views}, titles),

@@ -3,11 +3,13 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from poolsight import Store
 from poolsight.sources.files import shared_folder
+from poolsight.sources.ledger import Ledger
 from poolsight.sources.schemas import BIGINT, schema_of
-from poolsight.sources.upserts import Ledger, VersionedTable
+from poolsight.sources.upserts import KEPT_VERSIONS, VersionedTable
 from tests.support import rows_of
 
 
@@ -55,14 +57,36 @@ def test_an_upsert_that_fails_leaves_the_table_as_it_was(spark, store):
     assert rows_of(store.table("squares")) == [(0, 0), (1, 1), (2, 4), (3, 9)]
 
 
-def test_a_ledger_is_merged_into_new_generations_without_loss(spark, store):
-    ledger = Ledger(store, "ledger", mask="days", runs_per_generation=3)
+def test_only_the_versions_that_a_job_wrote_itself_are_removed(spark, tmp_path, store):
+    schema = schema_of(id=BIGINT)
+    VersionedTable(store, "numbers", schema).write(spark.range(1), 1)
+    table = VersionedTable(store, "numbers", schema)
+    for version in range(2, 4 + KEPT_VERSIONS):
+        table.write(spark.range(1), version)
+    left = sorted(path.name for path in (tmp_path / "store" / "numbers").iterdir())
+    assert left == ["v1", *(f"v{version}" for version in range(4, 4 + KEPT_VERSIONS))]
 
-    def add(run, block, days):
-        return ledger.add(spark.sql(f"SELECT 7 AS id, {block} AS block, {days}L AS days"), run)
 
-    for run, block, days in [(1, 0, 1), (2, 0, 2), (3, 1, 4), (3, 1, 4)]:
-        add(run, block, days)
-    delivered, known = add(4, 0, 8)
-    assert rows_of(delivered, "days") == [(8,)]
-    assert rows_of(known, "days") == [(3,), (8,)]
+def numbers_by_parity(store):
+    return Ledger(store, "numbers", schema_of(id=BIGINT), ["id"], F.col("id") % 2, max_pieces=2)
+
+
+def test_a_ledger_merges_full_buckets_and_leaves_the_others(spark, tmp_path, store):
+    numbers_by_parity(store).add(spark.range(2), 1, {0, 1})
+    ledger = numbers_by_parity(store)
+    for run in (2, 3, 3, 4, 5, 6):
+        assert rows_of(ledger.add(spark.range(2 * run, 2 * run + 1), run, {0})) == [(2 * run,)]
+    ledger.publish(6)
+    for rows in (ledger.read(6), store.table("numbers")):
+        assert sorted(row.id for row in rows.collect()) == [0, 1, 4, 6, 8, 10, 12]
+    assert len(ledger.read(6, {0}).inputFiles()) == 2
+    assert ledger.read(5).count() == 6
+    left = sorted(path.name for path in (tmp_path / "store" / "numbers_ledger").iterdir())
+    assert left == ["run=1", "run=5", "run=6"]
+
+
+def test_a_merge_that_keeps_no_row_still_replaces_its_pieces(spark, store):
+    ledger = numbers_by_parity(store)
+    for run in (1, 2, 3):
+        ledger.add(spark.range(2 * run, 2 * run + 1), run, {0}, lambda rows: rows.where("id < 0"))
+    assert rows_of(ledger.read(3)) == [(6,)]

@@ -1,17 +1,26 @@
 """Streams give the same tables whatever the batching, and whenever they are stopped."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from poolsight import Feed
+from poolsight import Feed, Sizing
 from poolsight.plans import demand_sql
 from poolsight.settings import DEFAULTS
+from poolsight.sources.ledger import MAX_PIECES, Ledger
 from poolsight.sources.schemas import LOGS
-from poolsight.sources.upserts import VersionedTable
-from poolsight.streaming import closed_days, dashboard, intraday, live_requests, streaming_sql
+from poolsight.sources.upserts import KEPT_VERSIONS, VersionedTable
+from poolsight.streaming import (
+    closed_days,
+    dashboard,
+    device_keys,
+    intraday,
+    live_requests,
+    streaming_sql,
+)
 from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -31,9 +40,11 @@ STREAMS = {
     dashboard.stream_utilization: streaming_sql.UTILIZATION,
     closed_days.stream_closed_days: streaming_sql.CLOSED_DAYS,
     intraday.stream_intraday_demand: streaming_sql.INTRADAY_DEMAND,
-    live_requests.stream_keys_issued: streaming_sql.KEYS_ISSUED,
+    device_keys.stream_keys_issued: streaming_sql.KEYS_ISSUED,
+    device_keys.stream_key_leases: streaming_sql.KEY_LEASES,
     live_requests.stream_request_validation: streaming_sql.REQUEST_VALIDATION,
 }
+ONE_FILE_AT_A_TIME = replace(DEFAULTS, feed=Feed(max_files=1))
 
 
 def forget_last_commits(store):
@@ -62,12 +73,11 @@ def test_a_late_view_moves_the_key_though_its_batch_fails_once(spark, tmp_path,
     deliver(data_dir, titles=[title(1, 1)], views_b=[])
     deliver(data_dir, views_a=[view(1, 1, "2020-04-03 20:00"), view(2, 1, "2020-04-04 08:00")])
     deliver(data_dir, views_a=[view(1, 1, "2020-04-03 09:00", loaded="2020-05-20")])
-    one_file_at_a_time = replace(DEFAULTS, feed=Feed(max_files=1))
 
     fail_once(monkeypatch, VersionedTable, "write", lambda _, rows, version: version == 2)
     with pytest.raises(StreamingQueryException, match="simulated stop"):
-        intraday.stream_intraday_demand(spark, data_dir, one_file_at_a_time, store)
-    intraday.stream_intraday_demand(spark, data_dir, one_file_at_a_time, store)
+        intraday.stream_intraday_demand(spark, data_dir, ONE_FILE_AT_A_TIME, store)
+    intraday.stream_intraday_demand(spark, data_dir, ONE_FILE_AT_A_TIME, store)
     assert set(store.table(intraday.INTRADAY_TABLE).collect()) == {
         (day("2020-04-03"), 9, 1, 1, 1),
         (day("2020-04-03"), 20, 1, 0, 1),
@@ -97,6 +107,112 @@ def test_a_day_closes_once_and_only_by_timely_activity(spark, tmp_path, store):
     set_aside = rows_of(store.table(closed_days.SET_ASIDE_TABLE), "customer_id", "reason")
     assert set_aside == [(3, "future_dated"), (4, "late"), (9, "undated")]
 
+    deliver(data_dir, views_a=[view(5, 1, "2020-04-01 10:00")] * 2)
+    closed = closed_days.stream_closed_days(spark, data_dir, store=store)
+    assert rows_of(closed) == [(day("2020-04-01"), 2)]
+    set_aside = store.table(closed_days.SET_ASIDE_TABLE).where("reason = 'day_closed'")
+    assert rows_of(set_aside, "customer_id") == [(5,), (5,)]
+
+
+def test_a_log_that_runs_ahead_in_small_batches_closes_no_day_early(spark, tmp_path, store):
+    ahead = [view(1, 1, f"2020-04-0{on}") for on in (1, 2, 9)]
+    data_dir = write_tables(tmp_path / "data", titles=[title(1, 1)], views_a=ahead)
+    for on in (1, 2):
+        deliver(data_dir, views_b=[view(2, 1, f"2020-04-0{on}")])
+    closed = closed_days.stream_closed_days(spark, data_dir, ONE_FILE_AT_A_TIME, store)
+    assert rows_of(closed) == [(day("2020-04-01"), 2), (day("2020-04-02"), 2)]
+    assert store.table(closed_days.SET_ASIDE_TABLE).isEmpty()
+    assert len(list(tmp_path.glob("store/checkpoints/*/commits/[0-9]*"))) == 3
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [
+        dashboard.stream_daily_demand,
+        intraday.stream_intraday_demand,
+        device_keys.stream_keys_issued,
+        device_keys.stream_key_leases,
+    ],
+    ids=lambda stream: stream.__name__,
+)
+def test_a_batch_of_one_customer_opens_one_bucket(spark, tmp_path, store, monkeypatch, stream):
+    def logs(customers, days):
+        return {
+            "views_a": [view(n, 1, on) for n in customers for on in days],
+            "key_requests": [request(n, f"d{n}", on) for n in customers for on in days],
+        }
+
+    def spy(ledger, pieces, original=Ledger._open):
+        opened.update(piece.bucket for piece in pieces)
+        return original(ledger, pieces)
+
+    everyone, opened = range(1, 100), set()
+    static = {"titles": [title(1, 1)], "subscriptions": [subscription(n, 60) for n in range(101)]}
+    backlog = logs(everyone, ["2020-04-05", "2020-05-05"])
+    data_dir = write_tables(tmp_path / "data", **static, **backlog)
+    stream(spark, data_dir, store=store)
+    deliver(data_dir, **logs([100], ["2020-05-05"]))
+    monkeypatch.setattr(Ledger, "_open", spy)
+    fail_once(monkeypatch, VersionedTable, "write")
+    with pytest.raises(StreamingQueryException, match="simulated stop"):
+        stream(spark, data_dir, store=store)
+    assert len(opened) == 1
+    assert_matches_sql(stream(spark, data_dir, store=store), data_dir, STREAMS[stream])
+
+
+def test_leases_end_once_and_state_does_not_pile_up_over_many_batches(spark, tmp_path, store):
+    def on(offset):
+        return day("2020-01-01") + timedelta(offset)
+
+    uses = {"steady": range(0, 72, 6), "gone": [0, 0], "just in time": [1, 30], "back": [0, 30]}
+    data_dir = write_tables(tmp_path / "data", subscriptions=[subscription(1, 60)])
+    for offset in [0, *sorted({offset for days in uses.values() for offset in days})]:
+        asking = [device for device, days in uses.items() if offset in days]
+        deliver(data_dir, key_requests=[request(1, name, str(on(offset))) for name in asking])
+    settings = replace(ONE_FILE_AT_A_TIME, buckets=1)
+    leases = device_keys.stream_key_leases(spark, data_dir, settings, store)
+    ended = [
+        ("back", on(0), on(0), 1, on(30)),
+        ("back", on(30), on(30), 1, on(60)),
+        ("gone", on(0), on(0), 1, on(30)),
+        ("just in time", on(1), on(30), 2, on(60)),
+    ]
+    assert rows_of(leases) == [*ended, ("steady", on(0), on(66), 12, None)]
+    assert rows_of(store.table(device_keys.ENDED_TABLE)) == ended
+    assert len(list(tmp_path.glob("store/open_leases_ledger/**/*.parquet"))) <= MAX_PIECES
+    assert len(list(tmp_path.glob("store/lease_clock/v*"))) == KEPT_VERSIONS
+
+
+@pytest.mark.parametrize("stream", [device_keys.stream_keys_issued, device_keys.stream_key_leases])
+def test_requests_out_of_order_stop_the_job(spark, tmp_path, store, stream):
+    data_dir = write_tables(
+        tmp_path / "data",
+        subscriptions=[subscription(1, 60)],
+        key_requests=[request(1, "m", "2020-04-09")],
+    )
+    deliver(data_dir, key_requests=[request(1, "m", "2020-04-03")])
+    with pytest.raises(StreamingQueryException, match="2020-04-03 came after one of 2020-04-09"):
+        stream(spark, data_dir, ONE_FILE_AT_A_TIME, store)
+
+
+def test_the_dashboard_refuses_to_resume_with_another_alert_level(spark, empty_dir, store):
+    dashboard.stream_utilization(spark, empty_dir, store=store)
+    stricter = replace(DEFAULTS, sizing=Sizing(alert_pct=50))
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        dashboard.stream_utilization(spark, empty_dir, stricter, store)
+
+
+def test_reading_one_day_of_accepted_requests_opens_no_other(spark, tmp_path, store):
+    rows = [request(1, "m", "2020-04-03"), request(1, "m", "2020-04-04"), request(2, "m", "2020-04-04")]
+    data_dir = write_tables(tmp_path / "data", subscriptions=[subscription(1, 60)], key_requests=rows)
+    live_requests.stream_request_validation(spark, data_dir, store=store)
+    # The other files are corrupted on purpose: reading them would fail the query.
+    for path in tmp_path.glob("store/validated_requests/*/*/*.parquet"):
+        if "status=accepted/date=2020-04-04" not in str(path):
+            path.write_text("corrupted")
+    one_day = store.table("accepted_requests").where("date = '2020-04-04'")
+    assert rows_of(one_day, "customer_id") == [(1,)]
+
 
 def test_requests_are_accepted_with_their_day_or_quarantined(spark, tmp_path, store):
     data_dir = write_tables(tmp_path / "data", subscriptions=[subscription(1, 60)])
