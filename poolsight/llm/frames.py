@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Mapping
 from pathlib import Path
-from typing import Self
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolsight.session import session_config
-from poolsight.sources.files import SparkPath, checkpointed, shared_folder
+from poolsight.sources.files import Scratch, checkpointed
 
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_TOKENIZER_BYTES = 128 << 20
@@ -35,29 +33,13 @@ def materialized(rows: DataFrame) -> DataFrame:
         return checkpointed(rows)
 
 
-class Scratch:
-    """A new folder in the shared folder for a job's large intermediate tables.
+def stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Keep large rows until the scratch folder goes, and let Spark free the shuffles that made them.
 
-    The tables survive lost executors, and are removed when the `with` block ends. Whatever outlives
-    the block must be `materialized` inside it.
+    Whatever outlives the folder must be `materialized` before.
     """
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = f"{shared_folder(spark)}/scratch_{uuid.uuid4().hex}"
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        SparkPath(self._spark, self._folder).remove()
-
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Write the rows as Parquet, let Spark free the shuffles that made them, and reopen."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        with session_config(self._spark, _FREE_SHUFFLE_FILES):
-            rows.write.options(**_TABLE_OPTIONS).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+    with session_config(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return scratch.table(rows, **_TABLE_OPTIONS)
 
 
 def without(

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.llm.arrays import owners_of, run_offsets
-from poolsight.llm.frames import Scratch, materialized
+from poolsight.llm.frames import materialized
 from poolsight.llm.ngram_counts import BLOCK_BYTES, Block, Corpus
 from poolsight.llm.words import ngram_hashes, places_in_text
+from poolsight.sources.files import Scratch
 
 ORDER = 3
 BACKOFF = 0.4
@@ -49,12 +50,11 @@ def stupid_backoff_scores(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor in (0, 1]")
     with Scratch(docs.sparkSession) as scratch:
-        corpus = Corpus(scratch, docs, reference, block_bytes)
-        explodes = [partial(_exploded, order=n) for n in range(1, order + 1)]
-        score = partial(
-            _score_block, corpus_words=corpus.n_words, backoff=backoff, counted=reference is None
-        )
-        scores = materialized(corpus.join_counts(explodes, score, _SCORES))
+        corpus, own = Corpus(docs, scratch, block_bytes), reference is None
+        counted = corpus if own else Corpus(reference, scratch, block_bytes)
+        tables = [counted.count_table(partial(_exploded, order=n), own) for n in range(1, order + 1)]
+        score = partial(_score_block, corpus_words=counted.n_words, backoff=backoff, counted=own)
+        scores = materialized(corpus.join_counts(tables, score, _SCORES))
     return scores.withColumn("perplexity", F.expr("power(10, try_divide(-log10_score, n_words))"))
 
 
@@ -65,37 +65,34 @@ def _exploded(block: Block, order: int) -> np.ndarray:
 
 
 def _counts_in_others(
-    ngrams: np.ndarray, owners: np.ndarray, elsewhere: np.ndarray, counted: bool
+    ngrams: np.ndarray, owners: np.ndarray, totals: np.ndarray, counted: bool
 ) -> np.ndarray:
     """For each occurrence of an n-gram, its count in the counted documents but the one it is in."""
     by_ngram = np.argsort(ngrams, kind="stable")
     ngrams = ngrams[by_ngram]
-    in_block = np.diff(run_offsets(ngrams))
-    counts = np.repeat(elsewhere, in_block)
+    counts = np.repeat(totals, np.diff(run_offsets(ngrams)))
     if counted:
         in_document = np.diff(run_offsets(ngrams, owners[by_ngram]))
-        counts += np.repeat(in_block, in_block) - np.repeat(in_document, in_document)
+        counts -= np.repeat(in_document, in_document)
     in_text_order = np.empty_like(counts)
     in_text_order[by_ngram] = counts
     return in_text_order
 
 
 def _score_block(
-    block: Block, elsewhere: list[np.ndarray], corpus_words: int, backoff: float, counted: bool
+    block: Block, tables: list[np.ndarray], corpus_words: int, backoff: float, counted: bool
 ) -> pa.Table:
     """Give each word the frequency of its longest known n-gram, and sum per document."""
     lengths, owners = np.diff(block.offsets), owners_of(block.offsets)
-    usable_order = np.minimum(places_in_text(block.offsets) + 1, len(elsewhere)).astype(np.int16)
+    usable_order = np.minimum(places_in_text(block.offsets) + 1, len(tables)).astype(np.int16)
 
     context_counts = np.maximum(corpus_words - counted * lengths, 1)[owners]
     frequency = 1 / context_counts
     known_order = np.zeros_like(usable_order)
-    for order, counts_elsewhere in enumerate(elsewhere, start=1):
+    for order, totals in enumerate(tables, start=1):
         usable = usable_order >= order
         counts = np.zeros(len(owners), np.int64)
-        counts[usable] = _counts_in_others(
-            _exploded(block, order), owners[usable], counts_elsewhere, counted
-        )
+        counts[usable] = _counts_in_others(_exploded(block, order), owners[usable], totals, counted)
         known = (counts > 0) & (context_counts > 0)
         np.divide(counts, context_counts, out=frequency, where=known)
         known_order[known] = order

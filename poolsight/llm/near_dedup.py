@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from poolsight.functions.frames import splittable
 from poolsight.llm.arrays import lists_of, offsets_of, owners_of, run_offsets
 from poolsight.llm.exact_dedup import exact_copies
-from poolsight.llm.frames import Scratch, materialized, without
+from poolsight.llm.frames import materialized, stored, without
 from poolsight.llm.ngram_counts import BLOCK_BYTES, Block, Corpus
 from poolsight.llm.weighted_minhash import band_keys, consistent_samples
 from poolsight.llm.words import ngram_hashes, places_in_text
 from poolsight.operators.clusters import connected_components
+from poolsight.sources.files import Scratch
 
 _PROFILES = (
     "doc_id long, weight double, shared double, buckets array<long>, "
@@ -112,10 +113,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = SIMILARITY) -
 def _profiles(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The weights and buckets of every text that can have a near duplicate."""
     with Scratch(docs.sparkSession) as counting:
-        corpus = Corpus(counting, docs, block_bytes=similarity.block_bytes)
+        corpus = Corpus(docs, counting, similarity.block_bytes)
         once_per_text = partial(_distinct_shingles, words=similarity.shingle_words)
+        frequencies = corpus.count_table(once_per_text, own_use=True)
         profile = partial(_profile_block, n_texts=corpus.n_docs, similarity=similarity)
-        return scratch.table(corpus.join_counts([once_per_text], profile, _PROFILES))
+        return stored(corpus.join_counts([frequencies], profile, _PROFILES), scratch)
 
 
 def _term_frequencies(block: Block, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,12 +137,11 @@ def _distinct_shingles(block: Block, words: int) -> np.ndarray:
 
 
 def _profile_block(
-    block: Block, elsewhere: list[np.ndarray], n_texts: int, similarity: Similarity
+    block: Block, frequencies: list[np.ndarray], n_texts: int, similarity: Similarity
 ) -> pa.Table:
     """Weigh a block's shingles, and sign the texts that share enough of their weight."""
     shingles, owners, tf = _term_frequencies(block, similarity.shingle_words)
-    in_block = np.diff(run_offsets(shingles))
-    df = np.repeat(elsewhere[0] + in_block, in_block)
+    df = np.repeat(frequencies[0], np.diff(run_offsets(shingles)))
     idf = 1 + np.log(n_texts / df) / np.log(max(n_texts, 2))
     weights = ((1 + np.log(tf)) * idf).astype(np.float32)
 
@@ -177,7 +178,7 @@ def _profile_block(
 
 def _links(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links that connect all that the similar pairs within the buckets connect."""
-    neighbours = materialized(_neighbourhoods(profiles))
+    neighbours = materialized(_neighbourhoods(profiles, similarity.threshold))
     unlinked = neighbours.withColumn("group", F.col("doc_id"))
     pivots, others = unlinked.where("doc_id = pivot"), unlinked.where("doc_id <> pivot")
     to_pivots = materialized(_compare(pivots, others, profiles, similarity))
@@ -192,16 +193,22 @@ def _links(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     return to_pivots.unionByName(materialized(_compare(strays, members, profiles, similarity)))
 
 
-def _neighbourhoods(profiles: DataFrame) -> DataFrame:
-    """Each text once per pivot of its buckets. A pivot is the text with the least of its own."""
+def _neighbourhoods(profiles: DataFrame, threshold: float) -> DataFrame:
+    """Each text once per pivot of its buckets. A pivot is the text with the least of its own.
+
+    Two texts are at most `1 / (1 / shared + 1 / shared' - 1)` similar. A text that this keeps from
+    the pivot cannot reach any other member either, so a crowd that only shares a long passage is
+    never compared.
+    """
     entries = profiles.select("doc_id", "shared", "n_shared", F.explode("buckets").alias("bucket"))
     pivots = (
         entries.groupBy("bucket")
         .agg(F.max(F.struct("shared", "doc_id")).alias("best"), F.count("*").alias("texts"))
         .where("texts > 1")
-        .select("bucket", F.col("best.doc_id").alias("pivot"))
+        .select("bucket", F.col("best.doc_id").alias("pivot"), F.col("best.shared").alias("most"))
     )
-    members = entries.join(splittable(pivots), "bucket")
+    within_reach = F.expr("1 / (1 / shared + 1 / most - 1)") >= threshold * _TOLERANCE
+    members = entries.join(splittable(pivots), "bucket").where(within_reach)
     return members.select("pivot", "doc_id", "n_shared").distinct()
 
 
@@ -230,9 +237,11 @@ def _compare(
     )
     tiles = (
         sides.join(splittable(grids.dropna()), "pivot")
-        .join(profiles.select("doc_id", "weight", "shingles", "weights"), "doc_id")
         .withColumn("row", dealt(is_probe, "rows"))
         .withColumn("column", dealt(~is_probe, "columns"))
+        # Spread first, so that copying a large crowd's pivot to all its tiles can be split too.
+        .repartition("pivot", "row", "column")
+        .join(profiles.select("doc_id", "weight", "shingles", "weights"), "doc_id")
     )
 
     def link(tile: pa.Table) -> pa.Table:

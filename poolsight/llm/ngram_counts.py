@@ -1,15 +1,18 @@
-"""Corpus-wide n-gram counts, joined to the places where the n-grams occur.
+"""N-gram count tables of a corpus, and their join to the places where the n-grams occur.
 
-The plan is the relational one: explode the documents into n-grams, build a count table that is
-partitioned by n-gram hash, and join it back. Two things keep it cheap and free of hot keys:
+Documents are exploded into n-grams. Grouping these by hash gives a count table, which is stored in
+hash partitions. To look counts up, the n-grams are exploded again, shuffled to the partitions of
+the table and merge-joined to it, and the counts are sent back to their documents.
 
-- Documents are handled in blocks of a few megabytes, and a block sends each of its n-grams once,
-  with a count. The most frequent n-gram of all costs one entry per block.
-- What a block sends to one hash partition travels as one row of arrays, and the counts come back
-  in the same order, without their keys.
+Two things keep this small and free of hot keys:
+
+- Documents are handled in blocks of a few megabytes, and a block sends each of its n-grams once.
+  The most frequent n-gram of all costs one entry per block, and its partition is streamed.
+- What a block sends to one partition travels as one row of arrays, and the counts come back in the
+  same order, without their keys.
 
 N-grams are known by 64-bit hashes, so one in 2**64 / (distinct n-grams) shares its count with
-another. Every n-gram of every document is counted; none is pruned.
+another. Every n-gram of every document is counted.
 """
 
 from __future__ import annotations
@@ -20,12 +23,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.llm.arrays import balanced_slices, lists_of, run_offsets, sizes_of
-from poolsight.llm.frames import Scratch
+from poolsight.llm.frames import stored
 from poolsight.llm.words import split_words
+from poolsight.sources.files import Scratch
 
 BLOCK_BYTES = 6 << 20
 
@@ -33,8 +38,9 @@ _BLOCKS = (
     "doc_ids array<long>, offsets array<long>, vocabulary binary, codes binary, "
     "n_docs long, n_words long"
 )
-_EXPLODED = "part long, block long, ngrams array<long>, counts array<int>"
-_JOINED = "block long, part long, elsewhere array<long>"
+_COUNTS = "part long, ngrams array<long>, counts array<long>"
+_EXPLODED = "block long, part long, ngrams array<long>, counts array<int>"
+_JOINED = "block long, part long, counts array<long>"
 
 
 @dataclass(frozen=True)
@@ -47,134 +53,173 @@ class Block:
 
     @classmethod
     def at(cls, rows: pa.RecordBatch | pa.Table, row: int) -> Block:
-        """The block stored in one row of `word_blocks`."""
+        """The block stored in one row of a corpus."""
         vocabulary = np.frombuffer(rows["vocabulary"][row].as_buffer(), np.uint64)
         codes = np.frombuffer(rows["codes"][row].as_buffer(), np.int32)
         offsets = rows["offsets"][row].values.to_numpy()
         return cls(rows["doc_ids"][row].values, offsets, vocabulary[codes])
 
 
-def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Split all texts into words: one row per block of whole documents, with `n_docs`, `n_words`."""
+# Lists the hashes of a block's n-grams, once for every occurrence that is to be counted.
+Explode = Callable[[Block], np.ndarray]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in balanced_slices(sizes_of(batch["text"]), block_bytes):
-                doc_ids, words = batch["doc_id"][part], split_words(batch["text"][part])
-                yield pa.record_batch(
-                    {
-                        "doc_ids": lists_of([0, len(doc_ids)], doc_ids),
-                        "offsets": lists_of([0, len(words.offsets)], words.offsets),
-                        "vocabulary": [words.vocabulary_hashes().tobytes()],
-                        "codes": [words.codes.tobytes()],
-                        "n_docs": [len(doc_ids)],
-                        "n_words": [len(words.codes)],
-                    }
-                )
 
-    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return typed.mapInArrow(pack, _BLOCKS)
+@dataclass(frozen=True)
+class CountTable:
+    """How often each n-gram of one kind occurs in a corpus.
 
+    Attributes:
+        rows: one per hash partition `part`, with its `ngrams` and their `counts`.
+        parts: the number of hash partitions.
+        explode: what gives the n-grams.
+        unlisted: the count of any n-gram that the rows lack.
+    """
+
+    rows: DataFrame
+    parts: int
+    explode: Explode
+    unlisted: int
 
-class Corpus:
-    """Documents stored as blocks of words, to which n-gram counts can be joined.
 
-    The counts are those of `reference` if it is given, and else those of `docs` themselves.
+class Corpus:
+    """Documents, split into words once and stored in blocks.
 
     Attributes:
-        n_docs: how many documents are counted.
+        n_docs: how many documents there are.
         n_words: how many words these hold.
     """
 
-    def __init__(
-        self,
-        scratch: Scratch,
-        docs: DataFrame,
-        reference: DataFrame | None = None,
-        block_bytes: int = BLOCK_BYTES,
-    ) -> None:
-        def blocks_of(texts: DataFrame, *, counted: bool, wanted: bool) -> DataFrame:
-            roles = {"counted": F.lit(counted), "wanted": F.lit(wanted)}
-            return word_blocks(texts, block_bytes).withColumns(roles)
-
-        blocks = blocks_of(docs, counted=reference is None, wanted=True)
-        if reference is not None:
-            blocks = blocks.unionByName(blocks_of(reference, counted=True, wanted=False))
+    def __init__(self, docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES) -> None:
+        typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        blocks = typed.mapInArrow(partial(_split_into_blocks, block_bytes), _BLOCKS)
         self._scratch = scratch
-        self._blocks = scratch.table(blocks.withColumn("block", F.monotonically_increasing_id()))
-        self._parts, self.n_docs, self.n_words = self._blocks.selectExpr(
-            "greatest(count(*), 1)",
-            "coalesce(sum(n_docs) FILTER (WHERE counted), 0)",
-            "coalesce(sum(n_words) FILTER (WHERE counted), 0)",
+        self._blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), scratch)
+        self._n_blocks, self.n_docs, self.n_words = self._blocks.selectExpr(
+            "count(*)", "coalesce(sum(n_docs), 0)", "coalesce(sum(n_words), 0)"
         ).first()
 
+    def count_table(self, explode: Explode, own_use: bool) -> CountTable:
+        """Count the n-grams, in as many partitions as blocks, so that each is about as large.
+
+        A table for the corpus's `own_use` is only asked for n-grams that occur. It therefore need
+        not list the many that occur once.
+        """
+        parts, unlisted = max(self._n_blocks, 1), int(own_use)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _count_partition(batches, unlisted)
+
+        rows = self._exploded(explode, parts).groupBy("part").applyInArrow(count, _COUNTS)
+        return CountTable(stored(rows, self._scratch), parts, explode, unlisted)
+
     def join_counts(
         self,
-        explodes: Sequence[Callable[[Block], np.ndarray]],
+        tables: Sequence[CountTable],
         function: Callable[[Block, list[np.ndarray]], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Build one count table for each of `explodes`, and apply `function` to every block.
+        """Apply `function` to every block and, from each table, the counts of its n-grams.
 
-        An explode function lists a block's n-gram hashes, once per occurrence to be counted.
-        For each of them `function` gets how often the block's distinct n-grams, in ascending
-        order, occur in all other blocks together.
+        The counts are those of the block's distinct n-grams, in ascending order of their hashes.
         """
-        tables = len(explodes)
-        joined = (
-            self._counts_elsewhere(explode).withColumn("table", F.lit(table))
-            for table, explode in enumerate(explodes)
-        )
-        counts = reduce(DataFrame.unionByName, joined)
+        joined = (self._joined(table).withColumn("table", F.lit(n)) for n, table in enumerate(tables))
+        counts, numbers = reduce(DataFrame.unionByName, joined), range(len(tables))
 
         def apply(block: pa.Table, found: pa.Table) -> pa.Table:
             found = found.sort_by("part")
-            of_table = found["table"].to_numpy()
-            elsewhere = [_flat(found["elsewhere"].filter(of_table == n)) for n in range(tables)]
-            return function(Block.at(block, 0), elsewhere)
+            per_table = [_flat(found["counts"].filter(pc.equal(found["table"], n))) for n in numbers]
+            return function(Block.at(block, 0), per_table)
+
+        blocks = self._blocks.groupBy("block")
+        return blocks.cogroup(counts.groupBy("block")).applyInArrow(apply, schema)
+
+    def _exploded(self, explode: Explode, parts: int) -> DataFrame:
+        return self._blocks.mapInArrow(partial(_explode_blocks, explode, parts), _EXPLODED)
+
+    def _joined(self, table: CountTable) -> DataFrame:
+        """The table's counts for each exploded row. Its own rows have no block, and sort first."""
+        asked = self._exploded(table.explode, table.parts).drop("counts")
+        merged = (
+            table.rows.unionByName(asked, allowMissingColumns=True)
+            .repartition("part")
+            .sortWithinPartitions("part", "block")
+        )
+        return stored(merged.mapInArrow(partial(_merge_join, table.unlisted), _JOINED), self._scratch)
 
-        wanted = self._blocks.where("wanted")
-        return wanted.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(apply, schema)
 
-    def _counts_elsewhere(self, explode: Callable[[Block], np.ndarray]) -> DataFrame:
-        """With as many hash partitions as blocks, each is about as large as one block."""
-        exploded = self._blocks.mapInArrow(
-            partial(_explode_blocks, explode, self._parts), f"{_EXPLODED}, wanted boolean"
-        )
-        return self._scratch.table(exploded.groupBy("part").applyInArrow(_count_and_join, _JOINED))
+def _split_into_blocks(
+    block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in balanced_slices(sizes_of(batch["text"]), block_bytes):
+            doc_ids, words = batch["doc_id"][part], split_words(batch["text"][part])
+            yield pa.record_batch(
+                {
+                    "doc_ids": lists_of([0, len(doc_ids)], doc_ids),
+                    "offsets": lists_of([0, len(words.offsets)], words.offsets),
+                    "vocabulary": [words.vocabulary_hashes().tobytes()],
+                    "codes": [words.codes.tobytes()],
+                    "n_docs": [len(doc_ids)],
+                    "n_words": [len(words.codes)],
+                }
+            )
 
 
 def _explode_blocks(
-    explode: Callable[[Block], np.ndarray], parts: int, batches: Iterator[pa.RecordBatch]
+    explode: Explode, parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row per block and hash partition: the block's n-grams in it and their counts."""
     for batch in batches:
         for row in range(batch.num_rows):
             ngrams, counts = np.unique(explode(Block.at(batch, row)), return_counts=True)
-            counts = (counts * batch["counted"][row].as_py()).astype(np.int32)
             part = ((ngrams >> 32) * parts >> 32).view(np.int64)
             offsets = run_offsets(part)
             yield pa.record_batch(
                 {
-                    "part": part[offsets[:-1]],
                     "block": pa.repeat(batch["block"][row], len(offsets) - 1),
+                    "part": part[offsets[:-1]],
                     "ngrams": lists_of(offsets, ngrams.view(np.int64)),
-                    "counts": lists_of(offsets, counts),
-                    "wanted": pa.repeat(batch["wanted"][row], len(offsets) - 1),
+                    "counts": lists_of(offsets, counts.astype(np.int32)),
                 }
             )
 
 
-def _count_and_join(exploded: pa.Table) -> pa.Table:
-    """Build one hash partition of the count table, and join it to the n-grams that it holds."""
-    counts = exploded["counts"].combine_chunks()
-    own = _flat(exploded["counts"])
-    ngram = pa.array(_flat(exploded["ngrams"])).dictionary_encode().indices.to_numpy()
-    count_table = np.bincount(ngram, own).astype(np.int64)
-    elsewhere = lists_of(counts.offsets, count_table[ngram] - own)
-    joined = exploded.select(["block", "part"]).append_column("elsewhere", elsewhere)
-    return joined.filter(exploded["wanted"])
+def _count_partition(batches: Iterator[pa.RecordBatch], unlisted: int) -> pa.RecordBatch:
+    """Add up one partition's counts, holding about twice its distinct n-grams at most."""
+
+    def summed(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        ngrams, counts = map(np.concatenate, zip(*pieces))
+        coded = pa.array(ngrams).dictionary_encode()
+        return coded.dictionary.to_numpy(), np.bincount(coded.indices, counts).astype(np.int64)
+
+    waiting = []
+    for batch in batches:
+        if waiting and sum(len(ngrams) for ngrams, _ in waiting) >= 2 * len(waiting[0][0]):
+            waiting = [summed(waiting)]
+        waiting.append((_flat(batch["ngrams"]), _flat(batch["counts"])))
+    ngrams, counts = summed(waiting)
+    listed = np.flatnonzero(counts > unlisted)
+    return pa.record_batch(
+        {
+            "part": batch["part"][:1],
+            "ngrams": lists_of([0, len(listed)], ngrams[listed]),
+            "counts": lists_of([0, len(listed)], counts[listed]),
+        }
+    )
+
+
+def _merge_join(unlisted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each block's row from the table row before it, which may be in an earlier batch."""
+    carried = []
+    for batch in batches:
+        asked = batch.filter(batch["block"].is_valid())
+        table = pa.Table.from_batches([*carried, batch.filter(batch["block"].is_null())])
+        places = pc.index_in(asked["ngrams"].flatten(), pa.array(_flat(table["ngrams"])))
+        counts = pa.array(_flat(table["counts"])).take(places).fill_null(unlisted)
+        answers = lists_of(asked["ngrams"].offsets, counts)
+        yield asked.select(["block", "part"]).append_column("counts", answers)
+        carried = table[-1:].to_batches()
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from poolsight.llm.language_model import stupid_backoff_scores
+from poolsight.session import session_config
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -52,7 +53,8 @@ def test_each_document_is_scored_by_all_the_others(spark, order, block_bytes):
         doc_id: score_by_recursion(text, lambda ngram: total[ngram] - own[doc_id][ngram], order)
         for doc_id, text in enumerate(texts)
     }
-    scores = stupid_backoff_scores(documents(spark, texts), order=order, block_bytes=block_bytes)
+    with session_config(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        scores = stupid_backoff_scores(documents(spark, texts), None, order, block_bytes=block_bytes)
     assert by_id(scores, "log10_score") == pytest.approx(expected)
 
 
