@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poolsight.llm import decontamination, exact_dedup, near_dedup, pieces, quality, queries
-from poolsight.llm.frames import Scratch, tokenizer_path
-from poolsight.sources.files import staged
+from poolsight.llm.frames import stored, tokenizer_path
+from poolsight.sources.files import Scratch, staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in filters:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+            docs = stored(stage(spark, docs, sf_dir), scratch)
         return staged(encode(spark, docs, sf_dir))
