@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from poolsight.llm import queries, queries_sql
+from poolsight.llm import cli, queries, queries_sql
 from poolsight.llm.frames import tokenizer_path
 from tests.llm.support import by_id
 from tests.llm.test_near_dedup import classes_by_all_pairs
@@ -95,3 +95,9 @@ def test_shards_hold_every_document_once(spark, sample_dir, texts):
         (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows")
         for doc_id, text in texts.items()
     ]
+
+
+def test_the_command_line_names_a_query_unless_it_is_given_one():
+    expected = {"query": queries.url_verdicts, "data_dir": "in", "output": "out"}
+    assert vars(cli.parse(argv=["url_verdicts", "in", "out"])) == expected
+    assert vars(cli.parse(queries.url_verdicts, ["in", "out"])) == expected
