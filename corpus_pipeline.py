@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolsight.llm import decontamination, exact_dedup, near_dedup, pieces, quality, queries
+from poolsight.llm import cli, decontamination, exact_dedup, near_dedup, pieces, quality, queries
 from poolsight.llm.frames import stored, tokenizer_path
 from poolsight.sources.files import Scratch, staged
 
@@ -61,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = stored(stage(spark, docs, sf_dir), scratch)
         return staged(encode(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    cli.main(run)
