@@ -34,7 +34,7 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Keep large rows until the scratch folder goes, and let Spark free the shuffles that made them.
+    """Keep large rows in the scratch folder, and let Spark free the shuffles that made them.
 
     Whatever outlives the folder must be `materialized` before.
     """

@@ -52,7 +52,8 @@ def stupid_backoff_scores(
     with Scratch(docs.sparkSession) as scratch:
         corpus, own = Corpus(docs, scratch, block_bytes), reference is None
         counted = corpus if own else Corpus(reference, scratch, block_bytes)
-        tables = [counted.count_table(partial(_exploded, order=n), own) for n in range(1, order + 1)]
+        explodes = (partial(_exploded, order=n) for n in range(1, order + 1))
+        tables = [counted.count_table(explode, own) for explode in explodes]
         score = partial(_score_block, corpus_words=counted.n_words, backoff=backoff, counted=own)
         scores = materialized(corpus.join_counts(tables, score, _SCORES))
     return scores.withColumn("perplexity", F.expr("power(10, try_divide(-log10_score, n_words))"))

@@ -122,12 +122,13 @@ class Corpus:
 
         The counts are those of the block's distinct n-grams, in ascending order of their hashes.
         """
-        joined = (self._joined(table).withColumn("table", F.lit(n)) for n, table in enumerate(tables))
+        joined = (self._joined(one).withColumn("table", F.lit(n)) for n, one in enumerate(tables))
         counts, numbers = reduce(DataFrame.unionByName, joined), range(len(tables))
 
         def apply(block: pa.Table, found: pa.Table) -> pa.Table:
             found = found.sort_by("part")
-            per_table = [_flat(found["counts"].filter(pc.equal(found["table"], n))) for n in numbers]
+            of_table = found["table"].to_numpy()
+            per_table = [_flat(found["counts"].filter(of_table == n)) for n in numbers]
             return function(Block.at(block, 0), per_table)
 
         blocks = self._blocks.groupBy("block")
@@ -144,7 +145,8 @@ class Corpus:
             .repartition("part")
             .sortWithinPartitions("part", "block")
         )
-        return stored(merged.mapInArrow(partial(_merge_join, table.unlisted), _JOINED), self._scratch)
+        answers = merged.mapInArrow(partial(_merge_join, table.unlisted), _JOINED)
+        return stored(answers, self._scratch)
 
 
 def _split_into_blocks(

@@ -55,7 +55,8 @@ def passes_routing_check(candidate: Column) -> Column:
 
 def _has_byte_parts(candidate: Column) -> Column:
     return F.forall(
-        F.split(candidate, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))
+        F.split(candidate, r"\."),
+        lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)),
     )
 
 
@@ -266,7 +267,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         reach = F.pow(2, power).cast("int")
         return F.transform(
             totals,
-            lambda total, at: F.when(at < reach, total).otherwise(combine(totals[at - reach], total)),
+            lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)),
         )
 
     def scanned(start: Column) -> Column:

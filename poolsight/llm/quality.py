@@ -129,7 +129,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that `score_quality` gives at least `threshold`, with all their columns unchanged."""
+    """The rows that `score_quality` gives at least `threshold`, with all columns unchanged."""
     return docs.where(_score(docs.sparkSession, model) >= threshold)
 
 

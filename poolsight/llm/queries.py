@@ -96,7 +96,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, and the site `rule` or else `pattern` that says so."""
+    """Whether each page is allowed or blocked, and by which site `rule` or else `pattern`."""
     sites = _constants(spark, SITES, "host", "path", "verdict")
     wildcards = _constants(spark, WILDCARDS, "pattern", "host_only", "verdict")
     rules = url_filter.site_rules(sites).unionByName(url_filter.wildcard_rules(wildcards))

@@ -48,7 +48,8 @@ ORDER BY page_id, length(rule) DESC, length(w.pattern) DESC, w.verdict DESC, w.p
 
 LANGUAGE_MODEL_SCORES = f"""
 WITH ngrams AS (
-    SELECT *, lag(word) OVER text || ' ' || word AS two, lag(word, 2) OVER text || ' ' || two AS three
+    SELECT *, lag(word) OVER text || ' ' || word AS two,
+        lag(word, 2) OVER text || ' ' || two AS three
     FROM ({_words("documents", "doc_id")}) WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 ), counted AS (
     SELECT doc_id, place, greatest(count(*) OVER () - n_words, 1) AS c0,

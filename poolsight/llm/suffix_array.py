@@ -46,7 +46,7 @@ class SuffixArray:
     def _first_at_least(
         self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int
     ) -> np.ndarray:
-        """In ranges that agree on `depth` tokens, the first rank whose next token is not smaller."""
+        """In ranges that agree on `depth` tokens, the first rank whose next one is no smaller."""
         low, high = low.copy(), high.copy()
         while len(open_ranges := np.flatnonzero(low < high)):
             middle = (low[open_ranges] + high[open_ranges]) // 2

@@ -19,7 +19,7 @@ _CHUNK = 1 << 14
 def consistent_samples(
     offsets: np.ndarray, keys: np.ndarray, weights: np.ndarray, samples: int, seed: int
 ) -> np.ndarray:
-    """A row of `samples` hashed samples for each run of keys with positive weights; none is empty."""
+    """A row of hashed samples for each run of keys. Weights are positive and no run is empty."""
     salts = np.random.default_rng(seed).integers(0, 2**64, (samples, 3, 1), np.uint64)
     drawn = np.empty((len(offsets) - 1, samples), np.uint64)
     for sets in balanced_slices(np.diff(offsets), _CHUNK):

@@ -83,8 +83,10 @@ def test_the_longest_matches_and_their_places_are_reported(spark):
         " ".join(item[:9]),
         " ".join(item[9:18]),
     ]
-    found = benchmark_matches(documents(spark, texts, partitions=1), benchmark(spark, [(7, " ".join(item))]))
-    assert rows_of(found, "doc_id", "matches") == [(0, [(2, 27, "7"), (30, 10, "7")]), (1, []), (2, [])]
+    items = benchmark(spark, [(7, " ".join(item))])
+    found = benchmark_matches(documents(spark, texts, partitions=1), items)
+    quotations = [(2, 27, "7"), (30, 10, "7")]
+    assert rows_of(found, "doc_id", "matches") == [(0, quotations), (1, []), (2, [])]
 
 
 def test_each_row_is_dropped_by_its_own_text(spark):

@@ -16,7 +16,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows, rows_of
 
-TEXTS = [*ODD_TEXTS, *ODD_TEXTS[::2], *["a third of all rows"] * 60, *"abab" * 9, *map(str, range(60))]
+TEXTS = [*ODD_TEXTS, *ODD_TEXTS[::2], *["a third of all"] * 60, *"abab" * 9, *map(str, range(60))]
 SALTINGS = {
     "default": SALTING,
     "all salted": Salting(min_rows=1),

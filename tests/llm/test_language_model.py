@@ -54,7 +54,8 @@ def test_each_document_is_scored_by_all_the_others(spark, order, block_bytes):
         for doc_id, text in enumerate(texts)
     }
     with session_config(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        scores = stupid_backoff_scores(documents(spark, texts), None, order, block_bytes=block_bytes)
+        docs = documents(spark, texts)
+        scores = stupid_backoff_scores(docs, order=order, block_bytes=block_bytes)
     assert by_id(scores, "log10_score") == pytest.approx(expected)
 
 

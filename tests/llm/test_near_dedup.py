@@ -21,7 +21,6 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows_of
 
 
 def weighted_jaccard(first, second):
@@ -44,7 +43,7 @@ def classes_by_all_pairs(texts):
     for doc_id, counts in tf.items():
         for shingle in counts:
             holders[shingle].append(doc_id)
-    overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
+    overlapping = {pair for ids in {*map(tuple, holders.values())} for pair in combinations(ids, 2)}
     classes = {doc_id: {doc_id} for doc_id in tf}
     for first, second in overlapping:
         if weighted_jaccard(weights[first], weights[second]) >= 0.8:

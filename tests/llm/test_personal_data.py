@@ -59,7 +59,7 @@ def test_spans_equal_a_plain_scan(spark):
     pick = random.Random(0)
     texts = ["".join(pick.choices(FRAGMENTS, k=pick.randint(1, 25))) for _ in range(4000)]
     texts += [*ODD_TEXTS[:13], " é ".join(texts[:1500])]
-    found = [[span[:3] for span in spans if span.kind in PLAIN_RULES] for spans in spans_of(spark, texts)]
+    found = [[s[:3] for s in spans if s.kind in PLAIN_RULES] for spans in spans_of(spark, texts)]
     assert found == list(map(spans_by_scanning, texts))
     assert {span[0] for span in found[-1]} == set(PLAIN_RULES)
 
@@ -84,13 +84,13 @@ def test_checksums_confirm_and_context_words_move_the_score(spark):
         "routing 123456780": [("routing", 0.55)],
         "routing 123456781": [],
     }
-    found = [[(span.kind, span.score) for span in spans] for spans in spans_of(spark, list(expected))]
+    found = [[(s.kind, s.score) for s in spans] for spans in spans_of(spark, list(expected))]
     assert found == list(expected.values())
 
 
 def test_masks_replace_spans_and_merge_where_they_overlap(spark):
     expected = {
-        f"é\N{GRINNING FACE} a@b.example, 10.0.0.1;{CARD}": "é\N{GRINNING FACE} <EMAIL>, <IP>;<CARD>",
+        f"é\N{ROCKET} a@b.example, 10.0.0.1;{CARD}": "é\N{ROCKET} <EMAIL>, <IP>;<CARD>",
         "me@10.0.0.1.example wrote": "<EMAIL> wrote",
         "nothing here": "nothing here",
         "": "",

@@ -14,7 +14,8 @@ SOURCES = {"hot": 1500, "large": 1103, "small": 97, None: 250, "": 31, "single":
 
 
 def corpus(spark, sources=SOURCES):
-    return spark.createDataFrame(enumerate(Counter(sources).elements()), "doc_id long, source string")
+    rows = enumerate(Counter(sources).elements())
+    return spark.createDataFrame(rows, "doc_id long, source string")
 
 
 def assert_equal_and_gapless(rows, shards):
@@ -49,7 +50,8 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
 def test_sources_of_one_row_are_spread_over_all_shards(spark):
     sources = {"hot": 1000, **{f"tiny{number}": 1 for number in range(1000)}}
     tiny = assign_shards(corpus(spark, sources), 4).where("source <> 'hot'")
-    assert [n for _, n in rows_of(tiny.groupBy("shard").count())] == pytest.approx([250] * 4, abs=30)
+    per_shard = [count for _, count in rows_of(tiny.groupBy("shard").count())]
+    assert per_shard == pytest.approx([250] * 4, abs=30)
 
 
 @pytest.mark.parametrize("shards", [1, 3, 16])

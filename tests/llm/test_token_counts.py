@@ -40,7 +40,8 @@ def whole_text_lengths(path, texts):
 )
 def test_counts_equal_those_of_whole_texts(spark, name, batch_bytes):
     pick, path = random.Random(0), tokenizer_path(name)
-    texts = ODD_TEXTS + ["".join(pick.choices(FRAGMENTS, k=pick.randint(1, 30))) for _ in range(3000)]
+    jumbled = ("".join(pick.choices(FRAGMENTS, k=pick.randint(1, 30))) for _ in range(3000))
+    texts = [*ODD_TEXTS, *jumbled]
     counted = count_tokens(documents(spark, texts), path, batch_bytes)
     expected = whole_text_lengths(path, [text or "" for text in texts])
     assert by_id(counted, "n_tokens") == dict(enumerate(expected))
@@ -48,7 +49,7 @@ def test_counts_equal_those_of_whole_texts(spark, name, batch_bytes):
 
 def test_repeated_rows_and_other_columns_pass_through(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "a b", None], [1, 1, None]))
-    counted = count_tokens(docs.selectExpr("*", "'old' n_tokens"), tokenizer_path(COUNTING_TOKENIZER))
+    counted = count_tokens(docs.selectExpr("*", "'?' n_tokens"), tokenizer_path(COUNTING_TOKENIZER))
     assert rows_of(counted, "doc_id", "n_tokens") == [(1, 2), (1, 2), (None, 0)]
     assert_clashing_columns_kept(counted)
 

@@ -15,12 +15,12 @@ HOSTS = [
     *("notexample.com", "example.com.org", "x.net", "xnet", "example.com:80", "me@example.com"),
     *("É.net", "é.example.com", ".com", "example.com.", "", "a\nb.net", "exampleXcom"),
 ]
-PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/a?b#c", "/es/x", "?/en/", "#/fr/", "/x/example.com/en/"]
-ODD_URLS = [None, "", "example.com/en/", "://", "a://net/fr/b://com/", "x://net/es/" + "y/" * 50_000]
+PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/a?b#c", "/es/x", "?/en/", "#/fr/", "/example.com/en/"]
+ODD_URLS = [None, "", "example.com/en/", "://", "a://net/fr/b://com/", "x://net/es/" + "y/" * 10**5]
 
 
 def pages(spark, urls, ids=None):
-    return spark.createDataFrame(list(zip(ids or range(len(urls)), urls)), "page_id long, url string")
+    return spark.createDataFrame([*zip(ids or range(len(urls)), urls)], "page_id long, url string")
 
 
 def sites(spark, rows=SITES):
@@ -91,7 +91,8 @@ def test_each_rule_is_indexed_under_its_rarest_token(spark):
 
 def test_repeated_rows_null_ids_and_other_columns(spark):
     rows = pages(spark, ["x://net/es/"] * 3 + ["x://com/"], [1, 1, None, None])
-    judged = url_filter.judge_urls(with_clashing_columns(rows).selectExpr("*", "1 host"), sites(spark))
+    rows = with_clashing_columns(rows).selectExpr("*", "1 AS host")
+    judged = url_filter.judge_urls(rows, sites(spark))
     verdicts = [(1, "block"), (1, "block"), (None, "allow"), (None, "block")]
     assert rows_of(judged, "page_id", "verdict") == verdicts
     assert_native(judged)
