@@ -83,7 +83,10 @@ def merged_masks(rows: DataFrame, keys: Sequence[str], masks: Sequence[str]) ->
 def new_bits(
     rows: DataFrame, known: DataFrame, keys: Sequence[str], masks: Sequence[str]
 ) -> DataFrame:
-    """One row per `keys` with bits that `known` lacks: those in `masks`, the rest in `known_<mask>`."""
+    """One row for each `keys` with bits that `known` lacks.
+
+    Each of `masks` holds only the new bits, and `known_<mask>` those that were there before.
+    """
     seen = {mask: f"bit_or(IF(side = 'known', {mask}, 0))" for mask in masks}
     return (
         stacked({"new": rows, "known": known}, "side")

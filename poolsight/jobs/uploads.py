@@ -64,7 +64,7 @@ def catalog_upload_upsert(
 ) -> DataFrame:
     """Apply uploaded titles to the stored catalogue, which starts as a copy of `titles`.
 
-    Broken lines and lines without an id are quarantined. An old file that is sent again never undoes
+    Broken lines and lines without an id are quarantined. An old file that is resent never undoes
     a newer one. Returns the merged catalogue.
     """
     store = store or Store(spark)

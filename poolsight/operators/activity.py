@@ -97,7 +97,9 @@ def key_events(tables: Tables, period: Period | None, rules: Rules = RULES) -> D
     )
 
 
-def event_masks(events: DataFrame, by: Sequence[str] = (), also: Iterable[Column] = ()) -> DataFrame:
+def event_masks(
+    events: DataFrame, by: Sequence[str] = (), also: Iterable[Column] = ()
+) -> DataFrame:
     """One row per customer and block, with a mask of their days in each log, named after it.
 
     `also` are further aggregates to compute in the same pass.

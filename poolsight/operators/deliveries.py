@@ -64,10 +64,11 @@ def delivery_counts(log: DataFrame, name: str, since: date | None, late_days: in
 
 
 def delivery_findings(counts: DataFrame) -> DataFrame:
-    """For every load day and log: its COUNTS, its `status`, and whether the whole day is `ready`."""
+    """For every load day and log: its COUNTS, its `status`, and whether the day is `ready`."""
     names = F.explode(F.array(*map(F.lit, LOGS))).alias("expected")
     own_counts = (F.expr(f"sum(IF(tbl = expected, {count}, 0)) AS {count}") for count in COUNTS)
-    week_before = Window.partitionBy("tbl").orderBy(F.unix_date("loaded_on")).rangeBetween(-WEEK, -1)
+    in_order = Window.partitionBy("tbl").orderBy(F.unix_date("loaded_on"))
+    week_before = in_order.rangeBetween(-WEEK, -1)
     is_short = SHORT_FACTOR * WEEK * F.col("rows") < F.sum("rows").over(week_before)
     status = F.when(F.col("rows") == 0, "missing").when(is_short, "short").otherwise("ok")
     return (

@@ -97,18 +97,21 @@ FROM (SELECT *, cume_dist() OVER (ORDER BY active_days) AS share FROM usage) GRO
 
 SUBSCRIBER_COHORT_DEMAND = f"""
 WITH {ACTIVITY}, purchases AS (
-    SELECT DISTINCT customer_id, date_trunc('month', subscribed_on)::DATE AS month_start, 1 AS bought
+    SELECT DISTINCT customer_id, date_trunc('month', subscribed_on)::DATE AS month_start,
+        1 AS bought
     FROM entitling WHERE customer_id <> 0 AND subscribed_on IS NOT NULL
 ), uses AS (
     SELECT DISTINCT customer_id, date, date_trunc('month', date)::DATE AS month_start FROM activity
 ), cells AS (
     SELECT *, count(date) OVER (PARTITION BY cohort_month, date) AS keys
     FROM (SELECT customer_id, min(month_start) AS cohort_month FROM purchases GROUP BY ALL)
-    JOIN (SELECT date AS month_start FROM calendar WHERE day(date) = 1) ON month_start >= cohort_month
+    JOIN (SELECT date AS month_start FROM calendar WHERE day(date) = 1)
+        ON month_start >= cohort_month
     LEFT JOIN purchases USING (customer_id, month_start)
     LEFT JOIN uses USING (customer_id, month_start)
 )
-SELECT cohort_month, month_start, date_diff('month', cohort_month, month_start)::INT AS months_since,
+SELECT cohort_month, month_start,
+    date_diff('month', cohort_month, month_start)::INT AS months_since,
     count(DISTINCT customer_id) AS cohort_size,
     count(DISTINCT customer_id) FILTER (bought = 1) AS buyers,
     count(DISTINCT customer_id) FILTER (date IS NOT NULL) AS key_users,

@@ -138,7 +138,8 @@ class Ledger:
         live: dict[int, list[_Piece]] = {}
         for piece in pieces:
             if piece.run <= run:
-                live[piece.bucket] = [*live.get(piece.bucket, ()), piece] if piece.added else [piece]
+                earlier = live.get(piece.bucket, []) if piece.added else []
+                live[piece.bucket] = [*earlier, piece]
         return live
 
     def _remove_own_outdated(

@@ -116,7 +116,7 @@ class Store:
         stored = self.appended(name, rows.schema)
         missing = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
         if not (SparkPath(self.spark, self.path(name)).exists() and missing.isEmpty()):
-            # In a shared folder, Hadoop would also commit the files that a killed write left behind.
+            # In a shared folder, Hadoop would also commit the files left by a killed write.
             self.save_part(name, missing, uuid.uuid4().hex)
         self.declare(name, rows.schema, nested=True)
 

@@ -84,7 +84,7 @@ class _Closing:
         self.progress = VersionedTable(store, PROGRESS_TABLE, load_days)
 
     def take(self, rows: DataFrame, run: int) -> None:
-        """Count a batch's timely activity, set its other rows aside, and publish what has closed."""
+        """Count a batch's timely activity, set untimely rows aside, and publish what has closed."""
         published = self._store.appended(CLOSED_TABLE, schema_of(date=DATE))
         reason = set_aside_reason(self._feed.late_days, published.agg(F.max("date")).first()[0])
         with cached(sorted_out(rows, self._locked, reason)) as batch:
@@ -101,12 +101,12 @@ class _Closing:
         self.publish(caught_up=self._feed.max_files is None)
 
     def publish(self, caught_up: bool) -> None:
-        """Append the days that have closed. While files may wait, the slowest log holds them open."""
+        """Append the days that have closed. While files may wait, the slowest log has a say."""
         series, late_days = self._series.table.read(), self._feed.late_days
         newest = series.select(F.max("date")).scalar()
         closed = series.where(F.datediff(newest, "date") >= late_days + 2)
         if not caught_up:
-            slowest = min(day or date.min for day in self.progress.read().first())
+            slowest = min(day or date.min for day in self.progress.read().first() or [None])
             closed = closed.where(f"datediff(DATE'{slowest}', date) > {late_days}")
         self._store.append_missing(CLOSED_TABLE, closed.select("date", KEYS), ["date"])
 
@@ -128,5 +128,5 @@ def stream_closed_days(
         closing = _Closing(store, folder["titles"], subscriptions_of, settings)
         writer = in_runs(stacked(logs, "source"), closing.take, closing.progress)
         run_stream(CLOSED_TABLE, writer, store, settings)
-    closing.publish(caught_up=True)
+    closing.publish(caught_up=settings.feed.interval is None)
     return store.table(CLOSED_TABLE)

@@ -128,9 +128,9 @@ def _follow_devices(
         def deliver(requests: DataFrame, run: int) -> None:
             with (
                 cached(devices.load_day_masks(requests, settings.rules)) as masks,
-                cached(keep_subscribers(masks, subscriptions_of(masks), settings.rules)) as entitled,
+                cached(keep_subscribers(masks, subscriptions_of(masks), settings.rules)) as kept,
             ):
-                take(entitled, run)
+                take(kept, run)
 
         requests = folder.stream(REQUEST_LOG, settings.feed.max_files).drop("requested_on")
         run_stream(name, in_runs(requests, deliver, last_written), store, settings)

@@ -52,7 +52,8 @@ WITH {ACTIVITY}, uses AS (
     SELECT *, loaded_on - lag(loaded_on) OVER (PARTITION BY device_id ORDER BY loaded_on) AS pause
     FROM (SELECT DISTINCT device_id, loaded_on FROM entitled_requests WHERE device_id IS NOT NULL)
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause >= 30) OVER (PARTITION BY device_id ORDER BY loaded_on) AS lease,
+    SELECT *,
+        count(*) FILTER (pause >= 30) OVER (PARTITION BY device_id ORDER BY loaded_on) AS lease,
         max(loaded_on) OVER () AS latest
     FROM uses
 )

@@ -168,7 +168,8 @@ def test_a_contract_is_in_force_for_thirty_days(run):
 
 
 def test_the_alert_starts_at_exactly_four_fifths_of_the_holding_in_force(run):
-    steps = [(1, "2020-04-02", 9), (2, "2020-04-02", 5), (3, "2020-04-04", 0), (4, "2020-04-05", 32)]
+    steps = [(1, "2020-04-02", 9), (2, "2020-04-02", 5)]
+    steps += [(3, "2020-04-04", 0), (4, "2020-04-05", 32)]
     demand_by_day = {f"2020-04-0{on}": count for on, count in enumerate([1, 4, 3, 1, 1], start=1)}
     table = run(
         dashboard.stream_utilization,

@@ -203,8 +203,9 @@ def test_the_dashboard_refuses_to_resume_with_another_alert_level(spark, empty_d
 
 
 def test_reading_one_day_of_accepted_requests_opens_no_other(spark, tmp_path, store):
-    rows = [request(1, "m", "2020-04-03"), request(1, "m", "2020-04-04"), request(2, "m", "2020-04-04")]
-    data_dir = write_tables(tmp_path / "data", subscriptions=[subscription(1, 60)], key_requests=rows)
+    rows = [request(who, "m", f"2020-04-0{on}") for who, on in ((1, 3), (1, 4), (2, 4))]
+    tables = {"subscriptions": [subscription(1, 60)], "key_requests": rows}
+    data_dir = write_tables(tmp_path / "data", **tables)
     live_requests.stream_request_validation(spark, data_dir, store=store)
     # The other files are corrupted on purpose: reading them would fail the query.
     for path in tmp_path.glob("store/validated_requests/*/*/*.parquet"):
