@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
@@ -81,11 +81,16 @@ def batched_udf(
 ) -> Callable[[Column | str], Column]:
     """A column function that sees its values in Arrow batches of about `budget` bytes.
 
-    `prepare` runs once per task and returns the function that maps one batch to its results.
+    `prepare` runs once per Python worker and returns the function that maps one batch to its
+    results, so models are loaded and memos are filled once for many tasks.
     """
+    # A worker keeps its copy of a broadcast value for as long as its tasks use it.
+    prepared = SparkSession.active().sparkContext.broadcast([])
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
+        if not prepared.value:
+            prepared.value.append(prepare())
+        (function,) = prepared.value
         for batch in batches:
             for part in balanced_slices(sizes_of(batch), budget):
                 yield function(batch[part])

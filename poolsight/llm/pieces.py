@@ -1,15 +1,14 @@
 """SentencePiece encoding and decoding of a text column, for unigram and BPE models.
 
 The sentencepiece library reads the model file and normalizes the texts. They are then cut into
-words, each distinct word is segmented by `viterbi.Segmenter`, and Arrow gathers the ids. They
-equal the ids that the library's own encoder gives.
+words, wherever no piece can reach across. Each distinct word is segmented by `viterbi.Segmenter`,
+and Arrow gathers the ids. They equal the ids that the library's own encoder gives.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ from poolsight.llm.viterbi import Segmenter
 # The character that stands for a space in pieces.
 SPACE = "▁"
 
+_CLASSES = 2039
+
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and `round_trip` for each whole `text`.
@@ -72,8 +73,7 @@ class _Encoder:
                 self._byte_ids[_byte_of(piece)] = number
             elif not any(test(number) for test in reserved):
                 self._ids[piece] = number
-        if any(SPACE in piece.lstrip(SPACE) for piece in self._ids):
-            raise ValueError("models whose pieces reach across words are not supported")
+        self._separable = _separable_pairs(self._ids)
 
         scores = {piece: processor.get_score(number) for piece, number in self._ids.items()}
         # A BPE model stores whole ranks where a unigram model stores log probabilities.
@@ -84,31 +84,28 @@ class _Encoder:
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         normalized = [self._model.normalize(text) for text in texts.to_pylist()]
         offsets, data = bytes_of(pa.array(normalized, pa.large_string()))
-        first_word, words = cut_texts(offsets, data, _word_starts(data))
+        character_starts = np.flatnonzero(data & 0xC0 != 0x80)
+        cuts = character_starts[1:][self._separable[_neighbours("".join(normalized))]]
+        first_word, words = cut_texts(offsets, data, cuts)
         by_word = self._encode_words(words)
-        ids = lists_of(by_word.offsets.to_numpy()[first_word], by_word.values)
+        ids = _merge_runs(
+            by_word.offsets.to_numpy()[first_word], by_word.values.to_numpy(), self._model.unk_id()
+        )
         round_trip = pc.equal(self._decode(ids), texts.cast(pa.binary()))
         return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
 
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
-        ids, offsets = array("i"), [0]
+        """Characters that no piece covers become their bytes, or unknown if the model has none."""
+        ids, offsets, unknown = array("i"), [0], self._model.unk_id()
         for word in words.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            pieces = self._segment(word)
-            known = list(map(self._ids.get, pieces))
-            ids.extend(self._with_fallback(pieces) if None in known else known)
+            for piece in self._segment(word):
+                if piece in self._ids:
+                    ids.append(self._ids[piece])
+                else:
+                    ids.extend(self._byte_ids.get(byte, unknown) for byte in piece.encode())
             offsets.append(len(ids))
         return lists_of(offsets, np.array(ids, np.int32))
 
-    def _with_fallback(self, pieces: list[str]) -> Iterator[int]:
-        """Unknown characters become their bytes, or one unknown token if the model has no bytes."""
-        for known, run in groupby(pieces, self._ids.__contains__):
-            if known:
-                yield from map(self._ids.get, run)
-            elif self._byte_ids:
-                yield from map(self._byte_ids.get, "".join(run).encode())
-            else:
-                yield self._model.unk_id()
-
 
 class _Decoder:
     """Turns a batch of id lists into the bytes of their texts."""
@@ -141,9 +138,21 @@ def _byte_of(piece: str) -> int:
     return int(piece[1:-1], 16)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Where a run of SPACE characters begins in UTF-8. No piece reaches across such a place."""
-    first, second, third = SPACE.encode()
-    spaces = np.flatnonzero(data[:-2] == first)
-    spaces = spaces[(data[spaces + 1] == second) & (data[spaces + 2] == third)]
-    return spaces[np.diff(spaces, prepend=-4) > 3]
+def _neighbours(text: str) -> np.ndarray:
+    """A hash of every pair of adjacent characters."""
+    classes = np.frombuffer(text.encode("utf-32-le"), np.uint32) % _CLASSES
+    return classes[:-1] * _CLASSES + classes[1:]
+
+
+def _separable_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """By its hash, whether no piece holds a pair of characters. A collision only spares a cut."""
+    separable = np.ones(_CLASSES**2, bool)
+    separable[np.concatenate([_neighbours(piece) for piece in pieces])] = False
+    return separable
+
+
+def _merge_runs(offsets: np.ndarray, ids: np.ndarray, unknown: int) -> pa.ListArray:
+    """The ids as one list per text, with every run of unknown tokens cut down to one."""
+    found = np.flatnonzero(ids == unknown)
+    repeats = np.setdiff1d(found[1:][np.diff(found) == 1], offsets)
+    return lists_of(offsets - np.searchsorted(repeats, offsets), np.delete(ids, repeats))

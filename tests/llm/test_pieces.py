@@ -1,6 +1,7 @@
 """Piece encoding equals the sentencepiece library, and decoding undoes it."""
 
 import random
+import struct
 
 import pytest
 import sentencepiece
@@ -77,6 +78,29 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model_file, librar
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def unigram_model(scores):
+    """The file of a made-up model without byte pieces, in its protocol buffer format."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def entry(piece, score, kind):
+        return field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    return entry("<unk>", 0, 2) + b"".join(entry(*scored, 1) for scored in scores.items())
+
+
+def test_a_unigram_model_without_bytes_equals_the_library_too(spark, tmp_path):
+    pick, path = random.Random(0), tmp_path / "unigram.model"
+    longer = ("".join(pick.choices("abé▁", k=pick.randint(2, 4))) for _ in range(12))
+    vocabulary = [*"abé▁", *longer]
+    path.write_bytes(unigram_model({piece: -pick.uniform(1, 9) for piece in vocabulary}))
+    texts = ["".join(pick.choices("aabbéé  ?日", k=pick.randint(0, 12))) for _ in range(300)]
+    expected = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)
+    encoded = pieces.encode(documents(spark, texts), str(path))
+    assert by_id(encoded, "token_ids") == dict(enumerate(expected))
+
+
 def test_the_space_mark_itself_is_reported_as_no_round_trip(spark, model_file, library):
     row = pieces.encode(documents(spark, ["a▁b ▁"]), model_file).first()
     assert (row.token_ids, row.round_trip) == (library.encode("a▁b ▁"), False)
