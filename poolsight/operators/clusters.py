@@ -8,13 +8,13 @@ and Beyond" (2014). The number of passes grows with the logarithm of the longest
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions import components
+from poolsight.functions.frames import splittable
 from poolsight.operators.activity import is_real_customer
 from poolsight.settings import RULES, Rules
 from poolsight.sources.files import checkpointed
@@ -25,7 +25,6 @@ cloudpickle.register_pickle_by_value(components)
 # Device ids that stand for "unknown" and must not link anybody.
 PLACEHOLDER_DEVICES = ("", "00:00:00:00:00:00")
 EDGES_PER_TASK = 1_000_000
-SALTS = 1024
 
 
 def account_device_clusters(
@@ -39,7 +38,7 @@ def account_device_clusters(
         .distinct()
     )
     # A device belongs to its smallest customer, and links the others to that one only.
-    owned = _with_totals(pairs, "device_id", "customer_id", F.min, {"owner": "customer_id"})
+    owned = _with_totals(pairs, "device_id", "min(customer_id) AS owner")
     uses = checkpointed(owned.groupBy("customer_id", "owner").count())
     links = uses.where("customer_id <> owner").selectExpr("customer_id AS high", "owner AS low")
     roots = connected_components(links, edges_per_task).selectExpr("high AS customer_id", "low")
@@ -49,9 +48,9 @@ def account_device_clusters(
         .join(roots, "customer_id", "left")
         .selectExpr("customer_id", "coalesce(low, customer_id) AS cluster_id", "devices")
     )
-    sizes = {"cluster_customers": "1L", "cluster_devices": "devices"}
-    sized = _with_totals(members, "cluster_id", "customer_id", F.sum, sizes)
-    return sized.select("customer_id", "cluster_id", *sizes)
+    sizes = ("count(*) AS cluster_customers", "sum(devices) AS cluster_devices")
+    sized = _with_totals(members, "cluster_id", *sizes)
+    return sized.select("customer_id", "cluster_id", "cluster_customers", "cluster_devices")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -85,31 +84,20 @@ def _progress(edges: DataFrame) -> tuple[int, int]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
     around = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-    smallest = _with_totals(around, "node", "other", F.min, {"low": "least(node, other)"})
+    smallest = _with_totals(around, "node", "min(least(node, other)) AS low")
     return smallest.where("other > node").selectExpr("other AS high", "low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    smallest = _with_totals(edges, "high", "low", F.min, {"root": "low"})
+    smallest = _with_totals(edges, "high", "min(low) AS root")
     return smallest.selectExpr("IF(low = root, high, low) AS high", "root AS low").distinct()
 
 
-def _with_totals(
-    rows: DataFrame,
-    key: str,
-    spread: str,
-    combine: Callable[[Column | str], Column],
-    totals: Mapping[str, str],
-) -> DataFrame:
-    """Add to each row its group's `totals`: SQL expressions reduced by `combine`, by column name.
+def _with_totals(rows: DataFrame, key: str, *totals: str) -> DataFrame:
+    """Add to each row the `totals` of its group, which are named SQL aggregates.
 
-    Groups are salted by `spread` both to aggregate and to join back, so one huge device or cluster
-    is shared by many tasks.
+    Tasks aggregate before the shuffle and the join can be split, so one huge device or cluster is
+    shared by many tasks.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread}), {SALTS}) AS salt")
-    partial = salted.groupBy(key, "salt").agg(
-        *(combine(F.expr(value)).alias(name) for name, value in totals.items())
-    )
-    whole = {name: combine(name).over(Window.partitionBy(key)) for name in totals}
-    return salted.join(partial.withColumns(whole), [key, "salt"]).drop("salt")
+    return rows.join(splittable(rows.groupBy(key).agg(*map(F.expr, totals))), key)
