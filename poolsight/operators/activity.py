@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from poolsight.functions.days import dated
 from poolsight.functions.frames import splittable, stacked
-from poolsight.functions.masks import with_day_bit
+from poolsight.functions.masks import blocks_of, with_day_bit
 from poolsight.settings import RULES, Period, Rules
 from poolsight.sources.schemas import LOGS, REQUEST_LOG, VIEW_LOGS
 from poolsight.sources.tables import Tables
@@ -110,9 +110,12 @@ def event_masks(
 
 def entitled_masks(masks: DataFrame, subscriptions: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Clear the request days of non-subscribers, and merge the logs' masks into `days`."""
+    return _merged(with_subscribed(masks, subscriptions, rules))
+
+
+def _merged(masks: DataFrame) -> DataFrame:
     return (
-        with_subscribed(masks, subscriptions, rules)
-        .withColumn(REQUEST_LOG, F.expr(f"IF(subscribed, {REQUEST_LOG}, 0L)"))
+        masks.withColumn(REQUEST_LOG, F.expr(f"IF(subscribed, {REQUEST_LOG}, 0L)"))
         .selectExpr("* EXCEPT (subscribed)", f"{' | '.join(LOGS)} AS days")
         .where("days <> 0")
     )
@@ -126,8 +129,12 @@ def activity_masks(
     One row per `by` key, customer and block, with the masks `views_a`, `views_b`, `key_requests`
     and their union `days`. Views without a customer gather in rows with a null `customer_id`.
     """
-    masks = event_masks(key_events(tables, period, rules), by)
-    return entitled_masks(masks, tables["subscriptions"], rules)
+    masks, blocks = event_masks(key_events(tables, period, rules), by), blocks_of(period)
+    # Listed once per block, subscribers that are too many to broadcast can go to the masks.
+    subscribed = subscribers(tables["subscriptions"], rules).selectExpr(
+        "*", f"explode(sequence({blocks[0]}, {blocks[-1]})) AS block", "true AS subscribed"
+    )
+    return _merged(masks.join(subscribed, ["customer_id", "block"], "left"))
 
 
 def activity_rows(tables: Tables, period: Period, rules: Rules = RULES) -> DataFrame:

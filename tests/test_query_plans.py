@@ -62,6 +62,13 @@ def test_the_main_count_reads_each_log_once_and_only_what_it_needs(spark, sample
     assert re.search(r"PushedFilters: .*EqualTo\(is_locked,1\)", plan)
 
 
+def test_without_broadcasts_the_masks_are_still_shuffled_once(spark, sample_dir, plan_of):
+    with session_config(spark, LARGE_CLUSTER_IN_SMALL):
+        plan = plan_of(demand.daily_demand(spark, sample_dir))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert sum("views_a" in columns or "bit_or" in columns for columns in shuffled) == 1
+
+
 def test_the_concurrency_sweep_reuses_its_shuffle(spark, sample_dir, plan_of):
     peaks = capacity.peak_concurrent_keys(spark, sample_dir)
     peaks.collect()
@@ -79,8 +86,9 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of):
         "DATE'2020-04-03' AS date",
     )
     views = log.withColumn("customer_id", F.xxhash64("device_id"))
-    requests = log.selectExpr("*", "string(date) AS requested_on", "date AS loaded_on")
-    all_logs = stacked({"views_a": requests}, "source")
+    arrival = ("string(date) AS requested_on", "date AS loaded_on")
+    requests = log.selectExpr("*", *arrival)
+    all_logs = stacked({"views_a": views.selectExpr("*", *arrival)}, "source")
     subscriptions = frame(spark, "subscriptions", [subscription(1, 60)] * 100)
     titles = frame(spark, "titles", [title(1, 1)] * 2)
     joins = [
