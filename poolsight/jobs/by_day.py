@@ -9,6 +9,7 @@ from poolsight.functions.days import dated
 from poolsight.functions.frames import stacked
 from poolsight.session import for_each, session_config
 from poolsight.settings import DEFAULTS, Settings
+from poolsight.sources.files import MANY_FOLDERS
 from poolsight.sources.schemas import LOGS
 from poolsight.sources.store import Store
 from poolsight.sources.tables import BY_DAY_SUFFIX, TableFolder
@@ -40,7 +41,7 @@ def store_logs_by_day(
     tables = TableFolder(spark, data_dir)
     # Spark would start one task for every day's folder just to list it.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with session_config(spark, {LISTING_TASKS_SETTING: listing_tasks}):
+    with session_config(spark, {**MANY_FOLDERS, LISTING_TASKS_SETTING: listing_tasks}):
         stored = for_each(
             spark, LOGS, lambda name: store_by_day(tables[name], store.path(name + BY_DAY_SUFFIX))
         )

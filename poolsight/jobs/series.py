@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.functions.days import with_calendar_labels
-from poolsight.functions.frames import cached
 from poolsight.functions.masks import merged_masks, new_bits, unpack
 from poolsight.operators.demand import KEYS, lone_series
 from poolsight.sources.ledger import Ledger, bucket_of
@@ -56,9 +55,8 @@ class DemandSeries:
 
     def fold(self, masks: DataFrame, run: int) -> None:
         """Merge activity masks into the series as run number `run`. Repeating a run is harmless."""
-        with cached(masks.select(*_MASK_KEYS, *self._masks)) as delivered:
-            buckets = self._ledger.buckets_of(delivered)
-            known = self._ledger.lookup(delivered, run, buckets)
+        delivered = masks.select(*_MASK_KEYS, *self._masks)
+        with self._ledger.lookup(delivered, run) as (known, buckets):
             added = self._ledger.add(
                 new_bits(delivered, known, _MASK_KEYS, self._masks),
                 run,

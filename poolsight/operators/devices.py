@@ -62,7 +62,7 @@ def unregistered_devices(masks: DataFrame, register: DataFrame) -> DataFrame:
 
     Fails if a device asked before the day of its key, which shows files arriving out of order.
     """
-    complaint = "concat('a request loaded on ', first_day, ' came after one of ', loaded_on)"
+    complaint = "concat('a request of ', first_day, ' came after one of ', loaded_on)"
     return (
         masks.groupBy("device_id")
         .agg(F.expr("min(first_day) AS first_day"))

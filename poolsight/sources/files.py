@@ -9,6 +9,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writing many folders takes time however few the rows are, so such a write should use all cores.
+MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class SparkPath:
     """A path seen through the session's Hadoop settings, so it may be on HDFS or in a bucket."""

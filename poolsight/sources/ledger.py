@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from poolsight.functions.frames import empty_frame, stacked
-from poolsight.sources.files import SparkPath
+from poolsight.functions.frames import cached, empty_frame, stacked
+from poolsight.session import session_config
+from poolsight.sources.files import MANY_FOLDERS, SparkPath
 from poolsight.sources.schemas import BIGINT, INT, STRING, schema_of
 from poolsight.sources.store import Store
 
@@ -73,45 +75,52 @@ class Ledger:
         self._max_pieces = max_pieces
         self._own_runs: set[int] = set()
 
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets that the rows fall in."""
-        return buckets_in(rows, self._bucket)
-
     def read(self, run: int, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows after `run`, of some buckets or of all."""
         live = self._live(self._pieces(), run)
         wanted = live if buckets is None else buckets
         return self._open([piece for bucket in wanted for piece in live.get(bucket, ())])
 
-    def lookup(self, rows: DataFrame, run: int, buckets: Collection[int]) -> DataFrame:
-        """What was known before `run` about the keys of the rows, which fall in `buckets`."""
-        wanted = rows.select(*(F.col(key).alias(f"wanted_{key}") for key in self._keys))
-        same_key = [F.expr(f"{key} <=> wanted_{key}") for key in self._keys]
-        return self.read(run - 1, buckets).join(wanted, same_key, "left_semi")
+    @contextmanager
+    def lookup(self, rows: DataFrame, run: int) -> Iterator[tuple[DataFrame, set[int]]]:
+        """What was known before `run` about the keys of the rows, and the buckets opened for it.
+
+        This takes a look at the rows, so they are cached for the `with` block.
+        """
+        if run == 1:
+            yield self._open([]), set()
+            return
+        with cached(rows):
+            buckets = buckets_in(rows, self._bucket)
+            wanted = rows.select(*(F.col(key).alias(f"wanted_{key}") for key in self._keys))
+            same_key = [F.expr(f"{key} <=> wanted_{key}") for key in self._keys]
+            yield self.read(run - 1, buckets).join(wanted, same_key, "left_semi"), buckets
 
     def add(
         self,
         rows: DataFrame,
         run: int,
-        buckets: Collection[int],
+        buckets: Collection[int] | None = None,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """Store the rows of `run`, which fall in `buckets`, and return the stored copy.
+        """Store the rows of `run` and return the stored copy; merge those `buckets` that are full.
 
-        `merge` may shrink the earlier rows of a full bucket to fewer that say the same.
+        `merge` may shrink the earlier rows of such a bucket to fewer that say the same.
         """
         pieces = self._pieces()
         live = self._live(pieces, run - 1)
         self._remove_own_outdated(pieces, live, run)
-        full = [bucket for bucket in buckets if len(live.get(bucket, ())) >= self._max_pieces]
+        candidates = live.keys() if buckets is None else live.keys() & buckets
+        full = [bucket for bucket in candidates if len(live[bucket]) >= self._max_pieces]
         earlier = self._open([piece for bucket in full for piece in live[bucket]])
-        (
+        pieces_of_run = (
             stacked({"added": rows, "merged": merge(earlier)}, "kind")
             .select(*self._schema.names, "kind", self._bucket.alias("bucket"))
             .hint("rebalance", "bucket")
             .sortWithinPartitions("kind", "bucket", *self._keys)
-            .write.parquet(self._path(f"run={run}"), "overwrite", ["kind", "bucket"])
         )
+        with session_config(rows.sparkSession, MANY_FOLDERS):
+            pieces_of_run.write.parquet(self._path(f"run={run}"), "overwrite", ["kind", "bucket"])
         for bucket in full:
             # A merge that leaves no row must still replace the earlier pieces.
             self._file(f"{_Piece(bucket, run, added=False).folder}/_MERGED").touch()

@@ -7,7 +7,6 @@ drops late rows unseen, where these must be set aside, and it turns off the spli
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +19,12 @@ from poolsight.jobs.series import DemandSeries
 from poolsight.operators.activity import entitled_masks, event_masks, is_locked
 from poolsight.operators.demand import KEYS
 from poolsight.settings import DEFAULTS, Settings
+from poolsight.sources.files import Scratch
 from poolsight.sources.schemas import DATE, LOG_ROW, LOGS, REQUEST_LOG, STRING, schema_of
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder
 from poolsight.sources.upserts import VersionedTable
-from poolsight.streaming.runner import in_runs, run_stream, subscription_lookup
+from poolsight.streaming.runner import Subscriptions, in_runs, run_stream
 
 CLOSED_TABLE = "closed_days"
 SET_ASIDE_TABLE = "closed_days_set_aside"
@@ -69,15 +69,11 @@ class _Closing:
     """The running counts of timely activity, how far each log has come, and the published days."""
 
     def __init__(
-        self,
-        store: Store,
-        titles: DataFrame,
-        subscriptions_of: Callable[[DataFrame], DataFrame],
-        settings: Settings,
+        self, store: Store, titles: DataFrame, subscriptions: Subscriptions, settings: Settings
     ) -> None:
         self._store = store
         self._locked = titles.where(is_locked(settings.rules))
-        self._subscriptions_of = subscriptions_of
+        self._subscriptions = subscriptions
         self._rules, self._feed = settings.rules, settings.feed
         self._series = DemandSeries(store, f"{CLOSED_TABLE}_running", settings.buckets)
         load_days = schema_of(**{f"{log}_loaded_on": DATE for log in LOGS})
@@ -92,9 +88,9 @@ class _Closing:
             if not set_aside.isEmpty():
                 whole = repeated(set_aside, "copies").hint("rebalance")
                 self._store.save_part(SET_ASIDE_TABLE, whole, f"run{run}")
-            masks = batch.where(f"({' | '.join(LOGS)}) <> 0")
-            entitled = entitled_masks(masks, self._subscriptions_of(masks), self._rules)
-            self._series.fold(entitled, run)
+            masks = batch.where(f"({' | '.join(LOGS)}) <> 0").select("customer_id", "block", *LOGS)
+            with self._subscriptions.of(masks) as bought:
+                self._series.fold(entitled_masks(masks, bought, self._rules), run)
             before = self.progress.read(run - 1)
             seen = before.union(batch.select(*before.columns))
             self.progress.write(seen.agg(*(F.max(log).alias(log) for log in seen.columns)), run)
@@ -124,8 +120,9 @@ def stream_closed_days(
     folder = TableFolder(spark, data_dir)
     logs = {name: dated(folder.stream(name, settings.feed.max_files)) for name in LOGS}
     store.declare(SET_ASIDE_TABLE, SET_ASIDE_SCHEMA, nested=True)
-    with subscription_lookup(folder["subscriptions"], settings) as subscriptions_of:
-        closing = _Closing(store, folder["titles"], subscriptions_of, settings)
+    with Scratch(spark) as scratch:
+        subscriptions = Subscriptions(folder["subscriptions"], scratch, settings)
+        closing = _Closing(store, folder["titles"], subscriptions, settings)
         writer = in_runs(stacked(logs, "source"), closing.take, closing.progress)
         run_stream(CLOSED_TABLE, writer, store, settings)
     closing.publish(caught_up=settings.feed.interval is None)

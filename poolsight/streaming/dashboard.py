@@ -12,16 +12,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from poolsight.functions.frames import cached
 from poolsight.jobs.series import RUN_COLUMNS, DemandSeries
 from poolsight.operators import capacity
 from poolsight.operators.activity import entitled_masks, event_masks, key_events
 from poolsight.settings import DEFAULTS, Period, Settings
+from poolsight.sources.files import Scratch
 from poolsight.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, LOGS, STRING, schema_of
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder
 from poolsight.sources.upserts import VersionedTable
-from poolsight.streaming.runner import Take, in_runs, run_stream, subscription_lookup, with_streams
+from poolsight.streaming.runner import Subscriptions, Take, in_runs, run_stream, with_streams
 
 DAILY_TABLE = "live_daily_demand"
 UTILIZATION_TABLE = "live_utilization"
@@ -43,11 +43,13 @@ def _activity_stream(
     """A query over the three logs that hands `take` each batch's activity, to update `table`."""
     tables = with_streams(folder, LOGS, settings.feed.max_files)
     events = key_events(tables, period, settings.rules).select("source", "customer_id", "date")
-    with subscription_lookup(folder["subscriptions"], settings) as subscriptions_of:
+    with Scratch(events.sparkSession) as scratch:
+        subscriptions = Subscriptions(folder["subscriptions"], scratch, settings)
 
         def deliver(batch: DataFrame, run: int) -> None:
-            with cached(event_masks(batch)) as masks:
-                take(entitled_masks(masks, subscriptions_of(masks), settings.rules), run)
+            masks = event_masks(batch)
+            with subscriptions.of(masks) as bought:
+                take(entitled_masks(masks, bought, settings.rules), run)
 
         yield in_runs(events, deliver, table)
 

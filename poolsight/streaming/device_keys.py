@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from poolsight.functions.frames import cached
 from poolsight.functions.masks import day_block
 from poolsight.operators import devices
 from poolsight.operators.activity import keep_subscribers
 from poolsight.operators.leases import LEASE_SCHEMA, extended_leases, is_open, open_leases
 from poolsight.settings import DEFAULTS, Settings
+from poolsight.sources.files import Scratch
 from poolsight.sources.ledger import Ledger, bucket_of
 from poolsight.sources.schemas import BIGINT, DATE, REQUEST_LOG, STRING, schema_of
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder
 from poolsight.sources.upserts import VersionedTable
-from poolsight.streaming.runner import Take, in_runs, run_stream, subscription_lookup
+from poolsight.streaming.runner import Subscriptions, Take, in_runs, run_stream
 
 REGISTER_TABLE = "key_register"
 REGISTER_SCHEMA = schema_of(device_id=STRING, loaded_on=DATE)
@@ -46,12 +46,11 @@ def stream_keys_issued(
     issued = VersionedTable(store, ISSUED_TABLE, schema_of(loaded_on=DATE, new_keys=BIGINT))
 
     def issue(masks: DataFrame, run: int) -> None:
-        buckets = register.buckets_of(masks)
-        newcomers = devices.unregistered_devices(masks, register.lookup(masks, run, buckets))
-        added = register.add(newcomers, run, buckets).selectExpr("loaded_on", "1L AS new_keys")
+        with register.lookup(masks, run) as (known, buckets):
+            added = register.add(devices.unregistered_devices(masks, known), run, buckets)
         register.publish(run)
-        per_day = issued.read(run - 1).union(added).groupBy("loaded_on")
-        issued.write(per_day.agg(F.expr("sum(new_keys) AS new_keys")), run)
+        keys = issued.read(run - 1).union(added.selectExpr("loaded_on", "1L AS new_keys"))
+        issued.write(keys.groupBy("loaded_on").agg(F.expr("sum(new_keys) AS new_keys")), run)
 
     _follow_devices(REGISTER_TABLE, TableFolder(spark, data_dir), issue, issued, store, settings)
     return devices.keys_issued(issued.read(), settings.sizing)
@@ -86,21 +85,18 @@ class _Pool:
     def lend(self, masks: DataFrame, run: int) -> None:
         """Start and extend the leases of a batch's devices, and end all that have run out."""
         before = self._today(run - 1)
-        first, last = masks.agg(F.min("first_day"), F.max("last_day")).first()
-        if first and first < before:
-            raise ValueError(f"a request loaded on {first} came after one of {before}")
-        today = last or before
-
         still_open = partial(open_leases, on=before, idle_days=self._idle_days)
-        buckets = self._records.buckets_of(masks)
-        held = still_open(self._records.lookup(masks, run, buckets))
-        self._records.add(extended_leases(held, masks, self._idle_days), run, buckets, still_open)
+        with self._records.lookup(masks, run) as (known, buckets):
+            if run > 1 and (early := masks.where(f"first_day < DATE'{before}'").first()):
+                raise ValueError(f"a request of {early.first_day} came after one of {before}")
+            leases = extended_leases(still_open(known), masks, self._idle_days)
+            changed = self._records.add(leases, run, buckets, still_open)
+        today = changed.agg(F.max("last_used_on")).first()[0] or before
         # Leases end only when the day moves on, so all buckets are read once a day at most.
         if today > before:
             ended = still_open(self._records.read(run)).where(~is_open(today, self._idle_days))
             released_on = F.date_add("last_used_on", self._idle_days)
-            with cached(ended.withColumn("released_on", released_on)) as released:
-                self._ended.add(released, run, self._ended.buckets_of(released))
+            self._ended.add(ended.withColumn("released_on", released_on), run)
             self._ended.publish(run)
         self.clock.write(masks.sparkSession.sql(f"SELECT DATE'{today}' AS today"), run)
 
@@ -123,14 +119,13 @@ def _follow_devices(
     settings: Settings,
 ) -> None:
     """Stream the request log, and hand `take` each batch's load days of subscribers' devices."""
-    with subscription_lookup(folder["subscriptions"], settings) as subscriptions_of:
+    with Scratch(store.spark) as scratch:
+        subscriptions = Subscriptions(folder["subscriptions"], scratch, settings)
 
         def deliver(requests: DataFrame, run: int) -> None:
-            with (
-                cached(devices.load_day_masks(requests, settings.rules)) as masks,
-                cached(keep_subscribers(masks, subscriptions_of(masks), settings.rules)) as kept,
-            ):
-                take(kept, run)
+            masks = devices.load_day_masks(requests, settings.rules)
+            with subscriptions.of(masks) as bought:
+                take(keep_subscribers(masks, bought, settings.rules), run)
 
         requests = folder.stream(REQUEST_LOG, settings.feed.max_files).drop("requested_on")
         run_stream(name, in_runs(requests, deliver, last_written), store, settings)

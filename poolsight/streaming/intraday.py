@@ -74,12 +74,13 @@ def stream_intraday_demand(
     merge = partial(merged_masks, keys=_MASK_KEYS, masks=["hours"])
 
     def refresh(views: DataFrame, run: int) -> None:
-        with cached(hour_masks(views)) as delivered:
-            buckets = ledger.buckets_of(delivered)
-            known = ledger.lookup(delivered, run, buckets)
-            with cached(new_bits(delivered, known, _MASK_KEYS, ["hours"])) as added:
-                ledger.add(added, run, buckets, merge)
-                table.write(with_new_hours(table.read(run - 1), added), run)
+        delivered = hour_masks(views)
+        with (
+            ledger.lookup(delivered, run) as (known, buckets),
+            cached(new_bits(delivered, known, _MASK_KEYS, ["hours"])) as added,
+        ):
+            ledger.add(added, run, buckets, merge)
+            table.write(with_new_hours(table.read(run - 1), added), run)
 
     tables = with_streams(TableFolder(spark, data_dir), VIEW_LOGS, settings.feed.max_files)
     views = locked_views(tables, settings.history, settings.rules)

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from poolsight.functions.frames import cached
 from poolsight.operators.activity import package_holders
+from poolsight.session import session_config
 from poolsight.settings import Settings
-from poolsight.sources.files import Scratch
+from poolsight.sources.files import MANY_FOLDERS, Scratch
 from poolsight.sources.ledger import bucket_of, buckets_in
 from poolsight.sources.store import Store
 from poolsight.sources.tables import TableFolder, Tables
@@ -28,19 +31,33 @@ def with_streams(folder: TableFolder, logs: Sequence[str], max_files: int | None
     return ChainMap({name: folder.stream(name, max_files) for name in logs}, folder)
 
 
-@contextmanager
-def subscription_lookup(
-    subscriptions: DataFrame, settings: Settings
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function from some rows to the entitling subscriptions in their customers' buckets.
+class Subscriptions:
+    """The static subscriptions, as the batches of one stream need them.
 
-    The subscriptions are read, deduplicated and bucketed once, when the first batch needs them.
+    The first batch, which is often the only one, reads the table itself. For all later ones it is
+    deduplicated and bucketed by customer once, and each reads only its own customers' buckets.
     """
-    bucket = bucket_of("customer_id", settings.buckets)
-    holders = package_holders(subscriptions, settings.rules).withColumn("bucket", bucket)
-    with Scratch(subscriptions.sparkSession) as scratch:
-        staged = cache(lambda: scratch.table(holders.hint("rebalance", "bucket"), ["bucket"]))
-        yield lambda rows: staged().where(F.col("bucket").isin(buckets_in(rows, bucket)))
+
+    def __init__(self, table: DataFrame, scratch: Scratch, settings: Settings) -> None:
+        self._table = table
+        self._scratch = scratch
+        self._rules = settings.rules
+        self._bucket = bucket_of("customer_id", settings.buckets)
+        self._batches = count(1)
+
+    @contextmanager
+    def of(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Subscriptions that cover the customers of the rows, which may be cached meanwhile."""
+        if next(self._batches) == 1:
+            yield self._table
+            return
+        with cached(rows):
+            yield self._bucketed.where(F.col("bucket").isin(buckets_in(rows, self._bucket)))
+
+    @cached_property
+    def _bucketed(self) -> DataFrame:
+        holders = package_holders(self._table, self._rules).withColumn("bucket", self._bucket)
+        return self._scratch.table(holders.hint("rebalance", "bucket"), ["bucket"])
 
 
 def in_runs(rows: DataFrame, take: Take, last_written: VersionedTable) -> DataStreamWriter:
@@ -69,7 +86,8 @@ def run_stream(
     store.pin(name, *periods, settings.rules, settings.buckets, feed.late_days, *also_pin)
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = writer.queryName(store.qualified(name)).trigger(**trigger)
-    query = writer.start(checkpointLocation=store.path(f"checkpoints/{name}"))
+    with session_config(store.spark, MANY_FOLDERS):
+        query = writer.start(checkpointLocation=store.path(f"checkpoints/{name}"))
     try:
         query.awaitTermination()
     finally:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from poolsight import Feed, Sizing
 from poolsight.plans import demand_sql
 from poolsight.settings import DEFAULTS
+from poolsight.sources.files import Scratch
 from poolsight.sources.ledger import MAX_PIECES, Ledger
 from poolsight.sources.schemas import LOGS
 from poolsight.sources.upserts import KEPT_VERSIONS, VersionedTable
@@ -21,12 +22,14 @@ from poolsight.streaming import (
     live_requests,
     streaming_sql,
 )
+from poolsight.streaming.runner import Subscriptions
 from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_matches_sql,
     day,
     deliver,
     fail_once,
+    frame,
     request,
     rows_of,
     subscription,
@@ -160,6 +163,17 @@ def test_a_batch_of_one_customer_opens_one_bucket(spark, tmp_path, store, monkey
     assert_matches_sql(stream(spark, data_dir, store=store), data_dir, STREAMS[stream])
 
 
+def test_later_batches_read_only_their_bucket_of_the_subscriptions(spark):
+    table = frame(spark, "subscriptions", [subscription(n, 60) for n in range(1, 801)] * 2)
+    with Scratch(spark) as scratch:
+        subscriptions = Subscriptions(table, scratch, DEFAULTS)
+        for _ in range(2):
+            with subscriptions.of(spark.range(7, 8).toDF("customer_id")) as bought:
+                customers = [row.customer_id for row in bought.collect()]
+    assert 7 in customers
+    assert len(customers) == pytest.approx(800 / DEFAULTS.buckets, rel=0.3)
+
+
 def test_leases_end_once_and_state_does_not_pile_up_over_many_batches(spark, tmp_path, store):
     def on(offset):
         return day("2020-01-01") + timedelta(offset)
