@@ -52,10 +52,13 @@ def stupid_backoff_scores(
     with Scratch(docs.sparkSession) as scratch:
         corpus, own = Corpus(docs, scratch, block_bytes), reference is None
         counted = corpus if own else Corpus(reference, scratch, block_bytes)
-        explodes = (partial(_exploded, order=n) for n in range(1, order + 1))
-        tables = [counted.count_table(explode, own) for explode in explodes]
+        joined = []
+        # The highest order needs the most disk, so it goes first, while no other result is stored.
+        for n in range(order, 0, -1):
+            with counted.count_table(partial(_exploded, order=n), own) as table:
+                joined.insert(0, corpus.join(table))
         score = partial(_score_block, corpus_words=counted.n_words, backoff=backoff, counted=own)
-        scores = materialized(corpus.join_counts(tables, score, _SCORES))
+        scores = materialized(corpus.map_blocks(joined, score, _SCORES))
     return scores.withColumn("perplexity", F.expr("power(10, try_divide(-log10_score, n_words))"))
 
 

@@ -115,9 +115,10 @@ def _profiles(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     with Scratch(docs.sparkSession) as counting:
         corpus = Corpus(docs, counting, similarity.block_bytes)
         once_per_text = partial(_distinct_shingles, words=similarity.shingle_words)
-        frequencies = corpus.count_table(once_per_text, own_use=True)
+        with corpus.count_table(once_per_text, own_use=True) as table:
+            frequencies = corpus.join(table)
         profile = partial(_profile_block, n_texts=corpus.n_docs, similarity=similarity)
-        return stored(corpus.join_counts([frequencies], profile, _PROFILES), scratch)
+        return stored(corpus.map_blocks([frequencies], profile, _PROFILES), scratch)
 
 
 def _term_frequencies(block: Block, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,6 +18,7 @@ another. Every n-gram of every document is counted.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -98,8 +99,9 @@ class Corpus:
             "count(*)", "coalesce(sum(n_docs), 0)", "coalesce(sum(n_words), 0)"
         ).first()
 
-    def count_table(self, explode: Explode, own_use: bool) -> CountTable:
-        """Count the n-grams, in as many partitions as blocks, so that each is about as large.
+    @contextmanager
+    def count_table(self, explode: Explode, own_use: bool) -> Iterator[CountTable]:
+        """The n-gram counts for a `with` block, in as many partitions as the corpus has blocks.
 
         A table for the corpus's `own_use` is only asked for n-grams that occur. It therefore need
         not list the many that occur once.
@@ -110,20 +112,33 @@ class Corpus:
             yield _count_partition(batches, unlisted)
 
         rows = self._exploded(explode, parts).groupBy("part").applyInArrow(count, _COUNTS)
-        return CountTable(stored(rows, self._scratch), parts, explode, unlisted)
+        with Scratch(rows.sparkSession) as scratch:
+            yield CountTable(stored(rows, scratch), parts, explode, unlisted)
 
-    def join_counts(
+    def join(self, table: CountTable) -> DataFrame:
+        """The table's `counts` of the corpus's exploded n-grams, by `block` and `part`."""
+        asked = self._exploded(table.explode, table.parts).drop("counts")
+        # The table's own rows have no block, so each comes first in its partition.
+        merged = (
+            table.rows.unionByName(asked, allowMissingColumns=True)
+            .repartition("part")
+            .sortWithinPartitions("part", "block")
+        )
+        answers = merged.mapInArrow(partial(_merge_join, table.unlisted), _JOINED)
+        return stored(answers, self._scratch)
+
+    def map_blocks(
         self,
-        tables: Sequence[CountTable],
+        joined: Sequence[DataFrame],
         function: Callable[[Block, list[np.ndarray]], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Apply `function` to every block and, from each table, the counts of its n-grams.
+        """Apply `function` to every block and its counts from each of some results of `join`.
 
         The counts are those of the block's distinct n-grams, in ascending order of their hashes.
         """
-        joined = (self._joined(one).withColumn("table", F.lit(n)) for n, one in enumerate(tables))
-        counts, numbers = reduce(DataFrame.unionByName, joined), range(len(tables))
+        numbers = range(len(joined))
+        counts = reduce(DataFrame.union, (joined[n].withColumn("table", F.lit(n)) for n in numbers))
 
         def apply(block: pa.Table, found: pa.Table) -> pa.Table:
             found = found.sort_by("part")
@@ -137,17 +152,6 @@ class Corpus:
     def _exploded(self, explode: Explode, parts: int) -> DataFrame:
         return self._blocks.mapInArrow(partial(_explode_blocks, explode, parts), _EXPLODED)
 
-    def _joined(self, table: CountTable) -> DataFrame:
-        """The table's counts for each exploded row. Its own rows have no block, and sort first."""
-        asked = self._exploded(table.explode, table.parts).drop("counts")
-        merged = (
-            table.rows.unionByName(asked, allowMissingColumns=True)
-            .repartition("part")
-            .sortWithinPartitions("part", "block")
-        )
-        answers = merged.mapInArrow(partial(_merge_join, table.unlisted), _JOINED)
-        return stored(answers, self._scratch)
-
 
 def _split_into_blocks(
     block_bytes: int, batches: Iterator[pa.RecordBatch]
