@@ -94,6 +94,7 @@ def batched_udf(
         for batch in batches:
             for part in balanced_slices(sizes_of(batch), budget):
                 yield function(batch[part])
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

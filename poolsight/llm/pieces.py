@@ -24,6 +24,7 @@ from poolsight.llm.viterbi import Segmenter
 # The character that stands for a space in pieces.
 SPACE = "▁"
 
+_BATCH_BYTES = 2 << 20
 _CLASSES = 2039
 
 
@@ -36,9 +37,8 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     columns pass through, except that columns of these three names are replaced.
     """
     model = broadcast_tokenizer(docs.sparkSession, model_file)
-    encoded = batched_udf(
-        lambda: _Encoder(model.value), "struct<ids array<int>, round_trip boolean>"
-    )
+    returns = "struct<ids array<int>, round_trip boolean>"
+    encoded = batched_udf(lambda: _Encoder(model.value), returns, _BATCH_BYTES)
     result = F.col("token_ids")
     return docs.withColumn("token_ids", encoded(F.coalesce("text", F.lit("")))).withColumns(
         {
