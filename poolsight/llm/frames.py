@@ -62,6 +62,11 @@ def without(
     return keyed.join(side, equal, "left_anti").select("row.*")
 
 
+def tokenizable_text() -> Column:
+    """The `text` as tokenizers can take it: empty for null, and U+FFFD for what is no UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, which defaults to the variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -82,8 +82,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = SIMILARITY) -> Dat
     """One row per document: `doc_id`, `class_id` (the class's largest id) and whether it is `kept`.
 
     Texts without words, null among them, match only their exact copies. Rows that share an id
-    count as one document with several texts, and rows without an id are left out. Other columns
-    are ignored; no rows give no rows.
+    each get a row, and are linked as one document with several texts. Rows without an id are left
+    out. Other columns are ignored; no rows give no rows.
     """
     named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     copies = exact_copies(named)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolsight.llm.arrays import Memo, batched_udf, bytes_of, cut_texts, lists_of
-from poolsight.llm.frames import broadcast_tokenizer
+from poolsight.llm.frames import broadcast_tokenizer, tokenizable_text
 from poolsight.llm.viterbi import Segmenter
 
 # The character that stands for a space in pieces.
@@ -33,14 +33,15 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     No begin or end token is added. `round_trip` tells whether decoding the ids gives the text back;
     it does not where the model normalizes it, or where it holds U+2581, which decodes as a space.
-    Null counts as empty and has no ids. Every row is encoded by itself, so repeated rows and other
-    columns pass through, except that columns of these three names are replaced.
+    Null counts as empty and has no ids, and broken UTF-8 counts as U+FFFD. Every row is encoded by
+    itself, so repeated rows and other columns pass through, except that columns of these three
+    names are replaced. No rows give no rows.
     """
     model = broadcast_tokenizer(docs.sparkSession, model_file)
     returns = "struct<ids array<int>, round_trip boolean>"
     encoded = batched_udf(lambda: _Encoder(model.value), returns, _BATCH_BYTES)
     result = F.col("token_ids")
-    return docs.withColumn("token_ids", encoded(F.coalesce("text", F.lit("")))).withColumns(
+    return docs.withColumn("token_ids", encoded(tokenizable_text())).withColumns(
         {
             "token_ids": result["ids"],
             "n_tokens": F.size(result["ids"]).cast("long"),

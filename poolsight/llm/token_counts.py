@@ -21,7 +21,6 @@ import sentencepiece
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from poolsight.llm.arrays import (
     BATCH_BYTES,
@@ -34,7 +33,7 @@ from poolsight.llm.arrays import (
     offsets_of,
     sizes_of,
 )
-from poolsight.llm.frames import broadcast_tokenizer
+from poolsight.llm.frames import broadcast_tokenizer, tokenizable_text
 
 # The libraries keep about a hundred bytes per token and a kilobyte per text while they encode.
 _ENCODE_BYTES = 256 << 10
@@ -53,8 +52,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_
 
     `tokenizer_file` is a `.json` file of the tokenizers library or a SentencePiece `.model`. No
     begin or end token is added, nothing is truncated or padded, and special strings inside a text
-    are treated as the library treats them. Null and empty texts have 0 tokens. Every row is counted
-    by itself, so repeated rows and all other columns pass through; no rows give no rows.
+    are treated as the library treats them. Null and empty texts have 0 tokens, and broken UTF-8
+    counts as U+FFFD. Every row is counted by itself, so repeated rows and all other columns pass
+    through; no rows give no rows.
     """
     loaders = {".json": _tokenizers_counter, ".model": _sentencepiece_counter}
     extension = os.path.splitext(tokenizer_file)[1]
@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_
         raise ValueError(f"expected a .json or .model file, got {tokenizer_file}")
     vocabulary = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     lengths = batched_udf(partial(loaders[extension], vocabulary), "long", batch_bytes)
-    return docs.withColumn("n_tokens", lengths(F.coalesce("text", F.lit(""))))
+    return docs.withColumn("n_tokens", lengths(tokenizable_text()))
 
 
 def _tokenizers_counter(vocabulary: Broadcast[bytes]) -> ArrayFunction:

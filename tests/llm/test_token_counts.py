@@ -54,6 +54,12 @@ def test_repeated_rows_and_other_columns_pass_through(spark):
     assert_clashing_columns_kept(counted)
 
 
+def test_broken_utf8_counts_as_the_replacement_character(spark):
+    # The bytes are corrupted on purpose.
+    docs, path = spark.sql("SELECT string(X'61FF') AS text"), tokenizer_path(COUNTING_TOKENIZER)
+    assert [count_tokens(docs, path).first().n_tokens] == whole_text_lengths(path, ["a\ufffd"])
+
+
 def test_no_rows_give_no_rows(spark):
     assert not count_tokens(documents(spark, []), tokenizer_path(COUNTING_TOKENIZER)).collect()
 
