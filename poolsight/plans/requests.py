@@ -77,7 +77,7 @@ def idle_key_reclaim(
     """List the devices that hold a key, and mark those whose key could be taken back."""
     requests, subscriptions = _requests_and_subscriptions(spark, data_dir)
     masks = devices.device_masks(requests, subscriptions, settings.history, settings.rules)
-    return devices.idle_key_reclaim(masks, settings.history)
+    return devices.idle_key_reclaim(masks, settings.history, settings.rules.idle_days)
 
 
 def account_device_clusters(
