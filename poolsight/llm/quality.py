@@ -85,29 +85,7 @@ def fit_quality_model(
     collected (4 kB each) and broadcast (8 bytes per dimension each). Null ids and null labels are
     ignored. A repeated id is one example, and so are equal texts, with the mean of their labels.
     """
-    chosen = (
-        labels.select("doc_id", "quality")
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    frequencies = batched_udf(lambda: _frequency_lists, "array<float>", _BATCH_BYTES)
-    examples = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .select(F.xxhash64("text").alias("text_hash"), "label", frequencies("text").alias("terms"))
-        .toArrow()
-    )
-    _, first, text = np.unique(examples["text_hash"], return_index=True, return_inverse=True)
-    mean_labels = np.bincount(text, examples["label"].to_numpy()) / np.bincount(text)
-    counts = examples["terms"].take(first).combine_chunks().flatten().to_numpy()
-    counts = counts.reshape(-1, terms.COLUMNS)
-
+    counts, mean_labels = _examples(docs, labels, max_examples)
     idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
     weighted = _tf_idf(counts, idf)
     _, singular_vectors = np.linalg.eigh(weighted.T @ weighted)
@@ -133,6 +111,34 @@ def drop_low_quality(
     return docs.where(_score(docs.sparkSession, model) >= threshold)
 
 
+def _examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The term frequencies and the label of each distinct text of the labelled sample."""
+    chosen = (
+        labels.select("doc_id", "quality")
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.avg("quality").alias("label"))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_examples)
+    )
+    frequencies = batched_udf(lambda: _frequency_lists, "array<float>", _BATCH_BYTES)
+    examples = (
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text"))
+        .select(F.xxhash64("text").alias("text_hash"), "label", frequencies("text").alias("terms"))
+        .toArrow()
+    )
+    _, first, text = np.unique(examples["text_hash"], return_index=True, return_inverse=True)
+    mean_labels = np.bincount(text, examples["label"].to_numpy()) / np.bincount(text)
+    counts = examples["terms"].take(first).combine_chunks().flatten().to_numpy()
+    return counts.reshape(-1, terms.COLUMNS), mean_labels
+
+
 def _score(spark: SparkSession, model: QualityModel) -> Column:
     shared = spark.sparkContext.broadcast(vars(model))
     score = batched_udf(lambda: QualityModel(**shared.value).score, "double", _BATCH_BYTES)
@@ -146,12 +152,14 @@ def _frequency_lists(texts: pa.Array) -> pa.ListArray:
 
 def _tf_idf(frequencies: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Damped and weighted frequencies, in which each family of terms has the same length."""
-    weighted = np.sqrt(frequencies, dtype=np.float64) * idf
+    weighted = np.sqrt(frequencies, dtype=np.float64)
+    weighted *= idf
     for family in terms.FAMILIES:
-        weighted[:, family] = _unit(weighted[:, family])
+        _unit(weighted[:, family])
     return weighted
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-    return rows / np.where(lengths > 0, lengths, 1)
+    """Scale the rows to unit length in place. Rows of zeros stay."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+    return np.divide(rows, lengths, out=rows, where=lengths > 0)
