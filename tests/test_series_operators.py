@@ -188,7 +188,7 @@ PER_SERIES = {
     "capacity_recommendation": capacity.capacity_recommendation,
     "ceiling_coverage": capacity.ceiling_coverage,
     "ceiling_backtest": capacity.ceiling_backtest,
-    "forecast_backtest": lambda d, by: forecast.forecast_backtest(d, DEFAULTS.study, by=by),
+    "forecast_backtest": lambda d, by: forecast.forecast_backtest(d, DEFAULTS.study, 7, by=by),
 }
 
 
