@@ -57,7 +57,8 @@ class MaintainedSeries:
 
     def catch_up(self, breaks: Sequence[date] = ()) -> DataFrame:
         """Fold in all open deliveries, closing a run after each of `breaks`; return the series."""
-        with cached(delivery_sizes(self._sources).coalesce(1)) as sizes:
+        # With `coalesce`, one task would build a hash table per source and shuffle partition.
+        with cached(delivery_sizes(self._sources).repartition(1)) as sizes:
             waiting = changed_deliveries(sizes, self._done.read())
             for after, through in pairwise([date.min, *sorted(breaks), date.max]):
                 new = {

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from poolsight import cli
 from poolsight.functions.frames import stacked
+from poolsight.jobs import incremental
 from poolsight.operators.activity import keep_locked, keep_subscribers
 from poolsight.operators.concurrency import peak_concurrent_keys
 from poolsight.operators.cube import demand_cube
+from poolsight.operators.deliveries import changed_deliveries
 from poolsight.operators.demand import title_demand
 from poolsight.operators.entitlement import ghost_accounts, standing
 from poolsight.operators.quality import view_catalog_audit
@@ -106,3 +108,29 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of):
         for result in joins:
             result.toArrow()
             assert "skew=true" in plan_of(result)
+
+
+@pytest.fixture
+def delivery_size_plans(monkeypatch, plan_of):
+    """The plans by which a job counts the rows of its deliveries, noted while it runs."""
+    plans = []
+
+    def noting(sizes, recorded):
+        plans.append(plan_of(sizes))
+        return changed_deliveries(sizes, recorded)
+
+    monkeypatch.setattr(incremental, "changed_deliveries", noting)
+    return plans
+
+
+def aggregates_in_last_stage(plan):
+    return plan.partition("Exchange")[0].count("HashAggregate")
+
+
+def test_a_backfill_counts_its_deliveries_before_one_task_gathers_them(
+    spark, awkward_dir, store, delivery_size_plans
+):
+    incremental.daily_demand_backfill(spark, awkward_dir, store=store)
+    [plan] = delivery_size_plans
+    assert "HashAggregate" in plan and "uploaded_views_a" in plan
+    assert aggregates_in_last_stage(plan) == 0
