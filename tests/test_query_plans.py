@@ -134,3 +134,12 @@ def test_a_backfill_counts_its_deliveries_before_one_task_gathers_them(
     [plan] = delivery_size_plans
     assert "HashAggregate" in plan and "uploaded_views_a" in plan
     assert aggregates_in_last_stage(plan) == 0
+
+
+def test_an_incremental_run_counts_its_deliveries_before_one_task_gathers_them(
+    spark, awkward_dir, store, delivery_size_plans
+):
+    for _ in range(2):
+        incremental.daily_demand_incremental(spark, awkward_dir, store=store)
+    assert all("HashAggregate" in plan for plan in delivery_size_plans)
+    assert [aggregates_in_last_stage(plan) for plan in delivery_size_plans] == [0, 0]
