@@ -10,6 +10,7 @@ Counting that day, which has a null date, gives the total customers in the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,9 @@ from poolsight.sources.schemas import VIEW_LOGS
 SUBTOTAL = "ALL"
 CATEGORIES = ("content_type", "country")
 
+# One task merges the subtotals of the customers behind about this many views.
+VIEWS_PER_TASK = 1_000_000
+
 Blocks = Sequence[int | None]
 
 
@@ -32,14 +36,17 @@ def demand_cube(
 ) -> DataFrame:
     """The customers, customer-days and busiest day of each cell, from the dated views of all logs.
 
-    A view counts under every country of its title's locked rows.
+    A view counts under every country of its title's locked rows. The views are counted first, so
+    that more of them make more tasks rather than larger ones.
     """
     countries = titles.where(is_locked(rules)).select("content_id", _category("country")).distinct()
     known_views = views.where(within(period)).where("customer_id IS NOT NULL")
     blocks = [None, *blocks_of(period)]
     customers = _customer_masks(known_views.join(countries, "content_id"), blocks)
+    cores = views.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(views.count() / VIEWS_PER_TASK))
     return (
-        _customers_per_day(_with_subtotals(customers, blocks), blocks)
+        _customers_per_day(_with_subtotals(customers, blocks, tasks), blocks)
         .groupBy("source", *CATEGORIES)
         .agg(
             F.expr("sum(keys) FILTER (WHERE date IS NULL) AS customers"),
@@ -66,10 +73,11 @@ def _customer_masks(views: DataFrame, blocks: Blocks) -> DataFrame:
     return customers.withColumn("content_type", _category("content_type"))
 
 
-def _with_subtotals(customers: DataFrame, blocks: Blocks) -> DataFrame:
+def _with_subtotals(customers: DataFrame, blocks: Blocks, tasks: int) -> DataFrame:
     """Add each customer's rows for all content types, all countries and both."""
-    # Shuffling first spares the network the fourfold copies.
-    copies = customers.repartition("customer_id")
+    # Shuffling first spares the network the fourfold copies. Left to itself, Spark would size the
+    # tasks by the compressed rows, which are a small fraction of what their copies take in memory.
+    copies = customers.repartition(tasks, "customer_id")
     for name in CATEGORIES:
         copies = copies.withColumn(name, F.explode(F.array(name, F.lit(SUBTOTAL))))
     merged = (

@@ -143,3 +143,18 @@ def test_an_incremental_run_counts_its_deliveries_before_one_task_gathers_them(
         incremental.daily_demand_incremental(spark, awkward_dir, store=store)
     assert all("HashAggregate" in plan for plan in delivery_size_plans)
     assert [aggregates_in_last_stage(plan) for plan in delivery_size_plans] == [0, 0]
+
+
+def test_twice_the_views_give_the_cube_subtotals_twice_the_tasks(spark, plan_of):
+    titles = frame(spark, "titles", [title(1, 1)])
+    cores = spark.sparkContext.defaultParallelism
+    for millions in (2 * cores, 4 * cores):
+        views = spark.range(millions * 1_000_000).selectExpr(
+            "id AS customer_id",
+            "id % 2 AS content_id",
+            "string(id % 5) AS content_type",
+            "DATE'2020-04-03' AS date",
+        )
+        plan = plan_of(demand_cube(stacked({"views_a": views}, "source"), titles, DEFAULTS.study))
+        by_customer = re.findall(r"hashpartitioning\(customer_id#\d+L, (\d+)\), (\w+)", plan)
+        assert by_customer == [(str(millions), "REPARTITION_BY_NUM")]
