@@ -33,7 +33,8 @@ def daily_demand(masks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def lone_series(daily: DataFrame) -> DataFrame:
     """Gather a table with one row per day, so that grouping and sorting it need no shuffles."""
-    return daily.coalesce(1)
+    # `coalesce` would also move the counting into one task, a hash table per shuffle partition.
+    return daily.repartition(1)
 
 
 def customers_in(mask: str) -> Column:

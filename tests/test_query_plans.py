@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from poolsight import cli
 from poolsight.functions.frames import stacked
 from poolsight.jobs import incremental
+from poolsight.jobs.series import DemandSeries
 from poolsight.operators.activity import keep_locked, keep_subscribers
 from poolsight.operators.concurrency import peak_concurrent_keys
 from poolsight.operators.cube import demand_cube
 from poolsight.operators.deliveries import changed_deliveries
-from poolsight.operators.demand import title_demand
+from poolsight.operators.demand import KEYS, title_demand
 from poolsight.operators.entitlement import ghost_accounts, standing
 from poolsight.operators.quality import view_catalog_audit
 from poolsight.plans import capacity, demand
@@ -22,7 +23,7 @@ from poolsight.settings import DEFAULTS
 from poolsight.sources.files import checkpointed
 from poolsight.streaming.closed_days import sorted_out
 from poolsight.streaming.live_requests import validated_requests
-from tests.support import frame, subscription, title
+from tests.support import frame, rows_of, subscription, title
 
 QUERIES = {
     name: function
@@ -145,6 +146,32 @@ def test_an_incremental_run_counts_its_deliveries_before_one_task_gathers_them(
     assert [aggregates_in_last_stage(plan) for plan in delivery_size_plans] == [0, 0]
 
 
+def last_shuffle(plan):
+    return re.findall(r"\) Exchange\nInput .*\nArguments: (\w+)", plan)[-1]
+
+
+def test_a_stored_series_counts_its_new_days_before_one_task_gathers_them(
+    spark, store, monkeypatch, plan_of
+):
+    series = DemandSeries(store, "demand", buckets=2)
+    plans, write = [], series.table.write
+
+    def noting(rows, version):
+        plans.append(plan_of(rows))
+        write(rows, version)
+
+    monkeypatch.setattr(series.table, "write", noting)
+    for run, days in ((1, 0b01), (2, 0b11)):
+        customers = spark.range(3 * run).selectExpr("id AS customer_id")
+        series.fold(customers.selectExpr("*", "0 AS block", f"{days}L AS days"), run)
+    assert rows_of(series.table.read(), "first_run", "first_keys", KEYS) == [(1, 3, 6), (2, 6, 6)]
+    assert [last_shuffle(plan) for plan in plans] == ["SinglePartition"] * 2
+
+
+def test_the_main_count_is_finished_before_one_task_gathers_it(spark, awkward_dir, plan_of):
+    assert last_shuffle(plan_of(demand.daily_demand(spark, awkward_dir))) == "SinglePartition"
+
+
 def test_twice_the_views_give_the_cube_subtotals_twice_the_tasks(spark, plan_of):
     titles = frame(spark, "titles", [title(1, 1)])
     cores = spark.sparkContext.defaultParallelism
