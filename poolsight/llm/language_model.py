language_model_scores: shuffle each order's n-grams once

Symptom: language_model_scores wrote and read 5114 MB of shuffle for 0.51 GB of documents, 10.04 times its input.
Evidence: Every order was exploded and shuffled twice by the same key: 1952 MB to build the count tables, then 2089 MB to join the same n-grams to them.
Fix: Shuffle the n-grams once. The receiving task streams a hash partition twice, first to add up its count table and then to join it, so a hot n-gram is still not held whole. There is a task per two partitions, which grow in number with the corpus, and sending tasks read small splits. near_duplicate_classes shares this code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 645 -> 636 s, shuffle 5.53 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.67 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5176 -> 5054 s, shuffle 55.95 -> 33.18 GB, spill 0.00 -> 0.00 GB, read 43.22 -> 27.15 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 367 -> 309 s, shuffle 1.54 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.76 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -55,8 +55,8 @@ def stupid_backoff_scores(
         joined = []
         # The highest order needs the most disk, so it goes first, while no other result is stored.
         for n in range(order, 0, -1):
-            with counted.count_table(partial(_exploded, order=n), own) as table:
-                joined.insert(0, corpus.join(table))
+            table = counted.count_table(partial(_exploded, order=n), own)
+            joined.insert(0, corpus.join(table))
         score = partial(_score_block, corpus_words=counted.n_words, backoff=backoff, counted=own)
         scores = materialized(corpus.map_blocks(joined, score, _SCORES))
     return scores.withColumn("perplexity", F.expr("power(10, try_divide(-log10_score, n_words))"))

@@ -115,8 +115,7 @@ def _profiles(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     with Scratch(docs.sparkSession) as counting:
         corpus = Corpus(docs, counting, similarity.block_bytes)
         once_per_text = partial(_distinct_shingles, words=similarity.shingle_words)
-        with corpus.count_table(once_per_text, own_use=True) as table:
-            frequencies = corpus.join(table)
+        frequencies = corpus.join(corpus.count_table(once_per_text, own_use=True))
         profile = partial(_profile_block, n_texts=corpus.n_docs, similarity=similarity)
         return stored(corpus.map_blocks([frequencies], profile, _PROFILES), scratch)
 

@@ -1,8 +1,8 @@
 """N-gram count tables of a corpus, and their join to the places where the n-grams occur.
 
-Documents are exploded into n-grams. Grouping these by hash gives a count table, which is stored in
-hash partitions. To look counts up, the n-grams are exploded again, shuffled to the partitions of
-the table and merge-joined to it, and the counts are sent back to their documents.
+Documents are exploded into n-grams, which are shuffled to hash partitions once. There a task adds
+them up to its partition of the count table, and then merge-joins the exploded n-grams to that
+partition. The counts are sent back to their documents.
 
 Two things keep this small and free of hot keys:
 
@@ -17,10 +17,11 @@ another. Every n-gram of every document is counted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolsight.llm.arrays import balanced_slices, lists_of, run_offsets, sizes_of
+from poolsight.llm.arrays import balanced_slices, lists_of, offsets_of, run_offsets, sizes_of
 from poolsight.llm.frames import stored
 from poolsight.llm.words import split_words
+from poolsight.session import session_config
 from poolsight.sources.files import Scratch
 
 BLOCK_BYTES = 6 << 20
 
+# A hash partition holds about one block's worth of n-grams, whatever the size of the corpus.
+_PARTS_PER_TASK = 2
+
+# In a shuffle to many tasks, Spark buffers all that a task sends, so each explodes only few blocks.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 _BLOCKS = (
     "doc_ids array<long>, offsets array<long>, vocabulary binary, codes binary, "
     "n_docs long, n_words long"
 )
-_COUNTS = "part long, ngrams array<long>, counts array<long>"
 _EXPLODED = "block long, part long, ngrams array<long>, counts array<int>"
 _JOINED = "block long, part long, counts array<long>"
 
@@ -70,16 +77,16 @@ class CountTable:
     """How often each n-gram of one kind occurs in a corpus.
 
     Attributes:
-        rows: one per hash partition `part`, with its `ngrams` and their `counts`.
+        rows: the `ngrams` and `counts` that each `block` adds to each hash partition `part`.
         parts: the number of hash partitions.
         explode: what gives the n-grams.
-        unlisted: the count of any n-gram that the rows lack.
+        own_use: whether only the counted corpus is joined to the table.
     """
 
     rows: DataFrame
     parts: int
     explode: Explode
-    unlisted: int
+    own_use: bool
 
 
 class Corpus:
@@ -99,33 +106,32 @@ class Corpus:
             "count(*)", "coalesce(sum(n_docs), 0)", "coalesce(sum(n_words), 0)"
         ).first()
 
-    @contextmanager
-    def count_table(self, explode: Explode, own_use: bool) -> Iterator[CountTable]:
-        """The n-gram counts for a `with` block, in as many partitions as the corpus has blocks.
+    def count_table(self, explode: Explode, own_use: bool) -> CountTable:
+        """The n-gram counts, in as many partitions as the corpus has blocks.
 
         A table for the corpus's `own_use` is only asked for n-grams that occur. It therefore need
         not list the many that occur once.
         """
-        parts, unlisted = max(self._n_blocks, 1), int(own_use)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _count_partition(batches, unlisted)
-
-        rows = self._exploded(explode, parts).groupBy("part").applyInArrow(count, _COUNTS)
-        with Scratch(rows.sparkSession) as scratch:
-            yield CountTable(stored(rows, scratch), parts, explode, unlisted)
+        parts = max(self._n_blocks, 1)
+        return CountTable(self._exploded(explode, parts), parts, explode, own_use)
 
     def join(self, table: CountTable) -> DataFrame:
         """The table's `counts` of the corpus's exploded n-grams, by `block` and `part`."""
-        asked = self._exploded(table.explode, table.parts).drop("counts")
-        # The table's own rows have no block, so each comes first in its partition.
-        merged = (
-            table.rows.unionByName(asked, allowMissingColumns=True)
-            .repartition("part")
-            .sortWithinPartitions("part", "block")
-        )
-        answers = merged.mapInArrow(partial(_merge_join, table.unlisted), _JOINED)
-        return stored(answers, self._scratch)
+        if table.own_use:
+            # The rows to count are also those to answer, so they are copied after the shuffle.
+            tasks = math.ceil(table.parts / _PARTS_PER_TASK)
+            merged = table.rows.repartitionById(tasks, F.col("part").cast("int")).selectExpr(
+                "part", "ngrams", "stack(2, NULL, counts, block, NULL) AS (block, counts)"
+            )
+        else:
+            counted = table.rows.drop("block")
+            asked = self._exploded(table.explode, table.parts).drop("counts")
+            merged = counted.unionByName(asked, allowMissingColumns=True).repartition("part")
+        # The rows to count have no block, so they come first in their partition.
+        in_order = merged.sortWithinPartitions("part", "block")
+        answers = in_order.mapInArrow(partial(_count_and_join, int(table.own_use)), _JOINED)
+        with session_config(answers.sparkSession, _SMALL_SPLITS):
+            return stored(answers, self._scratch)
 
     def map_blocks(
         self,
@@ -190,6 +196,29 @@ def _explode_blocks(
             )
 
 
+def _count_and_join(unlisted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream each partition: add up its rows without a block, then answer those with one.
+
+    An n-gram that the partition's table lacks has the count `unlisted`.
+    """
+    nothing = pa.array([], pa.int64())
+    for _, partition in groupby(_runs(batches), lambda run: run["part"][0].as_py()):
+        table = pa.record_batch({"ngrams": nothing, "counts": nothing})
+        for has_block, runs in groupby(partition, lambda run: run["block"][0].is_valid):
+            if has_block:
+                yield from _merge_join(runs, table, unlisted)
+            else:
+                table = _count_partition(runs, unlisted)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where a partition starts and where its rows with a block start."""
+    for batch in batches:
+        has_block = batch["block"].is_valid().to_numpy(zero_copy_only=False)
+        for start, stop in pairwise(run_offsets(batch["part"].to_numpy(), has_block)):
+            yield batch[start:stop]
+
+
 def _count_partition(batches: Iterator[pa.RecordBatch], unlisted: int) -> pa.RecordBatch:
     """Add up one partition's counts, holding about twice its distinct n-grams at most."""
 
@@ -205,26 +234,18 @@ def _count_partition(batches: Iterator[pa.RecordBatch], unlisted: int) -> pa.Rec
         waiting.append((_flat(batch["ngrams"]), _flat(batch["counts"])))
     ngrams, counts = summed(waiting)
     listed = np.flatnonzero(counts > unlisted)
-    return pa.record_batch(
-        {
-            "part": batch["part"][:1],
-            "ngrams": lists_of([0, len(listed)], ngrams[listed]),
-            "counts": lists_of([0, len(listed)], counts[listed]),
-        }
-    )
-
-
-def _merge_join(unlisted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer each block's row from the table row before it, which may be in an earlier batch."""
-    carried = []
-    for batch in batches:
-        asked = batch.filter(batch["block"].is_valid())
-        table = pa.Table.from_batches([*carried, batch.filter(batch["block"].is_null())])
-        places = pc.index_in(asked["ngrams"].flatten(), pa.array(_flat(table["ngrams"])))
-        counts = pa.array(_flat(table["counts"])).take(places).fill_null(unlisted)
-        answers = lists_of(asked["ngrams"].offsets, counts)
-        yield asked.select(["block", "part"]).append_column("counts", answers)
-        carried = table[-1:].to_batches()
+    return pa.record_batch({"ngrams": ngrams[listed], "counts": counts[listed]})
+
+
+def _merge_join(
+    batches: Iterator[pa.RecordBatch], table: pa.RecordBatch, unlisted: int
+) -> Iterator[pa.RecordBatch]:
+    """Answer each block's row from the table of its partition."""
+    for asked in batches:
+        places = pc.index_in(asked["ngrams"].flatten(), table["ngrams"])
+        counts = table["counts"].take(places).fill_null(unlisted)
+        offsets = offsets_of(asked["ngrams"].value_lengths().to_numpy())
+        yield asked.select(["block", "part"]).append_column("counts", lists_of(offsets, counts))
 
 
 def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,12 +1,18 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import io
 import random
 import re
 import string
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 
+from poolsight.llm import frames
+from poolsight.sources.files import Scratch
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_SHUFFLE = re.compile(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)")
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va we xi yo zu".split()
 
@@ -75,6 +81,22 @@ def assert_native(result):
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)
 
 
+def record_shuffles(monkeypatch):
+    """A list that gains the columns and partitioning of each intermediate table's shuffles."""
+    shuffles, table, checkpointed = [], Scratch.table, frames.checkpointed
+
+    def noted(rows):
+        with redirect_stdout(io.StringIO()) as plan:
+            rows.explain("formatted")
+        for columns, partitioning in _SHUFFLE.findall(plan.getvalue()):
+            shuffles.append((re.findall(r"(\w+)#", columns), partitioning))
+        return rows
+
+    monkeypatch.setattr(Scratch, "table", lambda self, rows, **how: table(self, noted(rows), **how))
+    monkeypatch.setattr(frames, "checkpointed", lambda rows: checkpointed(noted(rows)))
+    return shuffles
+
+
 def by_id(result, column, key="doc_id"):
     """One column of a result, by document."""
     return {row[key]: row[column] for row in result.select(key, column).collect()}

@@ -2,17 +2,21 @@
 
 import math
 import random
+import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from poolsight.llm.language_model import stupid_backoff_scores
+from poolsight.llm.ngram_counts import _count_and_join
 from poolsight.session import session_config
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
     documents,
     ngrams_of,
+    record_shuffles,
     with_clashing_columns,
     words_of,
 )
@@ -74,6 +78,53 @@ def test_repeated_rows_and_null_ids_each_get_a_row(spark):
     assert rows_of(scores, "doc_id", "n_unknown") == [(1, 0), (1, 0), (None, 1)]
 
 
+def test_null_and_repeated_rows_count_across_blocks(spark):
+    texts, ids = ["a b c", None, "a b c", "", "a b d", "?"], [1, 2, 1, 2, None, None]
+    docs = documents(spark, texts, ids)
+    scores = stupid_backoff_scores(docs, block_bytes=1)
+    assert rows_of(scores, "doc_id", "n_words", "n_backoffs", "n_unknown") == [
+        *[(1, 3, 0, 0)] * 2,
+        *[(2, 0, 0, 0)] * 2,
+        (None, 0, 0, 0),
+        (None, 3, 3, 1),
+    ]
+
+
+def test_a_reference_in_many_blocks_may_leave_partitions_empty(spark):
+    known, texts = ["the w1 the w2"] * 12, chatter(1, 30)
+    total = sum((counts_of(text, 3) for text in known), Counter())
+    expected = {at: score_by_recursion(text, total.__getitem__, 3) for at, text in enumerate(texts)}
+    with session_config(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        docs, reference = documents(spark, texts), documents(spark, known)
+        scores = stupid_backoff_scores(docs, reference, block_bytes=1)
+    assert by_id(scores, "log10_score") == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("blocks", [4, 24])
+def test_each_order_is_shuffled_once_to_a_task_per_two_blocks(spark, monkeypatch, blocks):
+    shuffles = record_shuffles(monkeypatch)
+    stupid_backoff_scores(documents(spark, chatter(0, blocks)), order=2, block_bytes=1)
+    of_ngrams = [partitioning for columns, partitioning in shuffles if "ngrams" in columns]
+    assert [int(re.search(r", (\d+)\)", each)[1]) for each in of_ngrams] == [blocks // 2] * 2
+
+
+def test_the_partition_of_an_ngram_in_every_block_is_streamed():
+    batches, rows, held = 50, 2_000, []
+
+    def partition():
+        for blocks in [pa.nulls(rows, pa.int64())] * batches + [pa.array(range(rows))] * batches:
+            held.append(pa.total_allocated_bytes())
+            ngrams, counts = [[7]] * rows, [[3]] * rows
+            yield pa.record_batch(
+                {"part": [0] * rows, "block": blocks, "ngrams": ngrams, "counts": counts}
+            )
+
+    for answers in _count_and_join(1, partition()):
+        assert answers["counts"].to_pylist() == [[3 * batches * rows]] * rows
+    assert len(held) == 2 * batches
+    assert max(held) - held[0] < 10 * next(partition()).nbytes
+
+
 def test_empty_tables(spark):
     assert stupid_backoff_scores(documents(spark, [])).isEmpty()
     unknown = stupid_backoff_scores(documents(spark, ["a b"]), reference=documents(spark, []))
