@@ -50,16 +50,23 @@ def row_counts(tables: Tables) -> dict[str, int]:
     return dict(quality.table_row_counts(only(tables, INPUT_TABLES)).collect())
 
 
-def validate(store: Store, expected_rows: Mapping[str, int], settings: Settings) -> None:
+def validate(
+    store: Store,
+    expected_rows: Mapping[str, int],
+    settings: Settings,
+    contents: DataFrame | None = None,
+) -> None:
     """Check the loaded tables, and store `table_row_counts`, `flag_share` and `log_profile`.
 
     Wrong row counts raise `RowCountMismatch`. A catalogue without locked titles or a request log
-    that does not span the study window is possible but suspicious, and gets a warning.
+    that does not span the study window is possible but suspicious, and gets a warning. If the
+    loaded tables' `contents` are already measured, their rows are not counted again.
     """
     tables = loaded_tables(store)
+    counts = quality.table_row_counts(tables) if contents is None else contents
     checks = store.save_all(
         {
-            "table_row_counts": quality.table_row_counts(tables),
+            "table_row_counts": counts.select("tbl", "rows"),
             "flag_share": quality.flag_share(tables["titles"]),
             "log_profile": quality.log_profile(tables["key_requests"]),
         }
@@ -93,5 +100,8 @@ def load_and_validate(
     create_tables(store)
     store.save("table_columns", table_columns(store).hint("rebalance"))
     for_each(spark, INPUT_TABLES, lambda name: fill_table(store, name, inputs[name]))
-    validate(store, expected_rows or row_counts(inputs), settings)
-    return quality.table_contents(loaded_tables(store))
+    measured = quality.table_contents(loaded_tables(store))
+    # These five rows serve both the check and the result, so they are fetched once.
+    contents = spark.createDataFrame(measured.toArrow(), measured.schema).coalesce(1)
+    validate(store, expected_rows or row_counts(inputs), settings, contents)
+    return contents

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +16,27 @@ from poolsight.sources.schemas import REQUEST_LOG
 from poolsight.sources.tables import Tables
 
 
-def table_row_counts(tables: Tables) -> DataFrame:
-    """The number of rows in each table."""
-    counts = {name: table.selectExpr("count(*) AS rows") for name, table in tables.items()}
+def table_row_counts(
+    tables: Tables, measures: Callable[[DataFrame], list[str]] = lambda table: []
+) -> DataFrame:
+    """The number of rows in each table, and any further SQL aggregates from the same pass."""
+    counts = {
+        name: table.selectExpr("count(*) AS rows", *measures(table))
+        for name, table in tables.items()
+    }
     return stacked(counts, "tbl")
 
 
 def table_contents(tables: Tables) -> DataFrame:
     """Rows, null cells and bytes of text in each table: figures that a faithful copy preserves."""
 
-    def measure(table: DataFrame) -> DataFrame:
+    def measure(table: DataFrame) -> list[str]:
         nulls = [f"count_if({name} IS NULL)" for name in table.columns]
         text = [name for name, kind in table.dtypes if kind == "string"]
         sizes = [f"coalesce(sum(octet_length({name})), 0L)" for name in text]
-        return table.selectExpr(
-            "count(*) AS rows",
-            f"{' + '.join(nulls)} AS null_cells",
-            f"{' + '.join(sizes) or '0L'} AS text_bytes",
-        )
+        return [f"{' + '.join(nulls)} AS null_cells", f"{' + '.join(sizes) or '0L'} AS text_bytes"]
 
-    return stacked({name: measure(table) for name, table in tables.items()}, "tbl")
+    return table_row_counts(tables, measure)
 
 
 def flag_share(titles: DataFrame, flag: str = "is_locked") -> DataFrame:

@@ -65,6 +65,31 @@ def test_a_wrong_row_count_fails_the_load(spark, awkward_dir, store):
         loading.load_and_validate(spark, awkward_dir, store=store, expected_rows={"titles": 13})
 
 
+def test_one_pass_over_the_loaded_tables_gives_row_counts_and_result(
+    spark, awkward_dir, store, monkeypatch
+):
+    files_read, save = {}, store.save
+
+    def noting_files(name, rows):
+        files_read[name] = rows.inputFiles()
+        return save(name, rows)
+
+    monkeypatch.setattr(store, "save", noting_files)
+    contents = loading.load_and_validate(spark, awkward_dir, store=store)
+    assert files_read["table_row_counts"] == contents.inputFiles() == []
+    assert set(files_read["flag_share"]) == set(store.table("titles").inputFiles())
+    assert_matches_sql(store.table("table_row_counts"), awkward_dir, quality_sql.TABLE_ROW_COUNTS)
+
+
+def test_the_load_measures_null_repeated_and_missing_rows(spark, tmp_path, store):
+    titles = [title(1, 1, name="ab", country="")] * 2 + [title(None, None)]
+    data_dir = write_tables(tmp_path / "in", titles=titles, subscriptions=[(None,) * 4])
+    contents = loading.load_and_validate(spark, data_dir, store=store)
+    expected = [("titles", 3, 22, 4), ("subscriptions", 1, 4, 0), *((log, 0, 0, 0) for log in LOGS)]
+    assert_same_rows(rows_of(contents), expected)
+    assert_same_rows(rows_of(store.table("table_row_counts")), [row[:2] for row in expected])
+
+
 def test_the_series_is_replaced_exposed_and_its_undated_rows_logged(
     spark, sample_dir, awkward_dir, store, caplog
 ):
