near_duplicate_classes: find exact copies without shuffling the texts

Symptom: near_duplicate_classes wrote and read 487 MB of shuffle for 0.10 GB of documents, with its shingles already shuffled only once.
Evidence: Setting exact copies aside scanned the texts twice and shuffled all of them, 111 MB, although only the ids of each group are used afterwards.
Fix: Take each text's SHA-256 once and group those instead. Null still equals the empty text, and exact_copy_groups still compares whole texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 899 -> 706 s, shuffle 3.78 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.35 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5054 -> 4057 s, shuffle 40.99 -> 23.85 GB, spill 0.00 -> 0.00 GB, read 34.73 -> 23.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 0.6 GB of input CPU 617 -> 601 s, shuffle 1.55 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.69 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -1,6 +1,7 @@
 """Near-duplicate classes by weighted MinHash over TF-IDF word shingles.
 
-1. Exact copies are set aside, so that each distinct text is counted and compared once.
+1. Exact copies are set aside, so that each distinct text is counted and compared once. They are
+   recognised by their SHA-256, so the texts need not be shuffled for that.
 2. Every shingle gets its document frequency over the whole corpus, and with it a weight.
 3. Texts are signed by consistent weighted sampling, and each band of a signature names a bucket.
    A text that shares less than `threshold` of its weight with all others together cannot be that
@@ -86,7 +87,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = SIMILARITY) -> Dat
     out. Other columns are ignored; no rows give no rows.
     """
     named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    copies = exact_copies(named)
+    fingerprints = named.withColumn("text", F.sha2(F.coalesce("text", F.lit("")), 256))
+    copies = exact_copies(materialized(fingerprints))
     spare = copies.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
     with Scratch(docs.sparkSession) as scratch:
         originals = without(named, spare, {"doc_id": F.col("doc_id")})

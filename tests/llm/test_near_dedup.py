@@ -8,6 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from poolsight.llm import near_dedup
+from poolsight.llm.exact_dedup import exact_copies
 from poolsight.llm.near_dedup import SIMILARITY, Similarity, drop_near_duplicates, near_duplicates
 from poolsight.llm.weighted_minhash import consistent_samples
 from tests.llm.support import (
@@ -18,9 +20,11 @@ from tests.llm.support import (
     edited,
     ngrams_of,
     prose,
+    record_shuffles,
     with_clashing_columns,
     words_of,
 )
+from tests.support import assert_same_rows, rows_of
 
 
 def weighted_jaccard(first, second):
@@ -102,6 +106,29 @@ def test_dropping_keeps_columns_null_ids_and_repeats_of_the_winner(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_copies_are_grouped_without_their_texts_and_shingles_shuffled_once(spark, monkeypatch):
+    shuffles, longest = record_shuffles(monkeypatch), []
+
+    def noting_length(docs):
+        longest.append(docs.selectExpr("max(octet_length(text))").first()[0])
+        return exact_copies(docs)
+
+    monkeypatch.setattr(near_dedup, "exact_copies", noting_length)
+    docs = documents(spark, [prose(0, 500), prose(1, 500), prose(0, 500)])
+    assert by_id(near_duplicates(docs), "class_id") == {0: 2, 1: 1, 2: 2}
+    assert longest == [64]
+    assert sum("ngrams" in columns for columns, _ in shuffles) == 1
+
+
+def test_texts_without_words_match_only_exact_copies_and_null_is_empty(spark):
+    dots = "." * 5_000
+    texts = [None, "", " ", f"{dots}!", f"{dots}!", f"{dots}?", f"{dots}?", " "]
+    docs = documents(spark, texts, [1, 2, 3, 4, 4, 5, None, 5])
+    kept = [(doc_id, doc_id, True) for doc_id in (2, 4, 5, 5)]
+    spare = [(1, 2, False), (3, 5, False), (4, 4, False)]
+    assert_same_rows(rows_of(near_duplicates(docs)), kept + spare)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "..."]], ids=["no rows", "no words"])
 def test_a_corpus_without_words_has_only_classes_of_one(spark, texts):
     classes = by_id(near_duplicates(documents(spark, texts)), "class_id")
